@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -66,10 +67,12 @@ def duck(folder: str):
 
 
 def _norm(value):
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, 6) + 0.0
+        return value + 0.0
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "asDict"):
@@ -77,22 +80,45 @@ def _norm(value):
     return value
 
 
+def _coarse(value):
+    if isinstance(value, float):
+        return round(value, 3) + 0.0
+    if isinstance(value, tuple):
+        return tuple(_coarse(v) for v in value)
+    return value
+
+
+def _sorted(rows) -> list[tuple]:
+    return sorted(rows, key=lambda r: repr(_coarse(r)))
+
+
 def rows_of(df, columns=None) -> list[tuple]:
     """Rows of a Spark DataFrame as sorted, normalised tuples."""
     columns = columns or df.columns
-    return sorted((tuple(_norm(v) for v in r) for r in df.select(*columns).collect()), key=repr)
+    return _sorted(tuple(_norm(v) for v in r) for r in df.select(*columns).collect())
 
 
 def sql_rows(con, sql: str, columns) -> list[tuple]:
     rel = con.sql(sql)
     names = rel.columns
     idx = [names.index(c) for c in columns]
-    return sorted((tuple(_norm(row[i]) for i in idx) for row in rel.fetchall()), key=repr)
+    return _sorted(tuple(_norm(row[i]) for i in idx) for row in rel.fetchall())
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_rows_equal(got: list[tuple], want: list[tuple]):
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for i, (g, w) in enumerate(zip(got, want)):
+        assert same_value(g, w), f"row {i}: {g} != {w}"
 
 
 def assert_same(df, con, sql: str):
     """The Spark result equals the DuckDB result of ``sql`` as a multiset of rows."""
-    got = rows_of(df)
-    want = sql_rows(con, sql, df.columns)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    assert got == want
+    assert_rows_equal(rows_of(df), sql_rows(con, sql, df.columns))

@@ -62,7 +62,7 @@ def test_approx_unique_visitors_within_error(spark, folder):
 def test_heavy_hitters_bounds(spark, folder):
     got = {r.ad_id: r.approx_clicks for r in traffic.approx_heavy_hitter_ads(spark, folder).collect()}
     con = duck(folder)
-    total = con.execute("SELECT count(*) FROM ad_click_log").fetchone()[0]
+    total = con.sql("SELECT count(*) FROM ad_click_log").fetchall()[0][0]
     exact = dict(con.sql("SELECT ad_id, count(*) FROM ad_click_log GROUP BY 1").fetchall())
     for ad, n in exact.items():
         if n >= 0.01 * total:
