@@ -1,0 +1,147 @@
+"""User logic per key over ordered rows, with keyed state and event-time timers.
+
+A :class:`KeyedProcessFunction` sees one key's rows in order and keeps
+state in a :class:`KeyContext`: a value store, named lists and named maps,
+and event-time timers.  Before each row, every timer whose time lies behind
+the key's watermark (greatest event time so far, this row included, minus
+``delay``) fires in time order; at the end of input all remaining timers
+fire.  Output rows are dicts matching ``output_schema``.
+
+The same function runs in batch (:func:`keyed_process`, one ordered pass per
+key) and on a stream (:mod:`tidemark.streaming.process`), where the context
+is saved in Spark's state store between micro-batches.
+
+:func:`co_process` runs a function over two inputs sharing a key: rows of
+both sides are merged in order and dispatched to ``process_element1`` or
+``process_element2``.
+"""
+
+from __future__ import annotations
+
+import bisect
+import json
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.operators.scan import keyed_fold
+
+
+class KeyContext:
+    """State of one key: value, lists, maps and pending timers."""
+
+    def __init__(self, key: tuple, snapshot: str | None = None):
+        self.key = key
+        data = json.loads(snapshot) if snapshot else {}
+        self.value = data.get("value")
+        self.lists: dict[str, list] = data.get("lists", {})
+        self.maps: dict[str, dict] = data.get("maps", {})
+        self.timers: list = data.get("timers", [])
+        self.high = data.get("high")
+        self.out: list[dict] = []
+
+    def snapshot(self) -> str:
+        return json.dumps(
+            {"value": self.value, "lists": self.lists, "maps": self.maps, "timers": self.timers, "high": self.high}
+        )
+
+    def is_empty(self) -> bool:
+        return self.value is None and not self.lists and not self.maps and not self.timers
+
+    def list_state(self, name: str) -> list:
+        return self.lists.setdefault(name, [])
+
+    def map_state(self, name: str) -> dict:
+        return self.maps.setdefault(name, {})
+
+    def register_timer(self, at) -> None:
+        if at not in self.timers:
+            bisect.insort(self.timers, at)
+
+    def delete_timer(self, at) -> None:
+        if at in self.timers:
+            self.timers.remove(at)
+
+    def emit(self, row: dict) -> None:
+        self.out.append(row)
+
+
+class KeyedProcessFunction:
+    """Override ``process_element`` (and ``on_timer`` when timers are used)."""
+
+    output_schema: str = ""
+
+    def process_element(self, row: dict, ctx: KeyContext) -> None:
+        raise NotImplementedError
+
+    def on_timer(self, at, ctx: KeyContext) -> None:
+        pass
+
+
+class CoProcessFunction(KeyedProcessFunction):
+    """Two inputs: ``process_element1`` for the first, ``process_element2`` for the second."""
+
+    def process_element(self, row: dict, ctx: KeyContext) -> None:
+        if row["_side"] == 0:
+            self.process_element1(row, ctx)
+        else:
+            self.process_element2(row, ctx)
+
+    def process_element1(self, row: dict, ctx: KeyContext) -> None:
+        raise NotImplementedError
+
+    def process_element2(self, row: dict, ctx: KeyContext) -> None:
+        raise NotImplementedError
+
+
+def fire_timers(fn: KeyedProcessFunction, ctx: KeyContext, watermark) -> None:
+    """Fire, in time order, every timer strictly behind ``watermark`` (all of them when it is None)."""
+    while ctx.timers and (watermark is None or ctx.timers[0] < watermark):
+        at = ctx.timers.pop(0)
+        fn.on_timer(at, ctx)
+
+
+def feed_row(fn: KeyedProcessFunction, ctx: KeyContext, row: dict, time_col: str, delay) -> None:
+    """Advance the key's watermark with ``row``, fire due timers, then process the row."""
+    t = row[time_col]
+    ctx.high = t if ctx.high is None or t > ctx.high else ctx.high
+    fire_timers(fn, ctx, ctx.high - delay)
+    fn.process_element(row, ctx)
+
+
+def _plain(value):
+    if isinstance(value, pd.Timestamp):
+        return value
+    if hasattr(value, "item"):
+        return value.item()
+    return value
+
+
+def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
+                  fn: KeyedProcessFunction, delay=0) -> DataFrame:
+    """Run ``fn`` over each key's rows in ``order`` (batch); returns its emitted rows."""
+    keys = list(keys)
+
+    def fold(key: tuple, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ctx = KeyContext(key)
+        for chunk in chunks:
+            for row in chunk.to_dict("records"):
+                feed_row(fn, ctx, {k: _plain(v) for k, v in row.items()}, time_col, delay)
+            if ctx.out:
+                yield pd.DataFrame(ctx.out)
+                ctx.out = []
+        fire_timers(fn, ctx, None)
+        if ctx.out:
+            yield pd.DataFrame(ctx.out)
+
+    return keyed_fold(df, keys, order, fold, fn.output_schema)
+
+
+def co_process(a: DataFrame, b: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
+               fn: CoProcessFunction, delay=0) -> DataFrame:
+    """Run ``fn`` over two inputs sharing ``keys``; ties in ``order`` go to the first input."""
+    both = a.withColumn("_side", F.lit(0)).unionByName(b.withColumn("_side", F.lit(1)), allowMissingColumns=True)
+    order = list(order)
+    return keyed_process(both, keys, [order[0], "_side", *order[1:]], time_col, fn, delay)

@@ -1,0 +1,149 @@
+"""Keyed process functions for the monitoring jobs, usable in batch and on streams."""
+
+from __future__ import annotations
+
+from tidemark.operators.process import CoProcessFunction, KeyContext, KeyedProcessFunction
+
+
+class RisingAlert(KeyedProcessFunction):
+    """Alert ``duration`` after a rise unless an equal or lower value comes first.
+
+    Value state holds the stored value and the pending deadline; the deadline
+    is an event-time timer.
+    """
+
+    output_schema = "id string, alert_ts bigint, start_seq bigint"
+
+    def __init__(self, duration: int = 5):
+        self.duration = duration
+
+    def process_element(self, row: dict, ctx: KeyContext) -> None:
+        state = ctx.value or {"stored": 0.0, "deadline": None, "start": None}
+        if row["value"] > state["stored"]:
+            if state["deadline"] is None:
+                state["deadline"] = row["ts"] + self.duration
+                state["start"] = row["seq"]
+                ctx.register_timer(state["deadline"])
+        elif state["deadline"] is not None:
+            ctx.delete_timer(state["deadline"])
+            state["deadline"] = None
+        state["stored"] = row["value"]
+        ctx.value = state
+
+    def on_timer(self, at, ctx: KeyContext) -> None:
+        ctx.emit({"id": ctx.key[0], "alert_ts": at, "start_seq": ctx.value["start"]})
+        ctx.value["deadline"] = None
+
+
+class FirstValueSeen(KeyedProcessFunction):
+    """Emit a reading the first time its value is seen for the key (map state, never expired)."""
+
+    output_schema = "seq long, id string, ts long, value double"
+
+    def process_element(self, row: dict, ctx: KeyContext) -> None:
+        seen = ctx.map_state("seen")
+        value = row["value"] + 0.0
+        token = repr(value if value != 0 else 0.0)
+        if token not in seen:
+            seen[token] = row["seq"]
+            ctx.emit({"seq": row["seq"], "id": row["id"], "ts": row["ts"], "value": row["value"]})
+
+
+class RunningTop(KeyedProcessFunction):
+    """Emit, for every reading, the key's ``k`` highest values so far (list state)."""
+
+    output_schema = "seq long, id string, top3 array<double>"
+
+    def __init__(self, k: int = 3):
+        self.k = k
+
+    def process_element(self, row: dict, ctx: KeyContext) -> None:
+        top = ctx.list_state("top")
+        top.append(row["value"])
+        top.sort(reverse=True)
+        del top[self.k:]
+        ctx.emit({"seq": row["seq"], "id": row["id"], "top3": list(top)})
+
+
+class OrderWatch(KeyedProcessFunction):
+    """A ``create`` directly followed by ``pay`` within the bound is paid; no next row in time is a timeout.
+
+    A different next row inside the bound ends the attempt without output.
+    """
+
+    output_schema = "order_id long, create_seq long, status string, pay_seq long"
+
+    def __init__(self, within: int = 900):
+        self.within = within
+
+    def _decide(self, ctx: KeyContext, status: str, pay_seq=None) -> None:
+        pending = ctx.value
+        ctx.emit({"order_id": ctx.key[0], "create_seq": pending["seq"], "status": status, "pay_seq": pay_seq})
+        ctx.delete_timer(pending["time"] + self.within)
+        ctx.value = None
+
+    def process_element(self, row: dict, ctx: KeyContext) -> None:
+        pending = ctx.value
+        if pending is not None:
+            if row["event_time"] - pending["time"] >= self.within:
+                self._decide(ctx, "timeout")
+            elif row["event_type"] == "pay":
+                self._decide(ctx, "paid", row["seq"])
+            else:
+                ctx.delete_timer(pending["time"] + self.within)
+                ctx.value = None
+        if row["event_type"] == "create":
+            ctx.value = {"seq": row["seq"], "time": row["event_time"]}
+            ctx.register_timer(row["event_time"] + self.within)
+
+    def on_timer(self, at, ctx: KeyContext) -> None:
+        if ctx.value is not None and ctx.value["time"] + self.within == at:
+            self._decide(ctx, "timeout")
+
+
+class FailedLoginPairs(KeyedProcessFunction):
+    """Two adjacent rows of a user, both exactly ``fail``, less than ``within`` seconds apart."""
+
+    output_schema = "user_id long, first_seq long, second_seq long, first_time long, second_time long"
+
+    def __init__(self, within: int = 2):
+        self.within = within
+
+    def process_element(self, row: dict, ctx: KeyContext) -> None:
+        prev = ctx.value
+        if (
+            prev is not None
+            and prev["type"] == "fail"
+            and row["event_type"] == "fail"
+            and row["event_time"] - prev["time"] < self.within
+        ):
+            ctx.emit({"user_id": ctx.key[0], "first_seq": prev["seq"], "second_seq": row["seq"],
+                      "first_time": prev["time"], "second_time": row["event_time"]})
+        ctx.value = {"type": row["event_type"], "time": row["event_time"], "seq": row["seq"]}
+
+
+class PaymentMatcher(CoProcessFunction):
+    """Payments (first input) and receipts (second) on one id: one row waits, the other side matches it."""
+
+    output_schema = (
+        "tx_id string, pay_seq long, receipt_seq long, order_id long, pay_channel string, "
+        "pay_time long, receipt_time long"
+    )
+
+    def _arrive(self, row: dict, side: int, ctx: KeyContext) -> None:
+        waiting = ctx.value
+        if waiting is not None and waiting["side"] != side:
+            pay, rec = (row, waiting) if side == 0 else (waiting, row)
+            ctx.emit({"tx_id": ctx.key[0], "pay_seq": pay["seq"], "receipt_seq": rec["seq"],
+                      "order_id": pay.get("order_id"), "pay_channel": rec.get("pay_channel"),
+                      "pay_time": pay["event_time"], "receipt_time": rec["event_time"]})
+            ctx.value = None
+        else:
+            ctx.value = {"side": side, "seq": row["seq"], "event_time": row["event_time"],
+                         "order_id": row.get("order_id"), "pay_channel": row.get("pay_channel")}
+
+    def process_element1(self, row: dict, ctx: KeyContext) -> None:
+        self._arrive(row, 0, ctx)
+
+    def process_element2(self, row: dict, ctx: KeyContext) -> None:
+        self._arrive(row, 1, ctx)
