@@ -1,0 +1,23 @@
+"""Joins whose strategy depends on a checked size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it has at most ``max_rows`` rows.
+
+    The row count is measured (one aggregate over ``small``); above the bound
+    the join is left to a shuffle join, so a side that grows with the data
+    is never shipped whole to every executor.
+    """
+    rows = small.count()
+    side = F.broadcast(small) if rows <= max_rows else small
+    return big.join(side, list(on), how)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import sinks
-from tidemark.operators import aggregates, approx, dedup, event_time, filters, partitioning, patterns, recurrences
+from tidemark.operators import aggregates, approx, dedup, event_time, filters, idle, partitioning, patterns
+from tidemark.operators import recurrences
 from tidemark.operators import running, scan, topk
 from tidemark.session import work_dir
 from tidemark.sources import read_table
@@ -281,6 +282,13 @@ def rising_alert_watermark(spark: SparkSession, folder: str, duration: int = 10,
     return recurrences.rising_alert_watermark(valid_readings(spark, folder), KEY, "ts", "value", duration, delay)
 
 
+def tumbling_idle_flush(spark: SparkSession, folder: str, size: int = 5, delay: int = 3, idle_s: int = 50
+                        ) -> DataFrame:
+    """Five-second sums per sensor whose last window is flushed once the sensor is quiet for 50 s."""
+    return idle.tumbling_idle_flush(valid_readings(spark, folder), KEY, "ts", "value", "arrived_at", size, delay,
+                                    idle_s)
+
+
 # -- hot-reading patterns ----------------------------------------------------------------------
 
 HOT = f"value > 30 AND NOT {IS_NAN}"
