@@ -26,13 +26,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import keyed_fold
 
 
 class KeyContext:
     """State of one key: value, lists, maps and pending timers."""
 
-    def __init__(self, key: tuple, snapshot: str | None = None):
+    def __init__(self, key: tuple, snapshot: str | None = None, out: list | None = None):
         self.key = key
         data = json.loads(snapshot) if snapshot else {}
         self.value = data.get("value")
@@ -40,7 +39,7 @@ class KeyContext:
         self.maps: dict[str, dict] = data.get("maps", {})
         self.timers: list = data.get("timers", [])
         self.high = data.get("high")
-        self.out: list[dict] = []
+        self.out: list[dict] = [] if out is None else out
 
     def snapshot(self) -> str:
         return json.dumps(
@@ -111,32 +110,41 @@ def feed_row(fn: KeyedProcessFunction, ctx: KeyContext, row: dict, time_col: str
     fn.process_element(row, ctx)
 
 
-def _plain(value):
-    if isinstance(value, pd.Timestamp):
-        return value
-    if hasattr(value, "item"):
-        return value.item()
-    return value
-
-
 def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
-                  fn: KeyedProcessFunction, delay=0) -> DataFrame:
-    """Run ``fn`` over each key's rows in ``order`` (batch); returns its emitted rows."""
-    keys = list(keys)
-
-    def fold(key: tuple, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ctx = KeyContext(key)
-        for chunk in chunks:
-            for row in chunk.to_dict("records"):
-                feed_row(fn, ctx, {k: _plain(v) for k, v in row.items()}, time_col, delay)
-            if ctx.out:
-                yield pd.DataFrame(ctx.out)
-                ctx.out = []
-        fire_timers(fn, ctx, None)
-        if ctx.out:
-            yield pd.DataFrame(ctx.out)
-
-    return keyed_fold(df, keys, order, fold, fn.output_schema)
+                  fn: KeyedProcessFunction, delay=0, num_partitions: int | None = None) -> DataFrame:
+    """Run ``fn`` over each key's rows in ``order`` (batch); returns its emitted rows.
+
+    Rows are hash-partitioned by key and sorted within partitions; each task
+    walks its rows once, starting a fresh context whenever the key changes
+    and firing the finished key's remaining timers, so memory holds one key's
+    context at a time.
+    """
+    keys, order = list(keys), list(order)
+    parts = df.repartition(num_partitions, *keys) if num_partitions else df.repartition(*keys)
+    ordered = parts.sortWithinPartitions(*keys, *order)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out: list[dict] = []
+        ctx = None
+        for batch in batches:
+            columns = list(batch.columns)
+            key_at = [columns.index(k) for k in keys]
+            for values in batch.itertuples(index=False, name=None):
+                key = tuple(values[i] for i in key_at)
+                if ctx is None or key != ctx.key:
+                    if ctx is not None:
+                        fire_timers(fn, ctx, None)
+                    ctx = KeyContext(key, out=out)
+                feed_row(fn, ctx, dict(zip(columns, values)), time_col, delay)
+            if out:
+                yield pd.DataFrame(out)
+                out.clear()
+        if ctx is not None:
+            fire_timers(fn, ctx, None)
+        if out:
+            yield pd.DataFrame(out)
+
+    return ordered.mapInPandas(run, fn.output_schema)
 
 
 def co_process(a: DataFrame, b: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,

@@ -13,13 +13,9 @@ closes every open window and attempt as the end of a finite log does.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark import schemas
 from tidemark.functions.parsing import parse_reading
@@ -159,29 +155,37 @@ def stream_tumbling_sum(spark: SparkSession, folder: str, work: str | None = Non
 DEDUP_OUTPUT = "seq long, id string, ts long, value double"
 
 
-def _first_arrival(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    frame = pd.concat(list(frames), ignore_index=True)
-    first = frame.loc[[frame["seq"].idxmin()], ["seq", "id", "ts", "value"]]
-    state.update((int(first["seq"].iloc[0]),))
-    yield first
-
-
 def stream_sensor_dedup(spark: SparkSession, folder: str, work: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """First arrival of each (sensor, value) on the live stream; seen pairs are kept without expiry."""
+    """First arrival of each (sensor, value) on the live stream; seen pairs are kept without expiry.
+
+    A streaming aggregate keeps, per (sensor, value), the row with the
+    smallest ``seq`` -- the seen-set lives in the state store and never
+    expires.  Every row is stamped with its micro-batch's timestamp
+    (``current_timestamp()`` is fixed per micro-batch and recorded in the
+    offset log, so a retried batch gets the same stamp); a pair is written
+    only by the micro-batch that first saw it, when the kept row carries that
+    batch's stamp.
+    """
     work = _work(spark, "stream_sensor_dedup", work)
     readings = _valid(stream_table(spark, folder, "sensor_readings", max_files_per_trigger))
-    keyed = readings.withColumn("_v", F.when(F.col("value") == 0, F.lit(0.0)).otherwise(F.col("value")))
-    firsts = keyed.groupBy("id", "_v").applyInPandasWithState(
-        _first_arrival, DEDUP_OUTPUT, "first_seq long", "append", GroupStateTimeout.NoTimeout
+    stamped = readings.withColumn("_v", F.when(F.col("value") == 0, F.lit(0.0)).otherwise(F.col("value"))).withColumn(
+        "_batch_ts", F.current_timestamp()
     )
-    writer = firsts.writeStream.format("parquet").option("path", f"{work}/kept").outputMode("append")
+    firsts = stamped.groupBy("id", "_v").agg(
+        F.min_by(F.struct("seq", "id", "ts", "value", "_batch_ts"), F.col("seq")).alias("_r"),
+        F.max("_batch_ts").alias("_now"),
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.filter(F.col("_r._batch_ts") == F.col("_now")).select("_r.seq", "_r.id", "_r.ts", "_r.value")
+        fresh.write.mode("overwrite").parquet(f"{work}/kept/batch={batch_id}")
+
+    writer = firsts.writeStream.outputMode("update").foreachBatch(write)
     runner.run_available(writer, f"{work}/checkpoint")
-    return _read_or_empty(spark, f"{work}/kept", DEDUP_OUTPUT)
+    if not _exists(f"{work}/kept"):
+        return spark.createDataFrame([], DEDUP_OUTPUT)
+    return spark.read.parquet(f"{work}/kept").select("seq", "id", "ts", "value")
 
 
 # -- patterns and matching with keyed process functions ------------------------------------------

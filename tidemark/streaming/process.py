@@ -54,9 +54,14 @@ def keyed_process_stream(stream: DataFrame, keys: Sequence[str], order: Sequence
         else:
             buffer, ctx = [], KeyContext(tuple(key))
         for frame in frames:
-            frame = frame[~frame[MARKER].fillna(False).astype(bool)]
-            for row in frame[columns].to_dict("records"):
-                row = {k: _plain(v) for k, v in row.items()}
+            names = list(frame.columns)
+            at = [names.index(c) for c in columns]
+            flag = names.index(MARKER)
+            for values in frame.itertuples(index=False, name=None):
+                marker = values[flag]
+                if marker is not None and bool(marker):
+                    continue
+                row = {c: _plain(values[i]) for c, i in zip(columns, at)}
                 if row[time_col] >= watermark:
                     buffer.append(row)
         buffer.sort(key=lambda r: tuple(r[c] for c in order))
