@@ -51,3 +51,19 @@ def parse_reading(line: Column | str) -> Column:
         F.when(valid, ts).alias("ts"),
         F.when(valid, value).alias("value"),
     )
+
+
+def parse_records(df, col: str, schema, sep: str = ",", keep: tuple[str, ...] = ()):
+    """Split ``col`` at ``sep`` and cast the leading fields to ``schema``'s types; extra fields are ignored.
+
+    A field that does not convert becomes null (``try_cast``), as do missing
+    fields.  ``schema`` is a ``StructType``.
+    """
+    fields = F.split(F.col(col), "\\Q" + sep + "\\E", -1)
+    return df.select(
+        *keep,
+        *[
+            F.try_element_at(fields, F.lit(i + 1)).try_cast(f.dataType).alias(f.name)
+            for i, f in enumerate(schema.fields)
+        ],
+    )

@@ -68,3 +68,27 @@ def tumbling_sum(df: DataFrame, keys: Sequence[str], ts: str, col: str, size: in
         F.max_by(F.col(ts), F.col(seq)).alias("last_ts"),
         F.count(F.lit(1)).alias("readings"),
     )
+
+
+def watermark_bounded(df: DataFrame, time: str, delay: int, unit: str = "s", span: int | None = None,
+                      seq: str = "seq") -> DataFrame:
+    """A watermark trailing the greatest event time by ``delay`` (in ``unit``).
+
+    On a stream this declares Spark's watermark on an event-time column
+    ``event_ts``; in batch it adds the replayed ``watermark`` column (greatest
+    earlier time minus ``delay``) in ``seq`` order.
+    """
+    from tidemark.functions.time import epoch_to_timestamp
+
+    if df.isStreaming:
+        seconds = delay / 1000 if unit == "ms" else delay
+        return df.withColumn("event_ts", epoch_to_timestamp(time, unit)).withWatermark(
+            "event_ts", f"{seconds} seconds"
+        )
+    return with_watermark_column(df, time, delay, span or scan.block_span(df, seq), seq)
+
+
+def watermark_monotonic(df: DataFrame, time: str, unit: str = "s", span: int | None = None,
+                        seq: str = "seq") -> DataFrame:
+    """A watermark for input already in time order: no delay."""
+    return watermark_bounded(df, time, 0, unit, span, seq)
