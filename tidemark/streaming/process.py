@@ -4,10 +4,15 @@ Rows of a key are buffered in the state store and released in ``order``
 once the watermark has passed their event time -- no later row that is not
 late can precede them -- so the function sees exactly the order a batch run
 over the whole log would.  The key's context (value, lists, maps, timers)
-is saved between micro-batches; a timeout at the earliest buffered time
-brings quiet keys back when the watermark moves.  The end-of-input marker
-(see :mod:`tidemark.streaming.runner`) releases everything and fires every
+is saved between micro-batches.  The end-of-input marker (see
+:mod:`tidemark.streaming.runner`) releases everything and fires every
 remaining timer.
+
+Keys are grouped into ``buckets`` by a hash of the key, and the state of a
+bucket holds its keys' buffers and contexts.  One Python call then serves
+many keys, which amortises the per-group cost of Spark's grouped-state
+operator; ``buckets`` should grow with the number of active keys so a
+bucket's state stays small.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidemark.operators.process import KeyContext, KeyedProcessFunction, feed_row, fire_timers
 from tidemark.streaming.runner import END_OF_INPUT, MARKER
 
-STATE_SCHEMA = "buffer string, ctx string"
+STATE_SCHEMA = "keys string"
 
 
 def _plain(value):
@@ -33,26 +38,27 @@ def _plain(value):
 
 
 def keyed_process_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
-                         fn: KeyedProcessFunction, watermark_delay_s: int, delay=0) -> DataFrame:
+                         fn: KeyedProcessFunction, watermark_delay_s: int, delay=0,
+                         buckets: int | None = None) -> DataFrame:
     """Apply ``fn`` per key to a stream in ``order``; ``stream`` carries the marker column.
 
     The watermark trails the greatest ``time_col`` (epoch seconds) by
     ``watermark_delay_s``; rows behind it on arrival are dropped as late.
     """
     keys, order = list(keys), list(order)
+    spark = stream.sparkSession
+    buckets = buckets or 64 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = [c for c in stream.columns if c != MARKER]
-    timed = stream.withColumn("_event_ts", F.timestamp_seconds(F.col(time_col))).withWatermark(
-        "_event_ts", f"{watermark_delay_s} seconds"
+    end_watermark = END_OF_INPUT - watermark_delay_s
+    timed = (
+        stream.withColumn("_event_ts", F.timestamp_seconds(F.col(time_col)))
+        .withWatermark("_event_ts", f"{watermark_delay_s} seconds")
+        .withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
     )
 
-    def func(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def func(bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         watermark = state.getCurrentWatermarkMs() / 1000.0
-        if state.exists:
-            saved_buffer, saved_ctx = state.get
-            buffer = json.loads(saved_buffer)
-            ctx = KeyContext(tuple(key), saved_ctx)
-        else:
-            buffer, ctx = [], KeyContext(tuple(key))
+        saved: dict = json.loads(state.get[0]) if state.exists else {}
         for frame in frames:
             names = list(frame.columns)
             at = [names.index(c) for c in columns]
@@ -62,27 +68,50 @@ def keyed_process_stream(stream: DataFrame, keys: Sequence[str], order: Sequence
                 if marker is not None and bool(marker):
                     continue
                 row = {c: _plain(values[i]) for c, i in zip(columns, at)}
-                if row[time_col] >= watermark:
-                    buffer.append(row)
-        buffer.sort(key=lambda r: tuple(r[c] for c in order))
-        ready = [r for r in buffer if r[time_col] < watermark]
-        buffer = [r for r in buffer if r[time_col] >= watermark]
-        for row in ready:
-            feed_row(fn, ctx, row, time_col, delay)
-        ended = watermark >= END_OF_INPUT - watermark_delay_s - 1
-        if ended:
-            fire_timers(fn, ctx, None)
-        if buffer or (ctx.timers and not ended):
-            state.update((json.dumps(buffer), ctx.snapshot()))
-            due = min(r[time_col] for r in buffer) if buffer else END_OF_INPUT - watermark_delay_s - 1
-            state.setTimeoutTimestamp(max(int(due * 1000), int(watermark * 1000) + 1))
-        elif not ctx.is_empty() and not ended:
-            state.update((json.dumps(buffer), ctx.snapshot()))
+                if row[time_col] < watermark:
+                    continue
+                name = json.dumps([row[k] for k in keys])
+                saved.setdefault(name, {"buffer": [], "ctx": None})["buffer"].append(row)
+        ended = watermark >= end_watermark - 1
+        out: list[dict] = []
+        due = None
+        waiting_timers = False
+        for name in list(saved):
+            entry = saved[name]
+            buffer = entry["buffer"]
+            ready = [r for r in buffer if r[time_col] < watermark]
+            if ready or ended:
+                buffer = [r for r in buffer if r[time_col] >= watermark]
+                ctx = KeyContext(tuple(json.loads(name)), entry["ctx"], out=out)
+                for row in sorted(ready, key=lambda r: tuple(r[c] for c in order)):
+                    feed_row(fn, ctx, row, time_col, delay)
+                if ended:
+                    fire_timers(fn, ctx, None)
+                entry["buffer"] = buffer
+                entry["ctx"] = None if ctx.is_empty() else ctx.snapshot()
+                has_timers = bool(ctx.timers)
+            else:
+                has_timers = entry["ctx"] is not None and bool(json.loads(entry["ctx"]).get("timers"))
+            if ended and not entry["buffer"]:
+                del saved[name]
+                continue
+            if not entry["buffer"] and entry["ctx"] is None:
+                del saved[name]
+                continue
+            if entry["buffer"]:
+                first = min(r[time_col] for r in entry["buffer"])
+                due = first if due is None else min(due, first)
+            waiting_timers = waiting_timers or has_timers
+        if saved:
+            state.update((json.dumps(saved),))
+            target = due if due is not None else (end_watermark - 1 if waiting_timers else None)
+            if target is not None:
+                state.setTimeoutTimestamp(max(int(target * 1000), int(watermark * 1000) + 1))
         elif state.exists:
             state.remove()
-        if ctx.out:
-            yield pd.DataFrame(ctx.out)
+        if out:
+            yield pd.DataFrame(out)
 
-    return timed.groupBy(*keys).applyInPandasWithState(
+    return timed.groupBy("_bucket").applyInPandasWithState(
         func, fn.output_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
