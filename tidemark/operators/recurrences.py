@@ -13,6 +13,10 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from pyspark.sql import functions as F
+
+from tidemark.operators import scan
+from tidemark.operators.process import KeyContext, KeyedProcessFunction, keyed_process
 from tidemark.operators.scan import keyed_fold
 
 
@@ -160,3 +164,60 @@ def rising_alert_watermark(df: DataFrame, keys: Sequence[str], ts: str = "ts", c
     fold = _held_rise_fold(keys, col, seq, ts, out, start, duration, delay)
     return keyed_fold(df.select(*keys, seq, ts, col), keys, [seq], fold, schema)
 
+
+
+class _RunDeadlines(KeyedProcessFunction):
+    """One rising run of a key: chained deadlines, fired against the key's running greatest time."""
+
+    def __init__(self, keys: Sequence[str], duration: int, out: str, start: str, schema: str):
+        self.keys = list(keys)
+        self.duration = duration
+        self.out = out
+        self.start = start
+        self.output_schema = schema
+
+    def process_element(self, row: dict, ctx: KeyContext) -> None:
+        if row["_ends_run"]:
+            ctx.timers.clear()
+            ctx.value = None
+        elif not ctx.timers:
+            deadline = row["_ts"] + self.duration
+            ctx.value = row["_seq"]
+            ctx.register_timer(deadline)
+
+    def on_timer(self, at, ctx: KeyContext) -> None:
+        ctx.emit({**dict(zip(self.keys, ctx.key[:-1])), self.out: at, self.start: ctx.value})
+
+
+def rising_alert_runs(df: DataFrame, keys: Sequence[str], span: int, ts: str = "ts", col: str = "value",
+                      duration: int = 5, seq: str = "seq", out: str = "alert_ts",
+                      start: str = "start_seq") -> DataFrame:
+    """:func:`rising_alert` computed run by run, so no key is confined to one task.
+
+    Every row stores its value, so a row *rises* exactly when its value is
+    above the previous row's (0 before the first).  A non-rising row cancels
+    any pending deadline, which cuts each key's rows into independent runs of
+    rising rows.  Inside a run deadlines chain: a pending deadline fires at the
+    first later row whose key-wide greatest ``ts`` so far exceeds it, and that
+    row starts the next deadline.  The run's pending deadline is then checked
+    against the row that ends the run (it fires if that row's greatest ``ts``
+    exceeds it) or fires at the end of input.  Previous values, greatest
+    times and run numbers come from block scans; the runs are folded in
+    parallel.
+    """
+    keys = list(keys)
+    base = df.select(*keys, seq, ts, col)
+    prev = scan.with_neighbors(base, keys, [seq], [col], [-1], span).drop("_ord")
+    rising = prev.withColumn("_rises", F.col(col) > F.coalesce(F.col(f"{col}_m1"), F.lit(0.0)))
+    highs = scan.running_aggregate(rising, keys, [seq], ts, "max", "_high", span)
+    runs = scan.running_aggregate(highs, keys, [seq], (~F.col("_rises")).cast("int"), "sum", "_run", span)
+    members = runs.filter("_rises").select(*keys, "_run", F.col(seq).alias("_seq"), F.col(ts).alias("_ts"),
+                                           "_high", F.lit(False).alias("_ends_run"))
+    enders = runs.filter(~F.col("_rises")).select(
+        *keys, (F.col("_run") - 1).alias("_run"), F.col(seq).alias("_seq"), F.col(ts).alias("_ts"), "_high",
+        F.lit(True).alias("_ends_run"),
+    )
+    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    schema = ", ".join(f"`{k}` {fields[k]}" for k in keys) + f", `{out}` bigint, `{start}` bigint"
+    fn = _RunDeadlines(keys, duration, out, start, schema)
+    return keyed_process(members.unionByName(enders), [*keys, "_run"], ["_seq"], "_high", fn)
