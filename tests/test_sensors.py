@@ -108,10 +108,11 @@ def test_deadband_matches_model(spark, request, which):
     assert_rows_equal(got, want)
 
 
+@pytest.mark.parametrize("hot_key_rows", [0, 10**9], ids=["run-parallel", "per-key"])
 @pytest.mark.parametrize("which", ["folder", "odd_folder"])
-def test_rising_alert_matches_model(spark, request, which):
+def test_rising_alert_matches_model(spark, request, which, hot_key_rows):
     folder = request.getfixturevalue(which)
-    got = rows_of(sensors.rising_alert(spark, folder), ["id", "alert_ts", "start_seq"])
+    got = rows_of(sensors.rising_alert(spark, folder, hot_key_rows=hot_key_rows), ["id", "alert_ts", "start_seq"])
     assert_rows_equal(got, _sorted(model_rising(_valid(folder))))
     assert got
 

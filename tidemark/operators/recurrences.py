@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import scan
-from tidemark.operators.process import KeyContext, KeyedProcessFunction, keyed_process
 from tidemark.operators.scan import keyed_fold
 
 
@@ -166,27 +165,19 @@ def rising_alert_watermark(df: DataFrame, keys: Sequence[str], ts: str = "ts", c
 
 
 
-class _RunDeadlines(KeyedProcessFunction):
-    """One rising run of a key: chained deadlines, fired against the key's running greatest time."""
+HOT_KEY_ROWS = 2_000_000
 
-    def __init__(self, keys: Sequence[str], duration: int, out: str, start: str, schema: str):
-        self.keys = list(keys)
-        self.duration = duration
-        self.out = out
-        self.start = start
-        self.output_schema = schema
 
-    def process_element(self, row: dict, ctx: KeyContext) -> None:
-        if row["_ends_run"]:
-            ctx.timers.clear()
-            ctx.value = None
-        elif not ctx.timers:
-            deadline = row["_ts"] + self.duration
-            ctx.value = row["_seq"]
-            ctx.register_timer(deadline)
+def rising_alert_checked(df: DataFrame, keys: Sequence[str], ts: str = "ts", col: str = "value",
+                         duration: int = 5, seq: str = "seq", hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """:func:`rising_alert`, folding each key in one task only when no key is larger than ``hot_key_rows``.
 
-    def on_timer(self, at, ctx: KeyContext) -> None:
-        ctx.emit({**dict(zip(self.keys, ctx.key[:-1])), self.out: at, self.start: ctx.value})
+    The largest key is measured first; above the bound the run-parallel form
+    :func:`rising_alert_runs` is used, which spreads a hot key over all tasks.
+    """
+    if scan.largest_key_rows(df, keys) <= hot_key_rows:
+        return rising_alert(df, keys, ts, col, duration, seq)
+    return rising_alert_runs(df, keys, scan.block_span(df, seq), ts, col, duration, seq)
 
 
 def rising_alert_runs(df: DataFrame, keys: Sequence[str], span: int, ts: str = "ts", col: str = "value",
@@ -202,8 +193,8 @@ def rising_alert_runs(df: DataFrame, keys: Sequence[str], span: int, ts: str = "
     row starts the next deadline.  The run's pending deadline is then checked
     against the row that ends the run (it fires if that row's greatest ``ts``
     exceeds it) or fires at the end of input.  Previous values, greatest
-    times and run numbers come from block scans; the runs are folded in
-    parallel.
+    times and run numbers come from block scans; runs are hash-partitioned by
+    (key, run) and folded in parallel.
     """
     keys = list(keys)
     base = df.select(*keys, seq, ts, col)
@@ -212,12 +203,41 @@ def rising_alert_runs(df: DataFrame, keys: Sequence[str], span: int, ts: str = "
     highs = scan.running_aggregate(rising, keys, [seq], ts, "max", "_high", span)
     runs = scan.running_aggregate(highs, keys, [seq], (~F.col("_rises")).cast("int"), "sum", "_run", span)
     members = runs.filter("_rises").select(*keys, "_run", F.col(seq).alias("_seq"), F.col(ts).alias("_ts"),
-                                           "_high", F.lit(False).alias("_ends_run"))
+                                           "_high", F.lit(False).alias("_ends"))
     enders = runs.filter(~F.col("_rises")).select(
         *keys, (F.col("_run") - 1).alias("_run"), F.col(seq).alias("_seq"), F.col(ts).alias("_ts"), "_high",
-        F.lit(True).alias("_ends_run"),
+        F.lit(True).alias("_ends"),
     )
     fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     schema = ", ".join(f"`{k}` {fields[k]}" for k in keys) + f", `{out}` bigint, `{start}` bigint"
-    fn = _RunDeadlines(keys, duration, out, start, schema)
-    return keyed_process(members.unionByName(enders), [*keys, "_run"], ["_seq"], "_high", fn)
+    group = [*keys, "_run"]
+    ordered = members.unionByName(enders).repartition(*group).sortWithinPartitions(*group, "_seq")
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current = None
+        deadline = started = None
+        rows: list[tuple] = []
+        for batch in batches:
+            group_values = list(zip(*[batch[c].tolist() for c in group]))
+            for g, s, t, high, ends in zip(group_values, batch["_seq"].tolist(), batch["_ts"].tolist(),
+                                           batch["_high"].tolist(), batch["_ends"].tolist()):
+                if g != current:
+                    if deadline is not None:
+                        rows.append((*current[:-1], deadline, started))
+                    current, deadline, started = g, None, None
+                if deadline is not None and high > deadline:
+                    rows.append((*g[:-1], deadline, started))
+                    deadline = None
+                if ends:
+                    deadline = None
+                elif deadline is None:
+                    deadline, started = t + duration, s
+            if rows:
+                yield pd.DataFrame(rows, columns=[*keys, out, start])
+                rows = []
+        if deadline is not None:
+            rows.append((*current[:-1], deadline, started))
+        if rows:
+            yield pd.DataFrame(rows, columns=[*keys, out, start])
+
+    return ordered.mapInPandas(fold, schema)
