@@ -200,8 +200,9 @@ def rising_alert_runs(df: DataFrame, keys: Sequence[str], span: int, ts: str = "
     base = df.select(*keys, seq, ts, col)
     prev = scan.with_neighbors(base, keys, [seq], [col], [-1], span).drop("_ord")
     rising = prev.withColumn("_rises", F.col(col) > F.coalesce(F.col(f"{col}_m1"), F.lit(0.0)))
-    highs = scan.running_aggregate(rising, keys, [seq], ts, "max", "_high", span)
-    runs = scan.running_aggregate(highs, keys, [seq], (~F.col("_rises")).cast("int"), "sum", "_run", span)
+    runs = scan.running_aggregates(
+        rising, keys, [seq], [(ts, "max", "_high"), ((~F.col("_rises")).cast("int"), "sum", "_run")], span
+    )
     members = runs.filter("_rises").select(*keys, "_run", F.col(seq).alias("_seq"), F.col(ts).alias("_ts"),
                                            "_high", F.lit(False).alias("_ends"))
     enders = runs.filter(~F.col("_rises")).select(

@@ -27,9 +27,8 @@ def running_sum(df: DataFrame, keys: Sequence[str], col: str, out: str, span: in
 
 def running_avg(df: DataFrame, keys: Sequence[str], col: str, out: str, span: int, seq: str = "seq") -> DataFrame:
     """Average of ``col`` over the key's rows so far, as running sum over running count."""
-    summed = scan.running_aggregate(df, keys, [seq], col, "sum", "_rs", span)
-    counted = scan.running_aggregate(summed, keys, [seq], F.lit(1), "count", "_rc", span)
-    return counted.withColumn(out, F.col("_rs") / F.col("_rc")).drop("_rs", "_rc")
+    both = scan.running_aggregates(df, keys, [seq], [(col, "sum", "_rs"), (F.lit(1), "count", "_rc")], span)
+    return both.withColumn(out, F.col("_rs") / F.col("_rc")).drop("_rs", "_rc")
 
 
 def running_distinct(df: DataFrame, col: str, out: str, span: int, seq: str = "seq") -> DataFrame:

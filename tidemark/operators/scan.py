@@ -70,44 +70,71 @@ _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _COMBINE = {"sum": "sum", "count": "sum", "max": "max", "min": "min"}
 
 
-def running_aggregate(
+def running_aggregates(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    value: Column | str,
-    how: str,
-    out: str,
+    specs: Sequence[tuple[Column | str, str, str]],
     span: int,
     inclusive: bool = True,
 ) -> DataFrame:
-    """Add ``out``: ``how`` (sum, count, max, min) of ``value`` over the key's rows up to this one.
+    """Add several running aggregates in one pass: ``specs`` is ``[(value, how, out), ...]``.
 
-    Rows are ordered by ``order`` (its first column defines the blocks).  With
-    ``inclusive=False`` the current row is left out, and the first row gets null
-    (0 for count).  Ordering must be total for a deterministic result.
+    ``how`` is ``sum``, ``count``, ``max`` or ``min``; each ``out`` is that
+    aggregate of ``value`` over the key's rows up to this one in ``order``
+    (its first column defines the blocks).  With ``inclusive=False`` the
+    current row is left out, and the first row gets null (0 for count).
+    Ordering must be total for a deterministic result.
     """
     keys, order = list(keys), list(order)
-    value = F.col(value) if isinstance(value, str) else value
-    blocked = df.withColumn(_BLK, block_of(order[0], span)).withColumn("_v", value)
+    blocked = df.withColumn(_BLK, block_of(order[0], span))
+    values = []
+    for i, (value, _, _) in enumerate(specs):
+        blocked = blocked.withColumn(f"_v{i}", F.col(value) if isinstance(value, str) else value)
+        values.append(f"_v{i}")
     end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*keys, _BLK).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    agg, comb = _AGG[how], _AGG[_COMBINE[how]]
-    local = blocked.withColumn("_local", agg("_v").over(local_w))
-    totals = blocked.groupBy(*keys, _BLK).agg(agg("_v").alias("_t"))
+    local = blocked
+    for i, (_, how, _) in enumerate(specs):
+        local = local.withColumn(f"_l{i}", _AGG[how](values[i]).over(local_w))
+    totals = blocked.groupBy(*keys, _BLK).agg(*[_AGG[how](values[i]).alias(f"_t{i}") for i, (_, how, _) in
+                                                enumerate(specs)])
     carry_w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(_BLK).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    carry = totals.select(*keys, _BLK, comb("_t").over(carry_w).alias("_carry"))
+    carry = totals.select(
+        *keys, _BLK, *[_AGG[_COMBINE[how]](f"_t{i}").over(carry_w).alias(f"_c{i}") for i, (_, how, _) in
+                       enumerate(specs)]
+    )
     joined = join_null_safe(local, carry, [*keys, _BLK])
-    if how in ("sum", "count"):
-        result = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
-        if how == "sum":
-            result = F.when(F.col("_local").isNull() & F.col("_carry").isNull(), F.lit(None)).otherwise(result)
-    elif how == "max":
-        result = F.greatest("_local", "_carry")
-    else:
-        result = F.least("_local", "_carry")
-    return joined.withColumn(out, result).drop(_BLK, "_v", "_local", "_carry")
+    helpers = [_BLK, *values]
+    for i, (_, how, out) in enumerate(specs):
+        lc, cc = F.col(f"_l{i}"), F.col(f"_c{i}")
+        if how in ("sum", "count"):
+            result = F.coalesce(lc, F.lit(0)) + F.coalesce(cc, F.lit(0))
+            if how == "sum":
+                result = F.when(lc.isNull() & cc.isNull(), F.lit(None)).otherwise(result)
+        elif how == "max":
+            result = F.greatest(lc, cc)
+        else:
+            result = F.least(lc, cc)
+        joined = joined.withColumn(out, result)
+        helpers += [f"_l{i}", f"_c{i}"]
+    return joined.drop(*helpers)
+
+
+def running_aggregate(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column | str,
+    how: str,
+    out: str,
+    span: int,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Add ``out``: ``how`` (sum, count, max, min) of ``value`` over the key's rows up to this one."""
+    return running_aggregates(df, keys, order, [(value, how, out)], span, inclusive)
 
 
 def keyed_ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str, span: int) -> DataFrame:
