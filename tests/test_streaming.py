@@ -116,3 +116,32 @@ def test_topic_ingest_once_per_record(spark, landed, odd_folder):
     records = read_table(spark, odd_folder, "topic_records")
     assert got.count() == records.select("topic", "partition", "offset").distinct().count()
     assert got.select("topic", "partition", "offset").distinct().count() == got.count()
+
+
+def test_split_stream_two_sinks(spark, landed, odd_folder):
+    got = _restarted(jobs.stream_split_by_threshold, spark, landed)
+    want = sensors.split_by_threshold(spark, odd_folder)
+    assert_rows_equal(rows_of(got), rows_of(want, got.columns))
+
+
+def test_page_view_stream_equals_batch(spark, odd_folder, tmp_path):
+    got = jobs.stream_page_views(spark, odd_folder, work=str(tmp_path)).first()
+    assert got.page_views == traffic.page_views(spark, odd_folder).first().page_views
+    assert got.unique_visitors == traffic.unique_visitors(spark, odd_folder).first().unique_visitors
+
+
+def test_app_channel_stream_equals_batch(spark, odd_folder, tmp_path):
+    got = jobs.stream_app_channel_counts(spark, odd_folder, work=str(tmp_path))
+    assert_rows_equal(rows_of(got), rows_of(traffic.app_channel_counts(spark, odd_folder), got.columns))
+
+
+def test_partition_by_key_law(spark, odd_folder):
+    df = sensors.partition_by_key(spark, odd_folder)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = df.rdd.mapPartitionsWithIndex(lambda i, rows: ((r.id, i) for r in rows)).distinct().collect()
+    homes: dict = {}
+    for sid, i in parts:
+        homes.setdefault(sid, set()).add(i)
+    assert all(len(v) == 1 for v in homes.values())
+    assert df.rdd.getNumPartitions() <= n
+    assert df.count() == read_table(spark, odd_folder, "sensor_readings").count()

@@ -309,3 +309,78 @@ def kafka_topic_ingest(spark: SparkSession, folder: str, work: str | None = None
     writer = landed.writeStream.format("parquet").option("path", f"{work}/records").outputMode("append")
     runner.run_available(writer, f"{work}/checkpoint")
     return _read_or_empty(spark, f"{work}/records", TOPIC_OUTPUT)
+
+
+# -- routing and simple live counts ----------------------------------------------------------------
+
+
+def stream_split_by_threshold(spark: SparkSession, folder: str, work: str | None = None,
+                              threshold: float = 50.0, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Route live readings above ``threshold`` to a ``main`` table and the rest to ``low_temp``.
+
+    One read of the stream feeds both sinks: each micro-batch is written to
+    both tables under its batch id, so a retried batch replaces its own
+    output.
+    """
+    from tidemark.operators.filters import split_by_threshold
+
+    work = _work(spark, "stream_split_by_threshold", work)
+    readings = stream_table(spark, folder, "sensor_readings", max_files_per_trigger)
+    tagged = split_by_threshold(readings.filter(F.col("value").isNotNull()).select("seq", "id", "ts", "value"),
+                                "value", threshold)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        for route in ("main", "low_temp"):
+            batch.filter(F.col("output") == route).drop("output").write.mode("overwrite").parquet(
+                f"{work}/{route}/batch={batch_id}"
+            )
+        batch.unpersist()
+
+    runner.run_available(tagged.writeStream.foreachBatch(write), f"{work}/checkpoint")
+    parts = [
+        spark.read.parquet(f"{work}/{route}").select("seq", "id", "ts", "value", F.lit(route).alias("output"))
+        for route in ("main", "low_temp")
+        if _exists(f"{work}/{route}")
+    ]
+    if not parts:
+        return spark.createDataFrame([], "seq long, id string, ts long, value double, output string")
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def stream_page_views(spark: SparkSession, folder: str, work: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live page-view total and exact distinct visitors, kept in state across restarts.
+
+    Streaming queries cannot count distinct values directly, so visitors are
+    deduplicated first (state: one entry per visitor, never expired) and
+    counted in the micro-batch writer against the visitors already written.
+    """
+    work = _work(spark, "stream_page_views", work)
+    views = stream_table(spark, folder, "user_behavior", max_files_per_trigger).filter(F.col("behavior") == "pv")
+    totals = views.groupBy().agg(F.count(F.lit(1)).alias("page_views"))
+    runner.run_available(
+        totals.writeStream.outputMode("update").foreachBatch(runner.upsert_batches(f"{work}/views")),
+        f"{work}/checkpoint-views",
+    )
+    visitors = views.select("user_id").dropDuplicates(["user_id"])
+    runner.run_available(
+        visitors.writeStream.format("parquet").option("path", f"{work}/visitors").outputMode("append"),
+        f"{work}/checkpoint-visitors",
+    )
+    page_views = spark.read.parquet(f"{work}/views").agg(F.max_by("page_views", "batch").alias("page_views"))
+    unique = spark.read.parquet(f"{work}/visitors").count()
+    return page_views.withColumn("unique_visitors", F.lit(unique).cast("bigint"))
+
+
+def stream_app_channel_counts(spark: SparkSession, folder: str, work: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live app events per (channel, behaviour), upserted per micro-batch."""
+    work = _work(spark, "stream_app_channel_counts", work)
+    apps = stream_table(spark, folder, "app_log", max_files_per_trigger)
+    counts = aggregates.count_by(apps, ["channel", "behavior"], "events")
+    runner.run_available(
+        counts.writeStream.outputMode("update").foreachBatch(runner.upsert_batches(f"{work}/table")),
+        f"{work}/checkpoint",
+    )
+    return runner.read_latest(spark, f"{work}/table", ["channel", "behavior"], ["events"])
