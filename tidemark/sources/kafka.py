@@ -22,7 +22,7 @@ def source_kafka(
     """Subscribe to ``topic`` as a stream.
 
     Offsets are tracked in the query's checkpoint (Spark's exactly-once
-    contract), so ``group_id`` only names the consumer group for monitoring.
+    guarantee), so ``group_id`` only names the consumer group for monitoring.
     Needs the ``spark-sql-kafka`` package on the classpath.
     """
     reader = (
