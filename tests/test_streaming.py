@@ -145,3 +145,15 @@ def test_partition_by_key_law(spark, odd_folder):
     assert all(len(v) == 1 for v in homes.values())
     assert df.rdd.getNumPartitions() <= n
     assert df.count() == read_table(spark, odd_folder, "sensor_readings").count()
+
+
+def test_sensor_processors_stream_equal_batch(spark, landed, odd_folder):
+    cols = ["id", "alert_ts", "start_seq"]
+    got = _restarted(jobs.stream_rising_alert, spark, landed)
+    assert_rows_equal(rows_of(got, cols), rows_of(sensors.rising_alert(spark, odd_folder), cols))
+    got = _restarted(jobs.stream_deadband_alert, spark, landed)
+    want = sensors.deadband_alert(spark, odd_folder)
+    assert_rows_equal(rows_of(got, want.columns), rows_of(want))
+    got = _restarted(jobs.stream_running_top3, spark, landed)
+    assert_rows_equal(rows_of(got, ["seq", "id", "top3"]),
+                      rows_of(sensors.sensor_running_top3(spark, odd_folder), ["seq", "id", "top3"]))

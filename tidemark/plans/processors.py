@@ -35,6 +35,23 @@ class RisingAlert(KeyedProcessFunction):
         ctx.value["deadline"] = None
 
 
+class DeadbandAlert(KeyedProcessFunction):
+    """Alert when a value moves more than ``threshold`` from a baseline set by the first value and by alerts."""
+
+    output_schema = "seq long, id string, ts long, value double, baseline double"
+
+    def __init__(self, threshold: float = 10.0):
+        self.threshold = threshold
+
+    def process_element(self, row: dict, ctx: KeyContext) -> None:
+        if ctx.value is None:
+            ctx.value = row["value"]
+        elif abs(row["value"] - ctx.value) > self.threshold:
+            ctx.emit({"seq": row["seq"], "id": row["id"], "ts": row["ts"], "value": row["value"],
+                      "baseline": ctx.value})
+            ctx.value = row["value"]
+
+
 class FirstValueSeen(KeyedProcessFunction):
     """Emit a reading the first time its value is seen for the key (map state, never expired)."""
 

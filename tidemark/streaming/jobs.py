@@ -193,13 +193,13 @@ def stream_sensor_dedup(spark: SparkSession, folder: str, work: str | None = Non
 
 def _process_job(spark: SparkSession, name: str, work: str | None, data: DataFrame, schema, time_col: str,
                  keys: list[str], order: list[str], fn, watermark_delay_s: int, finish: bool,
-                 partition_by: list[str] | None = None) -> DataFrame:
+                 partition_by: list[str] | None = None, arrival_order: bool = False) -> DataFrame:
     work = _work(spark, name, work)
     control = f"{work}/control"
 
     def writer():
         both = runner.with_control(data, runner.control_stream(spark, schema, control))
-        out = keyed_process_stream(both, keys, order, time_col, fn, watermark_delay_s)
+        out = keyed_process_stream(both, keys, order, time_col, fn, watermark_delay_s, arrival_order=arrival_order)
         w = out.writeStream.format("parquet").option("path", f"{work}/output").outputMode("append")
         return w.partitionBy(*partition_by) if partition_by else w
 
@@ -384,3 +384,37 @@ def stream_app_channel_counts(spark: SparkSession, folder: str, work: str | None
         f"{work}/checkpoint",
     )
     return runner.read_latest(spark, f"{work}/table", ["channel", "behavior"], ["events"])
+
+
+# -- per-sensor processors in arrival order ---------------------------------------------------------------
+
+
+def _sensor_process(spark: SparkSession, name: str, folder: str, work: str | None, fn,
+                    max_files_per_trigger: int | None, finish: bool) -> DataFrame:
+    readings = _valid(stream_table(spark, folder, "sensor_readings", max_files_per_trigger)).select(
+        "seq", "id", "ts", "value"
+    )
+    schema = T.StructType([f for f in schemas.SENSOR_READINGS.fields if f.name != "arrived_at"])
+    return _process_job(spark, name, work, readings, schema, "ts", ["id"], ["seq"], fn, 2, finish,
+                        arrival_order=True)
+
+
+def stream_rising_alert(spark: SparkSession, folder: str, work: str | None = None,
+                        max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+    """The 5-second rising alert on the live readings, per sensor in arrival order, with event-time timers."""
+    return _sensor_process(spark, "stream_rising_alert", folder, work, processors.RisingAlert(5),
+                           max_files_per_trigger, finish)
+
+
+def stream_deadband_alert(spark: SparkSession, folder: str, work: str | None = None,
+                          max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+    """Dead-band alerts on the live readings; the baseline is kept in state between micro-batches."""
+    return _sensor_process(spark, "stream_deadband_alert", folder, work, processors.DeadbandAlert(10.0),
+                           max_files_per_trigger, finish)
+
+
+def stream_running_top3(spark: SparkSession, folder: str, work: str | None = None,
+                        max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+    """Each live reading with its sensor's three highest values so far (list state)."""
+    return _sensor_process(spark, "stream_running_top3", folder, work, processors.RunningTop(3),
+                           max_files_per_trigger, finish)

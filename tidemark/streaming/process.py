@@ -39,11 +39,16 @@ def _plain(value):
 
 def keyed_process_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
                          fn: KeyedProcessFunction, watermark_delay_s: int, delay=0,
-                         buckets: int | None = None) -> DataFrame:
+                         buckets: int | None = None, arrival_order: bool = False) -> DataFrame:
     """Apply ``fn`` per key to a stream in ``order``; ``stream`` carries the marker column.
 
     The watermark trails the greatest ``time_col`` (epoch seconds) by
     ``watermark_delay_s``; rows behind it on arrival are dropped as late.
+
+    With ``arrival_order=True`` rows are not held back for the watermark:
+    each micro-batch's rows are handed to ``fn`` at once, sorted by ``order``
+    (an arrival number that grows from batch to batch), and none is dropped;
+    the watermark then only drives the end-of-input flush of timers.
     """
     keys, order = list(keys), list(order)
     spark = stream.sparkSession
@@ -68,7 +73,7 @@ def keyed_process_stream(stream: DataFrame, keys: Sequence[str], order: Sequence
                 if marker is not None and bool(marker):
                     continue
                 row = {c: _plain(values[i]) for c, i in zip(columns, at)}
-                if row[time_col] < watermark:
+                if row[time_col] < watermark and not arrival_order:
                     continue
                 name = json.dumps([row[k] for k in keys])
                 saved.setdefault(name, {"buffer": [], "ctx": None})["buffer"].append(row)
@@ -79,9 +84,9 @@ def keyed_process_stream(stream: DataFrame, keys: Sequence[str], order: Sequence
         for name in list(saved):
             entry = saved[name]
             buffer = entry["buffer"]
-            ready = [r for r in buffer if r[time_col] < watermark]
+            ready = buffer if arrival_order else [r for r in buffer if r[time_col] < watermark]
             if ready or ended:
-                buffer = [r for r in buffer if r[time_col] >= watermark]
+                buffer = [] if arrival_order else [r for r in buffer if r[time_col] >= watermark]
                 ctx = KeyContext(tuple(json.loads(name)), entry["ctx"], out=out)
                 for row in sorted(ready, key=lambda r: tuple(r[c] for c in order)):
                     feed_row(fn, ctx, row, time_col, delay)
