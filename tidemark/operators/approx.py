@@ -18,7 +18,7 @@ import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -37,35 +37,31 @@ def approx_quantiles_by(df: DataFrame, keys: Sequence[str], col: str, quantiles:
 
 def heavy_hitters(df: DataFrame, col: str, support: float, out: str, counters: int | None = None,
                   report_at: float = 0.75) -> DataFrame:
-    """Values holding at least ``support`` of all rows, with estimated counts, in one pass.
+    """Values holding at least ``support`` of all rows, with estimated counts, in one pass over the values.
 
     With ``counters = ceil(20 / support)`` the count error is at most
     ``support / 20`` of all rows.  A value is reported when its estimate
     reaches ``report_at * support`` of the rows: every value at or above the
-    support is reported and none below ``support / 2``.
+    support is reported and none below ``support / 2``.  The row count comes
+    from a separate count (answered from Parquet footers when ``df`` is a
+    plain scan), so the merged summaries are filtered in parallel.
     """
     k = counters or math.ceil(20 / support)
     dtype = df.schema[col].dataType.simpleString()
-    schema = f"`{col}` {dtype}, _c long, _total long"
+    schema = f"`{col}` {dtype}, _c long"
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
-        total = 0
         for batch in batches:
-            values = batch[col]
-            total += len(values)
-            counts = values.value_counts(dropna=True)
+            counts = batch[col].value_counts(dropna=True)
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > k:
                 cut = summary.nlargest(k + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        frame = pd.DataFrame({col: summary.index, "_c": summary.to_numpy(), "_total": 0})
-        yield pd.concat([frame, pd.DataFrame({col: [None], "_c": [0], "_total": [total]})], ignore_index=True)
+        if len(summary):
+            yield pd.DataFrame({col: summary.index, "_c": summary.to_numpy()})
 
+    total = df.count()
     partial = df.select(col).mapInPandas(summarize, schema)
-    merged = partial.groupBy(col).agg(F.sum("_c").alias(out), F.sum("_total").alias("_total"))
-    everything = Window.partitionBy()
-    scored = merged.withColumn("_n", F.sum("_total").over(everything))
-    return scored.filter(
-        (F.col("_total") == 0) & (F.col(out) >= F.lit(report_at * support) * F.col("_n"))
-    ).select(col, out)
+    merged = partial.groupBy(col).agg(F.sum("_c").alias(out))
+    return merged.filter(F.col(out) >= F.lit(report_at * support * total))

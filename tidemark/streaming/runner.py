@@ -104,3 +104,13 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Se
     rows = spark.read.parquet(path)
     latest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("batch"))
     return rows.groupBy(*keys).agg(latest.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in columns])
+
+
+def write_snapshot(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], target: str) -> str:
+    """Compact an upserted state table: write each key's latest row once to ``target``.
+
+    Long-running streams add one folder per micro-batch; a periodic snapshot
+    bounds what readers scan.
+    """
+    read_latest(spark, path, keys, columns).write.mode("overwrite").parquet(target)
+    return target
