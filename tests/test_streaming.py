@@ -157,3 +157,9 @@ def test_sensor_processors_stream_equal_batch(spark, landed, odd_folder):
     got = _restarted(jobs.stream_running_top3, spark, landed)
     assert_rows_equal(rows_of(got, ["seq", "id", "top3"]),
                       rows_of(sensors.sensor_running_top3(spark, odd_folder), ["seq", "id", "top3"]))
+
+
+def test_unmatched_stream_equals_batch(spark, landed, odd_folder):
+    got = _restarted(jobs.stream_reconcile_unmatched, spark, landed)
+    want = orders.reconcile_unmatched(spark, odd_folder)
+    assert_rows_equal(rows_of(got, want.columns), rows_of(want))

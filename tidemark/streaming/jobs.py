@@ -418,3 +418,72 @@ def stream_running_top3(spark: SparkSession, folder: str, work: str | None = Non
     """Each live reading with its sensor's three highest values so far (list state)."""
     return _sensor_process(spark, "stream_running_top3", folder, work, processors.RunningTop(3),
                            max_files_per_trigger, finish)
+
+
+UNMATCHED_OUTPUT = "side string, seq long, tx_id string, event_time long"
+
+
+def stream_reconcile_unmatched(spark: SparkSession, folder: str, work: str | None = None,
+                               bound_s: int = 86_400, max_files_per_trigger: int | None = None,
+                               finish: bool = True) -> DataFrame:
+    """Live payments without a receipt and receipts without a payment, within ``bound_s`` of each other.
+
+    Two stream-stream left outer joins on the transaction id with a time-range
+    condition; a row is reported unmatched once the watermark has passed the
+    end of its range with no partner, and its join state is then dropped.
+    With a bound longer than any real gap between a payment and its receipt,
+    the result equals the batch job's.
+    """
+    work = _work(spark, "stream_reconcile_unmatched", work)
+    control_p, control_r = f"{work}/control-payments", f"{work}/control-receipts"
+    pay_schema = T.StructType([f for f in schemas.ORDER_LOG.fields])
+    rec_schema = T.StructType([f for f in schemas.RECEIPT_LOG.fields])
+    bound = F.expr(f"INTERVAL {bound_s} SECONDS")
+
+    def side(name: str, schema, control: str, pays: bool):
+        data = stream_table(spark, folder, name, max_files_per_trigger)
+        if pays:
+            # keep markers: a filter on marker-free columns would move below the watermark
+            data = data.filter(F.col("event_type") == "pay")
+        both = runner.with_control(data, runner.control_stream(spark, schema, control))
+        return both.select("seq", "tx_id", "event_time", runner.MARKER,
+                           F.timestamp_seconds("event_time").alias("_ts")).withWatermark("_ts", f"{ORDER_DELAY_S} seconds")
+
+    def writer(left_is_pay: bool):
+        pays = side("order_log", pay_schema, control_p, True)
+        recs = side("receipt_log", rec_schema, control_r, False)
+        left, right = (pays, recs) if left_is_pay else (recs, pays)
+        l2 = left.select(*[F.col(c).alias(f"l_{c}") for c in left.columns])
+        r2 = right.select(*[F.col(c).alias(f"r_{c}") for c in right.columns])
+        cond = (
+            (F.col("l_tx_id") == F.col("r_tx_id"))
+            & (F.col("r__ts") >= F.col("l__ts") - bound)
+            & (F.col("r__ts") <= F.col("l__ts") + bound)
+        )
+        joined = l2.join(r2, cond, "leftOuter")
+        label = "payment" if left_is_pay else "receipt"
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            lonely = batch.filter(F.col("r_seq").isNull() & F.col(f"l_{runner.MARKER}").isNull()).select(
+                F.lit(label).alias("side"), F.col("l_seq").alias("seq"), F.col("l_tx_id").alias("tx_id"),
+                F.col("l_event_time").alias("event_time"),
+            ).dropDuplicates(["seq"])
+            lonely.write.mode("overwrite").parquet(f"{work}/{label}/batch={batch_id}")
+
+        return joined.writeStream.outputMode("append").foreachBatch(write)
+
+    for left_is_pay in (True, False):
+        checkpoint = f"{work}/checkpoint-{'payments' if left_is_pay else 'receipts'}"
+        runner.run_available(writer(left_is_pay), checkpoint)
+    if finish:
+        for _ in range(2):
+            runner.land_end_marker(spark, pay_schema, control_p, "event_time")
+            runner.land_end_marker(spark, rec_schema, control_r, "event_time")
+            for left_is_pay in (True, False):
+                checkpoint = f"{work}/checkpoint-{'payments' if left_is_pay else 'receipts'}"
+                runner.run_available(writer(left_is_pay), checkpoint)
+    parts = [spark.read.parquet(f"{work}/{label}") for label in ("payment", "receipt") if _exists(f"{work}/{label}")]
+    if not parts:
+        return spark.createDataFrame([], UNMATCHED_OUTPUT)
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return out.select("side", "seq", "tx_id", "event_time")

@@ -54,14 +54,26 @@ def with_marker_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType())])
 
 
+MARKER_TEXT = "\u0000end-of-input"
+
+
+def _marker_value(field: T.StructField):
+    """A key value no real row carries; keys are not left null, since Spark infers
+    not-null filters from join keys and pushes them below the watermark."""
+    if isinstance(field.dataType, T.StringType):
+        return MARKER_TEXT
+    if isinstance(field.dataType, T.LongType):
+        return -(2**63)
+    if isinstance(field.dataType, T.IntegerType):
+        return -(2**31)
+    return None
+
+
 def land_end_marker(spark: SparkSession, schema: T.StructType, path: str, time_col: str, unit: str = "s") -> None:
     """Land one marker row whose ``time_col`` lies beyond any real event."""
     value = END_OF_INPUT * (1000 if unit == "ms" else 1)
-    row = {f.name: None for f in schema.fields}
+    row = {f.name: _marker_value(f) for f in schema.fields}
     row[time_col] = value
-    for f in schema.fields:
-        if not f.nullable and f.name != time_col:
-            row[f.name] = 0
     row[MARKER] = True
     df = spark.createDataFrame([row], with_marker_schema(schema))
     df.coalesce(1).write.mode("append").parquet(path)
@@ -82,12 +94,15 @@ def finish(spark: SparkSession, schema: T.StructType, path: str, time_col: str,
 
 
 def with_control(data: DataFrame, control: DataFrame) -> DataFrame:
-    """Union the data stream (marker flag false) with the control stream.
+    """Union the data stream (marker flag null) with the control stream (flag true).
 
     Do not filter marker rows out before a stateful operator: Spark pushes
     such filters below the watermark, which then never sees the marker.
     """
-    return data.withColumn(MARKER, F.lit(False)).unionByName(control)
+    # Data rows carry a null flag, not false: stateful operators store this
+    # column, and a constant false would make it non-nullable until the control
+    # folder gets its first file, changing the stored schema between runs.
+    return data.withColumn(MARKER, F.lit(None).cast("boolean")).unionByName(control)
 
 
 def upsert_batches(path: str) -> Callable[[DataFrame, int], None]:
