@@ -163,3 +163,17 @@ def test_unmatched_stream_equals_batch(spark, landed, odd_folder):
     got = _restarted(jobs.stream_reconcile_unmatched, spark, landed)
     want = orders.reconcile_unmatched(spark, odd_folder)
     assert_rows_equal(rows_of(got, want.columns), rows_of(want))
+
+
+def test_idle_flush_stream_closes_quiet_sensors(spark, odd_folder):
+    from pyspark.sql import functions as F
+
+    work = tempfile.mkdtemp(prefix="idle-")
+    final = jobs.stream_tumbling_idle_flush(spark, odd_folder, work=work, idle_s=1, run_for_s=25)
+    assert final.filter("closed_by = 'idle'").count() > 0
+    windows = final.groupBy("id", "window_start").count()
+    assert windows.filter("count > 1").count() == 0
+    valid = sensors.valid_readings(spark, odd_folder)
+    assert final.agg(F.sum("readings")).first()[0] <= valid.count()
+    per_sensor_idle = final.filter("closed_by = 'idle'").select("id").distinct()
+    assert per_sensor_idle.count() == valid.select("id").distinct().count()

@@ -487,3 +487,92 @@ def stream_reconcile_unmatched(spark: SparkSession, folder: str, work: str | Non
         return spark.createDataFrame([], UNMATCHED_OUTPUT)
     out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return out.select("side", "seq", "tx_id", "event_time")
+
+
+# -- idle-flushed windows on processing time ----------------------------------------------------------------
+
+IDLE_OUTPUT = ("id string, window_start long, window_end long, total double, readings long, closed_by string, "
+               "closed_at timestamp")
+
+
+def _idle_windows(size: int, delay: int, idle_s: int):
+    import json
+
+    import pandas as pd
+
+    columns = ["id", "window_start", "window_end", "total", "readings", "closed_by", "closed_at"]
+
+    def func(key, frames, state):
+        now = pd.Timestamp(state.getCurrentProcessingTimeMs(), unit="ms", tz="UTC")
+        saved = json.loads(state.get[0]) if state.exists else {"open": {}, "high": None, "wm": None}
+        out = []
+
+        def close(upto, how):
+            for start in sorted(int(s) for s in saved["open"] if int(s) + size <= upto):
+                total, count = saved["open"].pop(str(start))
+                out.append((key[0], start, start + size, total, count, how, now))
+
+        if state.hasTimedOut:
+            if saved["high"] is not None:
+                saved["wm"] = max(saved["wm"], saved["high"] + size)
+                close(float("inf"), "idle")
+            state.remove()
+        else:
+            rows = []
+            for frame in frames:
+                marker = frame[runner.MARKER].fillna(False).astype(bool)
+                rows.extend(frame[~marker][["seq", "ts", "value"]].itertuples(index=False, name=None))
+            if not rows:
+                return
+            for _, ts, value in sorted(rows):
+                start = ts - ts % size
+                if saved["wm"] is None or start + size > saved["wm"]:
+                    slot = saved["open"].setdefault(str(start), [0.0, 0])
+                    slot[0] += value
+                    slot[1] += 1
+                saved["high"] = ts if saved["high"] is None else max(saved["high"], ts)
+                saved["wm"] = max(saved["wm"], saved["high"] - delay) if saved["wm"] is not None else (
+                    saved["high"] - delay)
+                close(saved["wm"], "watermark")
+            state.update((json.dumps(saved),))
+            state.setTimeoutDuration(idle_s * 1000)
+        if out:
+            yield pd.DataFrame(out, columns=columns)
+
+    return func
+
+
+def stream_tumbling_idle_flush(spark: SparkSession, folder: str, work: str | None = None, size: int = 5,
+                               delay: int = 3, idle_s: int = 50, run_for_s: float | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Five-second per-sensor windows closed by an idle-aware watermark on the live stream.
+
+    Per sensor, the watermark trails its greatest ``ts`` by ``delay``; a
+    processing-time timeout fires when the sensor has sent nothing for
+    ``idle_s`` seconds and closes every open window (``closed_by = idle``).
+    Processing-time timeouts keep a stream running empty micro-batches, so
+    this job runs for ``run_for_s`` seconds (default: ``idle_s`` plus 15) and
+    then stops; a stopped run resumes from its checkpoint.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    work = _work(spark, "stream_tumbling_idle_flush", work)
+    readings = _valid(stream_table(spark, folder, "sensor_readings", max_files_per_trigger)).select(
+        "seq", "id", "ts", "value"
+    )
+    schema = T.StructType([f for f in schemas.SENSOR_READINGS.fields if f.name != "arrived_at"])
+    both = runner.with_control(readings, runner.control_stream(spark, schema, f"{work}/control"))
+    windows = both.groupBy("id").applyInPandasWithState(
+        _idle_windows(size, delay, idle_s), IDLE_OUTPUT, "state string", "append",
+        GroupStateTimeout.ProcessingTimeTimeout,
+    )
+    writer = (
+        windows.writeStream.format("parquet").option("path", f"{work}/windows").outputMode("append")
+        .option("checkpointLocation", f"{work}/checkpoint").trigger(processingTime="1 second")
+    )
+    query = writer.start()
+    query.awaitTermination(run_for_s if run_for_s is not None else idle_s + 15)
+    query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {query.exception()}")
+    return _read_or_empty(spark, f"{work}/windows", IDLE_OUTPUT)

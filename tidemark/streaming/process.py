@@ -52,7 +52,7 @@ def keyed_process_stream(stream: DataFrame, keys: Sequence[str], order: Sequence
     """
     keys, order = list(keys), list(order)
     spark = stream.sparkSession
-    buckets = buckets or 64 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or 32 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = [c for c in stream.columns if c != MARKER]
     end_watermark = END_OF_INPUT - watermark_delay_s
     timed = (
