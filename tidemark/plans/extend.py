@@ -70,6 +70,13 @@ def match_sequence(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+CO_PROCESS_SQL = orders.RECONCILE_PAYMENTS_SQL
+
+SINK_LABELLED_SQL = """
+SELECT 'fail' AS label, seq, user_id, ip, event_type, event_time FROM login_log WHERE event_type = 'fail'
+"""
+
+
 def sink_labelled(spark: SparkSession, folder: str, label: str = "fail", path: str | None = None) -> DataFrame:
     """Failed logins written under a constant label; a rerun replaces the written rows.
 

@@ -27,9 +27,9 @@ WITH t AS (
          len(fs) AS n
   FROM f
 )
-SELECT seq, line, coalesce(n >= 3 AND length(id) > 0 AND ts IS NOT NULL AND value IS NOT NULL, false) AS valid,
-       id, ts, value
-FROM p
+SELECT seq, line, ok AS valid,
+       CASE WHEN ok THEN id END AS id, CASE WHEN ok THEN ts END AS ts, CASE WHEN ok THEN value END AS value
+FROM (SELECT *, coalesce(n >= 3 AND length(id) > 0 AND ts IS NOT NULL AND value IS NOT NULL, false) AS ok FROM p)
 """
 
 PARSE_SENSOR_LINES_SQL = f"SELECT seq, id, ts, value FROM ({PARSED_LINES_SQL}) WHERE valid"

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from tidemark import schemas
 from tidemark.functions.parsing import parse_reading
 from tidemark.operators import aggregates
-from tidemark.plans import processors
+from tidemark.plans import ingest, orders, processors, sensors, traffic
 from tidemark.session import work_dir
 from tidemark.sources.kafka import decode_records
 from tidemark.sources.tables import stream_table
@@ -576,3 +576,39 @@ def stream_tumbling_idle_flush(spark: SparkSession, folder: str, work: str | Non
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
     return _read_or_empty(spark, f"{work}/windows", IDLE_OUTPUT)
+
+
+# -- SQL statements of the final results ------------------------------------------------------------------
+# Replayed to the end, these jobs return what the batch jobs return.
+
+STREAM_WORD_COUNT_SQL = traffic.WORD_COUNT_SQL
+STREAM_AD_CLICKS_SQL = traffic.AD_CLICKS_BY_PROVINCE_SQL
+STREAM_SENSOR_DEDUP_SQL = sensors.SENSOR_DEDUP_FIRST_SQL
+STREAM_RECONCILE_PAYMENTS_SQL = (
+    f"SELECT tx_id, pay_seq, receipt_seq, pay_time, receipt_time FROM ({orders.RECONCILE_PAYMENTS_SQL})"
+)
+STREAM_ORDER_WATCH_SQL = f"""
+SELECT order_id, create_seq, 'paid' AS status, pay_seq FROM ({orders.ORDERS_PAID_IN_TIME_SQL})
+UNION ALL
+SELECT order_id, create_seq, 'timeout' AS status, NULL::BIGINT AS pay_seq FROM ({orders.ORDER_TIMEOUTS_SQL})
+"""
+INGEST_SENSOR_LINES_SQL = ingest.PARSED_LINES_SQL
+KAFKA_TOPIC_INGEST_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", decode(key) AS key,
+       decode(value) AS value, "timestamp" AS broker_time
+FROM topic_records
+"""
+ORDER_CURRENT_STATE_SQL = """
+SELECT order_id, event_type, tx_id, event_time, seq AS last_seq, events FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY event_time DESC, seq DESC) AS r,
+         count(*) OVER (PARTITION BY order_id) AS events
+  FROM order_log
+) WHERE r = 1
+"""
+SENSOR_LATEST_STATE_SQL = f"""
+SELECT id, ts, value, seq, readings FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC, seq DESC) AS r,
+         count(*) OVER (PARTITION BY id) AS readings
+  FROM ({sensors.VALID})
+) WHERE r = 1
+"""
