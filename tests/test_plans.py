@@ -48,3 +48,23 @@ def test_running_scans_are_not_single_partition_over_rows(spark, small_folder):
     # the only single-partition exchange feeds the window over block totals, after an aggregate
     for part in plan.split("Exchange SinglePartition")[1:]:
         assert "HashAggregate" in part.split("Exchange")[0]
+
+
+def test_running_window_is_partitioned_by_key_and_block(spark, small_folder):
+    import re
+
+    plan = plan_of(sensors.sensor_running_sum(spark, small_folder))
+    window_inputs = re.findall(r"Window \[sum\(.*?\], \[([^\]]*)\]", plan)
+    assert window_inputs and any("_blk" in w for w in window_inputs)
+    assert re.search(r"Exchange hashpartitioning\(id#\d+L?, _blk#\d+L?", plan)
+
+
+def test_split_writes_two_route_folders(spark, small_folder):
+    import glob
+
+    from tidemark.session import checkpoint_root
+
+    sensors.split_by_threshold(spark, small_folder).count()
+    root = checkpoint_root(spark).removeprefix("file:")
+    routes = {p.rsplit("=", 1)[1] for p in glob.glob(f"{root}/split_by_threshold-*/routes/output=*")}
+    assert routes == {"main", "low_temp"}
