@@ -209,15 +209,26 @@ def _process_job(spark: SparkSession, name: str, work: str | None, data: DataFra
     return _read_or_empty(spark, f"{work}/output", fn.output_schema)
 
 
+# Order events arrive at most about an hour late; two hours of buffering keeps
+# every row while bounding the state to two hours of events.
+ORDER_WATCH_DELAY_S = 7_200
+# Payments and receipts come from two independent streams whose progress can
+# drift apart, so their matcher waits a day before ordering rows by time.
 ORDER_DELAY_S = 86_400
 
 
 def stream_order_watch(spark: SparkSession, folder: str, work: str | None = None,
-                       max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
-    """Paid-in-time matches and 15-minute timeouts, written to two outputs (``status=paid`` / ``status=timeout``)."""
+                       max_files_per_trigger: int | None = None, finish: bool = True,
+                       watermark_delay_s: int = ORDER_WATCH_DELAY_S) -> DataFrame:
+    """Paid-in-time matches and 15-minute timeouts, written to two outputs (``status=paid`` / ``status=timeout``).
+
+    Rows are buffered until the watermark (``watermark_delay_s`` behind the
+    latest event) passes them; the delay must exceed the worst lateness for
+    no row to be dropped.
+    """
     orders = stream_table(spark, folder, "order_log", max_files_per_trigger)
     out = _process_job(spark, "stream_order_watch", work, orders, schemas.ORDER_LOG, "event_time", ["order_id"],
-                       ["event_time", "seq"], processors.OrderWatch(), ORDER_DELAY_S, finish, ["status"])
+                       ["event_time", "seq"], processors.OrderWatch(), watermark_delay_s, finish, ["status"])
     return out.select("order_id", "create_seq", "status", "pay_seq")
 
 
