@@ -254,8 +254,13 @@ PAYMENT_STREAM = T.StructType([
 
 
 def stream_reconcile_payments(spark: SparkSession, folder: str, work: str | None = None,
-                              max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
-    """Payments and receipts matched on two live streams; unmatched rows wait in state without expiry."""
+                              max_files_per_trigger: int | None = None, finish: bool = True,
+                              watermark_delay_s: int = ORDER_DELAY_S) -> DataFrame:
+    """Payments and receipts matched on two live streams; unmatched rows wait in state without expiry.
+
+    Rows are released in time order once the watermark (``watermark_delay_s``
+    behind the latest event of either stream) passes them.
+    """
     pays = stream_table(spark, folder, "order_log", max_files_per_trigger).filter(F.col("event_type") == "pay")
     recs = stream_table(spark, folder, "receipt_log", max_files_per_trigger)
     both = pays.select(F.lit(0).alias("_side"), "seq", "order_id", "tx_id", F.lit(None).cast("string").alias(
@@ -263,7 +268,7 @@ def stream_reconcile_payments(spark: SparkSession, folder: str, work: str | None
         recs.select(F.lit(1).alias("_side"), "seq", F.lit(None).cast("long").alias("order_id"), "tx_id",
                     "pay_channel", "event_time"))
     out = _process_job(spark, "stream_reconcile_payments", work, both, PAYMENT_STREAM, "event_time", ["tx_id"],
-                       ["event_time", "_side", "seq"], processors.PaymentMatcher(), ORDER_DELAY_S, finish)
+                       ["event_time", "_side", "seq"], processors.PaymentMatcher(), watermark_delay_s, finish)
     return out.select("tx_id", "pay_seq", "receipt_seq", "pay_time", "receipt_time")
 
 
