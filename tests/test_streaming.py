@@ -177,3 +177,12 @@ def test_idle_flush_stream_closes_quiet_sensors(spark, odd_folder):
     assert final.agg(F.sum("readings")).first()[0] <= valid.count()
     per_sensor_idle = final.filter("closed_by = 'idle'").select("id").distinct()
     assert per_sensor_idle.count() == valid.select("id").distinct().count()
+
+
+def test_state_table_snapshot(spark, landed, odd_folder):
+    from tidemark.streaming import runner
+
+    work = tempfile.mkdtemp(prefix="snap-")
+    live = jobs.stream_ad_clicks(spark, landed, work=work, max_files_per_trigger=1)
+    target = runner.write_snapshot(spark, f"{work}/table", ["province", "ad_id"], ["clicks"], f"{work}/snapshot")
+    assert_rows_equal(rows_of(spark.read.parquet(target), live.columns), rows_of(live))
