@@ -5,7 +5,8 @@ pre-token's bytes are merged pair by pair, lowest merge rank first and, among
 equal ranks, leftmost first.  :class:`RankQueue` finds the next merge: every
 rank has a bucket of positions in the linked list of tokens, and a bitmap of
 two levels marks the buckets in use, so the lowest one is found with two
-find-first-set steps however long the pre-token is.  Entries whose pair
+find-first-set steps however long the pre-token is.  A pair is queued once its
+rank is below its neighbours', as no other can be the next to merge.  Entries whose pair
 has changed since they were queued are skipped when they come up.  A
 pre-token of ``n`` bytes takes about ``n log n`` steps, where rescanning the
 whole list for each merge takes ``n`` squared.
@@ -32,6 +33,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Pre-tokens a worker remembers before it starts afresh.
 REMEMBERED = 600_000
 
+#: In place of a merge rank: the pair makes no token.
+NO_TOKEN = 1 << 40
+
 #: Buckets per word of the bitmap, as a power of two.
 WORD_BITS = 8
 
@@ -89,29 +93,37 @@ class ByteBpe:
             return [ranks[piece]]
         n, get, push, pop = len(piece), ranks.get, queue.push, queue.pop
         after, before = list(range(1, n + 2)), list(range(-1, n))
-        wanted = [get(piece[i : i + 2], -1) for i in range(n - 1)]  # ranks of the pairs that start here, -1: no token
-        wanted += (-1, -1)
-        for i, rank in enumerate(wanted):
-            if rank >= 0:
+        # merge ranks of the pairs that start at each position; positions -1 and from n - 1 on have none
+        wanted = [get(piece[i : i + 2], NO_TOKEN) for i in range(n - 1)] + [NO_TOKEN, NO_TOKEN]
+        left = NO_TOKEN
+        for i in range(n - 1):
+            rank = wanted[i]
+            if left > rank <= wanted[i + 1]:
                 push(rank, i)
+            left = rank
         while queue.used:
             rank, i = pop()
             if wanted[i] != rank:
                 continue
-            gone = after[i]
+            gone, at = after[i], before[i]
             end = after[i] = after[gone]
-            before[end], wanted[gone] = i, -1
-            if end < n:
-                wanted[i] = rank = get(piece[i : after[end]], -1)
-                if rank >= 0:
-                    push(rank, i)
-            else:
-                wanted[i] = -1
-            at = before[i]
+            before[end] = i
+            was_gone, wanted[gone] = wanted[gone], NO_TOKEN
+            right = wanted[end]
+            new = wanted[i] = get(piece[i : after[end]], NO_TOKEN) if end < n else NO_TOKEN
+            left = NO_TOKEN
             if at >= 0:
-                wanted[at] = rank = get(piece[at:end], -1)
-                if rank >= 0:
-                    push(rank, at)
+                was_left, left = wanted[at], get(piece[at:end], NO_TOKEN)
+                wanted[at] = left
+                far = before[at]
+                if wanted[far] > left <= new and left < NO_TOKEN:
+                    push(left, at)
+                elif was_left < wanted[far] <= left and wanted[before[far]] > wanted[far]:
+                    push(wanted[far], far)
+            if left > new <= right:
+                push(new, i)
+            elif was_gone <= right < new and right <= wanted[after[end]]:
+                push(right, end)
         ids, i = [], 0
         while i < n:
             ids.append(ranks[piece[i : after[i]]])
@@ -191,7 +203,8 @@ def decoded(ids: Column, ranks: Broadcast) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(ranks, SPLIT_PATTERN)
         for batch in batches:
-            yield pa.array([codec.decode(x.as_py() or []) for x in batch], pa.binary())
+            values, ends = batch.values.to_numpy(), batch.offsets.to_numpy()
+            yield pa.array([codec.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return decode(ids)
 
