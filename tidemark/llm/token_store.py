@@ -17,46 +17,82 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.byte_bpe import int_lists
-
 #: Sizes in bytes of what is read at once: a row group, and a page within it.
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 
-#: Words a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+#: Bytes of text whose distinct words are looked up together, and words given to the tokenizer at once.
+TEXT_BYTES = 24 << 20
+WORDS_AT_ONCE = 50_000
 
 
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that drops white space and so treats each word by itself.
 
-    Words between ASCII white space are looked up among those met before; new
-    ones go through the tokenizer together.
+    Texts are cut at ASCII white space and each distinct word of a batch goes
+    through the tokenizer once: all together as one text with a bar between any
+    two, whose id tells where each word's ids end.  Words that hold a bar
+    go through it alone.
     """
 
+    BAR = "|"
+
     def __init__(self, content: bytes):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_buffer(content)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str], end: bytes) -> list[bytes]:
-        """The ids of each text as packed 32-bit integers, followed by ``end``."""
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        split = [text.encode().split() for text in texts]
-        new = list({word for words in split for word in words if word not in known})
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        known.update(zip(new, (b"".join([i.to_bytes(4, "little") for i in x.ids]) for x in found)))
-        return [b"".join([known[word] for word in words]) + end for words in split]
+        self.bar = self.ids(self.BAR)
+        if len(self.bar) != 1:
+            raise ValueError("the tokenizer has no single id for a bar")
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    def encode(self, texts: pa.StringArray, end_id: int) -> pa.ListArray:
+        """The ids of each text, followed by ``end_id``."""
+        part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // TEXT_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        return pa.concat_arrays([self._encode(texts[a:b], end_id) for a, b in zip(cuts, cuts[1:])])
+
+    def _encode(self, texts: pa.StringArray, end_id: int) -> pa.ListArray:
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        words = split.flatten().dictionary_encode()
+        ids, first, size = self._distinct(words.dictionary.to_pylist())
+        # each text's words, then the end id as a last word
+        stops = np.cumsum(pc.list_value_length(split).to_numpy())
+        order = np.insert(words.indices.to_numpy(), stops, len(size))
+        ids, first, size = np.append(ids, np.int32(end_id)), np.append(first, len(ids)), np.append(size, 1)
+        sizes = size.astype(np.int32)[order]
+        ends = np.cumsum(sizes, dtype=np.int32)
+        taken = np.repeat(first.astype(np.int32)[order] - ends + sizes, sizes)
+        taken += np.arange(len(taken), dtype=np.int32)
+        offsets = np.append(0, ends[stops + np.arange(len(stops))]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[taken]))
+
+    def _distinct(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and where each word's ids begin and how many they are."""
+        alone = {i: self.ids(word) for i, word in enumerate(words) if self.BAR in word}
+        joined = ["" if i in alone else word for i, word in enumerate(words)]
+        parts = []
+        for at in range(0, len(joined), WORDS_AT_ONCE):
+            parts += [self.bar, self.ids(f" {self.BAR} ".join(joined[at : at + WORDS_AT_ONCE]))]
+        ids = np.concatenate(parts[1:] or [self.bar[:0]])
+        ends = np.append(np.flatnonzero(ids == self.bar[0]), len(ids))
+        first = np.append(0, ends[:-1] + 1)
+        size = ends - first
+        for i, own in alone.items():
+            first[i], size[i] = len(ids), len(own)
+            ids = np.append(ids, own)
+        return ids, first, size
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -77,18 +113,14 @@ def _tokenizer(content: bytes) -> WordTokenizer:
 
 
 def write_tokens(docs: DataFrame, tokenizer: Broadcast, path: str, end_id: int, id_col: str = "doc_id",
-                 text_col: str = "text", texts_at_once: int = 256) -> None:
+                 text_col: str = "text") -> None:
     """Tokenize every text, append ``end_id``, and write the ids to the new folder ``path`` in id order."""
-    end = end_id.to_bytes(4, "little")
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _tokenizer(tokenizer.value)
         for batch in batches:
-            packed = []
-            for at in range(0, len(batch), texts_at_once):
-                packed += words.encode([x or "" for x in batch[at : at + texts_at_once].to_pylist()], end)
-            yield int_lists(packed)
+            yield words.encode(batch, end_id)
 
     order = [F.col("doc_id").asc_nulls_first(), F.col("text").asc_nulls_first()]
     placed = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
