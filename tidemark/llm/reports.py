@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, decontaminate, simhash, token_store
+from tidemark.llm import byte_bpe, decontaminate, quality_model, simhash, token_store
 from tidemark.session import work_dir
 from tidemark.sources.tables import read_table
 
@@ -61,3 +61,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id among its near duplicates."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether it was held out of training."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = quality_model.train(docs, read_table(spark, folder, "labels"))
+    rows = quality_model.scored(docs, model)
+    good = (F.col("score") >= quality_model.GOOD_FROM).cast("int")
+    return rows.select("doc_id", quality_model.held_out(F.col("doc_id")).alias("held_out"), "score", good.alias("predicted"))
