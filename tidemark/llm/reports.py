@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, decontaminate, quality_model, simhash, token_store
+from tidemark.llm import (
+    byte_bpe,
+    decontaminate,
+    personal_data,
+    quality_model,
+    quality_rules,
+    secrets,
+    simhash,
+    spans,
+    token_store,
+)
 from tidemark.session import work_dir
 from tidemark.sources.tables import read_table
 
@@ -70,3 +80,31 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     rows = quality_model.scored(docs, model)
     good = (F.col("score") >= quality_model.GOOD_FROM).cast("int")
     return rows.select("doc_id", quality_model.held_out(F.col("doc_id")).alias("held_out"), "score", good.alias("predicted"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials: counts by kind, and all spans as ``kind:start:end``."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return _span_digest(found, list(secrets.STRONG), "linked")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data or words that reveal it: counts by kind, and all spans."""
+    found = personal_data.with_all_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return _span_digest(found, list(personal_data.KINDS), "terms")
+
+
+def _span_digest(found: DataFrame, kinds: list[str], further: str) -> DataFrame:
+    base = F.concat(*kinds)
+    return found.select(
+        "doc_id",
+        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(spans.listed(base).cast("binary"), 256).alias("base_sha256"),
+        spans.listed(F.concat(base, further)).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's word, symbol and repetition counts, and whether the quality rules keep it."""
+    found = quality_rules.judged(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.drop("text")

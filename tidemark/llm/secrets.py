@@ -1,0 +1,77 @@
+"""Credentials in texts, also those whose parts stand apart, found with SQL functions alone.
+
+Three kinds are secrets on their own: values assigned to a telling name, access
+key ids and long hexadecimal strings.  Three more are weak: a login name, a
+bare key of mixed letters and digits, and the address of a service say little
+alone.  They are linked by an interval join within each document: a weak part
+is reported only if the parts that complete it lie within ``REACH`` characters.
+
+* a login name needs a secret or a bare key near it,
+* a bare key needs an access key id or a login name,
+* an address needs both an identifier and a secret.
+
+A null or empty text has no spans.  Every row is judged by itself, so repeated
+rows give repeated results.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.llm import spans
+
+#: Most code points between parts of one credential.
+REACH = 200
+
+ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
+#: Secrets on their own, in order of rank, with what a match must fulfil.
+STRONG = {
+    "assign": (ASSIGNED, lambda found: F.length(F.regexp_extract(found, ASSIGNED, 1)) >= 6),
+    "access": (r"AKIA[A-Z0-9]{16,}+", None),
+    "hex": (r"(?<![0-9a-f])[0-9a-f]{24,}+", None),
+}
+
+WEAK = {
+    "login": (r"(?i:\b(?:user(?:name)?|login|client_?id|account)\x20?[:=]\x20?[\"']?)[A-Za-z0-9._@-]{3,64}+", None),
+    "key": (
+        r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,128}+(?![A-Za-z0-9+/_-])",
+        lambda found: found.rlike("[0-9]") & found.rlike("[a-z]") & found.rlike("[A-Z]"),
+    ),
+    "endpoint": (r"\b(?:https?|postgres|mysql|mongodb|redis|amqp|ftp)://[A-Za-z0-9.-]{3,253}+", None),
+}
+
+#: For each weak kind, the groups of which one member each must be near.
+COMPLETED_BY = {
+    "login": [("assign", "hex", "key")],
+    "key": [("access", "login")],
+    "endpoint": [("access", "login"), ("assign", "hex", "key")],
+}
+
+
+def _near(part: Column, found: Column, kinds: tuple[str, ...], reach: int) -> Column:
+    """Whether a span of one of ``kinds`` lies within ``reach`` of ``part``."""
+    close = lambda other: (other["start"] - part["end"] <= reach) & (part["start"] - other["end"] <= reach)
+    return reduce(or_, (F.exists(found[kind], close) for kind in kinds))
+
+
+def _linked(found: Column, reach: int) -> Column:
+    """The weak spans that are completed and are no part of a secret by itself."""
+    overlaps = lambda part: lambda s: (s["start"] < part["end"]) & (part["start"] < s["end"])
+    inside = lambda part: reduce(or_, (F.exists(found[kind], overlaps(part)) for kind in STRONG))
+    linked = []
+    for kind, groups in COMPLETED_BY.items():
+        complete = lambda part: reduce(and_, (_near(part, found, kinds, reach) for kinds in groups))
+        linked.append(F.filter(found[kind], lambda part: ~inside(part) & complete(part)))  # runs at once, for this kind
+    return F.concat(*linked)
+
+
+def find_secrets(docs: DataFrame, text_col: str = "text", reach: int = REACH) -> DataFrame:
+    """``docs`` with one array of spans for each strong kind and ``linked``, the weak parts that are completed."""
+    found = spans.with_spans(docs, text_col, STRONG | WEAK)
+    linked = spans.let(F.struct(*STRONG, *WEAK), lambda all_kinds: _linked(all_kinds, reach))
+    return found.withColumn("linked", linked).drop(*WEAK)
