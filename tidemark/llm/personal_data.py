@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import spans
+from tidemark.session import checkpoint_root
 
 #: Code points on either side of a mention whose words are counted with it.
 CONTEXT = 60
@@ -59,6 +60,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def find_revealing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, text_hash, terms)`` of the documents with words that reveal personal data, as spans of kind ``term``."""
+    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     mention = F.explode(F.concat(*KINDS)).alias("mention")
@@ -73,7 +75,7 @@ def find_revealing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ).select("id", "text_hash", "value", "side.at", "side.part")
     words = spans.with_spans(around, "part", {"term": (WORD, None)})
     near = words.select("id", "text_hash", "value", "at", F.xxhash64("part").alias("context"), F.explode("term").alias("span"))
-    near = near.withColumn("word", F.lower("span.value"))
+    near = near.withColumn("word", F.lower("span.value")).checkpoint()  # a few rows, used four times
 
     document = F.struct("id", "text_hash")
     pairs = near.groupBy("value", "word").agg(

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     byte_bpe,
+    credentials,
     decontaminate,
+    html_text,
     personal_data,
     quality_model,
     quality_rules,
-    secrets,
     simhash,
     spans,
     token_store,
@@ -84,8 +85,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds credentials: counts by kind, and all spans as ``kind:start:end``."""
-    found = secrets.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return _span_digest(found, list(secrets.STRONG), "linked")
+    found = credentials.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return _span_digest(found, list(credentials.STRONG), "linked")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,3 +109,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether the quality rules keep it."""
     found = quality_rules.judged(read_table(spark, folder, "documents").select("doc_id", "text"))
     return found.drop("text")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every stored web page."""
+    found = html_text.main_texts(read_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
