@@ -22,6 +22,7 @@ from tidemark.llm import (
     quality_rules,
     simhash,
     spans,
+    suffix_dedup,
     token_store,
 )
 from tidemark.session import work_dir
@@ -115,3 +116,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every stored web page."""
     found = html_text.main_texts(read_table(spark, folder, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands elsewhere too, and a checksum of what is left of it."""
+    found = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
