@@ -90,8 +90,14 @@ def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             first, last, anchor, core, whole = (np.concatenate(x) for x in zip(*found))
             key = np.repeat(np.array(keys[at : at + 500], np.int64), [len(x[0]) for x in found])
             place = first << 16 | last - first << 8 | anchor - first
-            columns = [pa.array(x) for x in (key, place, core.view(np.int64), whole.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "place", "core", "whole"])
+            # copies met here are known to be repeated: one stands for all, the others are spread over all tasks
+            order = np.lexsort((whole, core))
+            equal = (core[order][1:] == core[order][:-1]) & (whole[order][1:] == whole[order][:-1])
+            twice, later = np.zeros(len(key), bool), order[1:][equal]
+            twice[later] = twice[order[:-1][equal]] = True
+            core[later] ^= (key[later] ^ place[later] << 20).astype(np.uint64) * np.uint64(_BASE)
+            columns = [pa.array(x) for x in (key, place, core.view(np.int64), whole.view(np.int64), twice)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "place", "core", "whole", "twice"])
 
 
 def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -245,13 +251,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.select(F.xxhash64("id", "text").alias("key"), "id", "text")
-    found = texts.select("key", "text").mapInArrow(_find_stretches, "key long, place long, core long, whole long")
+    found = texts.select("key", "text").mapInArrow(_find_stretches, "key long, place long, core long, whole long, twice boolean")
     core, whole = Window.partitionBy("core"), Window.partitionBy("core", "whole")
     place = F.struct("key", "place")
     found = found.withColumns({"lowest": F.min("whole").over(core), "highest": F.max("whole").over(core), "n": F.count("*").over(core)})
-    found = found.where("n > 1").withColumns({"copies": F.count("*").over(whole), "example": F.min(place).over(whole)})
+    found = found.where("n > 1 or twice").withColumns({"copies": F.count("*").over(whole), "example": F.min(place).over(whole)})
     found = found.select(
-        "key", "place", (F.col("copies") > 1).alias("repeated"),
+        "key", "place", ((F.col("copies") > 1) | F.col("twice")).alias("repeated"),
         ((F.col("lowest") != F.col("highest")) & (F.col("example") == place)).alias("open"),
     ).checkpoint()
 
