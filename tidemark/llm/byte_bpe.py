@@ -19,6 +19,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -137,6 +138,13 @@ class ByteBpe:
             packed.clear()
         return b"".join([packed[piece] for piece in self.split(text)])
 
+    def forget(self, kept: int) -> None:
+        """Remember only the first ``kept`` pre-tokens met, which are the frequent ones."""
+        if len(self.packed) > kept:
+            first = dict(islice(self.packed.items(), kept))
+            self.packed = _Packed(self)
+            self.packed.update(first)
+
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
@@ -184,14 +192,15 @@ def int_lists(packed: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), values)
 
 
-def encoded(text: Column, ranks: Broadcast, pattern: str = SPLIT_PATTERN) -> Column:
-    """The token ids of ``text`` as ``array<int>``."""
+def encoded(text: Column, ranks: Broadcast, pattern: str = SPLIT_PATTERN, kept: int = REMEMBERED) -> Column:
+    """The token ids of ``text`` as ``array<int>``; workers keep ``kept`` pre-tokens in memory between tasks."""
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(ranks, pattern)
         for batch in batches:
             yield int_lists([codec.encode(x.as_py() or "") for x in batch])
+        codec.forget(kept)
 
     return encode(text)
 
@@ -209,9 +218,10 @@ def decoded(ids: Column, ranks: Broadcast) -> Column:
     return decode(ids)
 
 
-def encode_documents(docs: DataFrame, ranks: Broadcast, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: Broadcast, text_col: str = "text", ids_col: str = "ids",
+                     kept: int = REMEMBERED) -> DataFrame:
     """``docs`` with the token ids of each text in ``ids_col``, replacing a column of that name."""
-    return docs.withColumn(ids_col, encoded(F.col(text_col), ranks))
+    return docs.withColumn(ids_col, encoded(F.col(text_col), ranks, kept=kept))
 
 
 def decode_documents(docs: DataFrame, ranks: Broadcast, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
