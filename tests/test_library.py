@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.functions.parsing import parse_records
+from tidemark.functions.parsing import parse_reading, parse_records
 from tidemark.functions.tokens import explode_tokens, split_tokens
 from tidemark.operators import aggregates, event_time, filters, patterns, reconcile, running, topk
-from tidemark.operators.joins import join_small
 from tidemark.sources.generators import APP_CHANNELS, generate_app_logs, generate_sensors
 
 
@@ -136,8 +135,8 @@ def test_parse_records_ignores_extra_fields(spark):
     assert got == [("s1", 5, 1.5), ("s2", None, 2.0)]
 
 
-def test_join_small_broadcasts_only_bounded_sides(spark):
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    assert "Broadcast" in join_small(big, small, ["k"])._jdf.queryExecution().executedPlan().toString()
-    assert join_small(big, small, ["k"], max_rows=5).count() == 10
+def test_line_ends_belong_to_the_last_field(spark):
+    rows = [("a \r",), ("a \n",), ("s,17,5\r",), ("s,17,5\n",), ("s,17,5",)]
+    df = spark.createDataFrame(rows, "line string")
+    got = [(r.t, r.v) for r in df.select(split_tokens("line").alias("t"), parse_reading("line")["valid"].alias("v")).collect()]
+    assert got == [(["a", "\r"], False), (["a", "\n"], False), (["s,17,5\r"], False), (["s,17,5\n"], False), (["s,17,5"], True)]

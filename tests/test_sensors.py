@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tests.conftest import _sorted, assert_rows_equal, assert_same, duck, rows_of
+from tidemark.operators import recurrences
 from tidemark.plans import sensors
 
 CASES = [
@@ -108,11 +109,15 @@ def test_deadband_matches_model(spark, request, which):
     assert_rows_equal(got, want)
 
 
-@pytest.mark.parametrize("hot_key_rows", [0, 10**9], ids=["run-parallel", "per-key"])
+@pytest.mark.parametrize("form", ["run-parallel", "per-key"])
 @pytest.mark.parametrize("which", ["folder", "odd_folder"])
-def test_rising_alert_matches_model(spark, request, which, hot_key_rows):
+def test_rising_alert_matches_model(spark, request, which, form):
     folder = request.getfixturevalue(which)
-    got = rows_of(sensors.rising_alert(spark, folder, hot_key_rows=hot_key_rows), ["id", "alert_ts", "start_seq"])
+    if form == "per-key":
+        alerts = recurrences.rising_alert(sensors.valid_readings(spark, folder), ["id"], "ts", "value", 5)
+    else:
+        alerts = sensors.rising_alert(spark, folder)
+    got = rows_of(alerts, ["id", "alert_ts", "start_seq"])
     assert_rows_equal(got, _sorted(model_rising(_valid(folder))))
     assert got
 

@@ -15,12 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)|NaN)$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)|NaN)\z"
 
 
 def trim_blanks(line: Column) -> Column:
-    return F.regexp_replace(line, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(line, r"^[ \t]+|[ \t]+\z", "")
 
 
 def line_fields(line: Column) -> Column:

@@ -22,7 +22,7 @@ def split_tokens(line: Column | str, sep: str = " ") -> Column:
     """Array of tokens of ``line`` split at every ``sep``, trailing empty tokens dropped."""
     line = F.col(line) if isinstance(line, str) else line
     quoted = _quoted(sep)
-    stripped = F.regexp_replace(line, f"(?:{quoted})+$", "")
+    stripped = F.regexp_replace(line, f"(?:{quoted})+\\z", "")
     return (
         F.when(line.isNull(), F.lit(None))
         .when(line == F.lit(""), F.array(F.lit("")))

@@ -164,22 +164,6 @@ def rising_alert_watermark(df: DataFrame, keys: Sequence[str], ts: str = "ts", c
     return keyed_fold(df.select(*keys, seq, ts, col), keys, [seq], fold, schema)
 
 
-
-HOT_KEY_ROWS = 2_000_000
-
-
-def rising_alert_checked(df: DataFrame, keys: Sequence[str], ts: str = "ts", col: str = "value",
-                         duration: int = 5, seq: str = "seq", hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """:func:`rising_alert`, folding each key in one task only when no key is larger than ``hot_key_rows``.
-
-    The largest key is measured first; above the bound the run-parallel form
-    :func:`rising_alert_runs` is used, which spreads a hot key over all tasks.
-    """
-    if scan.largest_key_rows(df, keys) <= hot_key_rows:
-        return rising_alert(df, keys, ts, col, duration, seq)
-    return rising_alert_runs(df, keys, scan.block_span(df, seq), ts, col, duration, seq)
-
-
 def rising_alert_runs(df: DataFrame, keys: Sequence[str], span: int, ts: str = "ts", col: str = "value",
                       duration: int = 5, seq: str = "seq", out: str = "alert_ts",
                       start: str = "start_seq") -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import scan
-from tidemark.operators.joins import join_small
 from tidemark.plans import orders, security, sensors
 from tidemark.session import checkpoint_root
 
@@ -108,7 +107,7 @@ def order_payment_model(spark: SparkSession, folder: str, cutoff: int | None = N
         & (F.col("paid_at").isNull() | (F.col("paid_at") > F.lit(as_of)))
     ).withColumn("elapsed", F.lit(as_of) - F.col("created_at"))
     scored = model.transform(open_now).withColumn("p_new", vector_to_array("probability")[1])
-    with_cdf = join_small(scored, delay_cdf(train, within), ["elapsed"], "left")
+    with_cdf = scored.join(delay_cdf(train, within), "elapsed", "left")
     g = F.coalesce(F.col("cdf"), F.lit(0.0))
     p = F.col("p_new")
     survived = p * (F.lit(1.0) - g) / F.greatest(F.lit(1.0) - p * g, F.lit(1e-12))
@@ -135,7 +134,7 @@ def anomaly_scores(history: DataFrame, current: DataFrame, keys: list[str], col:
         .agg(F.percentile_approx(F.abs(F.col(col) - F.col("expected")), 0.5, 10_000).alias("_mad"))
         .select(*keys, "expected", F.greatest(F.col("_mad") * MAD_TO_SIGMA, F.lit(floor)).alias("scale"))
     )
-    scored = join_small(current, spread, keys)
+    scored = current.join(spread, keys)
     score = F.abs(F.col(col) - F.col("expected")) / F.col("scale")
     return scored.withColumn("score", score).filter(F.col("score") > F.lit(k))
 

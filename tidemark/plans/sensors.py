@@ -266,16 +266,10 @@ def tumbling_sum(spark: SparkSession, folder: str, size: int = 5, delay: int = 2
     return event_time.tumbling_sum(valid, KEY, "ts", "value", size, delay, scan.block_span(valid, "seq"))
 
 
-def rising_alert(spark: SparkSession, folder: str, duration: int = 5,
-                 hot_key_rows: int = recurrences.HOT_KEY_ROWS) -> DataFrame:
-    """Alerts when a sensor keeps rising for 5 s of event time.
-
-    Each sensor is folded in one task unless one holds more than
-    ``hot_key_rows`` readings; then the alerts are computed run by run in
-    parallel.
-    """
+def rising_alert(spark: SparkSession, folder: str, duration: int = 5) -> DataFrame:
+    """Alerts when a sensor keeps rising for 5 s of event time, worked out run by run in parallel."""
     valid = valid_readings(spark, folder).select("seq", "id", "ts", "value")
-    return recurrences.rising_alert_checked(valid, KEY, "ts", "value", duration, hot_key_rows=hot_key_rows)
+    return recurrences.rising_alert_runs(valid, KEY, scan.block_span(valid, "seq"), "ts", "value", duration)
 
 
 def rising_alert_processing_time(spark: SparkSession, folder: str, duration_s: int = 10) -> DataFrame:
@@ -373,7 +367,7 @@ def sensor_alert_rollup(spark: SparkSession, folder: str) -> DataFrame:
         "jump_alerts": _jump_alerts(valid),
         "deadband_alerts": recurrences.deadband_alert(valid, KEY, "value", JUMP_THRESHOLD),
         "hot_matches": hot_readings_within(spark, folder),
-        "rising_alerts": recurrences.rising_alert_checked(valid, KEY, "ts", "value", 5),
+        "rising_alerts": recurrences.rising_alert_runs(valid, KEY, scan.block_span(valid, "seq"), "ts", "value", 5),
     }
     out = base
     for name, alerts in parts.items():

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # App promotion channels and behaviours produced by the app-event generator.
-APP_CHANNELS = ["huawei", "xiaomi", "apple", "vivo", "oppo", "wandoujia"]
+APP_CHANNELS = ["campaign", "partner", "preinstall", "referral", "store", "web"]
 APP_BEHAVIORS = ["install", "uninstall", "update", "download"]
 
 
