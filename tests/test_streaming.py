@@ -2,124 +2,164 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
 import tempfile
+from functools import partial
 
 import pytest
 
 from tests.conftest import assert_rows_equal, rows_of
+from tidemark import schemas
 from tidemark.plans import orders, security, sensors, traffic
 from tidemark.plans.ingest import parsed_lines
 from tidemark.sources import read_table
 from tidemark.streaming import jobs
 
 
+TABLES = ("text_lines", "ad_click_log", "sensor_readings", "order_log", "receipt_log", "login_log", "sensor_lines",
+          "topic_records")
+
+
 @pytest.fixture(scope="module")
-def landed(spark, odd_folder):
-    """The odd tables landed as several files each, in arrival order, to replay in pieces."""
-    root = tempfile.mkdtemp(prefix="landed-")
-    for name in ("text_lines", "ad_click_log", "sensor_readings", "order_log", "receipt_log", "login_log",
-                 "sensor_lines", "topic_records"):
+def pieces(spark, odd_folder):
+    """The odd tables cut into four files each, in arrival order."""
+    root = tempfile.mkdtemp(prefix="pieces-")
+    found = {}
+    for name in TABLES:
         df = read_table(spark, odd_folder, name)
         order = "seq" if "seq" in df.columns else "offset"
-        bounds = df.approxQuantile(order, [0.25, 0.5, 0.75], 0.0)
-        edges = [None, *bounds, None]
+        edges = [-1, *df.approxQuantile(order, [0.25, 0.5, 0.75], 0.0), float("inf")]
         for i in range(4):
-            part = df
-            if edges[i] is not None:
-                part = part.filter(df[order] > edges[i])
-            if edges[i + 1] is not None:
-                part = part.filter(df[order] <= edges[i + 1])
-            part.coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
-            stamp = 1_700_000_000 + i
-            for entry in os.scandir(f"{root}/{name}.parquet"):
-                if entry.name.endswith(".parquet") and entry.stat().st_mtime > 1_700_000_100:
-                    os.utime(entry.path, (stamp, stamp))
-    return root
-
-
-def _restarted(job, spark, landed, **kw):
-    """Run ``job`` one file per micro-batch, stopping and restarting from the checkpoint twice."""
-    work = tempfile.mkdtemp(prefix="work-")
-    job(spark, landed, work=work, max_files_per_trigger=1, **kw)
-    job(spark, landed, work=work, max_files_per_trigger=1, **kw)
-    return job(spark, landed, work=work, max_files_per_trigger=1, **kw)
-
-
-def test_word_count_stream_equals_batch(spark, landed, odd_folder):
-    got = _restarted(jobs.stream_word_count, spark, landed)
+            part = df.filter((df[order] > edges[i]) & (df[order] <= edges[i + 1]))
+            part.coalesce(1).write.parquet(f"{root}/{name}/{i}")
+            found.setdefault(name, []).extend(glob.glob(f"{root}/{name}/{i}/*.parquet"))
+    return found
+
+
+def _resumed(job, spark, pieces, order=(0, 1, 2, 3), **kw):
+    """Run ``job`` before anything has landed, then after each half of the files; the last result.
+
+    Each run resumes from the one before and sees files that landed in between.
+    """
+    root = tempfile.mkdtemp(prefix="landing-")
+    for name in TABLES:
+        os.makedirs(f"{root}/{name}.parquet")
+    run = partial(job, spark, root, work=f"file://{root}/work", max_files_per_trigger=1, **kw)
+    assert run().count() == 0
+    for half in (order[:2], order[2:]):
+        for i in half:
+            for name in TABLES:
+                shutil.copy(pieces[name][i], f"{root}/{name}.parquet/{i}.parquet")
+        got = run()
+    return got
+
+
+LATE = (3, 1, 2, 0)
+
+
+def test_word_count_stream_equals_batch(spark, pieces, odd_folder):
+    got = _resumed(jobs.stream_word_count, spark, pieces)
     assert_rows_equal(rows_of(got), rows_of(traffic.word_count(spark, odd_folder)))
 
 
-def test_ad_clicks_stream_equals_batch(spark, landed, odd_folder):
-    got = _restarted(jobs.stream_ad_clicks, spark, landed)
+def test_ad_clicks_stream_equals_batch(spark, pieces, odd_folder):
+    got = _resumed(jobs.stream_ad_clicks, spark, pieces)
     want = traffic.ad_clicks_by_province(spark, odd_folder)
     assert_rows_equal(rows_of(got, ["province", "ad_id", "clicks"]), rows_of(want, ["province", "ad_id", "clicks"]))
 
 
-def test_sensor_dedup_stream_equals_batch(spark, landed, odd_folder):
-    got = jobs.stream_sensor_dedup(spark, landed, work=tempfile.mkdtemp(), max_files_per_trigger=1)
+def test_sensor_dedup_stream_equals_batch(spark, pieces, odd_folder):
+    got = _resumed(jobs.stream_sensor_dedup, spark, pieces)
     assert_rows_equal(rows_of(got, ["seq", "id", "ts", "value"]),
                       rows_of(sensors.sensor_dedup_first(spark, odd_folder), ["seq", "id", "ts", "value"]))
 
 
-def test_latest_states(spark, landed, odd_folder):
+def test_latest_states(spark, pieces, odd_folder):
     from pyspark.sql import functions as F
 
-    got = _restarted(jobs.sensor_latest_state, spark, landed)
+    got = _resumed(jobs.sensor_latest_state, spark, pieces)
     valid = sensors.valid_readings(spark, odd_folder)
     want = valid.groupBy("id").agg(
         F.max_by(F.struct("ts", "value", "seq"), F.struct("ts", "seq")).alias("r"), F.count("*").alias("readings")
     ).select("id", "r.ts", "r.value", "r.seq", "readings")
     assert_rows_equal(rows_of(got, ["id", "ts", "value", "seq", "readings"]), rows_of(want))
-    got = _restarted(jobs.order_current_state, spark, landed)
+    got = _resumed(jobs.order_current_state, spark, pieces)
     assert got.count() == read_table(spark, odd_folder, "order_log").select("order_id").distinct().count()
 
 
-def test_tumbling_stream_within_bounds(spark, landed, odd_folder):
-    got = {(r.id, r.window_start): r for r in _restarted(jobs.stream_tumbling_sum, spark, landed).collect()}
+def test_tumbling_stream_within_bounds(spark, pieces, odd_folder):
+    got = {(r.id, r.window_start): r for r in _resumed(jobs.stream_tumbling_sum, spark, pieces).collect()}
     batch = {(r.id, r.window_start): r for r in sensors.tumbling_sum(spark, odd_folder).collect()}
     for key, row in batch.items():
         assert key in got
         assert got[key].readings >= row.readings
 
 
-def test_order_watch_stream_equals_batch(spark, landed, odd_folder):
-    got = _restarted(jobs.stream_order_watch, spark, landed)
-    paid = got.filter("status = 'paid'")
-    assert_rows_equal(rows_of(paid, ["order_id", "create_seq", "pay_seq"]),
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), LATE])
+def test_order_watch_stream_equals_batch(spark, pieces, odd_folder, order):
+    got = _resumed(jobs.stream_order_watch, spark, pieces, order)
+    assert_rows_equal(rows_of(got.filter("status = 'paid'"), ["order_id", "create_seq", "pay_seq"]),
                       rows_of(orders.orders_paid_in_time(spark, odd_folder), ["order_id", "create_seq", "pay_seq"]))
     assert_rows_equal(rows_of(got.filter("status = 'timeout'"), ["order_id", "create_seq"]),
                       rows_of(orders.order_timeouts(spark, odd_folder), ["order_id", "create_seq"]))
 
 
-def test_login_alert_stream_equals_batch(spark, landed, odd_folder):
-    got = _restarted(jobs.stream_login_failure_alerts, spark, landed)
+def test_open_orders_are_no_timeouts_yet(spark, tmp_path):
+    def land(*rows):
+        columns = [f.name for f in schemas.ORDER_LOG.fields]
+        made = [dict.fromkeys(columns) | dict(zip(("seq", "order_id", "event_type", "event_time"), row)) for row in rows]
+        spark.createDataFrame(made, schemas.ORDER_LOG).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "order_log.parquet"))
+
+    def run(**kw):
+        return rows_of(jobs.stream_order_watch(spark, str(tmp_path), work=str(tmp_path / "work"), **kw),
+                       ["create_seq", "status", "pay_seq"])
+
+    land((1, 1, "create", 0), (2, 2, "create", 5_000))
+    assert run(ended=False) == [(1, "timeout", None)]
+    assert run() == [(1, "timeout", None), (2, "timeout", None)]
+    land((3, 2, "pay", 5_899), (4, 1, "pay", 899))
+    assert run() == [(1, "paid", 4), (2, "paid", 3)]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), LATE])
+def test_hot_reading_stream_equals_batch(spark, pieces, odd_folder, order):
+    got = _resumed(jobs.stream_hot_readings, spark, pieces, order)
+    want = sensors.hot_readings_within(spark, odd_folder).selectExpr("id", "seq1", "array(seq1, seq2, seq3)")
+    assert_rows_equal(rows_of(got.filter("status = 'match'"), ["id", "start_seq", "seqs"]), rows_of(want))
+    want = sensors.hot_readings_timeouts(spark, odd_folder)
+    assert_rows_equal(rows_of(got.filter("status = 'timeout'"), want.columns), rows_of(want))
+
+
+def test_login_alert_stream_equals_batch(spark, pieces, odd_folder):
+    got = _resumed(jobs.stream_login_failure_alerts, spark, pieces)
     want = security.login_failure_alerts(spark, odd_folder)
     assert_rows_equal(rows_of(got, want.columns), rows_of(want))
 
 
-def test_reconcile_stream_equals_batch(spark, landed, odd_folder):
-    got = _restarted(jobs.stream_reconcile_payments, spark, landed)
-    cols = ["tx_id", "pay_seq", "receipt_seq", "pay_time", "receipt_time"]
-    assert_rows_equal(rows_of(got, cols), rows_of(orders.reconcile_payments(spark, odd_folder), cols))
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), LATE])
+def test_reconcile_stream_equals_batch(spark, pieces, odd_folder, order):
+    got = _resumed(jobs.stream_reconcile_payments, spark, pieces, order)
+    assert_rows_equal(rows_of(got), rows_of(orders.reconcile_payments(spark, odd_folder), got.columns))
 
 
-def test_ingest_lines_once_per_line(spark, landed, odd_folder):
-    got = _restarted(jobs.ingest_sensor_lines, spark, landed)
+def test_ingest_lines_once_per_line(spark, pieces, odd_folder):
+    got = _resumed(jobs.ingest_sensor_lines, spark, pieces)
     want = parsed_lines(read_table(spark, odd_folder, "sensor_lines"))
     assert_rows_equal(rows_of(got), rows_of(want, got.columns))
 
 
-def test_topic_ingest_once_per_record(spark, landed, odd_folder):
-    got = _restarted(jobs.kafka_topic_ingest, spark, landed)
+def test_topic_ingest_once_per_record(spark, pieces, odd_folder):
+    got = _resumed(jobs.kafka_topic_ingest, spark, pieces)
     records = read_table(spark, odd_folder, "topic_records")
     assert got.count() == records.select("topic", "partition", "offset").distinct().count()
     assert got.select("topic", "partition", "offset").distinct().count() == got.count()
 
 
-def test_split_stream_two_sinks(spark, landed, odd_folder):
-    got = _restarted(jobs.stream_split_by_threshold, spark, landed)
+def test_split_stream_two_sinks(spark, pieces, odd_folder):
+    got = _resumed(jobs.stream_split_by_threshold, spark, pieces)
     want = sensors.split_by_threshold(spark, odd_folder)
     assert_rows_equal(rows_of(got), rows_of(want, got.columns))
 
@@ -147,42 +187,56 @@ def test_partition_by_key_law(spark, odd_folder):
     assert df.count() == read_table(spark, odd_folder, "sensor_readings").count()
 
 
-def test_sensor_processors_stream_equal_batch(spark, landed, odd_folder):
+def test_sensor_processors_stream_equal_batch(spark, pieces, odd_folder):
     cols = ["id", "alert_ts", "start_seq"]
-    got = _restarted(jobs.stream_rising_alert, spark, landed)
+    got = _resumed(jobs.stream_rising_alert, spark, pieces)
     assert_rows_equal(rows_of(got, cols), rows_of(sensors.rising_alert(spark, odd_folder), cols))
-    got = _restarted(jobs.stream_deadband_alert, spark, landed)
+    got = _resumed(jobs.stream_deadband_alert, spark, pieces)
     want = sensors.deadband_alert(spark, odd_folder)
     assert_rows_equal(rows_of(got, want.columns), rows_of(want))
-    got = _restarted(jobs.stream_running_top3, spark, landed)
+    got = _resumed(jobs.stream_running_top3, spark, pieces)
     assert_rows_equal(rows_of(got, ["seq", "id", "top3"]),
                       rows_of(sensors.sensor_running_top3(spark, odd_folder), ["seq", "id", "top3"]))
 
 
-def test_unmatched_stream_equals_batch(spark, landed, odd_folder):
-    got = _restarted(jobs.stream_reconcile_unmatched, spark, landed)
+def test_unmatched_stream_equals_batch(spark, pieces, odd_folder):
+    got = _resumed(jobs.stream_reconcile_unmatched, spark, pieces)
     want = orders.reconcile_unmatched(spark, odd_folder)
     assert_rows_equal(rows_of(got, want.columns), rows_of(want))
 
 
-def test_idle_flush_stream_closes_quiet_sensors(spark, odd_folder):
-    from pyspark.sql import functions as F
+def test_idle_flush_stream_equals_batch(spark, pieces, odd_folder):
+    got = _resumed(jobs.stream_tumbling_idle_flush, spark, pieces)
+    want = sensors.tumbling_idle_flush(spark, odd_folder)
+    cols = ["id", "window_start", "total", "readings"]
+    assert_rows_equal(rows_of(got, cols), rows_of(want, cols))
 
-    work = tempfile.mkdtemp(prefix="idle-")
-    final = jobs.stream_tumbling_idle_flush(spark, odd_folder, work=work, idle_s=1, run_for_s=25)
-    assert final.filter("closed_by = 'idle'").count() > 0
-    windows = final.groupBy("id", "window_start").count()
-    assert windows.filter("count > 1").count() == 0
-    valid = sensors.valid_readings(spark, odd_folder)
-    assert final.agg(F.sum("readings")).first()[0] <= valid.count()
-    per_sensor_idle = final.filter("closed_by = 'idle'").select("id").distinct()
-    assert per_sensor_idle.count() == valid.select("id").distinct().count()
+
+def test_running_totals_stream_equals_batch(spark, pieces, odd_folder):
+    got = _resumed(jobs.stream_sensor_running_totals, spark, pieces)
+    for name in ("sum", "avg"):
+        want = getattr(sensors, f"sensor_running_{name}")(spark, odd_folder)
+        cols = ["seq", "id", f"running_{name}"]
+        assert_rows_equal(rows_of(got, cols), rows_of(want, cols))
+
+
+def test_sensor_alert_stream_equals_batch(spark, pieces, odd_folder):
+    got = _resumed(jobs.stream_sensor_alerts, spark, pieces)
+    for kind, job, seq, at in [
+        ("jump", sensors.jump_alert, "seq", "timestamp_seconds(ts)"),
+        ("deadband", sensors.deadband_alert, "seq", "timestamp_seconds(ts)"),
+        ("rising", sensors.rising_alert, "start_seq", "timestamp_seconds(alert_ts)"),
+        ("rising_arrival", sensors.rising_alert_processing_time, "start_seq", "alert_at"),
+        ("rising_watermark", sensors.rising_alert_watermark, "start_seq", "timestamp_seconds(alert_ts)"),
+    ]:
+        want = job(spark, odd_folder).selectExpr("id", seq, at)
+        assert_rows_equal(rows_of(got.filter(got.kind == kind), ["id", "seq", "alert_at"]), rows_of(want))
 
 
-def test_state_table_snapshot(spark, landed, odd_folder):
+def test_state_table_snapshot(spark, odd_folder):
     from tidemark.streaming import runner
 
     work = tempfile.mkdtemp(prefix="snap-")
-    live = jobs.stream_ad_clicks(spark, landed, work=work, max_files_per_trigger=1)
-    target = runner.write_snapshot(spark, f"{work}/table", ["province", "ad_id"], ["clicks"], f"{work}/snapshot")
+    live = jobs.stream_ad_clicks(spark, odd_folder, work=work)
+    target = runner.write_snapshot(spark, f"{work}/table", ["province", "ad_id"], live.schema, f"{work}/snapshot")
     assert_rows_equal(rows_of(spark.read.parquet(target), live.columns), rows_of(live))

@@ -78,6 +78,9 @@ class KeyedProcessFunction:
     def on_timer(self, at, ctx: KeyContext) -> None:
         pass
 
+    def on_end(self, ctx: KeyContext) -> None:
+        """Called at the end of input, after the remaining timers."""
+
 
 class CoProcessFunction(KeyedProcessFunction):
     """Two inputs: ``process_element1`` for the first, ``process_element2`` for the second."""
@@ -96,10 +99,12 @@ class CoProcessFunction(KeyedProcessFunction):
 
 
 def fire_timers(fn: KeyedProcessFunction, ctx: KeyContext, watermark) -> None:
-    """Fire, in time order, every timer strictly behind ``watermark`` (all of them when it is None)."""
+    """Fire, in time order, every timer strictly behind ``watermark`` (at the end of input, when it is None, all of them)."""
     while ctx.timers and (watermark is None or ctx.timers[0] < watermark):
         at = ctx.timers.pop(0)
         fn.on_timer(at, ctx)
+    if watermark is None:
+        fn.on_end(ctx)
 
 
 def feed_row(fn: KeyedProcessFunction, ctx: KeyContext, row: dict, time_col: str, delay) -> None:

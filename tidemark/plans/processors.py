@@ -82,61 +82,112 @@ class RunningTop(KeyedProcessFunction):
         ctx.emit({"seq": row["seq"], "id": row["id"], "top3": list(top)})
 
 
-class OrderWatch(KeyedProcessFunction):
-    """A ``create`` directly followed by ``pay`` within the bound is paid; no next row in time is a timeout.
+class RunningTotals(KeyedProcessFunction):
+    """Emit every reading with the key's sum and average so far."""
 
-    A different next row inside the bound ends the attempt without output.
+    output_schema = "seq long, id string, value double, running_sum double, running_avg double"
+
+    def process_element(self, row: dict, ctx: KeyContext) -> None:
+        total, n = ctx.value or (0.0, 0)
+        total, n = total + row["value"], n + 1
+        ctx.value = [total, n]
+        ctx.emit({"seq": row["seq"], "id": row["id"], "value": row["value"], "running_sum": total,
+                  "running_avg": total / n})
+
+
+#: Rising rules by alert kind: the row's clock, seconds of rising, seconds the clock is held back, and whether an
+#: equal value keeps the deadline.
+RISING_RULES = {
+    "rising": ("ts", 5, 0, False),
+    "rising_arrival": ("arrived_us", 10, 0, True),
+    "rising_watermark": ("ts", 10, 2, True),
+}
+MICROS = 1_000_000
+
+
+class SensorAlerts(KeyedProcessFunction):
+    """Every alert rule for sensors at once; each rule keeps its own small record in map state.
+
+    The rising rules run on different clocks, so they compare their deadlines
+    with each row's time themselves instead of using timers.
     """
 
-    output_schema = "order_id long, create_seq long, status string, pay_seq long"
+    output_schema = "kind string, id string, seq long, alert_us long"
 
-    def __init__(self, within: int = 900):
-        self.within = within
+    def __init__(self, threshold: float = 10.0):
+        self.threshold = threshold
 
-    def _decide(self, ctx: KeyContext, status: str, pay_seq=None) -> None:
-        pending = ctx.value
-        ctx.emit({"order_id": ctx.key[0], "create_seq": pending["seq"], "status": status, "pay_seq": pay_seq})
-        ctx.delete_timer(pending["time"] + self.within)
-        ctx.value = None
+    def _alert(self, ctx: KeyContext, kind: str, seq: int, at_us: int) -> None:
+        ctx.emit({"kind": kind, "id": ctx.key[0], "seq": seq, "alert_us": at_us})
 
     def process_element(self, row: dict, ctx: KeyContext) -> None:
-        pending = ctx.value
-        if pending is not None:
-            if row["event_time"] - pending["time"] >= self.within:
-                self._decide(ctx, "timeout")
-            elif row["event_type"] == "pay":
-                self._decide(ctx, "paid", row["seq"])
-            else:
-                ctx.delete_timer(pending["time"] + self.within)
-                ctx.value = None
-        if row["event_type"] == "create":
-            ctx.value = {"seq": row["seq"], "time": row["event_time"]}
-            ctx.register_timer(row["event_time"] + self.within)
+        last, value = ctx.map_state("last"), row["value"]
+        for kind in ("jump", "deadband"):
+            far = kind in last and abs(value - last[kind]) > self.threshold
+            if far:
+                self._alert(ctx, kind, row["seq"], row["ts"] * MICROS)
+            if far or kind == "jump" or kind not in last:
+                last[kind] = value
+        for kind, rule in RISING_RULES.items():
+            self._rise(ctx, kind, row, *rule)
+
+    def _rise(self, ctx: KeyContext, kind: str, row: dict, clock: str, duration: int, lag: int, holds: bool) -> None:
+        rise = ctx.map_state(kind)
+        now = (row[clock] if clock.endswith("_us") else row[clock] * MICROS) - lag * MICROS
+        rise["high"] = max(now, rise.get("high", now))
+        if rise.get("deadline") is not None and rise["deadline"] < rise["high"]:
+            self._alert(ctx, kind, rise["start"], rise["deadline"])
+            rise["deadline"] = None
+        stored, pending = rise.get("stored", 0.0), rise.get("deadline") is not None
+        if row["value"] > stored:
+            if not pending:
+                rise["deadline"], rise["start"] = now + duration * MICROS, row["seq"]
+        elif holds and (row["value"] == stored or not pending):
+            return
+        else:
+            rise["deadline"] = None
+        rise["stored"] = row["value"]
+
+    def on_end(self, ctx: KeyContext) -> None:
+        for kind in RISING_RULES:
+            rise = ctx.map_state(kind)
+            if rise.get("deadline") is not None:
+                self._alert(ctx, kind, rise["start"], rise["deadline"])
 
-    def on_timer(self, at, ctx: KeyContext) -> None:
-        if ctx.value is not None and ctx.value["time"] + self.within == at:
-            self._decide(ctx, "timeout")
 
+class IdleWindows(KeyedProcessFunction):
+    """Sums per window of ``ts``, closed by the key's watermark or by ``idle_s`` of silence.
 
-class FailedLoginPairs(KeyedProcessFunction):
-    """Two adjacent rows of a user, both exactly ``fail``, less than ``within`` seconds apart."""
+    Runs on arrival time: each row moves the silence timer.
+    """
+
+    output_schema = "id string, window_start long, window_end long, total double, readings long, idle boolean"
 
-    output_schema = "user_id long, first_seq long, second_seq long, first_time long, second_time long"
+    def __init__(self, size: int = 5, delay: int = 3, idle_s: int = 50):
+        self.size, self.delay, self.idle_us = size, delay, idle_s * MICROS
 
-    def __init__(self, within: int = 2):
-        self.within = within
+    def _close(self, ctx: KeyContext, idle: bool) -> None:
+        windows = ctx.map_state("open")
+        for start in sorted((s for s in windows if int(s) + self.size <= ctx.value["watermark"]), key=int):
+            total, n = windows.pop(start)
+            ctx.emit({"id": ctx.key[0], "window_start": int(start), "window_end": int(start) + self.size,
+                      "total": total, "readings": n, "idle": idle})
 
     def process_element(self, row: dict, ctx: KeyContext) -> None:
-        prev = ctx.value
-        if (
-            prev is not None
-            and prev["type"] == "fail"
-            and row["event_type"] == "fail"
-            and row["event_time"] - prev["time"] < self.within
-        ):
-            ctx.emit({"user_id": ctx.key[0], "first_seq": prev["seq"], "second_seq": row["seq"],
-                      "first_time": prev["time"], "second_time": row["event_time"]})
-        ctx.value = {"type": row["event_type"], "time": row["event_time"], "seq": row["seq"]}
+        start = row["ts"] - row["ts"] % self.size
+        if ctx.value is None or start + self.size > ctx.value["watermark"]:
+            total, n = ctx.map_state("open").get(str(start), (0.0, 0))
+            ctx.map_state("open")[str(start)] = [total + row["value"], n + 1]
+        seen = ctx.value or {"high": row["ts"], "watermark": row["ts"] - self.delay}
+        high = max(seen["high"], row["ts"])
+        ctx.value = {"high": high, "watermark": max(seen["watermark"], high - self.delay)}
+        self._close(ctx, False)
+        ctx.timers.clear()
+        ctx.register_timer(row["arrived_us"] + self.idle_us)
+
+    def on_timer(self, at, ctx: KeyContext) -> None:
+        ctx.value["watermark"] = max(ctx.value["watermark"], ctx.value["high"] + self.size)
+        self._close(ctx, True)
 
 
 class PaymentMatcher(CoProcessFunction):

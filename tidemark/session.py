@@ -9,7 +9,6 @@ folder of its own and register it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,6 +55,24 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of the job ``name`` under the checkpoint root."""
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    file_system, target = _located(spark, path)
+    file_system.mkdirs(target)
     return path
+
+
+def _located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, whichever storage that is, and the path on it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at ``path``."""
+    file_system, target = _located(spark, path)
+    return file_system.exists(target)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, target = _located(spark, path)
+    return file_system.exists(target) and file_system.getFileStatus(target).isFile()

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas
+from tidemark.session import is_file
 
 
 def table_path(folder: str, name: str) -> str:
@@ -38,13 +39,10 @@ def stream_table(
     file stream source cannot point at a single file, so the single-file form
     is read through its folder with a glob filter.
     """
-    import os
-
     path = table_path(folder, name)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = path.removeprefix("file:")
-    if "://" not in path and os.path.isfile(local):
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)

@@ -4,156 +4,123 @@ Each job reads its log as a stream of landed Parquet files from ``folder``
 (see :func:`tidemark.sources.tables.stream_table`), runs until it has caught
 up with everything landed, and returns its result table read back.  ``work``
 holds the checkpoint and the output; calling a job again with the same
-``work`` resumes from the checkpoint, so a job can be stopped and restarted
-any number of times without loss or double counting.  Event-time jobs take
-``finish=True`` to land an end-of-input marker after catching up, which
-closes every open window and attempt as the end of a finite log does.
+``work`` goes on from there with whatever has landed since.
+
+A stop never ends the input.  Jobs with open windows, attempts or deadlines
+take ``ended``: by default the returned table reports them as they would stand
+if nothing more arrived, without touching the saved state; with
+``ended=False`` it holds only what is settled.
 """
 
 from __future__ import annotations
 
-import os
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark import schemas
 from tidemark.functions.parsing import parse_reading
 from tidemark.operators import aggregates
+from tidemark.operators.filters import split_by_threshold
+from tidemark.operators.process import KeyedProcessFunction
 from tidemark.plans import ingest, orders, processors, sensors, traffic
 from tidemark.session import work_dir
 from tidemark.sources.kafka import decode_records
 from tidemark.sources.tables import stream_table
 from tidemark.streaming import runner
-from tidemark.streaming.process import keyed_process_stream
+from tidemark.streaming.attempts import find_attempts, rows_by_window, run_attempts
+from tidemark.streaming.process import run_process
 
 
 def _work(spark: SparkSession, name: str, work: str | None) -> str:
     return work or work_dir(spark, name)
 
 
-def _exists(path: str) -> bool:
-    return "://" in path or os.path.exists(path.removeprefix("file:"))
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if _exists(path) and (("://" in path) or any(os.scandir(path.removeprefix("file:")))):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-def _valid(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("value").isNotNull() & ~F.isnan("value"))
+def _readings(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
+    """The live readings whose value is a number."""
+    return stream_table(spark, folder, "sensor_readings", max_files).filter(sensors.valid_value())
 
 
-# -- running totals kept as upserted state tables ------------------------------------
+# -- running totals kept as state tables ----------------------------------------------
 
 
 def stream_word_count(spark: SparkSession, folder: str, work: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Word totals maintained from landed text files; each micro-batch upserts the words it changed."""
-    work = _work(spark, "stream_word_count", work)
     lines = stream_table(spark, folder, "text_lines", max_files_per_trigger)
-    counts = aggregates.word_count(lines, "line", " ")
-    writer = counts.writeStream.outputMode("update").foreachBatch(runner.upsert_batches(f"{work}/table"))
-    runner.run_available(writer, f"{work}/checkpoint")
-    table = f"{work}/table"
-    if not _exists(table):
-        return spark.createDataFrame([], "word string, n long")
-    return runner.read_latest(spark, table, ["word"], ["n"])
+    return runner.keep_table(aggregates.word_count(lines, "line", " "), ["word"], _work(spark, "stream_word_count", work))
 
 
 def stream_ad_clicks(spark: SparkSession, folder: str, work: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Clicks per (province, ad) maintained from the click stream as an upserted table."""
-    work = _work(spark, "stream_ad_clicks", work)
+    keys = ["province", "ad_id"]
     clicks = stream_table(spark, folder, "ad_click_log", max_files_per_trigger)
-    counts = aggregates.count_by(clicks, ["province", "ad_id"], "clicks")
-    writer = counts.writeStream.outputMode("update").foreachBatch(runner.upsert_batches(f"{work}/table"))
-    runner.run_available(writer, f"{work}/checkpoint")
-    if not _exists(f"{work}/table"):
-        return spark.createDataFrame([], "province string, ad_id long, clicks long")
-    return runner.read_latest(spark, f"{work}/table", ["province", "ad_id"], ["clicks"])
+    return runner.keep_table(aggregates.count_by(clicks, keys, "clicks"), keys, _work(spark, "stream_ad_clicks", work))
+
+
+def stream_app_channel_counts(spark: SparkSession, folder: str, work: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live app events per (channel, behaviour), upserted per micro-batch."""
+    keys = ["channel", "behavior"]
+    apps = stream_table(spark, folder, "app_log", max_files_per_trigger)
+    return runner.keep_table(aggregates.count_by(apps, keys, "events"), keys,
+                             _work(spark, "stream_app_channel_counts", work))
 
 
 def sensor_latest_state(spark: SparkSession, folder: str, work: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Each sensor's latest reading by event time (late rows never overwrite newer ones) and its count."""
-    work = _work(spark, "sensor_latest_state", work)
-    readings = _valid(stream_table(spark, folder, "sensor_readings", max_files_per_trigger))
-    latest = readings.groupBy("id").agg(
+    latest = _readings(spark, folder, max_files_per_trigger).groupBy("id").agg(
         F.max_by(F.struct("ts", "value", "seq"), F.struct("ts", "seq")).alias("_r"),
         F.count(F.lit(1)).alias("readings"),
     ).select("id", "_r.ts", "_r.value", "_r.seq", "readings")
-    writer = latest.writeStream.outputMode("update").foreachBatch(runner.upsert_batches(f"{work}/table"))
-    runner.run_available(writer, f"{work}/checkpoint")
-    if not _exists(f"{work}/table"):
-        return spark.createDataFrame([], "id string, ts long, value double, seq long, readings long")
-    return runner.read_latest(spark, f"{work}/table", ["id"], ["ts", "value", "seq", "readings"])
+    return runner.keep_table(latest, ["id"], _work(spark, "sensor_latest_state", work))
 
 
 def order_current_state(spark: SparkSession, folder: str, work: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Each order's latest event by event time (ties: larger seq) and its event count, upserted per batch."""
-    work = _work(spark, "order_current_state", work)
-    orders = stream_table(spark, folder, "order_log", max_files_per_trigger)
-    latest = orders.groupBy("order_id").agg(
+    latest = stream_table(spark, folder, "order_log", max_files_per_trigger).groupBy("order_id").agg(
         F.max_by(F.struct("event_type", "tx_id", "event_time", "seq"), F.struct("event_time", "seq")).alias("_r"),
         F.count(F.lit(1)).alias("events"),
     ).select("order_id", "_r.event_type", "_r.tx_id", "_r.event_time", F.col("_r.seq").alias("last_seq"), "events")
-    writer = latest.writeStream.outputMode("update").foreachBatch(runner.upsert_batches(f"{work}/table"))
-    runner.run_available(writer, f"{work}/checkpoint")
-    if not _exists(f"{work}/table"):
-        return spark.createDataFrame(
-            [], "order_id long, event_type string, tx_id string, event_time long, last_seq long, events long"
-        )
-    return runner.read_latest(spark, f"{work}/table", ["order_id"],
-                              ["event_type", "tx_id", "event_time", "last_seq", "events"])
+    return runner.keep_table(latest, ["order_id"], _work(spark, "order_current_state", work))
+
+
+def stream_page_views(spark: SparkSession, folder: str, work: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live page-view total and exact distinct visitors, kept as one row per visitor."""
+    views = stream_table(spark, folder, "user_behavior", max_files_per_trigger).filter(F.col("behavior") == "pv")
+    visitors = runner.keep_table(aggregates.count_by(views, ["user_id"], "views"), ["user_id"],
+                                 _work(spark, "stream_page_views", work))
+    return visitors.agg(F.coalesce(F.sum("views"), F.lit(0)).alias("page_views"),
+                        F.count("user_id").alias("unique_visitors"))
 
 
 # -- event-time windows -------------------------------------------------------------------
 
 
 def stream_tumbling_sum(spark: SparkSession, folder: str, work: str | None = None,
-                        max_files_per_trigger: int | None = None, finish: bool = True,
+                        max_files_per_trigger: int | None = None, ended: bool = True,
                         size_s: int = 5, delay_s: int = 2) -> DataFrame:
-    """Five-second per-sensor sums with a 2-second watermark; each window is written once, when it closes."""
+    """Five-second per-sensor sums with a 2-second watermark; each window is written once, when it closes.
+
+    Windows still open are read from the state store, where they go on growing.
+    """
     work = _work(spark, "stream_tumbling_sum", work)
-    control = f"{work}/control"
-
-    def writer():
-        data = _valid(stream_table(spark, folder, "sensor_readings", max_files_per_trigger))
-        both = runner.with_control(data, runner.control_stream(spark, schemas.SENSOR_READINGS, control))
-        # The marker row is not filtered out: a filter would be pushed below the
-        # watermark and hide it.  Its own window starts at the end of time and
-        # never closes, so it is never written.
-        timed = both.withColumn("_event_ts", F.timestamp_seconds("ts")).withWatermark(
-            "_event_ts", f"{delay_s} seconds"
-        )
-        windows = timed.groupBy("id", F.window("_event_ts", f"{size_s} seconds")).agg(
-            F.sum("value").alias("total"), F.count(F.lit(1)).alias("readings")
-        )
-        out = windows.select(
-            "id",
-            F.unix_seconds(F.col("window.start")).alias("window_start"),
-            F.unix_seconds(F.col("window.end")).alias("window_end"),
-            "total",
-            "readings",
-        )
-        return out.writeStream.format("parquet").option("path", f"{work}/windows").outputMode("append")
-
-    runner.run_available(writer(), f"{work}/checkpoint")
-    if finish:
-        runner.finish(spark, schemas.SENSOR_READINGS, control, "ts",
-                      lambda: runner.run_available(writer(), f"{work}/checkpoint"))
-    return _read_or_empty(spark, f"{work}/windows",
-                          "id string, window_start long, window_end long, total double, readings long")
+    timed = _readings(spark, folder, max_files_per_trigger).withColumn("_clock", F.timestamp_seconds("ts"))
+    windows = timed.withWatermark("_clock", f"{delay_s} seconds").groupBy(
+        "id", F.window("_clock", f"{size_s} seconds")).agg(F.sum("value").alias("total"), F.count("value").alias("readings"))
+    bounds = [F.unix_seconds(f"window.{end}").alias(f"window_{end}") for end in ("start", "end")]
+    closed = runner.append_rows(windows.select("id", *bounds, "total", "readings"), work)
+    state = runner.read_state(spark, work) if ended else None
+    if state is None:
+        return closed
+    still_open = state.select("key.id", "key.window", F.col("value.sum").alias("total"), F.col("value.count").alias("readings"))
+    return closed.unionByName(still_open.select("id", *bounds, "total", "readings"))
 
 
 # -- dedup ----------------------------------------------------------------------------------
 
-DEDUP_OUTPUT = "seq long, id string, ts long, value double"
-
 
 def stream_sensor_dedup(spark: SparkSession, folder: str, work: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
@@ -168,7 +135,7 @@ def stream_sensor_dedup(spark: SparkSession, folder: str, work: str | None = Non
     batch's stamp.
     """
     work = _work(spark, "stream_sensor_dedup", work)
-    readings = _valid(stream_table(spark, folder, "sensor_readings", max_files_per_trigger))
+    readings = _readings(spark, folder, max_files_per_trigger)
     stamped = readings.withColumn("_v", F.when(F.col("value") == 0, F.lit(0.0)).otherwise(F.col("value"))).withColumn(
         "_batch_ts", F.current_timestamp()
     )
@@ -183,98 +150,137 @@ def stream_sensor_dedup(spark: SparkSession, folder: str, work: str | None = Non
 
     writer = firsts.writeStream.outputMode("update").foreachBatch(write)
     runner.run_available(writer, f"{work}/checkpoint")
-    if not _exists(f"{work}/kept"):
-        return spark.createDataFrame([], DEDUP_OUTPUT)
-    return spark.read.parquet(f"{work}/kept").select("seq", "id", "ts", "value")
+    rows = readings.select("seq", "id", "ts", "value")
+    return runner.read_rows(spark, f"{work}/kept", rows.schema).select(*rows.columns)
 
 
-# -- patterns and matching with keyed process functions ------------------------------------------
+# -- sequences ------------------------------------------------------------------------------
 
+ORDER_WINDOW_S = 3_600
+LOGIN_WINDOW_S = 600
+HOT_WINDOW_S = 60
+LOGIN_DELAY_S = 2_000
 
-def _process_job(spark: SparkSession, name: str, work: str | None, data: DataFrame, schema, time_col: str,
-                 keys: list[str], order: list[str], fn, watermark_delay_s: int, finish: bool,
-                 partition_by: list[str] | None = None, arrival_order: bool = False) -> DataFrame:
-    work = _work(spark, name, work)
-    control = f"{work}/control"
 
-    def writer():
-        both = runner.with_control(data, runner.control_stream(spark, schema, control))
-        out = keyed_process_stream(both, keys, order, time_col, fn, watermark_delay_s, arrival_order=arrival_order)
-        w = out.writeStream.format("parquet").option("path", f"{work}/output").outputMode("append")
-        return w.partitionBy(*partition_by) if partition_by else w
+def stream_order_watch(spark: SparkSession, folder: str, work: str | None = None,
+                       max_files_per_trigger: int | None = None, ended: bool = True,
+                       within_s: int = orders.PAY_WITHIN) -> DataFrame:
+    """Paid-in-time matches and 15-minute timeouts, kept in two tables (``paid`` and ``timeout``).
 
-    runner.run_available(writer(), f"{work}/checkpoint")
-    if finish:
-        runner.finish(spark, schema, control, time_col, lambda: runner.run_available(writer(), f"{work}/checkpoint"))
-    return _read_or_empty(spark, f"{work}/output", fn.output_schema)
+    No row is late: whenever one arrives, the order's attempts around it are decided anew.
+    """
+    log = stream_table(spark, folder, "order_log", max_files_per_trigger)
+    windows = rows_by_window(log, ["order_id"], "event_time", ["event_type"], ORDER_WINDOW_S, within_s)
 
+    def decide(create: Column, after: Column) -> Column:
+        following = F.get(after, F.lit(0))
+        expired = F.coalesce(following["time"] - create["time"] >= within_s, F.lit(True))
+        status = F.when(expired, "timeout").when(following["event_type"] == "pay", "paid")
+        return F.struct(create["seq"].alias("create_seq"), status.alias("status"),
+                        F.when(~expired, following["seq"]).alias("pay_seq"))
 
-# Order events arrive at most about an hour late; two hours of buffering keeps
-# every row while bounding the state to two hours of events.
-ORDER_WATCH_DELAY_S = 7_200
-# Payments and receipts come from two independent streams whose progress can
-# drift apart, so their matcher waits a day before ordering rows by time.
-ORDER_DELAY_S = 86_400
+    found = find_attempts(windows, ORDER_WINDOW_S, lambda row: row["event_type"] == "create", decide)
+    return run_attempts(found, ["order_id"], ["paid", "timeout"], _work(spark, "stream_order_watch", work),
+                        None if ended else {"timeout": within_s})
 
 
-def stream_order_watch(spark: SparkSession, folder: str, work: str | None = None,
-                       max_files_per_trigger: int | None = None, finish: bool = True,
-                       watermark_delay_s: int = ORDER_WATCH_DELAY_S) -> DataFrame:
-    """Paid-in-time matches and 15-minute timeouts, written to two outputs (``status=paid`` / ``status=timeout``).
+def stream_hot_readings(spark: SparkSession, folder: str, work: str | None = None,
+                        max_files_per_trigger: int | None = None, ended: bool = True,
+                        within_s: int = sensors.HOT_WITHIN) -> DataFrame:
+    """Three readings of one sensor above 30 within 10 s (``match``), and attempts that expired (``timeout``).
 
-    Rows are buffered until the watermark (``watermark_delay_s`` behind the
-    latest event) passes them; the delay must exceed the worst lateness for
-    no row to be dropped.
+    Every hot reading starts an attempt; cooler readings in between are skipped and no row is late.
     """
-    orders = stream_table(spark, folder, "order_log", max_files_per_trigger)
-    out = _process_job(spark, "stream_order_watch", work, orders, schemas.ORDER_LOG, "event_time", ["order_id"],
-                       ["event_time", "seq"], processors.OrderWatch(), watermark_delay_s, finish, ["status"])
-    return out.select("order_id", "create_seq", "status", "pay_seq")
+    hot = stream_table(spark, folder, "sensor_readings", max_files_per_trigger).filter(sensors.hot_condition())
+    windows = rows_by_window(hot, ["id"], "ts", [], HOT_WINDOW_S, within_s)
 
+    def decide(first: Column, after: Column) -> Column:
+        near = F.filter(F.slice(after, 1, sensors.HOT_COUNT - 1), lambda row: row["time"] - first["time"] < within_s)
+        rows = F.concat(F.array(first), near)
+        status = F.when(F.size(rows) == sensors.HOT_COUNT, "match").otherwise("timeout")
+        return F.struct(first["seq"].alias("start_seq"), status.alias("status"),
+                        F.transform(rows, lambda row: row["seq"]).alias("seqs"),
+                        F.transform(rows, lambda row: row["time"]).alias("ts_list"))
 
-LOGIN_DELAY_S = 2_000
+    found = find_attempts(windows, HOT_WINDOW_S, lambda row: F.lit(True), decide)
+    return run_attempts(found, ["id"], ["match", "timeout"], _work(spark, "stream_hot_readings", work),
+                        None if ended else {"timeout": within_s})
 
 
 def stream_login_failure_alerts(spark: SparkSession, folder: str, work: str | None = None,
-                                max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
-    """Adjacent failed-login pairs under 2 s, emitted as the watermark (2,000 s behind) passes them."""
+                                max_files_per_trigger: int | None = None, ended: bool = True,
+                                within_s: int = 2, delay_s: int = LOGIN_DELAY_S) -> DataFrame:
+    """Adjacent failed-login pairs under 2 s, settled once the watermark (2,000 s behind) passes them."""
     logins = stream_table(spark, folder, "login_log", max_files_per_trigger)
-    return _process_job(spark, "stream_login_failure_alerts", work, logins, schemas.LOGIN_LOG, "event_time",
-                        ["user_id"], ["event_time", "seq"], processors.FailedLoginPairs(), LOGIN_DELAY_S, finish)
+    windows = rows_by_window(logins, ["user_id"], "event_time", ["event_type"], LOGIN_WINDOW_S, within_s, delay_s)
 
+    def decide(first: Column, after: Column) -> Column:
+        second = F.get(after, F.lit(0))
+        pair = (second["event_type"] == "fail") & (second["time"] - first["time"] < within_s)
+        return F.struct(F.when(pair, "alert").alias("status"), first["seq"].alias("first_seq"),
+                        second["seq"].alias("second_seq"), first["time"].alias("first_time"),
+                        second["time"].alias("second_time"))
 
-PAYMENT_STREAM = T.StructType([
-    T.StructField("_side", T.IntegerType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("order_id", T.LongType()),
-    T.StructField("tx_id", T.StringType()),
-    T.StructField("pay_channel", T.StringType()),
-    T.StructField("event_time", T.LongType()),
-])
+    found = find_attempts(windows, LOGIN_WINDOW_S, lambda row: row["event_type"] == "fail", decide)
+    return run_attempts(found, ["user_id"], ["alert"], _work(spark, "stream_login_failure_alerts", work),
+                        None if ended else {"alert": within_s + delay_s}).drop("status")
+
+
+# -- payments and receipts ------------------------------------------------------------------
+
+
+def _transactions(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
+    """Per transaction id, its payments (side 0) and receipts (side 1) in order; kept without expiry."""
+    pays = stream_table(spark, folder, "order_log", max_files).filter(F.col("event_type") == "pay")
+    receipts = stream_table(spark, folder, "receipt_log", max_files)
+    both = pays.select("tx_id", "event_time", F.lit(0).alias("side"), "seq").unionByName(
+        receipts.select("tx_id", "event_time", F.lit(1).alias("side"), "seq"))
+    return both.groupBy("tx_id").agg(F.sort_array(F.collect_list(F.struct("event_time", "side", "seq"))).alias("rows"))
+
+
+def _matched(rows: Column) -> Column:
+    """Pairs of a payment and a receipt: one row waits, the next one of the other side matches it."""
+    row = "struct<event_time:bigint,side:int,seq:bigint>"
+    start = F.struct(F.lit(None).cast(row).alias("waiting"),
+                     F.array().cast(f"array<struct<pay:{row},receipt:{row}>>").alias("pairs"))
+
+    def step(so_far: Column, new: Column) -> Column:
+        waiting = so_far["waiting"]
+        meets = F.coalesce(waiting["side"] != new["side"], F.lit(False))
+        pair = F.struct(F.when(new["side"] == 0, new).otherwise(waiting).alias("pay"),
+                        F.when(new["side"] == 1, new).otherwise(waiting).alias("receipt"))
+        pairs = F.when(meets, F.concat(so_far["pairs"], F.array(pair))).otherwise(so_far["pairs"])
+        return F.struct(F.when(~meets, new).alias("waiting"), pairs.alias("pairs"))
+
+    return F.aggregate(rows, start, step, lambda end: end["pairs"])
 
 
 def stream_reconcile_payments(spark: SparkSession, folder: str, work: str | None = None,
-                              max_files_per_trigger: int | None = None, finish: bool = True,
-                              watermark_delay_s: int = ORDER_DELAY_S) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Payments and receipts matched on two live streams; unmatched rows wait in state without expiry.
 
-    Rows are released in time order once the watermark (``watermark_delay_s``
-    behind the latest event of either stream) passes them.
+    A row that arrives late is put in its place and its transaction is matched anew.
     """
-    pays = stream_table(spark, folder, "order_log", max_files_per_trigger).filter(F.col("event_type") == "pay")
-    recs = stream_table(spark, folder, "receipt_log", max_files_per_trigger)
-    both = pays.select(F.lit(0).alias("_side"), "seq", "order_id", "tx_id", F.lit(None).cast("string").alias(
-        "pay_channel"), "event_time").unionByName(
-        recs.select(F.lit(1).alias("_side"), "seq", F.lit(None).cast("long").alias("order_id"), "tx_id",
-                    "pay_channel", "event_time"))
-    out = _process_job(spark, "stream_reconcile_payments", work, both, PAYMENT_STREAM, "event_time", ["tx_id"],
-                       ["event_time", "_side", "seq"], processors.PaymentMatcher(), watermark_delay_s, finish)
-    return out.select("tx_id", "pay_seq", "receipt_seq", "pay_time", "receipt_time")
+    pairs = _transactions(spark, folder, max_files_per_trigger).filter(F.size("rows") > 1).select(
+        "tx_id", _matched(F.col("rows")).alias("pairs"))
+    table = runner.keep_table(pairs, ["tx_id"], _work(spark, "stream_reconcile_payments", work))
+    return table.select("tx_id", F.explode("pairs").alias("_p")).select(
+        "tx_id", F.col("_p.pay.seq").alias("pay_seq"), F.col("_p.receipt.seq").alias("receipt_seq"),
+        F.col("_p.pay.event_time").alias("pay_time"), F.col("_p.receipt.event_time").alias("receipt_time"))
 
 
-# -- ingest ------------------------------------------------------------------------------------------
+def stream_reconcile_unmatched(spark: SparkSession, folder: str, work: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live payments whose id no receipt carries so far, and receipts whose id no payment carries."""
+    table = runner.keep_table(_transactions(spark, folder, max_files_per_trigger), ["tx_id"],
+                              _work(spark, "stream_reconcile_unmatched", work))
+    sides = F.array_distinct(F.transform("rows", lambda row: row["side"]))
+    lonely = table.filter(F.col("tx_id").isNull() | (F.size(sides) == 1)).select("tx_id", F.explode("rows").alias("_r"))
+    side = F.when(F.col("_r.side") == 0, "payment").otherwise("receipt")
+    return lonely.select(side.alias("side"), "_r.seq", "tx_id", "_r.event_time")
 
-INGEST_OUTPUT = "seq long, line string, valid boolean, id string, ts long, value double"
+
+# -- ingest ------------------------------------------------------------------------------------------
 
 
 def ingest_sensor_lines(spark: SparkSession, folder: str, work: str | None = None,
@@ -298,36 +304,27 @@ def ingest_sensor_lines(spark: SparkSession, folder: str, work: str | None = Non
         batch.unpersist()
 
     runner.run_available(parsed.writeStream.foreachBatch(write), f"{work}/checkpoint")
-    parts = [
-        spark.read.parquet(f"{work}/{name}").select("seq", "line", "valid", "id", "ts", "value")
-        for name in ("readings", "quarantine")
-        if _exists(f"{work}/{name}")
+    readings, quarantine = [
+        runner.read_rows(spark, f"{work}/{name}", parsed.schema).select(*parsed.columns) for name in ("readings", "quarantine")
     ]
-    if not parts:
-        return spark.createDataFrame([], INGEST_OUTPUT)
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-
-TOPIC_OUTPUT = "topic string, partition int, offset long, key string, value string, broker_time timestamp"
+    return readings.unionByName(quarantine)
 
 
 def kafka_topic_ingest(spark: SparkSession, folder: str, work: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, records: DataFrame | None = None) -> DataFrame:
     """Land each topic record once: redelivered copies share (topic, partition, offset) and are dropped.
 
-    Reads the stored copy of the topic as a stream of files; against a broker,
-    :func:`tidemark.sources.kafka.source_kafka` gives a stream of the same
-    shape and the rest of the job is unchanged.
+    ``records`` is the stream to land, such as a broker subscription from
+    :func:`tidemark.sources.kafka.source_kafka`; by default the stored copy of
+    the topic is read as a stream of files.
     """
-    work = _work(spark, "kafka_topic_ingest", work)
-    records = stream_table(spark, folder, "topic_records", max_files_per_trigger)
-    landed = decode_records(records).dropDuplicates(["topic", "partition", "offset"])
-    writer = landed.writeStream.format("parquet").option("path", f"{work}/records").outputMode("append")
-    runner.run_available(writer, f"{work}/checkpoint")
-    return _read_or_empty(spark, f"{work}/records", TOPIC_OUTPUT)
+    if records is None:
+        records = decode_records(stream_table(spark, folder, "topic_records", max_files_per_trigger))
+    landed = records.dropDuplicates(["topic", "partition", "offset"])
+    return runner.append_rows(landed, _work(spark, "kafka_topic_ingest", work))
 
 
-# -- routing and simple live counts ----------------------------------------------------------------
+# -- routing ------------------------------------------------------------------------------------
 
 
 def stream_split_by_threshold(spark: SparkSession, folder: str, work: str | None = None,
@@ -338,8 +335,6 @@ def stream_split_by_threshold(spark: SparkSession, folder: str, work: str | None
     both tables under its batch id, so a retried batch replaces its own
     output.
     """
-    from tidemark.operators.filters import split_by_threshold
-
     work = _work(spark, "stream_split_by_threshold", work)
     readings = stream_table(spark, folder, "sensor_readings", max_files_per_trigger)
     tagged = split_by_threshold(readings.filter(F.col("value").isNotNull()).select("seq", "id", "ts", "value"),
@@ -354,244 +349,68 @@ def stream_split_by_threshold(spark: SparkSession, folder: str, work: str | None
         batch.unpersist()
 
     runner.run_available(tagged.writeStream.foreachBatch(write), f"{work}/checkpoint")
-    parts = [
-        spark.read.parquet(f"{work}/{route}").select("seq", "id", "ts", "value", F.lit(route).alias("output"))
+    main, low_temp = [
+        runner.read_rows(spark, f"{work}/{route}", tagged.drop("output").schema).select(
+            "seq", "id", "ts", "value", F.lit(route).alias("output"))
         for route in ("main", "low_temp")
-        if _exists(f"{work}/{route}")
     ]
-    if not parts:
-        return spark.createDataFrame([], "seq long, id string, ts long, value double, output string")
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-
-def stream_page_views(spark: SparkSession, folder: str, work: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Live page-view total and exact distinct visitors, kept in state across restarts.
-
-    Streaming queries cannot count distinct values directly, so visitors are
-    deduplicated first (state: one entry per visitor, never expired) and
-    counted in the micro-batch writer against the visitors already written.
-    """
-    work = _work(spark, "stream_page_views", work)
-    views = stream_table(spark, folder, "user_behavior", max_files_per_trigger).filter(F.col("behavior") == "pv")
-    totals = views.groupBy().agg(F.count(F.lit(1)).alias("page_views"))
-    runner.run_available(
-        totals.writeStream.outputMode("update").foreachBatch(runner.upsert_batches(f"{work}/views")),
-        f"{work}/checkpoint-views",
-    )
-    visitors = views.select("user_id").dropDuplicates(["user_id"])
-    runner.run_available(
-        visitors.writeStream.format("parquet").option("path", f"{work}/visitors").outputMode("append"),
-        f"{work}/checkpoint-visitors",
-    )
-    page_views = spark.read.parquet(f"{work}/views").agg(F.max_by("page_views", "batch").alias("page_views"))
-    unique = spark.read.parquet(f"{work}/visitors").count()
-    return page_views.withColumn("unique_visitors", F.lit(unique).cast("bigint"))
-
-
-def stream_app_channel_counts(spark: SparkSession, folder: str, work: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Live app events per (channel, behaviour), upserted per micro-batch."""
-    work = _work(spark, "stream_app_channel_counts", work)
-    apps = stream_table(spark, folder, "app_log", max_files_per_trigger)
-    counts = aggregates.count_by(apps, ["channel", "behavior"], "events")
-    runner.run_available(
-        counts.writeStream.outputMode("update").foreachBatch(runner.upsert_batches(f"{work}/table")),
-        f"{work}/checkpoint",
-    )
-    return runner.read_latest(spark, f"{work}/table", ["channel", "behavior"], ["events"])
+    return main.unionByName(low_temp)
 
 
 # -- per-sensor processors in arrival order ---------------------------------------------------------------
 
 
-def _sensor_process(spark: SparkSession, name: str, folder: str, work: str | None, fn,
-                    max_files_per_trigger: int | None, finish: bool) -> DataFrame:
-    readings = _valid(stream_table(spark, folder, "sensor_readings", max_files_per_trigger)).select(
-        "seq", "id", "ts", "value"
-    )
-    schema = T.StructType([f for f in schemas.SENSOR_READINGS.fields if f.name != "arrived_at"])
-    return _process_job(spark, name, work, readings, schema, "ts", ["id"], ["seq"], fn, 2, finish,
-                        arrival_order=True)
+def _sensor_process(spark: SparkSession, name: str, folder: str, work: str | None, fn: KeyedProcessFunction,
+                    max_files: int | None, ended: bool = True, clock: str = "ts") -> DataFrame:
+    readings = _readings(spark, folder, max_files).select(
+        "seq", "id", "ts", "value", F.unix_micros("arrived_at").alias("arrived_us"))
+    return run_process(readings, ["id"], ["seq"], clock, fn, _work(spark, name, work), ended=ended)
 
 
 def stream_rising_alert(spark: SparkSession, folder: str, work: str | None = None,
-                        max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+                        max_files_per_trigger: int | None = None, ended: bool = True) -> DataFrame:
     """The 5-second rising alert on the live readings, per sensor in arrival order, with event-time timers."""
     return _sensor_process(spark, "stream_rising_alert", folder, work, processors.RisingAlert(5),
-                           max_files_per_trigger, finish)
+                           max_files_per_trigger, ended)
 
 
 def stream_deadband_alert(spark: SparkSession, folder: str, work: str | None = None,
-                          max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Dead-band alerts on the live readings; the baseline is kept in state between micro-batches."""
     return _sensor_process(spark, "stream_deadband_alert", folder, work, processors.DeadbandAlert(10.0),
-                           max_files_per_trigger, finish)
+                           max_files_per_trigger)
 
 
 def stream_running_top3(spark: SparkSession, folder: str, work: str | None = None,
-                        max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Each live reading with its sensor's three highest values so far (list state)."""
-    return _sensor_process(spark, "stream_running_top3", folder, work, processors.RunningTop(3),
-                           max_files_per_trigger, finish)
+    return _sensor_process(spark, "stream_running_top3", folder, work, processors.RunningTop(3), max_files_per_trigger)
 
 
-UNMATCHED_OUTPUT = "side string, seq long, tx_id string, event_time long"
+def stream_sensor_running_totals(spark: SparkSession, folder: str, work: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each live reading with its sensor's running sum and running average."""
+    return _sensor_process(spark, "stream_sensor_running_totals", folder, work, processors.RunningTotals(),
+                           max_files_per_trigger)
 
 
-def stream_reconcile_unmatched(spark: SparkSession, folder: str, work: str | None = None,
-                               bound_s: int = 86_400, max_files_per_trigger: int | None = None,
-                               finish: bool = True) -> DataFrame:
-    """Live payments without a receipt and receipts without a payment, within ``bound_s`` of each other.
-
-    Two stream-stream left outer joins on the transaction id with a time-range
-    condition; a row is reported unmatched once the watermark has passed the
-    end of its range with no partner, and its join state is then dropped.
-    With a bound longer than any real gap between a payment and its receipt,
-    the result equals the batch job's.
-    """
-    work = _work(spark, "stream_reconcile_unmatched", work)
-    control_p, control_r = f"{work}/control-payments", f"{work}/control-receipts"
-    pay_schema = T.StructType([f for f in schemas.ORDER_LOG.fields])
-    rec_schema = T.StructType([f for f in schemas.RECEIPT_LOG.fields])
-    bound = F.expr(f"INTERVAL {bound_s} SECONDS")
-
-    def side(name: str, schema, control: str, pays: bool):
-        data = stream_table(spark, folder, name, max_files_per_trigger)
-        if pays:
-            # keep markers: a filter on marker-free columns would move below the watermark
-            data = data.filter(F.col("event_type") == "pay")
-        both = runner.with_control(data, runner.control_stream(spark, schema, control))
-        return both.select("seq", "tx_id", "event_time", runner.MARKER,
-                           F.timestamp_seconds("event_time").alias("_ts")).withWatermark("_ts", f"{ORDER_DELAY_S} seconds")
-
-    def writer(left_is_pay: bool):
-        pays = side("order_log", pay_schema, control_p, True)
-        recs = side("receipt_log", rec_schema, control_r, False)
-        left, right = (pays, recs) if left_is_pay else (recs, pays)
-        l2 = left.select(*[F.col(c).alias(f"l_{c}") for c in left.columns])
-        r2 = right.select(*[F.col(c).alias(f"r_{c}") for c in right.columns])
-        cond = (
-            (F.col("l_tx_id") == F.col("r_tx_id"))
-            & (F.col("r__ts") >= F.col("l__ts") - bound)
-            & (F.col("r__ts") <= F.col("l__ts") + bound)
-        )
-        joined = l2.join(r2, cond, "leftOuter")
-        label = "payment" if left_is_pay else "receipt"
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            lonely = batch.filter(F.col("r_seq").isNull() & F.col(f"l_{runner.MARKER}").isNull()).select(
-                F.lit(label).alias("side"), F.col("l_seq").alias("seq"), F.col("l_tx_id").alias("tx_id"),
-                F.col("l_event_time").alias("event_time"),
-            ).dropDuplicates(["seq"])
-            lonely.write.mode("overwrite").parquet(f"{work}/{label}/batch={batch_id}")
-
-        return joined.writeStream.outputMode("append").foreachBatch(write)
-
-    for left_is_pay in (True, False):
-        checkpoint = f"{work}/checkpoint-{'payments' if left_is_pay else 'receipts'}"
-        runner.run_available(writer(left_is_pay), checkpoint)
-    if finish:
-        for _ in range(2):
-            runner.land_end_marker(spark, pay_schema, control_p, "event_time")
-            runner.land_end_marker(spark, rec_schema, control_r, "event_time")
-            for left_is_pay in (True, False):
-                checkpoint = f"{work}/checkpoint-{'payments' if left_is_pay else 'receipts'}"
-                runner.run_available(writer(left_is_pay), checkpoint)
-    parts = [spark.read.parquet(f"{work}/{label}") for label in ("payment", "receipt") if _exists(f"{work}/{label}")]
-    if not parts:
-        return spark.createDataFrame([], UNMATCHED_OUTPUT)
-    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return out.select("side", "seq", "tx_id", "event_time")
-
-
-# -- idle-flushed windows on processing time ----------------------------------------------------------------
-
-IDLE_OUTPUT = ("id string, window_start long, window_end long, total double, readings long, closed_by string, "
-               "closed_at timestamp")
-
-
-def _idle_windows(size: int, delay: int, idle_s: int):
-    import json
-
-    import pandas as pd
-
-    columns = ["id", "window_start", "window_end", "total", "readings", "closed_by", "closed_at"]
-
-    def func(key, frames, state):
-        now = pd.Timestamp(state.getCurrentProcessingTimeMs(), unit="ms", tz="UTC")
-        saved = json.loads(state.get[0]) if state.exists else {"open": {}, "high": None, "wm": None}
-        out = []
-
-        def close(upto, how):
-            for start in sorted(int(s) for s in saved["open"] if int(s) + size <= upto):
-                total, count = saved["open"].pop(str(start))
-                out.append((key[0], start, start + size, total, count, how, now))
-
-        if state.hasTimedOut:
-            if saved["high"] is not None:
-                saved["wm"] = max(saved["wm"], saved["high"] + size)
-                close(float("inf"), "idle")
-            state.remove()
-        else:
-            rows = []
-            for frame in frames:
-                marker = frame[runner.MARKER].fillna(False).astype(bool)
-                rows.extend(frame[~marker][["seq", "ts", "value"]].itertuples(index=False, name=None))
-            if not rows:
-                return
-            for _, ts, value in sorted(rows):
-                start = ts - ts % size
-                if saved["wm"] is None or start + size > saved["wm"]:
-                    slot = saved["open"].setdefault(str(start), [0.0, 0])
-                    slot[0] += value
-                    slot[1] += 1
-                saved["high"] = ts if saved["high"] is None else max(saved["high"], ts)
-                saved["wm"] = max(saved["wm"], saved["high"] - delay) if saved["wm"] is not None else (
-                    saved["high"] - delay)
-                close(saved["wm"], "watermark")
-            state.update((json.dumps(saved),))
-            state.setTimeoutDuration(idle_s * 1000)
-        if out:
-            yield pd.DataFrame(out, columns=columns)
-
-    return func
-
-
-def stream_tumbling_idle_flush(spark: SparkSession, folder: str, work: str | None = None, size: int = 5,
-                               delay: int = 3, idle_s: int = 50, run_for_s: float | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Five-second per-sensor windows closed by an idle-aware watermark on the live stream.
-
-    Per sensor, the watermark trails its greatest ``ts`` by ``delay``; a
-    processing-time timeout fires when the sensor has sent nothing for
-    ``idle_s`` seconds and closes every open window (``closed_by = idle``).
-    Processing-time timeouts keep a stream running empty micro-batches, so
-    this job runs for ``run_for_s`` seconds (default: ``idle_s`` plus 15) and
-    then stops; a stopped run resumes from its checkpoint.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
+def stream_sensor_alerts(spark: SparkSession, folder: str, work: str | None = None,
+                         max_files_per_trigger: int | None = None, ended: bool = True) -> DataFrame:
+    """Jump, dead-band and rising alerts of every kind, raised from one stream into one table."""
+    alerts = _sensor_process(spark, "stream_sensor_alerts", folder, work, processors.SensorAlerts(),
+                             max_files_per_trigger, ended)
+    return alerts.select("kind", "id", "seq", F.timestamp_micros("alert_us").alias("alert_at"))
 
-    work = _work(spark, "stream_tumbling_idle_flush", work)
-    readings = _valid(stream_table(spark, folder, "sensor_readings", max_files_per_trigger)).select(
-        "seq", "id", "ts", "value"
-    )
-    schema = T.StructType([f for f in schemas.SENSOR_READINGS.fields if f.name != "arrived_at"])
-    both = runner.with_control(readings, runner.control_stream(spark, schema, f"{work}/control"))
-    windows = both.groupBy("id").applyInPandasWithState(
-        _idle_windows(size, delay, idle_s), IDLE_OUTPUT, "state string", "append",
-        GroupStateTimeout.ProcessingTimeTimeout,
-    )
-    writer = (
-        windows.writeStream.format("parquet").option("path", f"{work}/windows").outputMode("append")
-        .option("checkpointLocation", f"{work}/checkpoint").trigger(processingTime="1 second")
-    )
-    query = writer.start()
-    query.awaitTermination(run_for_s if run_for_s is not None else idle_s + 15)
-    query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
-    return _read_or_empty(spark, f"{work}/windows", IDLE_OUTPUT)
+
+def stream_tumbling_idle_flush(spark: SparkSession, folder: str, work: str | None = None,
+                               max_files_per_trigger: int | None = None, ended: bool = True,
+                               size: int = 5, delay: int = 3, idle_s: int = 50) -> DataFrame:
+    """Five-second sums per sensor; a sensor silent for 50 s of arrival time has its open windows closed.
+
+    With ``ended`` every sensor counts as silent from its last reading on.
+    """
+    return _sensor_process(spark, "stream_tumbling_idle_flush", folder, work,
+                           processors.IdleWindows(size, delay, idle_s), max_files_per_trigger, ended, "arrived_us")
 
 
 # -- SQL statements of the final results ------------------------------------------------------------------

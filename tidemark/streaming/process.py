@@ -1,23 +1,13 @@
-"""Keyed process functions on a stream, in event-time order.
+"""Keyed process functions on a stream, in arrival order.
 
-Rows of a key are buffered in the state store and released in ``order``
-once the watermark has passed their event time -- no later row that is not
-late can precede them -- so the function sees exactly the order a batch run
-over the whole log would.  The key's context (value, lists, maps, timers)
-is saved between micro-batches.  The end-of-input marker (see
-:mod:`tidemark.streaming.runner`) releases everything and fires every
-remaining timer.
-
-Keys are grouped into ``buckets`` by a hash of the key, and the state of a
-bucket holds its keys' buffers and contexts.  One Python call then serves
-many keys, which amortises the per-group cost of Spark's grouped-state
-operator; ``buckets`` should grow with the number of active keys so a
-bucket's state stays small.
+Each key has its own small state: the context of its function (value, lists,
+maps, timers and the greatest time seen), saved between micro-batches.  There
+is no stream-wide watermark, so no row is ever dropped as late and state never
+expires; timers fire by the key's own clock, as in a batch run.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -26,97 +16,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.operators.process import KeyContext, KeyedProcessFunction, feed_row, fire_timers
-from tidemark.streaming.runner import END_OF_INPUT, MARKER
+from tidemark.streaming import runner
 
-STATE_SCHEMA = "keys string"
 
+def keyed_process_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
+                         fn: KeyedProcessFunction, delay=0) -> DataFrame:
+    """Apply ``fn`` per key to a stream whose ``order`` grows from micro-batch to micro-batch.
 
-def _plain(value):
-    if hasattr(value, "item"):
-        return value.item()
-    return value
+    A task holds one key's rows of one micro-batch, so bound the files per
+    micro-batch when much input is waiting.
+    """
+    columns, order = stream.columns, list(order)
 
+    def run(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        ctx = KeyContext(key, state.get[0] if state.exists else None)
+        for values in pd.concat(frames)[columns].sort_values(order).itertuples(index=False, name=None):
+            feed_row(fn, ctx, dict(zip(columns, values)), time_col, delay)
+        state.update((ctx.snapshot(),))
+        if ctx.out:
+            yield pd.DataFrame(ctx.out)
+
+    return stream.groupBy(*keys).applyInPandasWithState(
+        run, fn.output_schema, "context string", "append", GroupStateTimeout.NoTimeout
+    )
 
-def keyed_process_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
-                         fn: KeyedProcessFunction, watermark_delay_s: int, delay=0,
-                         buckets: int | None = None, arrival_order: bool = False) -> DataFrame:
-    """Apply ``fn`` per key to a stream in ``order``; ``stream`` carries the marker column.
 
-    The watermark trails the greatest ``time_col`` (epoch seconds) by
-    ``watermark_delay_s``; rows behind it on arrival are dropped as late.
+def run_process(stream: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
+                fn: KeyedProcessFunction, work: str, delay=0, ended: bool = True) -> DataFrame:
+    """Run ``fn`` over everything landed; returns all rows it has emitted so far.
 
-    With ``arrival_order=True`` rows are not held back for the watermark:
-    each micro-batch's rows are handed to ``fn`` at once, sorted by ``order``
-    (an arrival number that grows from batch to batch), and none is dropped;
-    the watermark then only drives the end-of-input flush of timers.
+    ``ended`` adds what the pending timers would emit if no further row came.
+    They are fired on a copy of the state, so a later run goes on from the
+    state as it is.
     """
-    keys, order = list(keys), list(order)
     spark = stream.sparkSession
-    buckets = buckets or 32 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    columns = [c for c in stream.columns if c != MARKER]
-    end_watermark = END_OF_INPUT - watermark_delay_s
-    timed = (
-        stream.withColumn("_event_ts", F.timestamp_seconds(F.col(time_col)))
-        .withWatermark("_event_ts", f"{watermark_delay_s} seconds")
-        .withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
-    )
+    emitted = runner.append_rows(keyed_process_stream(stream, keys, order, time_col, fn, delay), work)
+    state = runner.read_state(spark, work) if ended else None
+    if state is None:
+        return emitted
 
-    def func(bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        watermark = state.getCurrentWatermarkMs() / 1000.0
-        saved: dict = json.loads(state.get[0]) if state.exists else {}
+    def fire(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            names = list(frame.columns)
-            at = [names.index(c) for c in columns]
-            flag = names.index(MARKER)
-            for values in frame.itertuples(index=False, name=None):
-                marker = values[flag]
-                if marker is not None and bool(marker):
-                    continue
-                row = {c: _plain(values[i]) for c, i in zip(columns, at)}
-                if row[time_col] < watermark and not arrival_order:
-                    continue
-                name = json.dumps([row[k] for k in keys])
-                saved.setdefault(name, {"buffer": [], "ctx": None})["buffer"].append(row)
-        ended = watermark >= end_watermark - 1
-        out: list[dict] = []
-        due = None
-        waiting_timers = False
-        for name in list(saved):
-            entry = saved[name]
-            buffer = entry["buffer"]
-            ready = buffer if arrival_order else [r for r in buffer if r[time_col] < watermark]
-            if ready or ended:
-                buffer = [] if arrival_order else [r for r in buffer if r[time_col] >= watermark]
-                ctx = KeyContext(tuple(json.loads(name)), entry["ctx"], out=out)
-                for row in sorted(ready, key=lambda r: tuple(r[c] for c in order)):
-                    feed_row(fn, ctx, row, time_col, delay)
-                if ended:
-                    fire_timers(fn, ctx, None)
-                entry["buffer"] = buffer
-                entry["ctx"] = None if ctx.is_empty() else ctx.snapshot()
-                has_timers = bool(ctx.timers)
-            else:
-                has_timers = entry["ctx"] is not None and bool(json.loads(entry["ctx"]).get("timers"))
-            if ended and not entry["buffer"]:
-                del saved[name]
-                continue
-            if not entry["buffer"] and entry["ctx"] is None:
-                del saved[name]
-                continue
-            if entry["buffer"]:
-                first = min(r[time_col] for r in entry["buffer"])
-                due = first if due is None else min(due, first)
-            waiting_timers = waiting_timers or has_timers
-        if saved:
-            state.update((json.dumps(saved),))
-            target = due if due is not None else (end_watermark - 1 if waiting_timers else None)
-            if target is not None:
-                state.setTimeoutTimestamp(max(int(target * 1000), int(watermark * 1000) + 1))
-        elif state.exists:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out)
+            out: list[dict] = []
+            for *key, context in frame.itertuples(index=False, name=None):
+                fire_timers(fn, KeyContext(tuple(key), context, out), None)
+            if out:
+                yield pd.DataFrame(out)
 
-    return timed.groupBy("_bucket").applyInPandasWithState(
-        func, fn.output_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    contexts = state.select(*[F.col(f"key.{k}") for k in keys], "value.groupState.context")
+    return emitted.unionByName(contexts.mapInPandas(fire, fn.output_schema))

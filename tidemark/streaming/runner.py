@@ -1,16 +1,16 @@
-"""Running streaming queries to completion, end-of-input markers and state tables.
+"""Running streaming queries until they have caught up, and reading back what they keep.
 
 * :func:`run_available` processes everything landed so far (``availableNow``)
   and returns once the query has caught up; calling it again with the same
   checkpoint resumes where it stopped.
-* An *end-of-input marker* is a row with a far-future event time landed in a
-  control folder that is unioned into event-time streams.  It pushes the
-  watermark past every open window, timer and pattern attempt, so a replay
-  of a finite log closes them exactly as the end of a batch job would
-  (:func:`finish`).
-* :func:`upsert_batches` writes each micro-batch of an update-mode stream to
-  its own ``batch=<id>`` folder (overwritten if the batch is retried);
-  :func:`read_latest` rebuilds the table by taking each key's newest row.
+* :func:`keep_table` maintains a table with one current row per key: each
+  micro-batch writes the rows it changed to its own ``batch=<id>`` folder
+  (overwritten if the batch is retried) and :func:`read_latest` takes each
+  key's newest row.
+* :func:`append_rows` adds each finished row once.
+* :func:`read_state` shows what a query still holds in its state store.  A
+  job reports open windows and pending deadlines from there, so stopping a
+  job never ends its input: rows landed later are processed as if it had run on.
 """
 
 from __future__ import annotations
@@ -22,10 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Epoch seconds in the year 2191: later than any real event, yet inside the
-# range of nanosecond timestamps that pandas and Arrow convert.
-END_OF_INPUT = 7_000_000_000
-MARKER = "_end_marker"
+from tidemark.session import path_exists
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> StreamingQuery:
@@ -40,92 +37,55 @@ def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float |
     return query
 
 
-def control_stream(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
-    """A stream of end-of-input markers landed in ``path``, shaped like the data stream plus a marker flag."""
-    import os
-
-    local = path.removeprefix("file:")
-    if "://" not in path:
-        os.makedirs(local, exist_ok=True)
-    return spark.readStream.schema(with_marker_schema(schema)).parquet(path)
-
-
-def with_marker_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType())])
-
-
-MARKER_TEXT = "\u0000end-of-input"
-
-
-def _marker_value(field: T.StructField):
-    """A key value no real row carries; keys are not left null, since Spark infers
-    not-null filters from join keys and pushes them below the watermark."""
-    if isinstance(field.dataType, T.StringType):
-        return MARKER_TEXT
-    if isinstance(field.dataType, T.LongType):
-        return -(2**63)
-    if isinstance(field.dataType, T.IntegerType):
-        return -(2**31)
-    return None
-
-
-def land_end_marker(spark: SparkSession, schema: T.StructType, path: str, time_col: str, unit: str = "s") -> None:
-    """Land one marker row whose ``time_col`` lies beyond any real event."""
-    value = END_OF_INPUT * (1000 if unit == "ms" else 1)
-    row = {f.name: _marker_value(f) for f in schema.fields}
-    row[time_col] = value
-    row[MARKER] = True
-    df = spark.createDataFrame([row], with_marker_schema(schema))
-    df.coalesce(1).write.mode("append").parquet(path)
+def upsert_batches(path: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink writing each micro-batch's updated rows under ``batch=<id>``."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-def finish(spark: SparkSession, schema: T.StructType, path: str, time_col: str,
-           run: Callable[[], object], unit: str = "s") -> None:
-    """Close a replayed stream: land a marker and run, then land a second marker and run again.
+    return write
 
-    The first marker's micro-batch moves the watermark past every event; the
-    watermark only takes effect from the next micro-batch, which the second
-    marker provides, and in which every open window closes and every event-time
-    timeout fires.
-    """
-    for _ in range(2):
-        land_end_marker(spark, schema, path, time_col, unit)
-        run()
 
+def read_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows written under ``path``; none if nothing has been written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
-def with_control(data: DataFrame, control: DataFrame) -> DataFrame:
-    """Union the data stream (marker flag null) with the control stream (flag true).
 
-    Do not filter marker rows out before a stateful operator: Spark pushes
-    such filters below the watermark, which then never sees the marker.
-    """
-    # Data rows carry a null flag, not false: stateful operators store this
-    # column, and a constant false would make it non-nullable until the control
-    # folder gets its first file, changing the stored schema between runs.
-    return data.withColumn(MARKER, F.lit(None).cast("boolean")).unionByName(control)
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The state table: for each key, the row written by the latest batch."""
+    rows = read_rows(spark, path, T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+    latest = F.max_by(F.struct(*[c for c in schema.names if c not in keys]), "batch")
+    return rows.groupBy(*keys).agg(latest.alias("_row")).select(*keys, "_row.*").select(*schema.names)
 
 
-def upsert_batches(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink writing each micro-batch's updated rows under ``batch=<id>``."""
+def keep_table(rows: DataFrame, keys: Sequence[str], work: str) -> DataFrame:
+    """Run an update-mode stream into a state table under ``work``; returns the table."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{work}/table"))
+    run_available(writer, f"{work}/checkpoint")
+    return read_latest(rows.sparkSession, f"{work}/table", keys, rows.schema)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    return write
+def append_rows(rows: DataFrame, work: str) -> DataFrame:
+    """Run an append-mode stream into a table under ``work``; returns the table."""
+    writer = rows.writeStream.format("parquet").option("path", f"{work}/output").outputMode("append")
+    run_available(writer, f"{work}/checkpoint")
+    return read_rows(rows.sparkSession, f"{work}/output", rows.schema)
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The state table: for each key, the row written by the latest batch."""
-    rows = spark.read.parquet(path)
-    latest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("batch"))
-    return rows.groupBy(*keys).agg(latest.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in columns])
+def read_state(spark: SparkSession, work: str) -> DataFrame | None:
+    """What the query under ``work`` holds in state (``key``, ``value``); None before its first micro-batch."""
+    if not path_exists(spark, f"{work}/checkpoint/state"):
+        return None
+    return spark.read.format("statestore").load(f"{work}/checkpoint")
 
 
-def write_snapshot(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], target: str) -> str:
-    """Compact an upserted state table: write each key's latest row once to ``target``.
+def write_snapshot(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, target: str) -> str:
+    """Compact a state table: write each key's latest row once to ``target``.
 
     Long-running streams add one folder per micro-batch; a periodic snapshot
     bounds what readers scan.
     """
-    read_latest(spark, path, keys, columns).write.mode("overwrite").parquet(target)
+    read_latest(spark, path, keys, schema).write.mode("overwrite").parquet(target)
     return target
