@@ -43,3 +43,20 @@ def test_scans_match_pandas(spark, seed, span):
     for r in frame.itertuples():
         first_seen.add(r.id)
         assert distinct.loc[r.seq, "u"] == len(first_seen)
+
+
+@pytest.mark.parametrize("span", [1, 5, 37, 10_000])
+def test_neighbours_match_pandas(spark, span):
+    rows = _random_rows(span)
+    df = spark.createDataFrame(rows, "seq long, id string, ts long, value double")
+    got = scan.with_neighbors(df, ["id"], ["seq"], ["seq"], [-2, 1, 3], span).toPandas().set_index("seq").sort_index()
+    order = pd.DataFrame(rows, columns=["seq", "id", "ts", "value"]).set_index("seq", drop=False)
+    for name, shift in (("seq_m2", 2), ("seq_1", -1), ("seq_3", -3)):
+        want = order.groupby("id")["seq"].shift(shift)
+        pd.testing.assert_series_equal(got[name], want, check_names=False, check_dtype=False)
+
+
+def test_far_off_times_keep_blocks_narrow(spark):
+    times = spark.range(10_000).union(spark.createDataFrame([(10**12,), (-(10**12),)], "id long"))
+    span = scan.block_span(times, "id", rows_per_block=100)
+    assert times.groupBy(scan.block_of("id", span)).count().agg({"count": "max"}).first()[0] <= 200

@@ -8,9 +8,9 @@ with nothing waiting the row waits.
 That walk has a closed form.  Cut the id's sequence into *runs*, starting a
 new run whenever a row has the same side as the row before it.  Inside a run
 the sides alternate, the run's first row always ends up waiting alone, and
-rows 1-2, 3-4, ... of the run match.  So a row at an even position of its run
-matches the row just before it.  Positions come from block scans, so no id,
-however frequent, is confined to one task.
+rows 1-2, 3-4, ... of the run match.  So a row whose side differs from that of
+its run's first row matches the row just before it.  Runs come from block
+scans, so no id, however frequent, is confined to one task.
 """
 
 from __future__ import annotations
@@ -40,12 +40,10 @@ def reconcile_pairs(payments: DataFrame, receipts: DataFrame, key: str, time: st
     both = p.unionByName(r)
     order = ["_t", "_side", "_s"]
     prev = scan.with_neighbors(both, [key], order, ["_side", "_pay", "_rec"], [-1], span)
-    prev = prev.withColumn(
-        "_start", F.when(F.col("_side_m1").isNull() | (F.col("_side_m1") == F.col("_side")), F.col("_ord"))
-    )
-    runs = scan.running_aggregate(prev, [key], order, "_start", "max", "_run_start", span)
-    pos = F.col("_ord") - F.col("_run_start") + 1
-    matched = runs.filter(pos % 2 == 0)
+    starts = F.col("_side_m1").isNull() | (F.col("_side_m1") == F.col("_side"))
+    latest_start = F.when(starts, F.struct(*order))
+    runs = scan.running_aggregate(prev, [key], order, latest_start, "max", "_run_start", span)
+    matched = runs.filter(F.col("_run_start._side") != F.col("_side"))
     pay = F.when(F.col("_side") == 0, F.col("_pay")).otherwise(F.col("_pay_m1"))
     rec = F.when(F.col("_side") == 1, F.col("_rec")).otherwise(F.col("_rec_m1"))
     return matched.select(

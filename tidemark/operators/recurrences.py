@@ -182,7 +182,7 @@ def rising_alert_runs(df: DataFrame, keys: Sequence[str], span: int, ts: str = "
     """
     keys = list(keys)
     base = df.select(*keys, seq, ts, col)
-    prev = scan.with_neighbors(base, keys, [seq], [col], [-1], span).drop("_ord")
+    prev = scan.with_neighbors(base, keys, [seq], [col], [-1], span)
     rising = prev.withColumn("_rises", F.col(col) > F.coalesce(F.col(f"{col}_m1"), F.lit(0.0)))
     runs = scan.running_aggregates(
         rising, keys, [seq], [(ts, "max", "_high"), ((~F.col("_rises")).cast("int"), "sum", "_run")], span

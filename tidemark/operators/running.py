@@ -48,8 +48,4 @@ def jump_alert(df: DataFrame, keys: Sequence[str], col: str, threshold: float, s
                seq: str = "seq", prev: str = "prev_value") -> DataFrame:
     """Rows whose ``col`` differs from the key's previous row by more than ``threshold``."""
     paired = scan.with_neighbors(df, keys, [seq], [col], [-1], span)
-    return (
-        paired.withColumnRenamed(f"{col}_m1", prev)
-        .filter(F.abs(F.col(col) - F.col(prev)) > F.lit(threshold))
-        .drop("_ord")
-    )
+    return paired.withColumnRenamed(f"{col}_m1", prev).filter(F.abs(F.col(col) - F.col(prev)) > F.lit(threshold))

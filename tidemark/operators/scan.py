@@ -11,13 +11,13 @@ window over the much smaller table of block summaries:
   exclusive of the current row;
 * :func:`keyed_ordinal` -- 1-based position of each row within its key;
 * :func:`with_neighbors` -- values of the rows ``k`` positions before or after
-  within the key (lag / lead), via an equi-join on ``(key, position)``, which
-  spreads a hot key over all partitions;
+  within the key (lag / lead): each block borrows the few rows beyond its
+  edges from the blocks next to it;
 * :func:`keyed_fold` -- a sequential fold over each key's ordered rows, for
   recurrences no window can express.
 
-``span`` is chosen by :func:`block_span` from the row count and order range so
-that a block holds about ``rows_per_block`` rows.
+``span`` is chosen by :func:`block_span` so that a block holds about
+``rows_per_block`` rows.
 """
 
 from __future__ import annotations
@@ -35,15 +35,17 @@ _BLK = "_blk"
 
 
 def block_span(df: DataFrame, order: str, rows_per_block: int = ROWS_PER_BLOCK) -> int:
-    """Width, in units of ``order``, of blocks holding about ``rows_per_block`` rows."""
-    row = df.agg(
-        F.count(F.col(order)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")
-    ).first()
+    """Width, in units of ``order``, of blocks holding about ``rows_per_block`` rows.
+
+    It comes from the middle half of the rows, so values far off the rest do
+    not widen the blocks; such rows get blocks of their own.
+    """
+    row = df.agg(F.count(F.col(order)).alias("n"), F.percentile_approx(order, [0.25, 0.75], 1000).alias("middle")).first()
     if row is None or not row["n"]:
         return 1
-    width = int(row["hi"]) - int(row["lo"]) + 1
-    blocks = max(1, -(-int(row["n"]) // rows_per_block))
-    return max(1, -(-width // blocks))
+    low, high = row["middle"]
+    blocks_between = -(-int(row["n"]) // (2 * rows_per_block))
+    return -(-(int(high) - int(low) + 1) // blocks_between)
 
 
 def largest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
@@ -149,24 +151,39 @@ def with_neighbors(
     cols: Sequence[str],
     offsets: Sequence[int],
     span: int,
-    ordinal: str = "_ord",
 ) -> DataFrame:
-    """Add ``<col>_<k>`` (``k`` > 0: the k-th next row, ``k`` < 0: the k-th previous row).
+    """Add ``<col>_<k>`` (``k`` > 0: the k-th next row) and ``<col>_m<k>`` (the k-th previous row).
 
-    Missing neighbours give nulls.  The position column ``ordinal`` is kept.
+    Missing neighbours give nulls.
     """
-    keys = list(keys)
-    ranked = keyed_ordinal(df, keys, order, ordinal, span)
-    base = ranked
-    for k in offsets:
-        suffix = f"_{k}" if k > 0 else f"_m{-k}"
-        other = ranked.select(
-            *keys,
-            (F.col(ordinal) - F.lit(k)).alias(ordinal),
-            *[F.col(c).alias(f"{c}{suffix}") for c in cols],
-        )
-        base = join_null_safe(base, other, [*keys, ordinal], "left")
-    return base
+    keys, order = list(keys), list(order)
+    blocked = df.withColumn(_BLK, block_of(order[0], span))
+    rows = blocked.withColumn("_lent", F.lit(False))
+    for count, ahead in ((max(offsets), True), (-min(offsets), False)):
+        if count > 0:
+            lent = _rows_beyond(blocked, keys, order, cols, count, ahead).withColumn("_lent", F.lit(True))
+            rows = rows.unionByName(lent, allowMissingColumns=True)
+    w = Window.partitionBy(*keys, _BLK).orderBy(*order)
+    near = {f"{c}_{k}" if k > 0 else f"{c}_m{-k}": F.lead(c, k).over(w) for k in offsets for c in cols}
+    return rows.withColumns(near).filter(~F.col("_lent")).drop(_BLK, "_lent")
+
+
+def _rows_beyond(blocked: DataFrame, keys: list[str], order: list[str], cols: Sequence[str], count: int,
+                 ahead: bool) -> DataFrame:
+    """For each block, the key's ``count`` rows that follow it (or precede it), labelled with that block."""
+
+    def sorted_by(names: list[str]) -> list[Column]:
+        return [F.asc(c) if ahead else F.desc(c) for c in names]
+
+    edge = F.row_number().over(Window.partitionBy(*keys, _BLK).orderBy(*sorted_by(order)))
+    carried = [c for c in dict.fromkeys([*order, *cols]) if c not in keys]
+    edges = blocked.select(*keys, _BLK, *carried).withColumn("_n", edge).filter(F.col("_n") <= count)
+    blocks = edges.groupBy(*keys, _BLK).agg(F.sort_array(F.collect_list(F.struct("_n", *carried))).alias("_rows"))
+    # Each block of a key holds a row at least, so the next ``count`` blocks hold all that is needed.
+    others = Window.partitionBy(*keys).orderBy(*sorted_by([_BLK])).rowsBetween(1, count)
+    beyond = blocks.withColumn("_beyond", F.flatten(F.collect_list("_rows").over(others)))
+    rows = beyond.select(*keys, _BLK, F.explode(F.slice("_beyond", 1, count)).alias("_row"))
+    return rows.select(*keys, _BLK, *[f"_row.{c}" for c in carried])
 
 
 def keyed_fold(

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import schemas
 from tidemark.functions.parsing import parse_reading
 from tidemark.functions.tokens import split_tokens
 from tidemark.operators import sets, udf
 from tidemark.sources import read_table
 from tidemark.sources.kafka import decode_records, distinct_records
+from tidemark.sources.text import scan_log
 
 # Device-line parsing rules in SQL: blanks and tabs trimmed at both ends; split on
 # commas when the line has one, else on single spaces; at least three fields; a
@@ -133,3 +135,27 @@ def comma_fields(df: DataFrame):
 def udtf_process(spark: SparkSession, folder: str) -> DataFrame:
     """Each device line's comma-separated fields as tagged rows."""
     return udf.flat_map(read_table(spark, folder, "sensor_lines"), comma_fields, keep=("seq",))
+
+
+UDF_MAP_FILTER_SQL = f"SELECT * FROM ({PARSE_SENSOR_LINES_SQL}) WHERE id <> 'sensor1'"
+
+
+def udf_map_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """A user's own mapping and predicate: device lines become readings, those of ``sensor1`` are dropped."""
+    reading = parse_reading("line")
+    return udf.udf_map_filter(
+        read_table(spark, folder, "sensor_lines"),
+        {"seq": F.col("seq"), **{name: reading[name] for name in ("id", "ts", "value")}},
+        keep=reading["valid"] & (reading["id"] != "sensor1"),
+    )
+
+
+def load_text_logs(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Load the text logs ``<folder>/<log>`` into typed tables ``<target>/log=<log>``; returns all of them.
+
+    A malformed line fails the load.
+    """
+    for log, schema in schemas.TEXT_LOGS.items():
+        scan_log(spark, f"{folder}/{log}", schema).write.mode("overwrite").parquet(f"{target}/log={log}")
+    names = [field.split()[0] for field in schemas.LOADED_LOG.split(", ")]
+    return spark.read.schema(schemas.LOADED_LOG).parquet(target).select(*names)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import utc_day
 from tidemark.operators import patterns, reconcile, scan
 from tidemark.operators.sets import connect_tagged as _connect_tagged
 from tidemark.sources import read_table
@@ -191,3 +192,40 @@ def order_settlement_status(spark: SparkSession, folder: str, within: int = PAY_
         F.coalesce(delay < F.lit(within), F.lit(False)).alias("in_time"),
         F.coalesce(F.col("receipted"), F.lit(False)).alias("receipted"),
     )
+
+
+DAILY_RECONCILIATION_REPORT_SQL = f"""
+WITH e AS (
+  SELECT event_time AS t, 'payments' AS kind FROM order_log WHERE event_type = 'pay'
+  UNION ALL SELECT event_time, 'receipts' FROM receipt_log
+  UNION ALL SELECT pay_time, 'matches' FROM ({RECONCILE_PAYMENTS_SQL})
+  UNION ALL SELECT event_time, 'payments_open' FROM order_log o
+    WHERE event_type = 'pay' AND NOT EXISTS (SELECT 1 FROM receipt_log r WHERE r.tx_id = o.tx_id)
+  UNION ALL SELECT event_time, 'receipts_open' FROM receipt_log r
+    WHERE NOT EXISTS (SELECT 1 FROM order_log o WHERE event_type = 'pay' AND o.tx_id = r.tx_id)
+)
+SELECT CAST(to_timestamp(t) AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) FILTER (kind = 'payments') AS payments, count(*) FILTER (kind = 'receipts') AS receipts,
+       count(*) FILTER (kind = 'matches') AS matches, count(*) FILTER (kind = 'payments_open') AS payments_open,
+       count(*) FILTER (kind = 'receipts_open') AS receipts_open
+FROM e GROUP BY 1
+"""
+
+
+def daily_reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: payments, receipts, matches (on the payment's day) and what is left open on either side."""
+    pays, recs = payments(spark, folder), receipts(spark, folder)
+    lonely = reconcile.reconcile_unmatched(pays.select("tx_id", "event_time"), recs.select("tx_id", "event_time"), "tx_id")
+    events = {
+        "payments": pays.select("event_time"),
+        "receipts": recs.select("event_time"),
+        "matches": reconcile_payments(spark, folder).select(F.col("pay_time").alias("event_time")),
+        "payments_open": lonely.filter(F.col("side") == "payment").select("event_time"),
+        "receipts_open": lonely.filter(F.col("side") == "receipt").select("event_time"),
+    }
+    rows = None
+    for kind, times in events.items():
+        times = times.select((F.col("event_time") * 1000).alias("ms"), F.lit(kind).alias("kind"))
+        rows = times if rows is None else rows.unionByName(times)
+    return rows.groupBy(utc_day("ms").alias("day")).agg(
+        *[F.count(F.when(F.col("kind") == kind, 1)).alias(kind) for kind in events])

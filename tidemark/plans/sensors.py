@@ -356,6 +356,21 @@ def hot_readings_timeouts(spark: SparkSession, folder: str) -> DataFrame:
     return attempts.select("id", F.col("seq_0").alias("start_seq"), seqs.alias("seqs"), times.alias("ts_list"))
 
 
+WATERMARK_MONOTONIC_SQL = """
+SELECT seq, id, ts, watermark, coalesce(ts < watermark, false) AS late FROM (
+  SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
+  FROM sensor_readings
+)
+"""
+
+
+def watermark_monotonic(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading with the watermark of a log taken to be in time order, and whether the reading breaks it."""
+    marked = event_time.watermark_monotonic(readings(spark, folder), "ts")
+    late = F.coalesce(F.col("ts") < F.col("watermark"), F.lit(False))
+    return marked.select("seq", "id", "ts", "watermark", late.alias("late"))
+
+
 # -- roll-up ----------------------------------------------------------------------------------
 
 

@@ -92,13 +92,13 @@ TABLES = {
     "text_lines": TEXT_LINES,
 }
 
-# Headerless comma-separated layouts of the original text logs (no seq column).
-TEXT_LAYOUTS = {
-    "ad_click": "user_id long, ad_id long, province string, city string, ts long",
-    "login": "user_id long, ip string, event_type string, event_time long",
-    "order": "order_id long, event_type string, tx_id string, event_time long",
-    "receipt": "tx_id string, pay_channel string, event_time long",
-    "user_behavior": "user_id long, item_id long, category_id int, behavior string, ts long",
-    "sensor": "id string, ts long, value double",
-    "app": "user_id long, behavior string, channel string, ts_ms long",
+#: Headerless text logs: their fields in line order, as the loaded table names them.
+TEXT_LOGS = {
+    "ad_click_log": "user_id long, ad_id long, province string, city string, event_time long",
+    "login_log": "user_id long, ip string, event_type string, event_time long",
+    "order_log": "order_id long, event_type string, tx_id string, event_time long",
+    "receipt_log": "tx_id string, pay_channel string, event_time long",
+    "user_behavior": "user_id long, item_id long, category_id int, behavior string, event_time long",
 }
+LOADED_LOG = ("log string, user_id long, item_id long, category_id int, behavior string, ad_id long, province string, "
+              "city string, ip string, event_type string, order_id long, tx_id string, pay_channel string, event_time long")

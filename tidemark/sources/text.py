@@ -18,9 +18,12 @@ def scan_log(spark: SparkSession, path: str, schema: str | T.StructType, mode: s
     """A headerless comma-separated log read with a fixed schema.
 
     ``FAILFAST`` rejects a malformed line instead of silently nulling it, as a
-    typed parser would.  Empty fields become null (Spark's CSV rule).
+    typed parser would.  Text comes back as written: blanks and quote marks
+    stay, and an empty field is empty text.
     """
-    return spark.read.schema(schema).option("header", "false").option("mode", mode).csv(path)
+    log = spark.read.schema(schema).options(header=False, mode=mode, quote="\0", escape="\0").csv(path)
+    texts = [f.name for f in log.schema if isinstance(f.dataType, T.StringType)]
+    return log.withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
 
 
 def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,10 +40,10 @@ def source_elements(spark: SparkSession, rows: Iterable, schema: str | T.StructT
 
 
 def with_line_numbers(df: DataFrame, col: str = "value") -> DataFrame:
-    """Number lines read by :func:`scan_text` in file order, as ``seq``.
+    """Number lines read by :func:`scan_text`, as ``seq``.
 
-    Uses the file name and the position inside the split, so the numbering is
-    stable on retry; lines of one file keep their relative order.
+    Numbers are unique and grow within each part of a file; they say nothing
+    about the order of files.
     """
     return df.select(
         F.monotonically_increasing_id().alias("seq"),
