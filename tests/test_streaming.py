@@ -13,7 +13,7 @@ import pytest
 from tests.conftest import assert_rows_equal, rows_of
 from tidemark import schemas
 from tidemark.plans import orders, security, sensors, traffic
-from tidemark.plans.ingest import parsed_lines
+from tidemark.plans.ingest import parsed_lines, topic_sensor_readings
 from tidemark.sources import read_table
 from tidemark.streaming import jobs
 
@@ -158,6 +158,14 @@ def test_topic_ingest_once_per_record(spark, pieces, odd_folder):
     assert got.select("topic", "partition", "offset").distinct().count() == got.count()
 
 
+def test_topic_readings_once_per_record(spark, pieces, odd_folder):
+    got = _resumed(jobs.stream_topic_readings, spark, pieces)
+    records = read_table(spark, odd_folder, "topic_records").select("topic", "partition", "offset").distinct()
+    assert_rows_equal(rows_of(got, records.columns), rows_of(records))
+    want = topic_sensor_readings(spark, odd_folder)
+    assert_rows_equal(rows_of(got.filter("valid"), want.columns), rows_of(want))
+
+
 def test_split_stream_two_sinks(spark, pieces, odd_folder):
     got = _resumed(jobs.stream_split_by_threshold, spark, pieces)
     want = sensors.split_by_threshold(spark, odd_folder)

@@ -37,7 +37,7 @@ def order_attempts(order_log: DataFrame, within: int = PAY_WITHIN) -> DataFrame:
     span = scan.block_span(first_pay, "created_at")
     counted = scan.running_aggregate(first_pay, ["order_id"], ["created_at", "create_seq"], F.lit(1), "count",
                                      "_earlier", span, inclusive=False)
-    instant = F.timestamp_seconds("created_at")
+    hours = F.floor(F.col("created_at") / 3_600)
     return counted.select(
         "order_id",
         "create_seq",
@@ -46,8 +46,8 @@ def order_attempts(order_log: DataFrame, within: int = PAY_WITHIN) -> DataFrame:
         (F.coalesce(F.col("paid_at") - F.col("created_at") < F.lit(within), F.lit(False))).cast("double").alias(
             "label"
         ),
-        F.hour(instant).alias("hour"),
-        (F.dayofweek(instant) - 1).alias("weekday"),
+        F.pmod(hours, F.lit(24)).cast("int").alias("hour"),
+        F.pmod(F.floor(hours / 24) + 4, F.lit(7)).cast("int").alias("weekday"),  # 1970 began on a Thursday
         F.col("_earlier").cast("double").alias("earlier_creates"),
     )
 
@@ -92,7 +92,8 @@ def order_payment_model(spark: SparkSession, folder: str, cutoff: int | None = N
     seconds unpaid, their chance is ``p * (1 - G(e)) / (1 - p * G(e))`` where
     ``G`` is the learned distribution of in-time payment delays.
     """
-    attempts = order_attempts(orders.order_log(spark, folder), within)
+    checkpoint_root(spark)
+    attempts = order_attempts(orders.order_log(spark, folder), within).checkpoint()
     if cutoff is None:
         cutoff = int(attempts.approxQuantile("created_at", [0.8], 0.001)[0])
     train = attempts.filter(F.col("created_at") + F.lit(within) <= F.lit(cutoff))

@@ -17,13 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import parse_reading
 from tidemark.operators import aggregates
 from tidemark.operators.filters import split_by_threshold
 from tidemark.operators.process import KeyedProcessFunction
 from tidemark.plans import ingest, orders, processors, sensors, traffic
 from tidemark.session import work_dir
-from tidemark.sources.kafka import decode_records
+from tidemark.sources.kafka import decode_records, distinct_records
 from tidemark.sources.tables import stream_table
 from tidemark.streaming import runner
 from tidemark.streaming.attempts import find_attempts, rows_by_window, run_attempts
@@ -283,19 +282,13 @@ def stream_reconcile_unmatched(spark: SparkSession, folder: str, work: str | Non
 # -- ingest ------------------------------------------------------------------------------------------
 
 
-def ingest_sensor_lines(spark: SparkSession, folder: str, work: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed device lines into a readings table, with unparsable lines in a quarantine table.
+def _sort_out(parsed: DataFrame, work: str) -> DataFrame:
+    """Land valid rows in ``readings`` and the others in ``quarantine``; returns both.
 
     Each micro-batch is written under its batch id in both tables, replacing
     what a retried attempt of the same batch wrote, so any number of stops
-    and restarts leaves exactly one row per line.
+    and restarts leaves exactly one copy of each row.
     """
-    work = _work(spark, "ingest_sensor_lines", work)
-    lines = stream_table(spark, folder, "sensor_lines", max_files_per_trigger)
-    parsed = lines.withColumn("_p", parse_reading("line")).select(
-        "seq", "line", "_p.valid", "_p.id", "_p.ts", "_p.value"
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -305,11 +298,37 @@ def ingest_sensor_lines(spark: SparkSession, folder: str, work: str | None = Non
 
     runner.run_available(parsed.writeStream.foreachBatch(write), f"{work}/checkpoint")
     readings, quarantine = [
-        runner.read_rows(spark, f"{work}/{name}", parsed.schema).select(*parsed.columns) for name in ("readings", "quarantine")
+        runner.read_rows(parsed.sparkSession, f"{work}/{name}", parsed.schema).select(*parsed.columns)
+        for name in ("readings", "quarantine")
     ]
     return readings.unionByName(quarantine)
 
 
+def ingest_sensor_lines(spark: SparkSession, folder: str, work: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed device lines into a readings table, with unparsable lines in a quarantine table."""
+    lines = stream_table(spark, folder, "sensor_lines", max_files_per_trigger)
+    return _sort_out(ingest.parsed_lines(lines), _work(spark, "ingest_sensor_lines", work))
+
+
+def stream_topic_readings(spark: SparkSession, folder: str, work: str | None = None,
+                          max_files_per_trigger: int | None = None, records: DataFrame | None = None) -> DataFrame:
+    """Typed readings from the topic, each record once, with unparsable records in a quarantine table.
+
+    ``records`` takes a broker subscription, as in :func:`kafka_topic_ingest`.
+    """
+    landed = _distinct_records(spark, folder, max_files_per_trigger, records).withColumnRenamed("value", "line")
+    parsed = ingest.parsed_lines(landed.select("topic", "partition", "offset", "broker_time", "line"))
+    return _sort_out(parsed, _work(spark, "stream_topic_readings", work))
+
+
+def _distinct_records(spark: SparkSession, folder: str, max_files: int | None, records: DataFrame | None) -> DataFrame:
+    """Decoded topic records without redelivered copies, from ``records`` or the stored topic."""
+    if records is None:
+        records = stream_table(spark, folder, "topic_records", max_files)
+    return decode_records(distinct_records(records))
+
+
 def kafka_topic_ingest(spark: SparkSession, folder: str, work: str | None = None,
                        max_files_per_trigger: int | None = None, records: DataFrame | None = None) -> DataFrame:
     """Land each topic record once: redelivered copies share (topic, partition, offset) and are dropped.
@@ -318,9 +337,7 @@ def kafka_topic_ingest(spark: SparkSession, folder: str, work: str | None = None
     :func:`tidemark.sources.kafka.source_kafka`; by default the stored copy of
     the topic is read as a stream of files.
     """
-    if records is None:
-        records = decode_records(stream_table(spark, folder, "topic_records", max_files_per_trigger))
-    landed = records.dropDuplicates(["topic", "partition", "offset"])
+    landed = _distinct_records(spark, folder, max_files_per_trigger, records)
     return runner.append_rows(landed, _work(spark, "kafka_topic_ingest", work))
 
 
