@@ -1,13 +1,14 @@
 """Personal data in texts, and the words that give it away, found with SQL functions alone.
 
 Addresses, card and phone numbers are found by pattern.  Removing them may not
-be enough: a rare word that keeps appearing next to one address still tells
-whose it is.  So every protected value is counted together with the words
-around its mentions, and every such word over the whole corpus.  Seeing a word
-``w`` removes the share ``1 - log P(value | w) / log P(value)`` of the
-uncertainty about the value; words that occur with it in at least
-``MIN_DOCUMENTS`` different contexts and remove at least ``MIN_SHARE`` of it are
-spans of kind ``term``, and are replaced wherever they stand near the value.
+be enough: a rare word that appears next to an address still tells whose it is.
+So every protected value is counted together with the words around its
+mentions, and every such word over the whole corpus.  Seeing a word ``w``
+removes the share ``1 - log P(value | w) / log P(value)`` of the uncertainty
+about the value.  A word that removes at least ``MIN_SHARE`` of it gives the
+value away wherever it stands, so each of its occurrences in any document is a
+span of kind ``term``.  Words of any length and values of any number of mentions
+are judged; a word that the corpus holds only next to one address reveals it.
 
 A null or empty text has no spans.  Rows of equal id and text count as one
 document and all get its spans; a null id is an id like any other.
@@ -19,16 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import spans
-from tidemark.session import checkpoint_root
+from tidemark.session import work_dir
 
 #: Code points on either side of a mention whose words are counted with it.
 CONTEXT = 60
 
-#: Fewest different contexts that tie a word to a value, and the share of uncertainty it must remove.
-MIN_DOCUMENTS = 3
+#: The share of uncertainty about a value that a revealing word removes.
 MIN_SHARE = 0.9
 
-WORD = r"\p{L}{4,}+"
+#: What words are made of; marks are the vowel signs and accents that are code points of their own.
+LETTER = r"[\p{L}\p{M}]"
+BETWEEN_WORDS = r"[^\p{L}\p{M}]+"
 
 
 def _passes_luhn(found: Column) -> Column:
@@ -58,54 +60,54 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return spans.with_spans(docs, text_col, KINDS)
 
 
-def find_revealing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, text_hash, terms)`` of the documents with words that reveal personal data, as spans of kind ``term``."""
-    checkpoint_root(docs.sparkSession)
+def _words_near(text: Column, mention: Column) -> Column:
+    """The whole words within ``CONTEXT`` of a mention, in small letters."""
+    # one more character on the outer side shows whether a word goes on there
+    first = F.greatest(mention["start"] - CONTEXT - 1, F.lit(0))
+    before = F.substring(text, first + 1, mention["start"] - first)
+    before = F.when(mention["start"] > CONTEXT, F.regexp_replace(before, f"^{LETTER}+", "")).otherwise(before)
+    after = F.substring(text, mention["end"] + 1, F.lit(CONTEXT + 1))
+    after = F.when(F.length(after) > CONTEXT, F.regexp_replace(after, f"(?<!{LETTER}){LETTER}++$", "")).otherwise(after)
+    return F.array_distinct(F.transform(F.split(F.concat_ws(" ", before, after), BETWEEN_WORDS), F.lower))
+
+
+def find_revealing_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, text_hash, forms)`` of the documents with words that reveal personal data of any document, as they are written there."""
+    path = work_dir(docs.sparkSession, "revealing-words")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    mention = F.explode(F.concat(*KINDS)).alias("mention")
-    mentions = find_personal_data(texts).select("id", "text_hash", "text", mention)
-    begin = F.greatest(F.col("mention.start") - CONTEXT, F.lit(0))
-    around = mentions.select(
-        "id", "text_hash", F.xxhash64("mention.kind", "mention.value").alias("value"),
-        F.explode(F.array(
-            F.struct(begin.alias("at"), F.substring("text", begin + 1, F.col("mention.start") - begin).alias("part")),
-            F.struct(F.col("mention.end").alias("at"), F.substring("text", F.col("mention.end") + 1, F.lit(CONTEXT)).alias("part")),
-        )).alias("side"),
-    ).select("id", "text_hash", "value", "side.at", "side.part")
-    words = spans.with_spans(around, "part", {"term": (WORD, None)})
-    near = words.select("id", "text_hash", "value", "at", F.xxhash64("part").alias("context"), F.explode("term").alias("span"))
-    near = near.withColumn("word", F.lower("span.value")).checkpoint()  # a few rows, used four times
+    mentions = find_personal_data(texts).select("id", "text_hash", "text", F.explode(F.concat(*KINDS)).alias("mention"))
+    near = mentions.select(
+        "id", "text_hash", F.xxhash64("mention.kind", "mention.value").alias("value"), F.explode(_words_near(F.col("text"), F.col("mention"))).alias("word")
+    ).checkpoint()  # a few rows, used twice
 
     document = F.struct("id", "text_hash")
-    pairs = near.groupBy("value", "word").agg(
-        F.count_distinct(document).alias("together"), F.count_distinct("context").alias("contexts")
-    ).where(F.col("contexts") >= MIN_DOCUMENTS)
+    pairs = near.where("word != ''").groupBy("value", "word").agg(F.count_distinct(document).alias("together"))
     values = near.groupBy("value").agg(F.count_distinct(document).alias("with_value"))
-    corpus = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-    counts = corpus.where(F.length("word") >= 4).groupBy("word").agg(F.count("*").alias("with_word"))
+    corpus = texts.select(F.explode(F.array_distinct(F.transform(F.split("text", BETWEEN_WORDS), F.lower))).alias("word"))
+    counts = corpus.groupBy("word").agg(F.count("*").alias("with_word"))
     total = F.lit(float(max(texts.count(), 2)))
     share = 1 - F.log(F.least(F.col("together") / F.col("with_word"), F.lit(1.0))) / F.log(F.least(F.col("with_value") / total, F.lit(0.5)))
-    revealing = pairs.join(counts, "word").join(values, "value").where(share >= MIN_SHARE).select("value", "word")
+    revealing = pairs.join(counts, "word").join(values, "value").where(share >= MIN_SHARE).select("word").distinct()
 
-    span = F.struct(
-        (F.col("at") + F.col("span.start")).alias("start"), F.lit(len(KINDS)).alias("rank"),
-        (F.col("at") + F.col("span.end")).alias("end"), F.lit("term").alias("kind"), F.col("span.value").alias("value"),
-    )
-    terms = near.join(revealing, ["value", "word"]).select("id", "text_hash", span.alias("span"))
-    return terms.groupBy("id", "text_hash").agg(F.collect_set("span").alias("terms"))
+    # read back from files, the words have a known size: while they are few, the texts' words are looked up in place
+    revealing.write.parquet(f"{path}/words")
+    revealing = docs.sparkSession.read.parquet(f"{path}/words")
+    forms = texts.select("id", "text_hash", F.explode(F.array_distinct(F.split("text", BETWEEN_WORDS))).alias("form"))
+    return forms.join(revealing, F.lower("form") == F.col("word")).groupBy("id", "text_hash").agg(F.collect_set("form").alias("forms"))
 
 
 def with_all_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the spans of each kind and, in ``terms``, those of revealing words outside them."""
-    revealing = find_revealing_terms(docs, id_col, text_col)
-    found = find_personal_data(docs.withColumn("_hash", F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))), text_col)
+    revealing = find_revealing_words(docs, id_col, text_col)
+    hashed = docs.withColumn("_hash", F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
     same = F.col("id").eqNullSafe(F.col(id_col)) & (F.col("text_hash") == F.col("_hash"))
-    joined = found.join(revealing, same, "left").drop("id", "text_hash", "_hash")
-    terms = F.coalesce("terms", F.array().cast(f"array<{spans.SPAN}>"))
+    joined = hashed.join(revealing, same, "left").drop("id", "text_hash", "_hash")
+    any_form = F.concat(F.lit(f"(?<!{LETTER})(?:"), F.array_join("forms", "|"), F.lit(f")(?!{LETTER})"))  # null without forms
+    found = spans.with_spans(joined, text_col, KINDS | {"term": (any_form, None)})
     overlaps = lambda term: lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"])
-    free = lambda known: F.filter(terms, lambda term: ~F.exists(known, overlaps(term)))
-    return joined.withColumn("terms", spans.let(F.concat(*KINDS), free))
+    free = lambda known: F.filter("term", lambda term: ~F.exists(known, overlaps(term)))
+    return found.withColumn("terms", spans.let(F.concat(*KINDS), free)).drop("term", "forms")
 
 
 def remove_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

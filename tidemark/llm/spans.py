@@ -42,11 +42,12 @@ def _matches_to_spans(found: Column, between: Column, rank: int, kind: str) -> C
     return F.when(F.size(found) > 0, walked["spans"]).otherwise(none)
 
 
-def with_spans(docs: DataFrame, text_col: str, kinds: dict[str, tuple[str, Callable[[Column], Column] | None]]) -> DataFrame:
+def with_spans(docs: DataFrame, text_col: str, kinds: dict[str, tuple[str | Column, Callable[[Column], Column] | None]]) -> DataFrame:
     """``docs`` with one array of spans per kind, in a column of the kind's name.
 
     ``kinds`` maps each kind to its pattern, whose leftmost non-overlapping
     matches are taken, and a test of the matched string that they must pass.
+    A pattern may be a column; where it is null, nothing matches.
     """
     text = F.col(text_col)
     found = docs.withColumns({f"_{kind}": F.regexp_extract_all(text, F.lit(p), F.lit(0)) for kind, (p, _) in kinds.items()})
