@@ -39,7 +39,7 @@ STRONG = {
 WEAK = {
     "login": (r"(?i:\b(?:user(?:name)?|login|client_?id|account)\x20?[:=]\x20?[\"']?)[A-Za-z0-9._@-]{3,64}+", None),
     "key": (
-        r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,128}+(?![A-Za-z0-9+/_-])",
+        r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}+",
         lambda found: found.rlike("[0-9]") & found.rlike("[a-z]") & found.rlike("[A-Z]"),
     ),
     "endpoint": (r"\b(?:https?|postgres|mysql|mongodb|redis|amqp|ftp)://[A-Za-z0-9.-]{3,253}+", None),
