@@ -17,12 +17,15 @@ from tidemark.llm import (
     credentials,
     decontaminate,
     html_text,
+    lexical_search,
+    lexicon_bpe,
     personal_data,
     quality_model,
     quality_rules,
     simhash,
     spans,
     suffix_dedup,
+    token_alignment,
     token_store,
 )
 from tidemark.session import work_dir
@@ -122,3 +125,35 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document stands elsewhere too, and a checksum of what is left of it."""
     found = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest-scoring documents for each benchmark item."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def lexicon_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded by the word-end vocabulary, frequent words from a compiled lexicon, and decoded again."""
+    tokenizer = lexicon_bpe.load_tokenizer(spark, tokenizer_file("word_bpe_49k.json"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    rows = lexicon_bpe.encode_documents(docs, tokenizer, lexicon_bpe.build_lexicon(docs, tokenizer))
+    rows = lexicon_bpe.decode_documents(rows, tokenizer)
+    return rows.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its links are in the corpus."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    tokenizers = token_alignment.load_tokenizers(spark, *files)
+    aligned = token_alignment.align_documents(read_table(spark, folder, "documents"), tokenizers)
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    path = work_dir(spark, "links") + "/documents"
+    aligned.select("doc_id", "n_a", "n_b", "pairs", digest.alias("groups_sha256")).write.parquet(path)
+    rows = token_alignment.with_link_counts(spark.read.parquet(path), tokenizers)
+    n_links = F.size("pairs").cast("long")
+    return rows.select("doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "links.n_best", "links.count_sum", "groups_sha256")
