@@ -111,14 +111,14 @@ def test_lexicon_ids_equal_the_library(spark):
 
 
 def test_lexicon_is_exact_and_shares_endings():
-    words = {f"{a}{b}ing".encode(): [i, j] for i, a in enumerate("abcdef") for j, b in enumerate(["", "x", "yz"])}
+    words = {f"{a}{b}ing".encode(): lexicon_bpe.packed([i, j]) for i, a in enumerate("abcdef") for j, b in enumerate(["", "x", "yz"])}
     flat = lexicon_bpe.compile_lexicon(words)
     lexicon = lexicon_bpe.Lexicon(flat)
     assert flat[1] == len(words) and flat[0] < 20  # a tree of these words would have over 50 edges
     asked = [*words, b"a", b"aing ", b"ingx", b"", b"zing"]
     sizes = np.array([*map(len, asked)])
     numbers = lexicon.numbers(np.frombuffer(b"".join(asked), np.uint8), np.cumsum(sizes) - sizes, sizes)
-    found = [None if n < 0 else lexicon.ids[lexicon.starts[n] : lexicon.starts[n + 1]].tolist() for n in numbers]
+    found = [None if n < 0 else lexicon.ids[lexicon.starts[n] : lexicon.starts[n + 1]].tobytes() for n in numbers]
     assert found == [*words.values()] + [None] * 5
 
 
@@ -149,7 +149,7 @@ def test_alignment_equals_sets_of_token_ends(spark, monkeypatch, tmp_path):
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     a, b = Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
     a.encode_special_tokens = True
-    texts = TEXTS + random_texts("aab e'sÉ\n<|>ñ12.thein", 300, 300, 5)
+    texts = TEXTS + random_texts("aab e'sÉ\n<|>ñ12.thein", 300, 300, 5) + [" ".join(x.split()) for x in random_texts("aab e'sÉ▁12.", 300, 90, 6)]
     tokenizers = token_alignment.load_tokenizers(spark, *files)
     token_alignment.align_documents(documents(spark, texts), tokenizers).write.parquet(str(tmp_path / "links"))
     rows = token_alignment.with_link_counts(spark.read.parquet(str(tmp_path / "links")), tokenizers).collect()

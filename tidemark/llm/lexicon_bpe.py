@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -39,11 +40,12 @@ from tidemark.session import work_dir
 LEXICON_WORDS = 100_000
 LONGEST_WORD = 64
 
-#: Bytes of text whose distinct chunks are looked up together.
-TEXT_BYTES = 24 << 20
+#: Bytes of text whose distinct chunks are looked up together, and tokens that are decoded together.
+TEXT_BYTES = 12 << 20
+DECODED_TOKENS = 1 << 20
 
 #: Pieces outside the lexicon whose ids a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 #: Up to this many symbols, searching the whole list for the next merge is faster than a heap.
 SHORT = 48
@@ -52,6 +54,23 @@ SHORT = 48
 NO_MERGE = 1 << 30
 
 
+def packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
+def lists_of(ids: np.ndarray, first: np.ndarray, size: np.ndarray, words: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """One list of ids for each text.
+
+    Word ``w`` has ``size[w]`` ids from ``first[w]`` on; ``words`` names the
+    words of all texts in order, and ``counts`` says how many each text has.
+    """
+    sizes = size[words]
+    ends = np.append(0, np.cumsum(sizes, dtype=np.int32))
+    taken = np.repeat(first[words] - ends[:-1], sizes)
+    taken += np.arange(len(taken), dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends[np.append(0, np.cumsum(counts))]), pa.array(ids[taken]))
+
+
 class WordBpe:
     """Exact ids of any chunk of text, from the content of a tokenizer file."""
 
@@ -71,24 +90,21 @@ class WordBpe:
         self.special_cut = regex.compile("|".join(f"({regex.escape(x)})" for x in self.special) or "(?!)").splititer
         tokens = {i: token for token, i in [*vocab.items(), *self.special.items()]}
         self.tokens = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, chunk: str) -> list[int]:
-        """The ids of a chunk that holds no ASCII white space."""
+    def encode(self, chunk: str) -> bytes:
+        """The ids of a chunk that holds no ASCII white space, as packed 32-bit integers."""
         if "<" not in chunk:
             return self._plain(chunk)
-        ids: list[int] = []
-        for part in self.special_cut(chunk):
-            if part:
-                ids += [self.special[part]] if part in self.special else self._plain(part)
-        return ids
+        parts = [x for x in self.special_cut(chunk) if x]
+        return b"".join([packed([self.special[x]]) if x in self.special else self._plain(x) for x in parts])
 
-    def _plain(self, chunk: str) -> list[int]:
-        known, ids = self.known, []
+    def _plain(self, chunk: str) -> bytes:
+        known, ids = self.known, b""
         for piece, _ in self.cut(self.normalize(chunk)):
             own = known.get(piece)
             if own is None:
-                own = self.merge(piece)
+                own = packed(self.merge(piece))
                 if len(piece) <= LONGEST_WORD:
                     if len(known) >= REMEMBERED:
                         known.clear()
@@ -137,8 +153,8 @@ class WordBpe:
         return [x for x in symbols if x >= 0]
 
 
-def compile_lexicon(words: dict[bytes, list[int]]) -> np.ndarray:
-    """The minimal acyclic transducer of ``words``, as one array of 32-bit integers.
+def compile_lexicon(words: dict[bytes, bytes]) -> np.ndarray:
+    """The minimal acyclic transducer of ``words`` and their packed ids, as one array of 32-bit integers.
 
     Words are added in sorted order.  Once no later word can pass through a
     state, it is merged with an equal state met before, so endings are shared.
@@ -178,10 +194,10 @@ def compile_lexicon(words: dict[bytes, list[int]]) -> np.ndarray:
             edges.append(((root - state) * 256 + byte, (root - target) * 2 + states[target][1], passed))
             passed += states[target][0]
     edges.sort()  # the root was settled last and becomes state 0
-    ids = [words[word] for word in ordered]
-    starts = np.cumsum([0, *map(len, ids)])
+    ids = np.frombuffer(b"".join([words[word] for word in ordered]), np.int32)
+    starts = np.cumsum([0, *(len(words[word]) // 4 for word in ordered)])
     columns = np.array(edges, np.int32).reshape(-1, 3).T.ravel()
-    return np.concatenate([[len(edges), len(words)], columns, starts, *ids]).astype(np.int32)
+    return np.concatenate([[len(edges), len(words)], columns, starts, ids]).astype(np.int32)
 
 
 class Lexicon:
@@ -212,6 +228,13 @@ class Lexicon:
         return found
 
 
+def parts_of(texts: pa.StringArray, size: int = TEXT_BYTES) -> list[pa.StringArray]:
+    """``texts`` in runs of about ``size`` bytes, none of them cut."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return [texts[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 class Encoder:
     """A lexicon and the exact merging of what it lacks."""
 
@@ -220,22 +243,12 @@ class Encoder:
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text."""
-        texts = pc.fill_null(texts, "")
-        part = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // TEXT_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-        return pa.concat_arrays([self._encode(texts[a:b]) for a, b in zip(cuts, cuts[1:])])
+        return pa.concat_arrays([self._encode(part) for part in parts_of(pc.fill_null(texts, ""))])
 
     def _encode(self, texts: pa.StringArray) -> pa.ListArray:
         split = pc.ascii_split_whitespace(texts)
         chunks = split.flatten().dictionary_encode()
-        ids, first, size = self._distinct(chunks.dictionary)
-        order = chunks.indices.to_numpy()
-        sizes = size[order]
-        ends = np.append(0, np.cumsum(sizes, dtype=np.int32))
-        taken = np.repeat(first[order] - ends[:-1], sizes)
-        taken += np.arange(len(taken), dtype=np.int32)
-        counts = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))
-        return pa.ListArray.from_arrays(pa.array(ends[counts]), pa.array(ids[taken]))
+        return lists_of(*self._distinct(chunks.dictionary), chunks.indices.to_numpy(), pc.list_value_length(split).to_numpy())
 
     def _distinct(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids that hold those of all ``words``, and where each word's begin and how many they are."""
@@ -248,9 +261,9 @@ class Encoder:
         first, size = lexicon.starts[number], lexicon.starts[number + 1] - lexicon.starts[number]
         unseen = np.flatnonzero(number < 0)
         own = [encode(word) for word in words.take(pa.array(unseen)).to_pylist()]
-        size[unseen] = [len(x) for x in own]
+        size[unseen] = [len(x) // 4 for x in own]
         first[unseen] = len(lexicon.ids) + np.cumsum(size[unseen]) - size[unseen]
-        return np.concatenate([lexicon.ids, np.array([i for x in own for i in x], np.int32)]), first, size
+        return np.concatenate([lexicon.ids, np.frombuffer(b"".join(own), np.int32)]), first, size
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -264,23 +277,35 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = pc.ascii_split_whitespace(batch.column(0)).flatten()
-            size = pc.binary_length(words)
-            words = words.filter(pc.and_(pc.greater(size, 0), pc.less_equal(size, LONGEST_WORD)))
-            found = pc.value_counts(words)
-            yield pa.record_batch([found.field(0), found.field(1)], ["word", "n"])
+            for texts in parts_of(batch.column(0)):
+                words = pc.ascii_split_whitespace(texts).flatten()
+                size = pc.binary_length(words)
+                words = words.filter(pc.and_(pc.greater(size, 0), pc.less_equal(size, LONGEST_WORD)))
+                found = pc.value_counts(words)
+                yield pa.record_batch([found.field(0), found.field(1)], ["word", "n"])
 
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
     return texts.mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def build_lexicon(docs: DataFrame, tokenizer: Broadcast, words: int = LEXICON_WORDS, text_col: str = "text") -> str:
-    """Compile the ``words`` most frequent words of ``docs`` and hand the file to every executor; returns its name."""
-    spark = docs.sparkSession
-    frequent = count_words(docs, text_col).where("n > 1").orderBy(F.desc("n"), "word").limit(words).collect()
+    """Compile up to ``words`` of the most frequent words of ``docs`` and hand the file to every executor; returns its name.
+
+    Words of equal frequency are taken together or not at all, so only the
+    words taken reach the driver.
+    """
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "lexicon")
+    count_words(docs, text_col).where("n > 1").write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    taken, least = 0, None
+    for row in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        taken += row["count"]
+        if taken > words:
+            break
+        least = row.n
+    frequent = counts.where(F.col("n") >= least).collect() if least else []
     bpe = WordBpe(tokenizer.value)
     flat = compile_lexicon({row.word.encode(): bpe.encode(row.word) for row in frequent})
-    folder = work_dir(spark, "lexicon")
     name = folder.rsplit("/", 1)[-1]
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
     out = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).create(path)
@@ -334,7 +359,10 @@ def decode_documents(docs: DataFrame, tokenizer: Broadcast, ids_col: str = "ids"
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _model(tokenizer.value).tokens
         for batch in batches:
-            known = pa.ListArray.from_arrays(batch.offsets, tokens.take(batch.values))
-            yield pc.binary_join(known, " ")
+            part = batch.offsets.to_numpy() // DECODED_TOKENS
+            cuts = [0, *(np.flatnonzero(np.diff(part[1:])) + 1).tolist(), len(batch)]
+            lists = [batch[a:b] for a, b in zip(cuts, cuts[1:])]
+            joined = [pa.ListArray.from_arrays(pc.subtract(x.offsets, x.offsets[0]), tokens.take(x.flatten())) for x in lists]
+            yield pa.concat_arrays([pc.binary_join(x, " ") for x in joined])
 
     return docs.withColumn(text_col, decode(ids_col))

@@ -17,6 +17,10 @@ tokens end in the same bytes, so one is an ending of the other: there are at
 most as many pairs as the two vocabularies have bytes, about half a million,
 and the counts can be shared with every executor whatever the corpus holds.
 
+Where single spaces part the words of a text, neither tokenizer joins anything
+across them, so each distinct word is tokenized once and remembered.  Texts with
+other white space beside a space are tokenized whole.
+
 Texts that are null or empty, and texts that either tokenizer does not keep
 byte by byte, have no tokens and no links.
 """
@@ -34,11 +38,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.lexicon_bpe import lists_of, packed, parts_of
+
 #: Bytes of a document that one place in the state vector covers.
-LANE_BYTES = 2048
+LANE_BYTES = 1024
 
 #: Bytes of text that are tokenized and aligned together.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
+
+#: Words, up to so many characters long, whose ids a worker remembers before it starts afresh.
+REMEMBERED = 150_000
+LONGEST_WORD = 64
+
+#: Texts in which a space touches other white space or an end; their words cannot be tokenized apart.
+_WHITE = r"[\s\v\x1c-\x1f\x{85}\p{Z}]"
+UNEVEN_SPACES = f" {_WHITE}|{_WHITE} |^{_WHITE}| $"
 
 #: What stands after an id in a document's groups.
 MARKS = [",", "|", ";", ""]
@@ -70,21 +84,48 @@ class Aligner:
         self.tokens = pa.array(a_tokens, pa.binary()), pa.array(b_tokens, pa.binary())
         self.lengths = np.array([*map(len, a_tokens)]), np.array([*map(len, b_tokens)])
         self.size = max(len(a_tokens), len(b_tokens))
+        pieces = map(self.b.id_to_piece, range(len(b_tokens)))
+        self.by_word = not any("▁" in piece.lstrip("▁") for piece in pieces)  # else a token may span words
+        self.known: dict[str, tuple[bytes, bytes]] = {}
         self.marked = pa.array([f"{i}{mark}" for mark in MARKS for i in range(self.size)])
 
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
+    def _encode_whole(self, texts: list[str]) -> list[list[list[int]]]:
+        """Both tokenizers' ids of each text."""
+        a = [x.ids for x in self.a.encode_batch_fast([f" {x}" for x in texts], add_special_tokens=False)]
+        return [a, self.b.encode(texts, num_threads=1)]
+
+    def _encode_words(self, texts: pa.StringArray) -> list[pa.ListArray]:
+        split = pc.split_pattern(texts, " ")
+        chunks = split.flatten().dictionary_encode()
+        words = chunks.dictionary.to_pylist()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        unseen = [word for word in words if word not in self.known]
+        found = dict(zip(unseen, zip(*(map(packed, ids) for ids in self._encode_whole(unseen)))))
+        ids = [found.get(word) or self.known[word] for word in words]
+        self.known.update((word, own) for word, own in found.items() if len(word) <= LONGEST_WORD)
+        lists = []
+        for own in zip(*ids):
+            size = np.array([len(x) // 4 for x in own], np.int32)
+            first, flat = np.cumsum(size, dtype=np.int32) - size, np.frombuffer(b"".join(own), np.int32)
+            lists.append(lists_of(flat, first, size, chunks.indices.to_numpy(), pc.list_value_length(split).to_numpy()))
+        return lists
+
     def encode(self, texts: pa.StringArray) -> list[pa.ListArray]:
         """The ids of both tokenizers for each text, none where the tokens do not spell the text."""
         spaced = pc.binary_join_element_wise("", texts, " ")
-        plain = texts.to_pylist()
-        found = [
-            [x.ids for x in self.a.encode_batch_fast(spaced.to_pylist(), add_special_tokens=False)],
-            self.b.encode(plain, num_threads=1),
-        ]
-        lists = [pa.array(ids, pa.list_(pa.int32())) for ids in found]
+        whole = pc.or_(pc.match_substring_regex(texts, UNEVEN_SPACES), pc.equal(texts, ""))
+        if not self.by_word:
+            whole = pc.is_valid(texts)
+        lists = [pa.array(ids, pa.list_(pa.int32())) for ids in self._encode_whole(texts.filter(whole).to_pylist())]
+        apart = texts.filter(pc.invert(whole))
+        if len(apart):
+            place = pc.sort_indices(pc.sort_indices(whole))  # texts taken apart first
+            lists = [pa.concat_arrays([x, y]).take(place) for x, y in zip(self._encode_words(apart), lists)]
         kept = pc.greater(pc.binary_length(texts), 0)
         for ids, tokens in zip(lists, self.tokens):
             spelled = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values)), b"")
@@ -175,11 +216,11 @@ def align_documents(docs: DataFrame, tokenizers: Broadcast, id_col: str = "doc_i
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(tokenizers.value)
         for batch in batches:
-            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
-            cuts = [0, *(np.flatnonzero(np.diff(size // TEXT_BYTES)) + 1).tolist(), len(size)]
-            for at, end in zip(cuts, cuts[1:]):
-                found = aligner.align(batch.column(1)[at:end])
-                yield pa.record_batch([batch.column(0)[at:end], *found.columns], ["doc_id", *found.schema.names])
+            at = 0
+            for texts in parts_of(batch.column(1), TEXT_BYTES):
+                found = aligner.align(texts)
+                yield pa.record_batch([batch.column(0)[at : at + len(texts)], *found.columns], ["doc_id", *found.schema.names])
+                at += len(texts)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
