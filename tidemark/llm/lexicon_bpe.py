@@ -41,11 +41,11 @@ LEXICON_WORDS = 100_000
 LONGEST_WORD = 64
 
 #: Bytes of text whose distinct chunks are looked up together, and tokens that are decoded together.
-TEXT_BYTES = 12 << 20
+TEXT_BYTES = 6 << 20
 DECODED_TOKENS = 1 << 20
 
 #: Pieces outside the lexicon whose ids a worker remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 #: Up to this many symbols, searching the whole list for the next merge is faster than a heap.
 SHORT = 48
@@ -345,6 +345,7 @@ def encode_documents(docs: DataFrame, tokenizer: Broadcast, lexicon: str, text_c
         encoder = _encoder(tokenizer.value, lexicon)
         for batch in batches:
             yield encoder.encode(batch)
+            pa.default_memory_pool().release_unused()
 
     return docs.withColumn(ids_col, encode(text_col))
 
@@ -362,7 +363,8 @@ def decode_documents(docs: DataFrame, tokenizer: Broadcast, ids_col: str = "ids"
             part = batch.offsets.to_numpy() // DECODED_TOKENS
             cuts = [0, *(np.flatnonzero(np.diff(part[1:])) + 1).tolist(), len(batch)]
             lists = [batch[a:b] for a, b in zip(cuts, cuts[1:])]
-            joined = [pa.ListArray.from_arrays(pc.subtract(x.offsets, x.offsets[0]), tokens.take(x.flatten())) for x in lists]
+            joined = (pa.ListArray.from_arrays(pc.subtract(x.offsets, x.offsets[0]), tokens.take(x.flatten())) for x in lists)
             yield pa.concat_arrays([pc.binary_join(x, " ") for x in joined])
+            pa.default_memory_pool().release_unused()
 
     return docs.withColumn(text_col, decode(ids_col))

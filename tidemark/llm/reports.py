@@ -137,7 +137,7 @@ def lexicon_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = lexicon_bpe.load_tokenizer(spark, tokenizer_file("word_bpe_49k.json"))
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     rows = lexicon_bpe.encode_documents(docs, tokenizer, lexicon_bpe.build_lexicon(docs, tokenizer))
-    rows = lexicon_bpe.decode_documents(rows, tokenizer)
+    rows = lexicon_bpe.decode_documents(rows.select("doc_id", "ids"), tokenizer)
     return rows.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
