@@ -84,7 +84,7 @@ def test_idle_flush_closes_quiet_sensor(spark):
         (5, "a", 200, 5.0, base + datetime.timedelta(seconds=200)),
     ]
     df = spark.createDataFrame(rows, "seq long, id string, ts long, value double, arrived_at timestamp")
-    got = {(r.window_start, r.closed_by): (r.total, r.readings) for r in tumbling_idle_flush(df, ["id"]).collect()}
+    got = {(r.window_start, r.closed_by): (r.total, r.readings) for r in tumbling_idle_flush(df, ["id"], span=3).collect()}
     # [0,5) closes when ts 7 arrives (watermark 4 < 5): stays open, then ts 3 joins it; silence after
     # arrival 8 pushes the watermark to 7 + 5 and closes [0,5) and [5,10) as idle.
     assert got[(0, "idle")] == (7.0, 3)

@@ -6,67 +6,55 @@ the greatest event time plus ``size``, which closes every open window, so the
 last window of a sensor that goes quiet is emitted instead of waiting for
 more input.  Rows whose window already closed when they arrive are dropped.
 
+So the watermark is the higher of two running maxima, one over the readings
+and one over the silences between them, and a window closes at the first
+reading or silence that lifts the watermark to its end.  Both are
+block-wise scans (:mod:`tidemark.operators.scan`); no task holds a whole key.
+
 Each closed window is reported with how it closed (``watermark`` or
 ``idle``) and when (the arrival time at which it closed); the end of input
-counts as silence.  The state per key
-is the handful of windows still open, so memory does not grow with the key.
+counts as silence.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidemark.operators.scan import keyed_fold
-
-OUTPUT = "window_start bigint, window_end bigint, total double, readings bigint, closed_by string, closed_at timestamp"
-COLUMNS = ["window_start", "window_end", "total", "readings", "closed_by", "closed_at"]
+from tidemark.operators import scan
 
 
-def tumbling_idle_flush(df: DataFrame, keys: Sequence[str], ts: str = "ts", col: str = "value",
+def tumbling_idle_flush(df: DataFrame, keys: Sequence[str], span: int, ts: str = "ts", col: str = "value",
                         clock: str = "arrived_at", size: int = 5, delay: int = 3, idle_s: int = 50,
                         seq: str = "seq") -> DataFrame:
-    """Per key and window: sum, count, late rows dropped, and how and when the window closed."""
-    keys = list(keys)
-    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    schema = ", ".join(f"`{k}` {fields[k]}" for k in keys) + ", " + OUTPUT
-    idle = pd.Timedelta(seconds=idle_s)
-
-    def fold(key: tuple, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        open_windows: dict[int, list] = {}
-        watermark = None
-        high = None
-        last_arrival = None
-        out: list[tuple] = []
-
-        def close(upto, how, at):
-            for start in sorted(w for w in open_windows if w + size <= upto):
-                total, count = open_windows.pop(start)
-                out.append((*key, start, start + size, total, count, how, at))
-
-        for chunk in chunks:
-            for t, v, arrived in zip(chunk[ts].tolist(), chunk[col].tolist(), chunk[clock].tolist()):
-                if last_arrival is not None and arrived - last_arrival > idle and high is not None:
-                    watermark = max(watermark, high + size) if watermark is not None else high + size
-                    close(watermark, "idle", last_arrival + idle)
-                start = t - t % size
-                if watermark is None or start + size > watermark:
-                    slot = open_windows.setdefault(start, [0.0, 0])
-                    slot[0] += v
-                    slot[1] += 1
-                high = t if high is None or t > high else high
-                candidate = high - delay
-                watermark = candidate if watermark is None or candidate > watermark else watermark
-                close(watermark, "watermark", arrived)
-                last_arrival = arrived
-            if len(out) > 1000:
-                yield pd.DataFrame(out, columns=[*keys, *COLUMNS])
-                out.clear()
-        if open_windows and last_arrival is not None:
-            close(float("inf"), "idle", last_arrival + idle)
-        if out:
-            yield pd.DataFrame(out, columns=[*keys, *COLUMNS])
-
-    return keyed_fold(df.select(*keys, seq, ts, col, clock), keys, [seq], fold, schema)
+    """Per key and window: sum, number of readings, and how and when the window closed."""
+    keys, idle = list(keys), F.make_dt_interval(secs=F.lit(idle_s))
+    rows = df.select(*keys, F.col(seq).alias("_seq"), F.col(ts).alias("_ts"), F.col(col).alias("_value"), F.col(clock).alias("_at"))
+    rows = scan.with_neighbors(rows, keys, ["_seq"], ["_at"], [-1], span)
+    rows = scan.running_aggregate(rows, keys, ["_seq"], "_ts", "max", "_before", span, inclusive=False)
+    silent = F.when(F.col("_at") - F.col("_at_m1") > idle, F.col("_before") + size)
+    rows = scan.running_aggregate(rows.withColumn("_silent", silent), keys, ["_seq"], "_silent", "max", "_flushed", span)
+    start = F.col("_ts") - F.pmod("_ts", F.lit(size))
+    on_time = F.coalesce(start + size > F.greatest(F.col("_before") - delay, "_flushed"), F.lit(True))
+    windows = rows.where(on_time).groupBy(*keys, start.alias("window_start")).agg(
+        F.sum("_value").alias("total"), F.count("*").alias("readings")
+    )
+    # what lifts the watermark, each with its place in the order of events
+    event = lambda place, how, at: F.struct((F.col("_seq") * 2 + place).alias("place"), F.lit(how).alias("how"), at.alias("at"))
+    by_silence = rows.where("_silent is not null").select(
+        *keys, F.col("_silent").alias("_mark"), event(0, "idle", F.col("_at_m1") + idle).alias("_event"))
+    by_reading = rows.where("_before is null or _ts > _before").select(
+        *keys, (F.col("_ts") - delay).alias("_mark"), event(1, "watermark", F.col("_at")).alias("_event"))
+    ends = windows.select(*keys, (F.col("window_start") + size).alias("_mark"), "window_start", "total", "readings")
+    marks = by_silence.unionByName(by_reading).unionByName(ends, allowMissingColumns=True)
+    # from the highest mark down, the earliest event so far is the first to reach a window's end
+    marks = marks.withColumns({"_down": -F.col("_mark"), "_asks": F.col("_event").isNull()})
+    closed = scan.running_aggregate(marks, keys, ["_down", "_asks"], "_event", "min", "_closed", scan.block_span(marks, "_down"))
+    last = df.groupBy(*keys).agg((F.max_by(clock, seq) + idle).alias("_last"))
+    closed = scan.join_null_safe(closed.where("_asks"), last, keys)
+    return closed.select(
+        *keys, "window_start", F.col("_mark").alias("window_end"), "total", "readings",
+        F.coalesce("_closed.how", F.lit("idle")).alias("closed_by"), F.coalesce("_closed.at", "_last").alias("closed_at"),
+    )

@@ -1,9 +1,10 @@
-"""Per-key recurrences over ordered rows: dead-band alerts and rising-value timers.
+"""Alerts that depend on earlier alerts: dead bands and rising values with a deadline.
 
 The state after each row depends on the exact history (a baseline moved only
 by alerts, a pending deadline set and cancelled by rises and falls), so no
-window expression computes them; each key is folded in order with
-:func:`tidemark.operators.scan.keyed_fold`.
+window expression computes them.  None confines a key to one task: the dead
+band and the 10-second rises are folded in blocks
+(:mod:`tidemark.operators.block_folds`), the 5-second rise run by run.
 """
 
 from __future__ import annotations
@@ -11,127 +12,30 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
-
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import scan
-from tidemark.operators.scan import keyed_fold
+from tidemark.operators.block_folds import DeadBand, HeldRise, fold_in_blocks
 
 
-def deadband_alert(df: DataFrame, keys: Sequence[str], col: str = "value", threshold: float = 10.0,
+def deadband_alert(df: DataFrame, keys: Sequence[str], span: int, col: str = "value", threshold: float = 10.0,
                    seq: str = "seq", ts: str = "ts") -> DataFrame:
     """Rows moving more than ``threshold`` from a baseline that only the first row and alerts set."""
-    keys = list(keys)
-    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    cols = [seq, *keys, ts, col]
-    schema = ", ".join(f"`{c}` {fields[c]}" for c in cols) + ", `baseline` double"
-
-    def fold(key: tuple, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        baseline = None
-        for chunk in chunks:
-            values = chunk[col].to_numpy(dtype="float64")
-            hits: list[int] = []
-            bases: list[float] = []
-            for i, v in enumerate(values):
-                if baseline is None:
-                    baseline = v
-                elif abs(v - baseline) > threshold:
-                    hits.append(i)
-                    bases.append(baseline)
-                    baseline = v
-            if hits:
-                frame = chunk.iloc[hits][cols].copy()
-                frame["baseline"] = bases
-                yield frame
-
-    return keyed_fold(df.select(*cols), keys, [seq], fold, schema)
-
-
-def _alerts_frame(keys: Sequence[str], key: tuple, times: list, starts: list, time_col: str,
-                  start_col: str) -> pd.DataFrame:
-    frame = pd.DataFrame({k: [v] * len(times) for k, v in zip(keys, key)})
-    frame[time_col] = times
-    frame[start_col] = starts
-    return frame
-
-
-def rising_alert(df: DataFrame, keys: Sequence[str], ts: str = "ts", col: str = "value", duration: int = 5,
-                 seq: str = "seq", out: str = "alert_ts", start: str = "start_seq") -> DataFrame:
-    """Alert ``duration`` after a rise unless an equal or lower value comes first (event time).
-
-    Per key in ``seq`` order, the stored value starts at 0.  Before each row,
-    a pending deadline fires when the greatest ``ts`` so far (this row
-    included) exceeds it.  A value above the stored one sets ``ts + duration``
-    if nothing is pending; an equal or lower value cancels; every row stores
-    its value.  Pending deadlines fire at the end of input.
-    """
-    keys = list(keys)
-    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    schema = ", ".join(f"`{k}` {fields[k]}" for k in keys) + f", `{out}` bigint, `{start}` bigint"
-
-    def fold(key: tuple, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        stored, deadline, started, high = 0.0, None, None, None
-        times: list[int] = []
-        starts: list[int] = []
-        for chunk in chunks:
-            for t, v, s in zip(chunk[ts].tolist(), chunk[col].tolist(), chunk[seq].tolist()):
-                high = t if high is None or t > high else high
-                if deadline is not None and high > deadline:
-                    times.append(deadline)
-                    starts.append(started)
-                    deadline = None
-                if v > stored:
-                    if deadline is None:
-                        deadline, started = t + duration, s
-                else:
-                    deadline = None
-                stored = v
-        if deadline is not None:
-            times.append(deadline)
-            starts.append(started)
-        if times:
-            yield _alerts_frame(keys, key, times, starts, out, start)
+    kinds = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    output = ", ".join(f"`{c}` {kinds[c]}" for c in (col, seq, ts)) + ", baseline double"
+    alerts = fold_in_blocks(df, keys, seq, [col, seq, ts], DeadBand(threshold), output, span)
+    return alerts.select(seq, *keys, ts, col, "baseline")
 
-    return keyed_fold(df.select(*keys, seq, ts, col), keys, [seq], fold, schema)
 
+def _held_rises(df: DataFrame, keys: Sequence[str], span: int, clock: Column, col: str, duration: int, seq: str) -> DataFrame:
+    """``keys, _deadline, _start`` of each deadline that was not cancelled; ``clock`` is a whole number."""
+    timed = df.select(*keys, seq, col, clock.cast("long").alias("_time"))
+    timed = scan.running_aggregate(timed, keys, [seq], "_time", "max", "_high", span)
+    return fold_in_blocks(timed, keys, seq, [col, "_time", "_high", seq], HeldRise(duration), "_deadline long, _start long", span)
 
-def _held_rise_fold(keys, col, seq, clock, out, start, duration, lag):
-    """The 10-second rule: equal values keep the timer, a fall without a timer is ignored.
 
-    ``clock`` gives each row's time; a deadline set at time ``t`` is
-    ``t - lag + duration`` and fires before a row whose watermark (greatest
-    time so far minus ``lag``) has passed it.
-    """
-
-    def fold(key: tuple, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        stored, deadline, started, high = 0.0, None, None, None
-        times: list = []
-        starts: list[int] = []
-        for chunk in chunks:
-            for t, v, s in zip(chunk[clock].tolist(), chunk[col].tolist(), chunk[seq].tolist()):
-                high = t if high is None or t > high else high
-                if deadline is not None and deadline < high - lag:
-                    times.append(deadline)
-                    starts.append(started)
-                    deadline = None
-                if v > stored:
-                    if deadline is None:
-                        deadline, started = t - lag + duration, s
-                    stored = v
-                elif v < stored and deadline is not None:
-                    deadline = None
-                    stored = v
-        if deadline is not None:
-            times.append(deadline)
-            starts.append(started)
-        if times:
-            yield _alerts_frame(keys, key, times, starts, out, start)
-
-    return fold
-
-
-def rising_alert_processing_time(df: DataFrame, keys: Sequence[str], clock: str = "arrived_at",
+def rising_alert_processing_time(df: DataFrame, keys: Sequence[str], span: int, clock: str = "arrived_at",
                                  col: str = "value", duration_s: int = 10, seq: str = "seq",
                                  out: str = "alert_at", start: str = "start_seq") -> DataFrame:
     """Alert ``duration_s`` of arrival time after a rise, with the processing-time rules.
@@ -141,14 +45,11 @@ def rising_alert_processing_time(df: DataFrame, keys: Sequence[str], clock: str
     pending, or an equal value, changes nothing.  A deadline fires before the
     first row arriving after it, or at the end of input.
     """
-    keys = list(keys)
-    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    schema = ", ".join(f"`{k}` {fields[k]}" for k in keys) + f", `{out}` timestamp, `{start}` bigint"
-    fold = _held_rise_fold(keys, col, seq, clock, out, start, pd.Timedelta(seconds=duration_s), pd.Timedelta(0))
-    return keyed_fold(df.select(*keys, seq, clock, col), keys, [seq], fold, schema)
+    alerts = _held_rises(df, keys, span, F.unix_micros(clock), col, duration_s * 1_000_000, seq)
+    return alerts.select(*keys, F.timestamp_micros("_deadline").alias(out), F.col("_start").alias(start))
 
 
-def rising_alert_watermark(df: DataFrame, keys: Sequence[str], ts: str = "ts", col: str = "value",
+def rising_alert_watermark(df: DataFrame, keys: Sequence[str], span: int, ts: str = "ts", col: str = "value",
                            duration: int = 10, delay: int = 2, seq: str = "seq", out: str = "alert_ts",
                            start: str = "start_seq") -> DataFrame:
     """The held-rise rule on event time, with deadlines measured against a watermark ``delay`` behind.
@@ -157,17 +58,20 @@ def rising_alert_watermark(df: DataFrame, keys: Sequence[str], ts: str = "ts", c
     before a row whose watermark (greatest ``ts`` so far, this row included,
     minus ``delay``) is above it, or at the end of input.
     """
-    keys = list(keys)
-    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    schema = ", ".join(f"`{k}` {fields[k]}" for k in keys) + f", `{out}` bigint, `{start}` bigint"
-    fold = _held_rise_fold(keys, col, seq, ts, out, start, duration, delay)
-    return keyed_fold(df.select(*keys, seq, ts, col), keys, [seq], fold, schema)
+    alerts = _held_rises(df, keys, span, F.col(ts), col, duration, seq)
+    return alerts.select(*keys, (F.col("_deadline") - delay).alias(out), F.col("_start").alias(start))
 
 
-def rising_alert_runs(df: DataFrame, keys: Sequence[str], span: int, ts: str = "ts", col: str = "value",
+def rising_alert(df: DataFrame, keys: Sequence[str], span: int, ts: str = "ts", col: str = "value",
                       duration: int = 5, seq: str = "seq", out: str = "alert_ts",
                       start: str = "start_seq") -> DataFrame:
-    """:func:`rising_alert` computed run by run, so no key is confined to one task.
+    """Alert ``duration`` after a rise unless an equal or lower value comes first (event time).
+
+    Per key in ``seq`` order, the stored value starts at 0.  Before each row,
+    a pending deadline fires when the greatest ``ts`` so far (this row
+    included) exceeds it.  A value above the stored one sets ``ts + duration``
+    if nothing is pending; an equal or lower value cancels; every row stores
+    its value.  Pending deadlines fire at the end of input.
 
     Every row stores its value, so a row *rises* exactly when its value is
     above the previous row's (0 before the first).  A non-rising row cancels

@@ -241,7 +241,8 @@ def jump_alert(spark: SparkSession, folder: str) -> DataFrame:
 
 def deadband_alert(spark: SparkSession, folder: str, threshold: float = JUMP_THRESHOLD) -> DataFrame:
     """Readings more than 10 from a baseline moved only by the first reading and by alerts."""
-    return recurrences.deadband_alert(valid_readings(spark, folder), KEY, "value", threshold)
+    valid = valid_readings(spark, folder)
+    return recurrences.deadband_alert(valid, KEY, scan.block_span(valid, "seq"), "value", threshold)
 
 
 # -- event-time windows and timers ----------------------------------------------------------
@@ -269,25 +270,26 @@ def tumbling_sum(spark: SparkSession, folder: str, size: int = 5, delay: int = 2
 def rising_alert(spark: SparkSession, folder: str, duration: int = 5) -> DataFrame:
     """Alerts when a sensor keeps rising for 5 s of event time, worked out run by run in parallel."""
     valid = valid_readings(spark, folder).select("seq", "id", "ts", "value")
-    return recurrences.rising_alert_runs(valid, KEY, scan.block_span(valid, "seq"), "ts", "value", duration)
+    return recurrences.rising_alert(valid, KEY, scan.block_span(valid, "seq"), "ts", "value", duration)
 
 
 def rising_alert_processing_time(spark: SparkSession, folder: str, duration_s: int = 10) -> DataFrame:
     """Alerts when a sensor keeps rising for 10 s of arrival time."""
-    return recurrences.rising_alert_processing_time(valid_readings(spark, folder), KEY, "arrived_at", "value",
-                                                    duration_s)
+    valid = valid_readings(spark, folder)
+    return recurrences.rising_alert_processing_time(valid, KEY, scan.block_span(valid, "seq"), duration_s=duration_s)
 
 
 def rising_alert_watermark(spark: SparkSession, folder: str, duration: int = 10, delay: int = 2) -> DataFrame:
     """The 10 s rising alert on event time against a watermark 2 s behind."""
-    return recurrences.rising_alert_watermark(valid_readings(spark, folder), KEY, "ts", "value", duration, delay)
+    valid = valid_readings(spark, folder)
+    return recurrences.rising_alert_watermark(valid, KEY, scan.block_span(valid, "seq"), duration=duration, delay=delay)
 
 
 def tumbling_idle_flush(spark: SparkSession, folder: str, size: int = 5, delay: int = 3, idle_s: int = 50
                         ) -> DataFrame:
     """Five-second sums per sensor whose last window is flushed once the sensor is quiet for 50 s."""
-    return idle.tumbling_idle_flush(valid_readings(spark, folder), KEY, "ts", "value", "arrived_at", size, delay,
-                                    idle_s)
+    valid = valid_readings(spark, folder)
+    return idle.tumbling_idle_flush(valid, KEY, scan.block_span(valid, "seq"), size=size, delay=delay, idle_s=idle_s)
 
 
 # -- hot-reading patterns ----------------------------------------------------------------------
@@ -380,9 +382,9 @@ def sensor_alert_rollup(spark: SparkSession, folder: str) -> DataFrame:
     base = valid.groupBy("id").agg(F.count(F.lit(1)).alias("readings"))
     parts = {
         "jump_alerts": _jump_alerts(valid),
-        "deadband_alerts": recurrences.deadband_alert(valid, KEY, "value", JUMP_THRESHOLD),
+        "deadband_alerts": recurrences.deadband_alert(valid, KEY, scan.block_span(valid, "seq")),
         "hot_matches": hot_readings_within(spark, folder),
-        "rising_alerts": recurrences.rising_alert_runs(valid, KEY, scan.block_span(valid, "seq"), "ts", "value", 5),
+        "rising_alerts": recurrences.rising_alert(valid, KEY, scan.block_span(valid, "seq"), "ts", "value", 5),
     }
     out = base
     for name, alerts in parts.items():
