@@ -9,19 +9,7 @@ import pandas as pd
 
 from tests.conftest import assert_rows_equal, rows_of
 from tidemark.operators.idle import tumbling_idle_flush
-from tidemark.operators.process import KeyContext, KeyedProcessFunction, keyed_process
-from tidemark.plans import extend, models, orders, processors, security, sensors
-
-
-def test_keyed_process_equals_rising_alert(spark, odd_folder):
-    cols = ["id", "alert_ts", "start_seq"]
-    assert_rows_equal(rows_of(extend.keyed_process(spark, odd_folder), cols),
-                      rows_of(sensors.rising_alert(spark, odd_folder), cols))
-
-
-def test_co_process_equals_reconcile(spark, folder):
-    got = extend.co_process(spark, folder)
-    assert_rows_equal(rows_of(got), rows_of(orders.reconcile_payments(spark, folder), got.columns))
+from tidemark.plans import extend, models, orders, security, sensors
 
 
 def test_match_sequence_agrees_with_dedicated_jobs(spark, odd_folder):
@@ -44,35 +32,6 @@ def test_sink_labelled_rerun_replaces(spark, small_folder, tmp_path):
     assert {r.label for r in again.select("label").distinct().collect()} == {"fail"}
 
 
-class CountsAndTops(KeyedProcessFunction):
-    """Uses list and map state: emits per row the running top-2 and how often the value was seen."""
-
-    output_schema = "seq long, top string, seen long"
-
-    def process_element(self, row: dict, ctx: KeyContext) -> None:
-        top = ctx.list_state("top")
-        top.append(row["value"])
-        top.sort(reverse=True)
-        del top[2:]
-        counts = ctx.map_state("counts")
-        counts[str(row["value"])] = counts.get(str(row["value"]), 0) + 1
-        ctx.emit({"seq": row["seq"], "top": ",".join(str(v) for v in top), "seen": counts[str(row["value"])]})
-
-
-def test_list_and_map_state(spark):
-    rows = [(1, "a", 1, 5.0), (2, "a", 2, 7.0), (3, "a", 3, 5.0), (4, "b", 1, 1.0), (5, "a", 4, 9.0)]
-    df = spark.createDataFrame(rows, "seq long, id string, ts long, value double")
-    got = {r.seq: (r.top, r.seen) for r in keyed_process(df, ["id"], ["seq"], "ts", CountsAndTops()).collect()}
-    assert got == {1: ("5.0", 1), 2: ("7.0,5.0", 1), 3: ("7.0,5.0", 2), 4: ("1.0", 1), 5: ("9.0,7.0", 1)}
-
-
-def test_running_top_processor_matches_operator(spark, odd_folder):
-    valid = sensors.valid_readings(spark, odd_folder).select("seq", "id", "ts", "value")
-    got = keyed_process(valid, ["id"], ["seq"], "ts", processors.RunningTop(3))
-    assert_rows_equal(rows_of(got, ["seq", "id", "top3"]),
-                      rows_of(sensors.sensor_running_top3(spark, odd_folder), ["seq", "id", "top3"]))
-
-
 def test_idle_flush_closes_quiet_sensor(spark):
     base = pd.Timestamp("2026-06-01", tz="UTC").to_pydatetime()
     # made-up readings: sensor a sends ts 1, 2, 7 then goes quiet; b keeps sending

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from tests.conftest import assert_same, duck
-from tidemark.plans import extend
+from tidemark.plans import extend, orders
 from tidemark.streaming import jobs
 
 CASES = [
@@ -15,6 +15,7 @@ CASES = [
     (jobs.stream_ad_clicks, jobs.STREAM_AD_CLICKS_SQL),
     (jobs.stream_sensor_dedup, jobs.STREAM_SENSOR_DEDUP_SQL),
     (jobs.stream_reconcile_payments, jobs.STREAM_RECONCILE_PAYMENTS_SQL),
+    (jobs.matched_payments, orders.RECONCILE_PAYMENTS_SQL),
     (jobs.stream_order_watch, jobs.STREAM_ORDER_WATCH_SQL),
     (jobs.ingest_sensor_lines, jobs.INGEST_SENSOR_LINES_SQL),
     (jobs.kafka_topic_ingest, jobs.KAFKA_TOPIC_INGEST_SQL),
@@ -30,6 +31,5 @@ def test_stream_matches_sql(spark, folder, job, sql):
 
 
 def test_batch_extensions_match_sql(spark, folder):
-    assert_same(extend.co_process(spark, folder), duck(folder), extend.CO_PROCESS_SQL)
     assert_same(extend.sink_labelled(spark, folder, path=tempfile.mkdtemp() + "/out"), duck(folder),
                 extend.SINK_LABELLED_SQL)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 import shutil
 import tempfile
+import time
 from functools import partial
 
 import pytest
@@ -51,7 +53,8 @@ def _resumed(job, spark, pieces, order=(0, 1, 2, 3), **kw):
     for half in (order[:2], order[2:]):
         for i in half:
             for name in TABLES:
-                shutil.copy(pieces[name][i], f"{root}/{name}.parquet/{i}.parquet")
+                landed = shutil.copy(pieces[name][i], f"{root}/{name}.parquet/{i}.parquet")
+                os.utime(landed, (time.time(), 1_000_000_000 + order.index(i)))  # streams read files by age
         got = run()
     return got
 
@@ -207,6 +210,14 @@ def test_sensor_processors_stream_equal_batch(spark, pieces, odd_folder):
                       rows_of(sensors.sensor_running_top3(spark, odd_folder), ["seq", "id", "top3"]))
 
 
+def test_live_matcher_equals_batch(spark, pieces, odd_folder):
+    got = _resumed(jobs.matched_payments, spark, pieces, (0, 1, 2, 3))
+    want = orders.reconcile_payments(spark, odd_folder)
+    assert got.count() > 0.9 * want.count()  # files of the two logs do not land in step, so a few rows find other partners
+    whole = jobs.matched_payments(spark, odd_folder)
+    assert_rows_equal(rows_of(whole), rows_of(want.where("tx_id is not null"), whole.columns))
+
+
 def test_unmatched_stream_equals_batch(spark, pieces, odd_folder):
     got = _resumed(jobs.stream_reconcile_unmatched, spark, pieces)
     want = orders.reconcile_unmatched(spark, odd_folder)
@@ -216,10 +227,20 @@ def test_unmatched_stream_equals_batch(spark, pieces, odd_folder):
 def test_idle_flush_stream_equals_batch(spark, pieces, odd_folder):
     got = _resumed(jobs.stream_tumbling_idle_flush, spark, pieces)
     want = sensors.tumbling_idle_flush(spark, odd_folder)
-    cols = ["id", "window_start", "total", "readings"]
+    want = want.withColumn("idle", want.closed_by == "idle")
+    cols = ["id", "window_start", "total", "readings", "idle"]
     assert_rows_equal(rows_of(got, cols), rows_of(want, cols))
 
 
+def test_silent_sensor_is_flushed_without_another_reading(spark, tmp_path):
+    rows = [(1, "quiet", 7, 1.0, 7), (2, "busy", 8, 2.0, 8), (3, "busy", 90, 3.0, 90)]
+    made_up = [(seq, sensor, ts, value, datetime.datetime(2026, 6, 1) + datetime.timedelta(seconds=at)) for seq, sensor, ts, value, at in rows]
+    columns = schemas.TABLES["sensor_readings"]
+    spark.createDataFrame(made_up, columns).coalesce(1).write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    settled = jobs.stream_tumbling_idle_flush(spark, str(tmp_path), work=str(tmp_path / "work"), ended=False)
+    assert rows_of(settled, ["id", "window_start", "readings", "idle"]) == [("busy", 5, 1, True), ("quiet", 5, 1, True)]
+
+
 def test_running_totals_stream_equals_batch(spark, pieces, odd_folder):
     got = _resumed(jobs.stream_sensor_running_totals, spark, pieces)
     for name in ("sum", "avg"):

@@ -51,7 +51,7 @@ class BlockRule(ABC):
 
     @abstractmethod
     def fold(self, rows: Iterator[tuple], state: object) -> Iterator[tuple]:
-        """The output rows of a block that ``state`` enters."""
+        """The output rows of a block that ``state`` enters; returns the state after it."""
 
     def finish(self, state: object) -> Iterator[tuple]:
         """The output rows at the end of a key's input."""
@@ -163,6 +163,7 @@ class DeadBand(BlockRule):
             elif abs(row[0] - state) > self.threshold:
                 yield (*row, state)
                 state = row[0]
+        return state
 
 
 class HeldRise(BlockRule):
@@ -270,6 +271,7 @@ class HeldRise(BlockRule):
                 stored = value
             elif value < stored and deadline is not None:
                 deadline, stored = None, value
+        return stored, deadline, started
 
     def finish(self, state: tuple) -> Iterator[tuple]:
         if state[1] is not None:

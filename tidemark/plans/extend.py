@@ -1,4 +1,4 @@
-"""Jobs written against the user-logic surface: keyed and co-processing, generic sequences, labelled sinks."""
+"""Jobs with user-defined parts: generic sequences and labelled sinks."""
 
 from __future__ import annotations
 
@@ -6,26 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import sinks
-from tidemark.operators import patterns, process, scan
-from tidemark.plans import orders, processors, security, sensors
+from tidemark.operators import patterns, scan
+from tidemark.plans import orders, security, sensors
 from tidemark.session import checkpoint_root
 from tidemark.sources import read_table
 
 
-def keyed_process(spark: SparkSession, folder: str, duration: int = 5) -> DataFrame:
-    """The 5-second rising alert written as a keyed process function (value state and an event-time timer)."""
-    valid = sensors.valid_readings(spark, folder).select("seq", "id", "ts", "value")
-    return process.keyed_process(valid, ["id"], ["seq"], "ts", processors.RisingAlert(duration))
-
-
-def co_process(spark: SparkSession, folder: str) -> DataFrame:
-    """The payment matcher written as a co-process function over payments and receipts."""
-    pays = orders.payments(spark, folder)
-    recs = orders.receipts(spark, folder)
-    return process.co_process(pays, recs, ["tx_id"], ["event_time", "seq"], "event_time",
-                              processors.PaymentMatcher())
-
-
 MATCH_COLUMNS = ["pattern", "key", "status", "matched", "first_seq", "last_seq", "first_time", "last_time"]
 
 
@@ -70,8 +56,6 @@ def match_sequence(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-CO_PROCESS_SQL = orders.RECONCILE_PAYMENTS_SQL
-
 SINK_LABELLED_SQL = """
 SELECT 'fail' AS label, seq, user_id, ip, event_type, event_time FROM login_log WHERE event_type = 'fail'
 """

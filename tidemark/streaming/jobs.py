@@ -14,19 +14,20 @@ if nothing more arrived, without touching the saved state; with
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import aggregates
 from tidemark.operators.filters import split_by_threshold
-from tidemark.operators.process import KeyedProcessFunction
-from tidemark.plans import ingest, orders, processors, sensors, traffic
+from tidemark.plans import ingest, orders, sensors, traffic
 from tidemark.session import work_dir
 from tidemark.sources.kafka import decode_records, distinct_records
 from tidemark.sources.tables import stream_table
-from tidemark.streaming import runner
+from tidemark.streaming import processors, runner
 from tidemark.streaming.attempts import find_attempts, rows_by_window, run_attempts
-from tidemark.streaming.process import run_process
+from tidemark.streaming.process import run_processor
 
 
 def _work(spark: SparkSession, name: str, work: str | None) -> str:
@@ -377,46 +378,65 @@ def stream_split_by_threshold(spark: SparkSession, folder: str, work: str | None
 # -- per-sensor processors in arrival order ---------------------------------------------------------------
 
 
-def _sensor_process(spark: SparkSession, name: str, folder: str, work: str | None, fn: KeyedProcessFunction,
-                    max_files: int | None, ended: bool = True, clock: str = "ts") -> DataFrame:
-    readings = _readings(spark, folder, max_files).select(
-        "seq", "id", "ts", "value", F.unix_micros("arrived_at").alias("arrived_us"))
-    return run_process(readings, ["id"], ["seq"], clock, fn, _work(spark, name, work), ended=ended)
+def _live_readings(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
+    return _readings(spark, folder, max_files).withColumn("arrived_us", F.unix_micros("arrived_at"))
+
+
+def _alerts(spark: SparkSession, name: str, folder: str, work: str | None, kinds: Sequence[str],
+            max_files: int | None, ended: bool = True) -> DataFrame:
+    """Alerts of ``kinds``; ``ended`` adds the deadlines that would be met if no further row came."""
+    work = _work(spark, name, work)
+    processor = processors.SensorAlerts(kinds)
+    found = run_processor(_live_readings(spark, folder, max_files), ["id"], processor, processor.output, work)
+    for kind in kinds if ended else ():
+        state = runner.read_state(spark, work, kind) if kind in processors.RISES else None
+        if state is not None:
+            due = F.col("value.deadline") - processors.RISES[kind][2]
+            pending = state.where("value.deadline is not null").select(
+                F.lit(kind).alias("kind"), "key.id", F.col("value.started").alias("seq"), due.alias("alert_us"))
+            found = found.unionByName(pending, allowMissingColumns=True)
+    return found
 
 
 def stream_rising_alert(spark: SparkSession, folder: str, work: str | None = None,
                         max_files_per_trigger: int | None = None, ended: bool = True) -> DataFrame:
-    """The 5-second rising alert on the live readings, per sensor in arrival order, with event-time timers."""
-    return _sensor_process(spark, "stream_rising_alert", folder, work, processors.RisingAlert(5),
-                           max_files_per_trigger, ended)
+    """The 5-second rising alert on the live readings, per sensor in arrival order."""
+    alerts = _alerts(spark, "stream_rising_alert", folder, work, ["rising"], max_files_per_trigger, ended)
+    return alerts.select("id", F.unix_seconds(F.timestamp_micros("alert_us")).alias("alert_ts"), F.col("seq").alias("start_seq"))
 
 
 def stream_deadband_alert(spark: SparkSession, folder: str, work: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Dead-band alerts on the live readings; the baseline is kept in state between micro-batches."""
-    return _sensor_process(spark, "stream_deadband_alert", folder, work, processors.DeadbandAlert(10.0),
-                           max_files_per_trigger)
+    alerts = _alerts(spark, "stream_deadband_alert", folder, work, ["deadband"], max_files_per_trigger)
+    return alerts.select("seq", "id", F.unix_seconds(F.timestamp_micros("alert_us")).alias("ts"), "value", "baseline")
+
+
+def stream_sensor_alerts(spark: SparkSession, folder: str, work: str | None = None,
+                         max_files_per_trigger: int | None = None, ended: bool = True) -> DataFrame:
+    """Jump, dead-band and rising alerts of every kind, raised from one stream into one table."""
+    kinds = ["jump", "deadband", *processors.RISES]
+    alerts = _alerts(spark, "stream_sensor_alerts", folder, work, kinds, max_files_per_trigger, ended)
+    return alerts.select("kind", "id", "seq", F.timestamp_micros("alert_us").alias("alert_at"))
+
+
+def _running_figures(spark: SparkSession, name: str, folder: str, work: str | None, max_files: int | None) -> DataFrame:
+    processor = processors.RunningFigures()
+    return run_processor(_readings(spark, folder, max_files), ["id"], processor, processor.output, _work(spark, name, work))
 
 
 def stream_running_top3(spark: SparkSession, folder: str, work: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each live reading with its sensor's three highest values so far (list state)."""
-    return _sensor_process(spark, "stream_running_top3", folder, work, processors.RunningTop(3), max_files_per_trigger)
+    """Each live reading with its sensor's three highest values so far."""
+    figures = _running_figures(spark, "stream_running_top3", folder, work, max_files_per_trigger)
+    return figures.select("seq", "id", F.col("top").alias("top3"))
 
 
 def stream_sensor_running_totals(spark: SparkSession, folder: str, work: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Each live reading with its sensor's running sum and running average."""
-    return _sensor_process(spark, "stream_sensor_running_totals", folder, work, processors.RunningTotals(),
-                           max_files_per_trigger)
-
-
-def stream_sensor_alerts(spark: SparkSession, folder: str, work: str | None = None,
-                         max_files_per_trigger: int | None = None, ended: bool = True) -> DataFrame:
-    """Jump, dead-band and rising alerts of every kind, raised from one stream into one table."""
-    alerts = _sensor_process(spark, "stream_sensor_alerts", folder, work, processors.SensorAlerts(),
-                             max_files_per_trigger, ended)
-    return alerts.select("kind", "id", "seq", F.timestamp_micros("alert_us").alias("alert_at"))
+    figures = _running_figures(spark, "stream_sensor_running_totals", folder, work, max_files_per_trigger)
+    return figures.drop("top")
 
 
 def stream_tumbling_idle_flush(spark: SparkSession, folder: str, work: str | None = None,
@@ -424,10 +444,32 @@ def stream_tumbling_idle_flush(spark: SparkSession, folder: str, work: str | Non
                                size: int = 5, delay: int = 3, idle_s: int = 50) -> DataFrame:
     """Five-second sums per sensor; a sensor silent for 50 s of arrival time has its open windows closed.
 
-    With ``ended`` every sensor counts as silent from its last reading on.
+    The clock is the latest arrival from any sensor, so a sensor need not send
+    again.  With ``ended`` every sensor counts as silent from its last reading on.
     """
-    return _sensor_process(spark, "stream_tumbling_idle_flush", folder, work,
-                           processors.IdleWindows(size, delay, idle_s), max_files_per_trigger, ended, "arrived_us")
+    work = _work(spark, "stream_tumbling_idle_flush", work)
+    processor = processors.IdleWindows(size, delay, idle_s)
+    readings = _live_readings(spark, folder, max_files_per_trigger)
+    closed = run_processor(readings, ["id"], processor, processor.output, work, clock="arrived_at")
+    state = runner.read_state(spark, work, "open") if ended else None
+    if state is None:
+        return closed
+    start = F.col("user_map_key.window_start")
+    return closed.unionByName(state.select(
+        "key.id", start.alias("window_start"), (start + size).alias("window_end"), "user_map_value.total",
+        "user_map_value.readings", F.lit(True).alias("idle")))
+
+
+def matched_payments(spark: SparkSession, folder: str, work: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Payments matched to receipts as they arrive, by a processor that both streams share."""
+    pays = stream_table(spark, folder, "order_log", max_files_per_trigger).where("event_type = 'pay'")
+    receipts = stream_table(spark, folder, "receipt_log", max_files_per_trigger)
+    columns = {"side": F.lit(0), "order_id": F.col("order_id"), "pay_channel": F.lit(None).cast("string")}
+    both = pays.withColumns(columns).select("tx_id", *processors.PaymentMatcher.columns).unionByName(
+        receipts.withColumns({"side": F.lit(1), "order_id": F.lit(None).cast("long")}).select("tx_id", *processors.PaymentMatcher.columns))
+    processor = processors.PaymentMatcher()
+    return run_processor(both.where("tx_id is not null"), ["tx_id"], processor, processor.output, _work(spark, "matched_payments", work))
 
 
 # -- SQL statements of the final results ------------------------------------------------------------------

@@ -1,67 +1,33 @@
-"""Keyed process functions on a stream, in arrival order.
-
-Each key has its own small state: the context of its function (value, lists,
-maps, timers and the greatest time seen), saved between micro-batches.  There
-is no stream-wide watermark, so no row is ever dropped as late and state never
-expires; timers fire by the key's own clock, as in a batch run.
-"""
+"""Running stateful processors until they have caught up."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
 
-from tidemark.operators.process import KeyContext, KeyedProcessFunction, feed_row, fire_timers
 from tidemark.streaming import runner
 
-
-def keyed_process_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
-                         fn: KeyedProcessFunction, delay=0) -> DataFrame:
-    """Apply ``fn`` per key to a stream whose ``order`` grows from micro-batch to micro-batch.
-
-    A task holds one key's rows of one micro-batch, so bound the files per
-    micro-batch when much input is waiting.
-    """
-    columns, order = stream.columns, list(order)
-
-    def run(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ctx = KeyContext(key, state.get[0] if state.exists else None)
-        for values in pd.concat(frames)[columns].sort_values(order).itertuples(index=False, name=None):
-            feed_row(fn, ctx, dict(zip(columns, values)), time_col, delay)
-        state.update((ctx.snapshot(),))
-        if ctx.out:
-            yield pd.DataFrame(ctx.out)
-
-    return stream.groupBy(*keys).applyInPandasWithState(
-        run, fn.output_schema, "context string", "append", GroupStateTimeout.NoTimeout
-    )
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def run_process(stream: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
-                fn: KeyedProcessFunction, work: str, delay=0, ended: bool = True) -> DataFrame:
-    """Run ``fn`` over everything landed; returns all rows it has emitted so far.
+def run_processor(stream: DataFrame, keys: Sequence[str], processor: StatefulProcessor, output: str, work: str,
+                  clock: str | None = None) -> DataFrame:
+    """Run ``processor`` per key over everything landed; returns all rows it has emitted so far.
 
-    ``ended`` adds what the pending timers would emit if no further row came.
-    They are fired on a copy of the state, so a later run goes on from the
-    state as it is.
+    With ``clock``, a timestamp column that rises with the stream, the
+    processor's timers run on it, and keys without new rows get theirs too.  A
+    task holds one key's rows of one micro-batch, so bound the files per
+    micro-batch when much input is waiting.
     """
-    spark = stream.sparkSession
-    emitted = runner.append_rows(keyed_process_stream(stream, keys, order, time_col, fn, delay), work)
-    state = runner.read_state(spark, work) if ended else None
-    if state is None:
-        return emitted
-
-    def fire(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            out: list[dict] = []
-            for *key, context in frame.itertuples(index=False, name=None):
-                fire_timers(fn, KeyContext(tuple(key), context, out), None)
-            if out:
-                yield pd.DataFrame(out)
-
-    contexts = state.select(*[F.col(f"key.{k}") for k in keys], "value.groupState.context")
-    return emitted.unionByName(contexts.mapInPandas(fire, fn.output_schema))
+    conf = stream.sparkSession.conf
+    before = conf.get(PROVIDER)
+    conf.set(PROVIDER, ROCKSDB)  # the only store that holds several kinds of state; a query keeps the one it started with
+    try:
+        timed = stream.withWatermark(clock, "0 seconds") if clock else stream
+        rows = timed.groupBy(*keys).transformWithStateInPandas(processor, output, "Append", "eventTime" if clock else "None")
+        return runner.append_rows(rows, work)
+    finally:
+        conf.set(PROVIDER, before)

@@ -74,11 +74,15 @@ def append_rows(rows: DataFrame, work: str) -> DataFrame:
     return read_rows(rows.sparkSession, f"{work}/output", rows.schema)
 
 
-def read_state(spark: SparkSession, work: str) -> DataFrame | None:
-    """What the query under ``work`` holds in state (``key``, ``value``); None before its first micro-batch."""
+def read_state(spark: SparkSession, work: str, variable: str | None = None) -> DataFrame | None:
+    """What the query under ``work`` holds in state (``key``, ``value``); None before its first micro-batch.
+
+    ``variable`` names one state of a stateful processor.
+    """
     if not path_exists(spark, f"{work}/checkpoint/state"):
         return None
-    return spark.read.format("statestore").load(f"{work}/checkpoint")
+    reader = spark.read.format("statestore")
+    return (reader.option("stateVarName", variable) if variable else reader).load(f"{work}/checkpoint")
 
 
 def write_snapshot(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, target: str) -> str:
