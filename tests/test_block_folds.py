@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import _sorted, assert_rows_equal, rows_of
 from tests.test_sensors import model_deadband, model_held
-from tidemark.operators import recurrences
+from tidemark.operators import block_folds, recurrences
 from tidemark.operators.block_folds import DeadBand, HeldRise
 from tidemark.operators.idle import tumbling_idle_flush
 
@@ -88,6 +88,15 @@ def test_summaries_lead_where_the_rows_lead():
             assert found == list(rule.fold(iter(rows), rule.start))
 
 
+@pytest.mark.parametrize("span", [10, 1 << 20])
+def test_user_fold_keeps_the_order_of_rows(spark, monkeypatch, span):
+    monkeypatch.setattr(block_folds, "FAN_IN", 7)
+    frame = made_up_readings()
+    got = block_folds.merge_in_order(spark.createDataFrame(frame).repartition(5), ["id"], "seq", ["seq"], list,
+                                     lambda a, b: a + b, lambda x: (x,), "seqs array<long>", span)
+    assert {row.id: row.seqs for row in got.collect()} == {sensor: rows["seq"].tolist() for sensor, rows in frame.groupby("id")}
+
+
 def test_alerts_of_an_empty_table(spark):
     empty = spark.createDataFrame(made_up_readings(1)).limit(0)
     for alerts in (recurrences.deadband_alert, recurrences.rising_alert_watermark, tumbling_idle_flush):

@@ -113,12 +113,6 @@ def test_top_k_true_numeric_order(spark):
     assert [r.value for r in topk.top_k(df, ["id"], "value", 3).orderBy("rank").collect()] == [1.9, 1.3, 1.2]
 
 
-def test_reduce_by_key_keeps_order(spark):
-    df = spark.createDataFrame([(1, "s", 1, 2.0), (2, "s", 2, 3.0), (3, "s", 3, 4.0)], SCHEMA)
-    got = aggregates.reduce_by_key(df, ["id"], "value", lambda a, b: a * 10 + b).collect()
-    assert got[0].reduced == 234.0
-
-
 def test_generators_are_repeatable(spark):
     a = generate_sensors(spark, 1000, seed=7).collect()
     assert a == generate_sensors(spark, 1000, seed=7, partitions=3).collect()

@@ -24,6 +24,7 @@ CASES = [
     ("sensor_running_avg", sensors.SENSOR_RUNNING_AVG_SQL),
     ("sensor_running_top3", sensors.SENSOR_RUNNING_TOP3_SQL),
     ("jump_alert", sensors.JUMP_ALERT_SQL),
+    ("sensor_largest_rise", sensors.SENSOR_LARGEST_RISE_SQL),
     ("tumbling_sum", sensors.TUMBLING_SUM_SQL),
     ("hot_readings_within", sensors.HOT_READINGS_WITHIN_SQL),
     ("hot_readings", sensors.HOT_READINGS_SQL),

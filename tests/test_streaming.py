@@ -17,7 +17,8 @@ from tidemark import schemas
 from tidemark.plans import orders, security, sensors, traffic
 from tidemark.plans.ingest import parsed_lines, topic_sensor_readings
 from tidemark.sources import read_table
-from tidemark.streaming import jobs
+from tidemark.sources.text import scan_text, stream_lines
+from tidemark.streaming import jobs, runner
 
 
 TABLES = ("text_lines", "ad_click_log", "sensor_readings", "order_log", "receipt_log", "login_log", "sensor_lines",
@@ -219,11 +220,21 @@ def test_live_matcher_equals_batch(spark, pieces, odd_folder):
 
 
 def test_unmatched_stream_equals_batch(spark, pieces, odd_folder):
-    got = _resumed(jobs.stream_reconcile_unmatched, spark, pieces)
+    month = 31 * 86_400
+    got = _resumed(jobs.stream_reconcile_unmatched, spark, pieces, bound_s=month, delay_s=month)
     want = orders.reconcile_unmatched(spark, odd_folder)
     assert_rows_equal(rows_of(got, want.columns), rows_of(want))
 
 
+def test_unmatched_rows_are_reported_once_their_time_is_up(spark, pieces, odd_folder):
+    got = _resumed(jobs.stream_reconcile_unmatched, spark, pieces)
+    pays, receipts = [x.toPandas() for x in (orders.payments(spark, odd_folder), orders.receipts(spark, odd_folder))]
+    both = pays.merge(receipts.dropna(subset="tx_id"), on="tx_id", suffixes=("_pay", "_receipt"))
+    near = both[(both.event_time_pay - both.event_time_receipt).abs() <= 1_800]
+    want = [("payment", x) for x in set(pays.seq) - set(near.seq_pay)] + [("receipt", x) for x in set(receipts.seq) - set(near.seq_receipt)]
+    assert rows_of(got, ["side", "seq"]) == sorted(want, key=repr)
+
+
 def test_idle_flush_stream_equals_batch(spark, pieces, odd_folder):
     got = _resumed(jobs.stream_tumbling_idle_flush, spark, pieces)
     want = sensors.tumbling_idle_flush(spark, odd_folder)
@@ -262,10 +273,45 @@ def test_sensor_alert_stream_equals_batch(spark, pieces, odd_folder):
         assert_rows_equal(rows_of(got.filter(got.kind == kind), ["id", "seq", "alert_at"]), rows_of(want))
 
 
-def test_state_table_snapshot(spark, odd_folder):
-    from tidemark.streaming import runner
+def test_state_table_holds_one_row_per_key(spark, pieces):
+    root = tempfile.mkdtemp(prefix="table-")
+    os.makedirs(f"{root}/ad_click_log.parquet")
+    for i in range(4):
+        shutil.copy(pieces["ad_click_log"][i], f"{root}/ad_click_log.parquet/{i}.parquet")
+        live = jobs.stream_ad_clicks(spark, root, work=f"{root}/work")
+    keys = live.select("province", "ad_id").distinct().count()
+    assert live.count() == keys
+    assert spark.read.parquet(f"{root}/work/table").count() <= 2 * keys  # the current and the last version of each part
+
 
-    work = tempfile.mkdtemp(prefix="snap-")
-    live = jobs.stream_ad_clicks(spark, odd_folder, work=work)
-    target = runner.write_snapshot(spark, f"{work}/table", ["province", "ad_id"], live.schema, f"{work}/snapshot")
-    assert_rows_equal(rows_of(spark.read.parquet(target), live.columns), rows_of(live))
+def test_half_written_batch_can_be_retried(spark, tmp_path):
+    path, rows = str(tmp_path / "table"), lambda n: spark.range(20).selectExpr("id", f"id * {n} AS n")
+    runner.merge_rows(rows(1), ["id"], path, 0)
+    runner.merge_rows(rows(2).where("id < 10"), ["id"], path, 1)
+    runner.merge_rows(rows(3).where("id < 15"), ["id"], path, 1)  # the retry replaces what the first attempt wrote
+    assert rows_of(runner.read_table_rows(spark, path, rows(1).schema)) == rows_of(rows(3).where("id < 15").union(rows(1).where("id >= 15")))
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), LATE])
+def test_topic_ranges_stay_small_and_lose_nothing(spark, pieces, odd_folder, order):
+    root = tempfile.mkdtemp(prefix="topic-")
+    os.makedirs(f"{root}/topic_records.parquet")
+    for n, i in enumerate([*order, *order]):  # every file is delivered twice
+        landed = shutil.copy(pieces["topic_records"][i], f"{root}/topic_records.parquet/{n}.parquet")
+        os.utime(landed, (time.time(), 1_000_000_000 + n))
+    got = jobs.kafka_topic_ingest(spark, root, work=f"{root}/work", max_files_per_trigger=1)
+    records = read_table(spark, odd_folder, "topic_records").select("topic", "partition", "offset").distinct()
+    assert_rows_equal(rows_of(got, records.columns), rows_of(records))
+    ranges = runner.read_table_rows(spark, f"{root}/work/ranges", records.drop("offset").schema)
+    assert ranges.count() == records.select("topic", "partition").distinct().count()
+
+
+def test_words_of_landed_text_files(spark, tmp_path):
+    lines = ["one two two", "", " three"]  # made-up text
+    (tmp_path / "texts").mkdir()
+    (tmp_path / "texts" / "a.txt").write_text("\n".join(lines) + "\n")
+    count = lambda: jobs.stream_word_count(spark, "", str(tmp_path / "work"), lines=stream_lines(spark, str(tmp_path / "texts")))
+    assert rows_of(count()) == [("", 2), ("one", 1), ("three", 1), ("two", 2)]
+    (tmp_path / "texts" / "b.txt").write_text("two\n")
+    assert rows_of(count()) == [("", 2), ("one", 1), ("three", 1), ("two", 3)]
+    assert [row.value for row in scan_text(spark, str(tmp_path / "texts" / "a.txt")).collect()] == lines

@@ -169,28 +169,3 @@ def udaf_aggregate(df: DataFrame, keys: Sequence[str], col: str, agg: UserAggreg
         .groupBy(*keys)
         .applyInPandas(final, out_schema)
     )
-
-
-def reduce_by_key(df: DataFrame, keys: Sequence[str], col: str, fn, seq: str = "seq",
-                  out: str = "reduced") -> DataFrame:
-    """Fold each key's ``col`` values with a binary Python function, in ``seq`` order, seeded by the first.
-
-    For functions a built-in aggregate expresses (sum, min, max...), use the
-    aggregate instead: it pre-aggregates before the shuffle.  This form keeps
-    arrival order, so ``fn`` need not be associative or commutative.
-    """
-    from tidemark.operators.scan import keyed_fold
-
-    keys = list(keys)
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    schema = ", ".join(f"`{k}` {types[k]}" for k in keys) + f", `{out}` {types[col]}"
-
-    def fold(key: tuple, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
-        for chunk in chunks:
-            for v in chunk[col].tolist():
-                acc = v if acc is None else fn(acc, v)
-        frame = pd.DataFrame([list(key) + [acc]], columns=[*keys, out])
-        yield frame
-
-    return keyed_fold(df.select(*keys, seq, col), keys, [seq], fold, schema)

@@ -19,6 +19,7 @@ import pickle
 from abc import ABC, abstractmethod
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from heapq import heappop, heappush
 from itertools import groupby, islice
 
@@ -32,6 +33,9 @@ from tidemark.operators.scan import block_of
 
 _BLK = "_blk"
 
+#: Blocks whose partial results one task merges.
+FAN_IN = 1000
+
 #: Output rows handed to Spark at once.
 ROWS_AT_ONCE = 10_000
 
@@ -116,6 +120,37 @@ def fold_in_blocks(df: DataFrame, keys: Sequence[str], order: str, columns: Sequ
     return _by_group(both, len(order_by), folded, named(output))
 
 
+def merge_in_order(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], lift: Callable[[tuple], object],
+                   merge: Callable[[object, object], object], finish: Callable[[object], tuple], output: str,
+                   span: int) -> DataFrame:
+    """Fold each key's rows, in ascending ``order``, with a function of the caller's: the keys, then what ``output`` declares.
+
+    ``lift`` turns a row (its ``columns``) into a partial result, ``merge``
+    joins two neighbouring ones, the earlier first, and ``finish`` gives the
+    output.  ``merge`` must be associative but need not be commutative.  Blocks
+    of rows are merged in parallel, then groups of ``FAN_IN`` blocks, then the
+    groups, so no task ever sees all rows of a key.
+    """
+    keys, group = list(keys), [*keys, "_group"]
+    schema = lambda fields: T.StructType([*df.select(*keys).schema.fields, *T.StructType.fromDDL(fields).fields])
+    rows = df.select(*keys, block_of(order, span).alias(_BLK), F.col(order).alias("_order"), F.struct(*columns).alias("_row"))
+
+    def joined(key: tuple, parts: Iterator[tuple]) -> Iterator[tuple]:
+        yield (*key, pickle.dumps(reduce(merge, (pickle.loads(part) for *_, part in parts))))
+
+    def lifted(key: tuple, parts: Iterator[tuple]) -> Iterator[tuple]:
+        yield (*key, pickle.dumps(reduce(merge, (lift(tuple(row.values())) for _, row in parts))))
+
+    def finished(key: tuple, parts: Iterator[tuple]) -> Iterator[tuple]:
+        yield (*key, *finish(reduce(merge, (pickle.loads(part) for *_, part in parts))))
+
+    blocks = rows.repartition(*keys, _BLK).sortWithinPartitions(*keys, _BLK, "_order")
+    blocks = _by_group(blocks, len(keys) + 1, lifted, schema(f"{_BLK} long, _part binary"))
+    blocks = blocks.select(*keys, F.floor(F.col(_BLK) / FAN_IN).alias("_group"), _BLK, "_part")
+    groups = _by_group(blocks.repartition(*group).sortWithinPartitions(*group, _BLK), len(group), joined, schema("_group long, _part binary"))
+    return _by_group(groups.repartition(*keys).sortWithinPartitions(*group), len(keys), finished, schema(output))
+
+
 class DeadBand(BlockRule):
     """Rows ``(value, ...)`` that lie more than ``threshold`` from a baseline; emits the row and that baseline.
 

@@ -48,12 +48,6 @@ def block_span(df: DataFrame, order: str, rows_per_block: int = ROWS_PER_BLOCK)
     return -(-(int(high) - int(low) + 1) // blocks_between)
 
 
-def largest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the most frequent key (0 for an empty input); one partial aggregate."""
-    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0) if row else 0
-
-
 def block_of(order: str, span: int) -> Column:
     return F.floor(F.col(order) / F.lit(span)).cast("bigint")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import sinks
-from tidemark.operators import aggregates, approx, dedup, event_time, filters, idle, partitioning, patterns
+from tidemark.operators import aggregates, approx, block_folds, dedup, event_time, filters, idle, partitioning, patterns
 from tidemark.operators import recurrences
 from tidemark.operators import running, scan, topk
 from tidemark.session import work_dir
@@ -62,6 +62,30 @@ def drop_sensor1_prefix(spark: SparkSession, folder: str) -> DataFrame:
     return filters.filter_not_prefix(readings(spark, folder), "id", "sensor1")
 
 
+SENSOR_LARGEST_RISE_SQL = f"""
+SELECT id, count(*) AS readings, arg_min(value, seq) AS first_value, arg_max(value, seq) AS last_value,
+       max(value - low) AS largest_rise
+FROM (SELECT *, min(value) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS low
+      FROM ({VALID}) WHERE abs(value) < 'Infinity'::DOUBLE)
+GROUP BY id
+"""
+
+
+def _join_rises(earlier: tuple, later: tuple) -> tuple:
+    """Readings, first and last value, lowest and highest value and largest rise of two neighbouring stretches."""
+    n, first, _, low, high, rise = earlier
+    more, _, last, later_low, later_high, later_rise = later
+    return n + more, first, last, min(low, later_low), max(high, later_high), max(rise, later_rise, later_high - low)
+
+
+def sensor_largest_rise(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, the largest rise from any reading to a later one, folded with a function that joins stretches."""
+    finite = valid_readings(spark, folder).where("abs(value) < double('Infinity')")
+    return block_folds.merge_in_order(
+        finite, KEY, "seq", ["value"], lambda row: (1, *row * 4, 0.0), _join_rises, lambda x: (*x[:3], x[5]),
+        "readings long, first_value double, last_value double, largest_rise double", scan.block_span(finite, "seq"))
+
+
 def partition_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Readings hash-partitioned by sensor id into the session's shuffle partition count."""
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -27,25 +27,13 @@ def scan_log(spark: SparkSession, path: str, schema: str | T.StructType, mode: s
 
 
 def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """An unbounded stream of text lines from files landing in ``path``."""
+    """An unbounded stream of text lines (column ``line``) from files landing in ``path``."""
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.load(path).withColumnRenamed("value", "line")
 
 
 def source_elements(spark: SparkSession, rows: Iterable, schema: str | T.StructType) -> DataFrame:
     """A small dataset from literal values."""
     return spark.createDataFrame(list(rows), schema)
-
-
-def with_line_numbers(df: DataFrame, col: str = "value") -> DataFrame:
-    """Number lines read by :func:`scan_text`, as ``seq``.
-
-    Numbers are unique and grow within each part of a file; they say nothing
-    about the order of files.
-    """
-    return df.select(
-        F.monotonically_increasing_id().alias("seq"),
-        F.col(col).alias("line"),
-    )

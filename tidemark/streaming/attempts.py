@@ -68,13 +68,13 @@ def run_attempts(found: DataFrame, keys: Sequence[str], statuses: Sequence[str],
         batch.persist()
         for status in statuses:
             mine = F.filter("attempts", lambda a: a["found"]["status"] == status)
-            batch.withColumn("attempts", mine).write.mode("overwrite").parquet(f"{work}/{status}/batch={batch_id}")
+            runner.merge_rows(batch.withColumn("attempts", mine), [*keys, "window_start"], f"{work}/{status}", batch_id)
         batch.unpersist()
 
     runner.run_available(found.writeStream.outputMode("update").foreachBatch(write), f"{work}/checkpoint")
     out = None
     for status in statuses:
-        table = runner.read_latest(spark, f"{work}/{status}", [*keys, "window_start"], found.schema)
+        table = runner.read_table_rows(spark, f"{work}/{status}", found.schema)
         rows = table.select(*keys, F.explode("attempts").alias("_a"))
         if open_s and status in open_s:
             latest = table.agg(F.max("latest")).first()[0]

@@ -23,7 +23,7 @@ from tidemark.operators import aggregates
 from tidemark.operators.filters import split_by_threshold
 from tidemark.plans import ingest, orders, sensors, traffic
 from tidemark.session import work_dir
-from tidemark.sources.kafka import decode_records, distinct_records
+from tidemark.sources.kafka import decode_records
 from tidemark.sources.tables import stream_table
 from tidemark.streaming import processors, runner
 from tidemark.streaming.attempts import find_attempts, rows_by_window, run_attempts
@@ -43,9 +43,15 @@ def _readings(spark: SparkSession, folder: str, max_files: int | None) -> DataFr
 
 
 def stream_word_count(spark: SparkSession, folder: str, work: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Word totals maintained from landed text files; each micro-batch upserts the words it changed."""
-    lines = stream_table(spark, folder, "text_lines", max_files_per_trigger)
+                      max_files_per_trigger: int | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """Word totals maintained from landed lines; each micro-batch upserts the words it changed.
+
+    ``lines`` is the stream to count, with a text column ``line``, such as
+    text files read by :func:`tidemark.sources.text.stream_lines`; by default
+    the stored lines are read as a stream of files.
+    """
+    if lines is None:
+        lines = stream_table(spark, folder, "text_lines", max_files_per_trigger)
     return runner.keep_table(aggregates.word_count(lines, "line", " "), ["word"], _work(spark, "stream_word_count", work))
 
 
@@ -72,8 +78,9 @@ def sensor_latest_state(spark: SparkSession, folder: str, work: str | None = Non
     latest = _readings(spark, folder, max_files_per_trigger).groupBy("id").agg(
         F.max_by(F.struct("ts", "value", "seq"), F.struct("ts", "seq")).alias("_r"),
         F.count(F.lit(1)).alias("readings"),
-    ).select("id", "_r.ts", "_r.value", "_r.seq", "readings")
-    return runner.keep_table(latest, ["id"], _work(spark, "sensor_latest_state", work))
+    )
+    table = runner.keep_table(latest, ["id"], _work(spark, "sensor_latest_state", work))
+    return table.select("id", "_r.ts", "_r.value", "_r.seq", "readings")
 
 
 def order_current_state(spark: SparkSession, folder: str, work: str | None = None,
@@ -82,8 +89,9 @@ def order_current_state(spark: SparkSession, folder: str, work: str | None = Non
     latest = stream_table(spark, folder, "order_log", max_files_per_trigger).groupBy("order_id").agg(
         F.max_by(F.struct("event_type", "tx_id", "event_time", "seq"), F.struct("event_time", "seq")).alias("_r"),
         F.count(F.lit(1)).alias("events"),
-    ).select("order_id", "_r.event_type", "_r.tx_id", "_r.event_time", F.col("_r.seq").alias("last_seq"), "events")
-    return runner.keep_table(latest, ["order_id"], _work(spark, "order_current_state", work))
+    )
+    table = runner.keep_table(latest, ["order_id"], _work(spark, "order_current_state", work))
+    return table.select("order_id", "_r.event_type", "_r.tx_id", "_r.event_time", F.col("_r.seq").alias("last_seq"), "events")
 
 
 def stream_page_views(spark: SparkSession, folder: str, work: str | None = None,
@@ -270,14 +278,34 @@ def stream_reconcile_payments(spark: SparkSession, folder: str, work: str | None
 
 
 def stream_reconcile_unmatched(spark: SparkSession, folder: str, work: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Live payments whose id no receipt carries so far, and receipts whose id no payment carries."""
-    table = runner.keep_table(_transactions(spark, folder, max_files_per_trigger), ["tx_id"],
-                              _work(spark, "stream_reconcile_unmatched", work))
-    sides = F.array_distinct(F.transform("rows", lambda row: row["side"]))
-    lonely = table.filter(F.col("tx_id").isNull() | (F.size(sides) == 1)).select("tx_id", F.explode("rows").alias("_r"))
-    side = F.when(F.col("_r.side") == 0, "payment").otherwise("receipt")
-    return lonely.select(side.alias("side"), "_r.seq", "tx_id", "_r.event_time")
+                               max_files_per_trigger: int | None = None, ended: bool = True,
+                               bound_s: int = 1_800, delay_s: int = 7_200) -> DataFrame:
+    """Live payments and receipts whose counterpart does not come within ``bound_s`` of their own time.
+
+    Both streams are joined within the bound; a row is reported, and
+    forgotten, once ``bound_s`` and the allowed lateness ``delay_s`` have passed.
+    ``ended`` adds rows still waiting, as if no counterpart came any more.
+    """
+    work = _work(spark, "stream_reconcile_unmatched", work)
+    logs = {"payment": stream_table(spark, folder, "order_log", max_files_per_trigger).where("event_type = 'pay'"),
+            "receipt": stream_table(spark, folder, "receipt_log", max_files_per_trigger)}
+    columns = ["seq", "tx_id", "event_time"]
+    sides = [
+        log.select(*[F.col(c).alias(f"{side}_{c}") for c in columns], F.timestamp_seconds("event_time").alias(f"{side}_clock"))
+        .withWatermark(f"{side}_clock", f"{delay_s} seconds") for side, log in logs.items()]
+    near = F.expr(f"payment_tx_id = receipt_tx_id AND payment_clock >= receipt_clock - INTERVAL {bound_s} SECONDS"
+                  f" AND payment_clock <= receipt_clock + INTERVAL {bound_s} SECONDS")
+    joined = runner.append_rows(sides[0].join(sides[1], near, "full_outer"), work)
+    found = None
+    for side, other, at in (("payment", "receipt", "left"), ("receipt", "payment", "right")):
+        own = [F.lit(side).alias("side"), *[F.col(f"{side}_{c}").alias(c) for c in columns]]
+        rows = joined.where(F.col(f"{other}_seq").isNull()).select(*own)
+        state = runner.read_state(spark, work, join_side=at) if ended else None
+        if state is not None:
+            waiting = state.select("value.*").join(joined.select(f"{side}_seq"), f"{side}_seq", "left_anti")
+            rows = rows.unionByName(waiting.select(*own))
+        found = rows if found is None else found.unionByName(rows)
+    return found
 
 
 # -- ingest ------------------------------------------------------------------------------------------
@@ -318,16 +346,19 @@ def stream_topic_readings(spark: SparkSession, folder: str, work: str | None = N
 
     ``records`` takes a broker subscription, as in :func:`kafka_topic_ingest`.
     """
-    landed = _distinct_records(spark, folder, max_files_per_trigger, records).withColumnRenamed("value", "line")
+    landed = _records(spark, folder, max_files_per_trigger, records).withColumnRenamed("value", "line")
     parsed = ingest.parsed_lines(landed.select("topic", "partition", "offset", "broker_time", "line"))
-    return _sort_out(parsed, _work(spark, "stream_topic_readings", work))
+    routes = {"readings": "valid", "quarantine": "true"}
+    return runner.land_records(parsed, LOG, "offset", _work(spark, "stream_topic_readings", work), routes)
+
+
+#: What names one ordered log of the broker.
+LOG = ["topic", "partition"]
 
 
-def _distinct_records(spark: SparkSession, folder: str, max_files: int | None, records: DataFrame | None) -> DataFrame:
-    """Decoded topic records without redelivered copies, from ``records`` or the stored topic."""
-    if records is None:
-        records = stream_table(spark, folder, "topic_records", max_files)
-    return decode_records(distinct_records(records))
+def _records(spark: SparkSession, folder: str, max_files: int | None, records: DataFrame | None) -> DataFrame:
+    """Decoded topic records from ``records`` or the stored topic."""
+    return decode_records(stream_table(spark, folder, "topic_records", max_files) if records is None else records)
 
 
 def kafka_topic_ingest(spark: SparkSession, folder: str, work: str | None = None,
@@ -338,8 +369,8 @@ def kafka_topic_ingest(spark: SparkSession, folder: str, work: str | None = None
     :func:`tidemark.sources.kafka.source_kafka`; by default the stored copy of
     the topic is read as a stream of files.
     """
-    landed = _distinct_records(spark, folder, max_files_per_trigger, records)
-    return runner.append_rows(landed, _work(spark, "kafka_topic_ingest", work))
+    landed = _records(spark, folder, max_files_per_trigger, records)
+    return runner.land_records(landed, LOG, "offset", _work(spark, "kafka_topic_ingest", work), {"records": "true"})
 
 
 # -- routing ------------------------------------------------------------------------------------
