@@ -4,6 +4,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import simhash, suffix_dedup
 from tidemark.operators import graph
@@ -83,3 +85,13 @@ def test_loser_tree_merges_and_keeps_shared_prefixes():
         merged, wanted = list(suffix_dedup.merged(coded)), sorted(sum(runs, []))
         assert [text for _, text, _ in merged] == wanted
         assert [n for n, _, _ in merged[1:]] == [suffix_dedup.shared_prefix(a, b) for a, b in zip(wanted, wanted[1:])]
+
+
+def test_texts_without_an_id_link_others(spark):
+    """Ids 1 and 3 are near duplicates only by way of a row without an id."""
+    rows = [(1, "a"), (None, "b"), (3, "c")]
+    prints = lambda text, words: F.when(text == "a", F.lit(0)).when(text == "b", F.lit(3)).otherwise(F.lit(15)).cast("long")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(simhash, "fingerprint", prints)
+        found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), max_bits=2).collect()
+    assert {(row.doc_id, row.component_id) for row in found} == {(1, 1), (None, 1), (3, 1)}

@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 #: How texts are cut into pre-tokens for the published rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pre-tokens a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+#: Pre-tokens, up to so many characters long, that a worker remembers before it starts afresh.
+REMEMBERED = 400_000
+LONGEST_KEPT = 64
 
 #: In place of a merge rank: the pair makes no token.
 NO_TOKEN = 1 << 40
@@ -156,7 +157,9 @@ class _Packed(dict):
         self.codec = codec
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = np.array(self.codec.merge(piece.encode()), np.int32).tobytes()
+        ids = np.array(self.codec.merge(piece.encode()), np.int32).tobytes()
+        if len(piece) <= LONGEST_KEPT:
+            self[piece] = ids
         return ids
 
 

@@ -70,8 +70,12 @@ def _linked(found: Column, reach: int) -> Column:
     return F.concat(*linked)
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text", reach: int = REACH) -> DataFrame:
-    """``docs`` with one array of spans for each strong kind and ``linked``, the weak parts that are completed."""
-    found = spans.with_spans(docs, text_col, STRONG | WEAK)
-    linked = spans.let(F.struct(*STRONG, *WEAK), lambda all_kinds: _linked(all_kinds, reach))
-    return found.withColumn("linked", linked).drop(*WEAK)
+def find_secrets(docs: DataFrame, text_col: str = "text", reach: int = REACH, found_col: str = "secrets") -> DataFrame:
+    """``docs`` with the struct ``found_col``, which replaces a column of that name.
+
+    It has one array of spans for each strong kind, and ``linked``, the weak parts that are completed.
+    """
+    found = spans.with_spans(docs, text_col, STRONG | WEAK, found_col)
+    strong = [F.col(found_col)[kind].alias(kind) for kind in STRONG]
+    linked = spans.let(F.col(found_col), lambda all_kinds: _linked(all_kinds, reach))
+    return found.withColumn(found_col, F.struct(*strong, linked.alias("linked")))

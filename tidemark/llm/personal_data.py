@@ -55,9 +55,9 @@ KINDS = {
 }
 
 
-def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with one array of spans for each kind of personal data."""
-    return spans.with_spans(docs, text_col, KINDS)
+def find_personal_data(docs: DataFrame, text_col: str = "text", found_col: str = "personal") -> DataFrame:
+    """``docs`` with the struct ``found_col``, which replaces a column of that name: one array of spans for each kind."""
+    return spans.with_spans(docs, text_col, KINDS, found_col)
 
 
 def _words_near(text: Column, mention: Column) -> Column:
@@ -76,7 +76,7 @@ def find_revealing_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
     path = work_dir(docs.sparkSession, "revealing-words")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    mentions = find_personal_data(texts).select("id", "text_hash", "text", F.explode(F.concat(*KINDS)).alias("mention"))
+    mentions = find_personal_data(texts).select("id", "text_hash", "text", F.explode(F.concat(*(f"personal.{kind}" for kind in KINDS))).alias("mention"))
     near = mentions.select(
         "id", "text_hash", F.xxhash64("mention.kind", "mention.value").alias("value"), F.explode(_words_near(F.col("text"), F.col("mention"))).alias("word")
     ).checkpoint()  # a few rows, used twice
@@ -84,9 +84,15 @@ def find_revealing_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
     document = F.struct("id", "text_hash")
     pairs = near.where("word != ''").groupBy("value", "word").agg(F.count_distinct(document).alias("together"))
     values = near.groupBy("value").agg(F.count_distinct(document).alias("with_value"))
-    corpus = texts.select(F.explode(F.array_distinct(F.transform(F.split("text", BETWEEN_WORDS), F.lower))).alias("word"))
-    counts = corpus.groupBy("word").agg(F.count("*").alias("with_word"))
-    total = F.lit(float(max(texts.count(), 2)))
+    # repeated rows share the weight of one document; there are mostly few, so their file is small enough to send to all texts
+    copies = texts.groupBy("id", "text_hash").agg(F.count("*").alias("copies")).checkpoint()
+    copies.where("copies > 1").select(F.col("id").alias("own"), F.col("text_hash").alias("hash"), "copies").write.parquet(f"{path}/copies")
+    repeated = docs.sparkSession.read.parquet(f"{path}/copies")
+    weighed = texts.join(repeated, F.col("id").eqNullSafe(F.col("own")) & (F.col("text_hash") == F.col("hash")), "left")
+    words = F.explode(F.array_distinct(F.transform(F.split("text", BETWEEN_WORDS), F.lower))).alias("word")
+    corpus = weighed.select((1 / F.coalesce("copies", F.lit(1))).alias("weight"), words)
+    counts = corpus.groupBy("word").agg(F.round(F.sum("weight")).alias("with_word"))
+    total = F.lit(float(max(copies.count(), 2)))
     share = 1 - F.log(F.least(F.col("together") / F.col("with_word"), F.lit(1.0))) / F.log(F.least(F.col("with_value") / total, F.lit(0.5)))
     revealing = pairs.join(counts, "word").join(values, "value").where(share >= MIN_SHARE).select("word").distinct()
 
@@ -97,21 +103,22 @@ def find_revealing_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return forms.join(revealing, F.lower("form") == F.col("word")).groupBy("id", "text_hash").agg(F.collect_set("form").alias("forms"))
 
 
-def with_all_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the spans of each kind and, in ``terms``, those of revealing words outside them."""
-    revealing = find_revealing_words(docs, id_col, text_col)
-    hashed = docs.withColumn("_hash", F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
-    same = F.col("id").eqNullSafe(F.col(id_col)) & (F.col("text_hash") == F.col("_hash"))
-    joined = hashed.join(revealing, same, "left").drop("id", "text_hash", "_hash")
-    any_form = F.concat(F.lit(f"(?<!{LETTER})(?:"), F.array_join("forms", "|"), F.lit(f")(?!{LETTER})"))  # null without forms
-    found = spans.with_spans(joined, text_col, KINDS | {"term": (any_form, None)})
+def with_all_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", found_col: str = "personal") -> DataFrame:
+    """As :func:`find_personal_data`, with the spans of revealing words outside the others in ``terms``."""
+    revealing = find_revealing_words(docs, id_col, text_col).toDF("__id", "__text_hash", "__forms")
+    hashed = docs.withColumn("__hash", F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
+    same = F.col("__id").eqNullSafe(F.col(id_col)) & (F.col("__text_hash") == F.col("__hash"))
+    joined = hashed.join(revealing, same, "left").drop("__id", "__text_hash", "__hash")
+    any_form = F.concat(F.lit(f"(?<!{LETTER})(?:"), F.array_join("__forms", "|"), F.lit(f")(?!{LETTER})"))  # null without forms
+    found = spans.with_spans(joined, text_col, KINDS | {"term": (any_form, None)}, found_col).drop("__forms")
+    kinds = [F.col(found_col)[kind].alias(kind) for kind in KINDS]
     overlaps = lambda term: lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"])
-    free = lambda known: F.filter("term", lambda term: ~F.exists(known, overlaps(term)))
-    return found.withColumn("terms", spans.let(F.concat(*KINDS), free)).drop("term", "forms")
+    free = lambda known: F.filter(F.col(found_col)["term"], lambda term: ~F.exists(known, overlaps(term)))
+    return found.withColumn(found_col, F.struct(*kinds, spans.let(F.concat(*kinds), free).alias("terms")))
 
 
 def remove_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with personal data and revealing words replaced by the names of their kinds."""
-    found = with_all_spans(docs, id_col, text_col)
-    every = F.concat(*KINDS, "terms")
+    found = with_all_spans(docs, id_col, text_col, "__personal")
+    every = F.concat(*(f"__personal.{kind}" for kind in (*KINDS, "terms")))
     return found.withColumn(text_col, spans.replaced(F.col(text_col), every)).select(*docs.columns)

@@ -90,13 +90,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds credentials: counts by kind, and all spans as ``kind:start:end``."""
     found = credentials.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return _span_digest(found, list(credentials.STRONG), "linked")
+    return _span_digest(found.select("doc_id", "secrets.*"), list(credentials.STRONG), "linked")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data or words that reveal it: counts by kind, and all spans."""
     found = personal_data.with_all_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return _span_digest(found, list(personal_data.KINDS), "terms")
+    return _span_digest(found.select("doc_id", "personal.*"), list(personal_data.KINDS), "terms")
 
 
 def _span_digest(found: DataFrame, kinds: list[str], further: str) -> DataFrame:

@@ -201,9 +201,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     checkpoint_root(docs.sparkSession)
     prints = docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint"))
     prints = prints.checkpoint()
-    nodes = prints.groupBy("fingerprint").agg(F.min("id").alias("node")).checkpoint()
-    labels = component_labels(links(nodes.where("node is not null"), max_bits))
-    named = nodes.join(labels, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    nodes = prints.groupBy("fingerprint").agg(F.min("id").alias("smallest")).withColumn("node", F.col("fingerprint")).checkpoint()
+    labels = component_labels(links(nodes, max_bits))  # fingerprints link texts whether or not these have an id
+    named = nodes.join(labels, "node", "left").select("fingerprint", "smallest", F.coalesce("component", "node").alias("component"))
+    smallest = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    named = named.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 

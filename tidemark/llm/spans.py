@@ -11,6 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Matches that are walked together.
+TOGETHER = 256
+
 SPAN = "struct<start: int, rank: int, end: int, kind: string, value: string>"
 
 
@@ -25,7 +28,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _matches_to_spans(found: Column, between: Column, rank: int, kind: str) -> Column:
-    """Spans from the matched strings and the texts around them, adding up their lengths."""
+    """Spans from the matched strings and the texts around them, adding up their lengths.
+
+    An array that grows by one is copied each time, so matches are walked in
+    stretches of ``TOGETHER``, whose starts come from their total lengths.
+    """
 
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["before"])
@@ -38,28 +45,40 @@ def _matches_to_spans(found: Column, between: Column, rank: int, kind: str) -> C
     none = F.array().cast(f"array<{SPAN}>")
     # the text after the last match has no partner
     pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda value, before: F.struct(before.alias("before"), value.alias("value")))
-    walked = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)
-    return F.when(F.size(found) > 0, walked["spans"]).otherwise(none)
+    walked = lambda some, at: F.aggregate(some, F.struct(at.alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+
+    def stretches(pairs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(pairs), F.lit(TOGETHER))
+        parts = F.transform(firsts, lambda first: F.slice(pairs, first, TOGETHER))
+        length = lambda some: F.aggregate(some, F.lit(0), lambda n, pair: n + F.length(pair["before"]) + F.length(pair["value"]))
+        starts = F.aggregate(parts, F.array(F.lit(0)), lambda so_far, some: F.concat(so_far, F.array(F.element_at(so_far, -1) + length(some))))
+        return let(F.struct(parts.alias("parts"), starts.alias("starts")),
+                   lambda x: F.flatten(F.transform(x["parts"], lambda some, i: walked(some, F.get(x["starts"], i)))))
+
+    many = let(pairs, stretches)
+    return F.when(F.size(found) > TOGETHER, many).when(F.size(found) > 0, walked(pairs, F.lit(0))).otherwise(none)
 
 
-def with_spans(docs: DataFrame, text_col: str, kinds: dict[str, tuple[str | Column, Callable[[Column], Column] | None]]) -> DataFrame:
-    """``docs`` with one array of spans per kind, in a column of the kind's name.
+def with_spans(docs: DataFrame, text_col: str, kinds: dict[str, tuple[str | Column, Callable[[Column], Column] | None]],
+               found_col: str) -> DataFrame:
+    """``docs`` with the struct ``found_col``, which replaces a column of that name: one array of spans per kind.
 
     ``kinds`` maps each kind to its pattern, whose leftmost non-overlapping
     matches are taken, and a test of the matched string that they must pass.
     A pattern may be a column; where it is null, nothing matches.
     """
     text = F.col(text_col)
-    found = docs.withColumns({f"_{kind}": F.regexp_extract_all(text, F.lit(p), F.lit(0)) for kind, (p, _) in kinds.items()})
+    found = docs.withColumns({f"__{kind}": F.regexp_extract_all(text, F.lit(p), F.lit(0)) for kind, (p, _) in kinds.items()})
     # most documents have no match of a kind, and need no second look
     found = found.withColumns({
-        f"_{kind}_between": F.when(F.size(f"_{kind}") > 0, F.split(text, pattern, -1)) for kind, (pattern, _) in kinds.items()
+        f"__{kind}_between": F.when(F.size(f"__{kind}") > 0, F.split(text, pattern, -1)) for kind, (pattern, _) in kinds.items()
     })
-    spans = {}
+    spans = []
     for rank, (kind, (_, test)) in enumerate(kinds.items()):
-        column = _matches_to_spans(F.col(f"_{kind}"), F.col(f"_{kind}_between"), rank, kind)
-        spans[kind] = F.filter(column, lambda s: test(s["value"])) if test else column
-    return found.withColumns(spans).drop(*(f"_{kind}" for kind in kinds), *(f"_{kind}_between" for kind in kinds))
+        column = _matches_to_spans(F.col(f"__{kind}"), F.col(f"__{kind}_between"), rank, kind)
+        spans.append((F.filter(column, lambda s: test(s["value"])) if test else column).alias(kind))
+    working = [name for kind in kinds for name in (f"__{kind}", f"__{kind}_between")]
+    return found.withColumn(found_col, F.struct(*spans)).drop(*working)
 
 
 def listed(spans: Column) -> Column:
