@@ -27,7 +27,8 @@ def reconcile_pairs(payments: DataFrame, receipts: DataFrame, key: str, time: st
     """Matched (payment, receipt) pairs, one row per match.
 
     ``payments`` and ``receipts`` must each have ``key``, ``time`` and ``seq``;
-    their other columns come through prefixed ``pay_`` and ``receipt_``.
+    their other columns come through prefixed ``pay_`` and ``receipt_``.  Rows
+    without an id match nothing.
     """
     pay_cols = [c for c in payments.columns if c not in (key,)]
     rec_cols = [c for c in receipts.columns if c not in (key,)]
@@ -37,7 +38,7 @@ def reconcile_pairs(payments: DataFrame, receipts: DataFrame, key: str, time: st
     r = receipts.select(key, F.lit(1).alias("_side"), F.col(time).alias("_t"), F.col(seq).alias("_s"),
                         F.lit(None).cast(payments.select(F.struct(*pay_cols)).schema[0].dataType).alias("_pay"),
                         F.struct(*[F.col(c) for c in rec_cols]).alias("_rec"))
-    both = p.unionByName(r)
+    both = p.unionByName(r).where(F.col(key).isNotNull())
     order = ["_t", "_side", "_s"]
     prev = scan.with_neighbors(both, [key], order, ["_side", "_pay", "_rec"], [-1], span)
     starts = F.col("_side_m1").isNull() | (F.col("_side_m1") == F.col("_side"))

@@ -88,10 +88,10 @@ WITH u AS (
   FROM order_log WHERE event_type = 'pay'
   UNION ALL
   SELECT tx_id, 1 AS side, event_time AS t, seq, NULL::BIGINT AS order_id, pay_channel FROM receipt_log
-), l AS (
+), l AS (  -- rows without an id match nothing
   SELECT *, lag(side) OVER w AS p_side, lag(seq) OVER w AS p_seq, lag(t) OVER w AS p_t,
          lag(order_id) OVER w AS p_order, lag(pay_channel) OVER w AS p_channel, row_number() OVER w AS ord
-  FROM u WINDOW w AS (PARTITION BY tx_id ORDER BY t, side, seq)
+  FROM u WHERE tx_id IS NOT NULL WINDOW w AS (PARTITION BY tx_id ORDER BY t, side, seq)
 ), s AS (
   SELECT *, max(CASE WHEN p_side IS NULL OR p_side = side THEN ord END)
               OVER (PARTITION BY tx_id ORDER BY t, side, seq ROWS UNBOUNDED PRECEDING) AS run_start
