@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,31 @@ def test_repeated_passages_equal_plain_search(spark):
     assert found == plain_removal([(i, (text or "").encode()) for i, text in rows])
 
 
+def test_one_sentence_in_every_text_is_split(spark, monkeypatch):
+    """The licence stands between different words each time, so all texts share its cores."""
+    rng = random.Random(5)
+    words = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    licence = words(230)
+    rows = [(i, words(rng.randint(0, 90)) + licence[rng.randint(0, 9) :] + rng.choice(["", "same end", words(150)])) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    wanted = plain_removal([(i, text.encode()) for i, text in rows])
+    for hot in (suffix_dedup.HOT, 5):
+        monkeypatch.setattr(suffix_dedup, "HOT", hot)
+        found = Counter((*row[:4], bytes(row[4])) for row in map(tuple, suffix_dedup.remove_repeats(docs).collect()))
+        assert found == wanted
+
+
+def test_pieces_of_a_long_text_cover_each_start_once():
+    text = random.Random(6).randbytes(2 * suffix_dedup.PIECE + 500)
+    for size in (0, 199, 200, suffix_dedup.PIECE + 199, suffix_dedup.PIECE + 200, len(text)):
+        batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([text[:size]])], ["key", "text"])
+        starts = []
+        for _, at, piece in suffix_dedup._pieces([batch]):
+            for first, last in zip(*suffix_dedup.stretches(piece)[:2]):
+                starts += range(at + first, at + last + 1)
+        assert starts == list(range(size - suffix_dedup.RUN + 1))
+
+
 def test_loser_tree_merges_and_keeps_shared_prefixes():
     rng = random.Random(4)
     for _ in range(300):
