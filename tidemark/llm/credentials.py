@@ -16,6 +16,7 @@ rows give repeated results.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_, or_
 
@@ -53,21 +54,20 @@ COMPLETED_BY = {
 }
 
 
-def _near(part: Column, found: Column, kinds: tuple[str, ...], reach: int) -> Column:
-    """Whether a span of one of ``kinds`` lies within ``reach`` of ``part``."""
-    close = lambda other: (other["start"] - part["end"] <= reach) & (part["start"] - other["end"] <= reach)
-    return reduce(or_, (F.exists(found[kind], close) for kind in kinds))
-
-
 def _linked(found: Column, reach: int) -> Column:
     """The weak spans that are completed and are no part of a secret by itself."""
-    overlaps = lambda part: lambda s: (s["start"] < part["end"]) & (part["start"] < s["end"])
-    inside = lambda part: reduce(or_, (F.exists(found[kind], overlaps(part)) for kind in STRONG))
-    linked = []
-    for kind, groups in COMPLETED_BY.items():
-        complete = lambda part: reduce(and_, (_near(part, found, kinds, reach) for kinds in groups))
-        linked.append(F.filter(found[kind], lambda part: ~inside(part) & complete(part)))  # runs at once, for this kind
-    return F.concat(*linked)
+
+    def is_linked(groups: list[tuple[str, ...]]) -> Callable[[Column, Column], Column]:
+        def test(part: Column, near: Column) -> Column:
+            overlaps = lambda s: (s["start"] < part["end"]) & (part["start"] < s["end"])
+            close = lambda s: (s["start"] - part["end"] <= reach) & (part["start"] - s["end"] <= reach)
+            inside = reduce(or_, (F.exists(near[kind], overlaps) for kind in STRONG))
+            return ~inside & reduce(and_, (reduce(or_, (F.exists(near[kind], close) for kind in kinds)) for kinds in groups))
+
+        return test
+
+    weak = {kind: (found[kind], is_linked(groups)) for kind, groups in COMPLETED_BY.items()}
+    return spans.filter_beside(weak, {kind: found[kind] for kind in (*STRONG, "login", "key")}, reach)
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", reach: int = REACH, found_col: str = "secrets") -> DataFrame:

@@ -103,18 +103,28 @@ def find_revealing_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return forms.join(revealing, F.lower("form") == F.col("word")).groupBy("id", "text_hash").agg(F.collect_set("form").alias("forms"))
 
 
+def _any_of(words: Column) -> Column:
+    """A pattern of any of the words, sorted by their first two letters, so that few are tried at each place."""
+    begins = lambda word: F.substring(word, 1, 2)
+    rest = lambda start: F.transform(F.filter(words, lambda word: begins(word) == start), lambda word: F.substring(word, 3, F.length(word)))
+    starts = F.array_distinct(F.transform(words, begins))
+    return F.array_join(F.transform(starts, lambda start: F.concat(start, F.lit("(?:"), F.array_join(rest(start), "|"), F.lit(")"))), "|")
+
+
 def with_all_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", found_col: str = "personal") -> DataFrame:
     """As :func:`find_personal_data`, with the spans of revealing words outside the others in ``terms``."""
     revealing = find_revealing_words(docs, id_col, text_col).toDF("__id", "__text_hash", "__forms")
     hashed = docs.withColumn("__hash", F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
     same = F.col("__id").eqNullSafe(F.col(id_col)) & (F.col("__text_hash") == F.col("__hash"))
     joined = hashed.join(revealing, same, "left").drop("__id", "__text_hash", "__hash")
-    any_form = F.concat(F.lit(f"(?<!{LETTER})(?:"), F.array_join("__forms", "|"), F.lit(f")(?!{LETTER})"))  # null without forms
+    any_form = F.concat(F.lit(f"(?<!{LETTER})(?:"), _any_of(F.col("__forms")), F.lit(f")(?!{LETTER})"))  # null without forms
     found = spans.with_spans(joined, text_col, KINDS | {"term": (any_form, None)}, found_col).drop("__forms")
     kinds = [F.col(found_col)[kind].alias(kind) for kind in KINDS]
-    overlaps = lambda term: lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"])
-    free = lambda known: F.filter(F.col(found_col)["term"], lambda term: ~F.exists(known, overlaps(term)))
-    return found.withColumn(found_col, F.struct(*kinds, spans.let(F.concat(*kinds), free).alias("terms")))
+    free = lambda term, near: ~F.exists(near["known"], lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"]))
+    terms = lambda all_kinds: spans.filter_beside(
+        {"term": (all_kinds["term"], free)}, {"known": F.sort_array(F.concat(*(all_kinds[kind] for kind in KINDS)))}, 0
+    )
+    return found.withColumn(found_col, F.struct(*kinds, spans.let(F.col(found_col), terms).alias("terms")))
 
 
 def remove_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

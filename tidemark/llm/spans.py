@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 #: Matches that are walked together.
 TOGETHER = 256
 
+#: Neighbouring spans that are compared with others, or written, together.
+BLOCK = 64
+
 SPAN = "struct<start: int, rank: int, end: int, kind: string, value: string>"
 
 
@@ -86,18 +89,64 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.sort_array(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _blocks(spans: Column) -> Column:
+    """Sorted spans in blocks of ``BLOCK``, each with its lowest start and highest end."""
+
+    def block(some: Column) -> Column:
+        return F.struct(some[0]["start"].alias("low"), F.array_max(F.transform(some, lambda s: s["end"])).alias("high"), some.alias("spans"))
+
+    firsts = F.sequence(F.lit(1), F.size(spans), F.lit(BLOCK))
+    cut = F.transform(firsts, lambda first: let(F.slice(spans, first, BLOCK), block))
+    return F.when(F.size(spans) > 0, cut).otherwise(F.array().cast(f"array<struct<low: int, high: int, spans: array<{SPAN}>>>"))
+
+
+def filter_beside(parts: dict[str, tuple[Column, Callable[[Column, Column], Column]]], others: dict[str, Column], reach: int) -> Column:
+    """The spans of ``parts`` that pass their test, given the other spans near them.
+
+    ``parts`` maps names to sorted spans and a test of a span and the struct of
+    ``others`` near it: at least those within ``reach``.  Blocks of neighbours
+    are compared only with blocks that they touch, so the work grows with the
+    number of spans and not with its square.
+    """
+
+    def passed(blocks: Column, name: str) -> Column:
+        def beside(block: Column) -> Column:
+            touches = lambda other: (other["low"] <= block["high"] + reach) & (other["high"] >= block["low"] - reach)
+            spans_near = lambda kind: F.flatten(F.transform(F.filter(blocks[kind], touches), lambda other: other["spans"]))
+            near = F.struct(*(spans_near(kind).alias(kind) for kind in others))
+            return let(near, lambda near: F.filter(block["spans"], lambda part: parts[name][1](part, near)))
+
+        return F.flatten(F.transform(_blocks(parts[name][0]), beside))
+
+    blocked = F.struct(*(_blocks(spans).alias(kind) for kind, spans in others.items()))
+    found = let(blocked, lambda blocks: F.concat(*(passed(blocks, name) for name in parts)))
+    some = sum((F.size(spans) for spans, _ in parts.values()), F.lit(0)) > 0
+    return F.when(some, found).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
 def replaced(text: Column, spans: Column) -> Column:
     """``text`` with each span's characters replaced by its kind in angle brackets; overlapping spans become one."""
-    ordered = F.sort_array(spans)
-
-    def add(done: Column, span: Column) -> Column:
-        begins = span["start"] >= done["at"]
-        piece = F.concat(F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(begins, F.concat(done["parts"], F.array(piece))).otherwise(done["parts"]).alias("parts"),
-        )
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    finish = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, start, add, finish)).otherwise(text)
+    def in_block(block: Column, at: Column) -> Column:
+        """The text from ``at``, where the blocks before end, to the end of this one."""
+
+        def write(piece: Column) -> Column:
+            def add(done: Column, span: Column) -> Column:
+                before = F.substring(piece, done["at"] - at + 1, span["start"] - done["at"])
+                written = F.concat(done["parts"], F.array(F.concat(before, F.lit("<"), F.upper(span["kind"]), F.lit(">"))))
+                return F.struct(
+                    F.greatest(done["at"], span["end"]).alias("at"),
+                    F.when(span["start"] >= done["at"], written).otherwise(done["parts"]).alias("parts"),
+                )
+
+            start = F.struct(at.alias("at"), F.array().cast("array<string>").alias("parts"))
+            return F.aggregate(block["spans"], start, add, lambda done: F.array_join(done["parts"], ""))
+
+        return let(F.substring(text, at + 1, block["high"] - at), write)
+
+    def write_all(blocks: Column) -> Column:
+        ends = F.aggregate(blocks, F.array(F.lit(0)), lambda ends, block: F.concat(ends, F.array(F.greatest(F.element_at(ends, -1), block["high"]))))
+        rest = lambda ends: F.substring(text, F.element_at(ends, -1) + 1, F.length(text))
+        return let(ends, lambda ends: F.concat(F.array_join(F.transform(blocks, lambda block, i: in_block(block, F.get(ends, i))), ""), rest(ends)))
+
+    return F.when(F.size(spans) > 0, let(let(F.sort_array(spans), _blocks), write_all)).otherwise(text)
