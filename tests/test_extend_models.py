@@ -6,10 +6,13 @@ import datetime
 import math
 
 import pandas as pd
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_rows_equal, rows_of
 from tidemark.operators.idle import tumbling_idle_flush
 from tidemark.plans import extend, models, orders, security, sensors
+from tidemark.sources import read_table
 
 
 def test_match_sequence_agrees_with_dedicated_jobs(spark, odd_folder):
@@ -51,23 +54,32 @@ def test_idle_flush_closes_quiet_sensor(spark):
     assert got[(200, "idle")] == (5.0, 1)
 
 
-def test_order_payment_model_beats_base_rate(spark, folder):
-    scored = models.order_payment_model(spark, folder).toPandas()
-    assert len(scored) > 0
-    assert scored["p_paid_in_time"].between(0, 1).all()
+def test_payment_model_beats_base_rate_on_later_orders(spark, folder):
+    attempts = models.order_attempts(orders.order_log(spark, folder))
+    attempts = models.with_recent_receipts(attempts, read_table(spark, folder, "receipt_log")).checkpoint()
+    cutoff = int(attempts.approxQuantile("created_at", [0.8], 0.001)[0])
+    model, _ = models.fit_payment_model(attempts, cutoff)
+    scored = model.transform(attempts.where(F.col("created_at") > cutoff)).select("label", vector_to_array("probability")[1]).collect()
+    base = attempts.where(F.col("created_at") + 900 <= cutoff).agg(F.avg("label")).first()[0]
+    loss = lambda pairs: -sum(math.log(p if y else 1 - p) for y, p in pairs) / len(scored)
+    assert loss(scored) <= loss((y, base) for y, _ in scored) + 0.01
+
+
+def test_open_orders_are_scored(spark, folder):
     attempts = models.order_attempts(orders.order_log(spark, folder)).toPandas()
-    outcome = attempts.set_index("create_seq")["label"]
-    y = outcome.loc[scored["create_seq"]].to_numpy()
-    p = scored["p_paid_in_time"].clip(1e-6, 1 - 1e-6).to_numpy()
-    cutoff = scored["created_at"].min()
-    base = attempts.loc[attempts["created_at"] + 900 <= cutoff, "label"].mean()
-    model_loss = -sum(yi * math.log(pi) + (1 - yi) * math.log(1 - pi) for yi, pi in zip(y, p)) / len(y)
-    base_loss = -sum(yi * math.log(base) + (1 - yi) * math.log(1 - base) for yi in y) / len(y)
-    assert model_loss <= base_loss + 0.01
-    as_of = int(attempts["created_at"].quantile(0.9))
-    open_orders = models.order_payment_model(spark, folder, as_of=as_of).toPandas()
-    assert open_orders["p_paid_in_time"].between(0, 1).all()
-    assert (open_orders["created_at"] > as_of - 900).all()
+    for as_of in (None, int(attempts["created_at"].quantile(0.9))):
+        now = as_of or attempts["created_at"].max()
+        still_open = attempts[(attempts["created_at"] > now - 900) & (attempts["created_at"] <= now) & ~(attempts["paid_at"] <= now)]
+        found = models.order_payment_model(spark, folder, as_of=as_of).toPandas()
+        assert sorted(found["create_seq"]) == sorted(still_open["create_seq"])
+        assert found["p_paid_in_time"].between(0, 1).all()
+
+
+def test_recent_receipts_come_before_the_order(spark):
+    attempts = spark.createDataFrame([(1, 900), (2, 1799), (3, 1800), (4, None)], "order_id long, created_at long")
+    receipts = spark.createDataFrame([(0,), (899,), (900,), (None,)], "event_time long")
+    found = {row.order_id: round(math.expm1(row.recent_receipts)) for row in models.with_recent_receipts(attempts, receipts).collect()}
+    assert found == {1: 2, 2: 2, 3: 1, 4: 0}
 
 
 def test_anomaly_scores_flag_spikes(spark):
@@ -86,3 +98,17 @@ def test_login_risk_scores_bounded(spark, folder):
     assert scores["user_id"].is_unique
     top = scores.sort_values("alert_pairs").iloc[-1]
     assert top["risk_score"] >= scores["risk_score"].median()
+
+
+def test_users_who_failed_before_score_higher(spark):
+    """Made-up logins: every third user fails twice in a row now and then, in both halves of the log."""
+    rows = []
+    for user in range(60):
+        for day in range(10):
+            kinds = ["fail", "fail"] if user % 3 == 0 and (user + day) % 2 else ["success", "success"]
+            rows += [(len(rows) + i, user, f"10.0.0.{user}", kind, day * 86_400 + user * 100 + i) for i, kind in enumerate(kinds)]
+    logins = spark.createDataFrame(rows, "seq long, user_id long, ip string, event_type string, event_time long")
+    scores = {row.user_id: row.risk_score for row in models.risk_scores(logins).collect()}
+    assert len(scores) == 60
+    assert min(scores[u] for u in range(0, 60, 3)) > 0.5 > max(scores[u] for u in range(60) if u % 3)
+    assert models.risk_scores(logins.limit(0)).collect() == []

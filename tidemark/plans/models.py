@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import scan
 from tidemark.plans import orders, security, sensors
 from tidemark.session import checkpoint_root
+from tidemark.sources import read_table
 
 # -- order payment ------------------------------------------------------------------------
 
@@ -52,10 +53,24 @@ def order_attempts(order_log: DataFrame, within: int = PAY_WITHIN) -> DataFrame:
     )
 
 
+def with_recent_receipts(attempts: DataFrame, receipt_log: DataFrame, within: int = PAY_WITHIN) -> DataFrame:
+    """``attempts`` with ``recent_receipts``, how busy the payment channels were just before creation.
+
+    Receipts are counted per stretch of ``within`` seconds, and each order takes
+    the last full stretch before it, so nothing after its creation is used.
+    The value is the logarithm of one more than the count.
+    """
+    counts = receipt_log.where("event_time is not null").groupBy((F.floor(F.col("event_time") / within) + 1).alias("_slot")).agg(
+        F.log1p(F.count(F.lit(1))).alias("_receipts")
+    )
+    joined = attempts.withColumn("_at", F.floor(F.col("created_at") / within)).join(counts, F.col("_at") == F.col("_slot"), "left")
+    return joined.withColumn("recent_receipts", F.coalesce("_receipts", F.lit(0.0))).drop("_at", "_slot", "_receipts")
+
+
 def payment_pipeline() -> Pipeline:
     encode = OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"],
                            handleInvalid="keep")
-    assemble = VectorAssembler(inputCols=["hour_vec", "weekday_vec", "earlier_creates"], outputCol="features")
+    assemble = VectorAssembler(inputCols=["hour_vec", "weekday_vec", "earlier_creates", "recent_receipts"], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
     return Pipeline(stages=[encode, assemble, model])
 
@@ -77,40 +92,39 @@ def delay_cdf(train: DataFrame, within: int = PAY_WITHIN) -> DataFrame:
     return counted.select("elapsed", (running / F.greatest(total, F.lit(1))).alias("cdf"))
 
 
-def order_payment_model(spark: SparkSession, folder: str, cutoff: int | None = None, as_of: int | None = None,
-                        within: int = PAY_WITHIN) -> DataFrame:
-    """Chance that an order is paid within 15 minutes of creation, learned from earlier orders.
+def fit_payment_model(attempts: DataFrame, as_of: int, within: int = PAY_WITHIN) -> tuple[PipelineModel, DataFrame]:
+    """The model learned from creations whose outcome is known at ``as_of``, and their payment delays."""
+    known = attempts.filter(F.col("created_at") + F.lit(within) <= F.lit(as_of))
+    return payment_pipeline().fit(known), delay_cdf(known, within)
+
 
-    A logistic regression learns, from creations whose 15-minute outcome is
-    known at ``cutoff`` (created at least 15 minutes before it), the chance
-    ``p`` that a new order is paid in time.  The default cutoff is the 80th
-    percentile of creation times.
+def order_payment_model(spark: SparkSession, folder: str, as_of: int | None = None, within: int = PAY_WITHIN) -> DataFrame:
+    """Chance that each open order is still paid within 15 minutes of creation, learned from earlier orders.
 
-    Without ``as_of``, every order created after the cutoff is scored as it is
-    created.  With ``as_of``, the orders still open then -- created in the 15
-    minutes before and not yet paid -- are scored: having survived ``e``
-    seconds unpaid, their chance is ``p * (1 - G(e)) / (1 - p * G(e))`` where
-    ``G`` is the learned distribution of in-time payment delays.
+    Orders are open at ``as_of``, by default the time of the newest order, if
+    they were created in the 15 minutes before and are not yet paid.  A
+    logistic regression gives the chance ``p`` that a new order is paid in
+    time, from when it was created, how often it was created before and how
+    many payment receipts came in just before.  Having survived ``e`` seconds
+    unpaid, an order's chance is ``p * (1 - G(e)) / (1 - p * G(e))``, where
+    ``G`` is the learned distribution of in-time payment delays.  Without
+    orders there are no rows.
     """
     checkpoint_root(spark)
-    attempts = order_attempts(orders.order_log(spark, folder), within).checkpoint()
-    if cutoff is None:
-        cutoff = int(attempts.approxQuantile("created_at", [0.8], 0.001)[0])
-    train = attempts.filter(F.col("created_at") + F.lit(within) <= F.lit(cutoff))
-    model = payment_pipeline().fit(train)
+    attempts = order_attempts(orders.order_log(spark, folder), within)
+    attempts = with_recent_receipts(attempts, read_table(spark, folder, "receipt_log"), within).checkpoint()
     if as_of is None:
-        scored = model.transform(attempts.filter(F.col("created_at") > F.lit(cutoff)))
-        return scored.select("order_id", "create_seq", "created_at",
-                             vector_to_array("probability")[1].alias("p_paid_in_time"))
+        as_of = attempts.agg(F.max("created_at")).first()[0]
+    if as_of is None:
+        return attempts.select("order_id", "create_seq", "created_at", F.lit(0.0).alias("p_paid_in_time")).limit(0)
+    model, delays = fit_payment_model(attempts, as_of, within)
     open_now = attempts.filter(
         (F.col("created_at") > F.lit(as_of - within))
         & (F.col("created_at") <= F.lit(as_of))
         & (F.col("paid_at").isNull() | (F.col("paid_at") > F.lit(as_of)))
     ).withColumn("elapsed", F.lit(as_of) - F.col("created_at"))
-    scored = model.transform(open_now).withColumn("p_new", vector_to_array("probability")[1])
-    with_cdf = scored.join(delay_cdf(train, within), "elapsed", "left")
-    g = F.coalesce(F.col("cdf"), F.lit(0.0))
-    p = F.col("p_new")
+    with_cdf = model.transform(open_now).join(delays, "elapsed", "left")
+    p, g = vector_to_array("probability")[1], F.coalesce(F.col("cdf"), F.lit(0.0))
     survived = p * (F.lit(1.0) - g) / F.greatest(F.lit(1.0) - p * g, F.lit(1e-12))
     return with_cdf.select("order_id", "create_seq", "created_at", survived.alias("p_paid_in_time"))
 
@@ -154,20 +168,18 @@ def sensor_anomaly_model(spark: SparkSession, folder: str, history_fraction: flo
 
 # -- login risk ----------------------------------------------------------------------------------
 
-RISK_WEIGHTS = {"alert_pairs": 0.35, "fail_ratio": 0.25, "failures": 0.2, "group_size": 0.2}
-
+#: What the risk is learned from; rates and ratios, so that logs of different length compare.
+RISK_FEATURES = {
+    "fail_ratio": F.col,
+    "alert_ratio": lambda _: F.col("alert_pairs") / F.col("logins"),
+    "daily_logins": lambda _: F.log1p(F.col("logins") / F.col("days")),
+    "addresses": lambda _: F.log1p("distinct_ips"),
+    "group": lambda _: F.log("group_size"),
+}
 
-def login_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Per user: login behaviour features and a risk score in [0, 1].
 
-    Features: logins, failures, failure ratio, adjacent-failure alerts, the
-    number of distinct addresses, and the size of the group of accounts
-    sharing addresses.  Each risk feature is scaled between its median and
-    99th percentile over all users (learned from the log with quantile
-    summaries) and the scaled features are averaged with fixed weights.
-    """
-    checkpoint_root(spark)
-    logins = security.login_log(spark, folder)
+def login_behaviour(logins: DataFrame) -> DataFrame:
+    """Per user: logins, failures and their ratio, failure alerts, distinct addresses and accounts that share them."""
     per_user = logins.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("logins"),
         F.count(F.when(F.col("event_type") == security.FAIL, 1)).alias("failures"),
@@ -176,32 +188,46 @@ def login_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_ips")
     )
     alerts = security.failure_pairs(logins).groupBy("user_id").agg(F.count(F.lit(1)).alias("alert_pairs"))
-    groups = security.shared_ip_account_groups(spark, folder).select("user_id", "group_size")
-    features = (
-        per_user.join(ips, "user_id", "left")
-        .join(alerts, "user_id", "left")
-        .join(groups, "user_id", "left")
-        .select(
-            "user_id",
-            "logins",
-            "failures",
-            (F.col("failures") / F.col("logins")).alias("fail_ratio"),
-            F.coalesce("alert_pairs", F.lit(0)).cast("bigint").alias("alert_pairs"),
-            F.coalesce("distinct_ips", F.lit(0)).cast("bigint").alias("distinct_ips"),
-            F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
-        )
-    ).checkpoint()
-    names = list(RISK_WEIGHTS)
-    bounds = features.agg(
-        *[F.percentile_approx(F.col(n).cast("double"), [0.5, 0.99], 10_000).alias(n) for n in names]
-    ).first()
-    parts = []
-    for name, weight in RISK_WEIGHTS.items():
-        low, high = bounds[name]
-        width = (high - low) if high > low else 1.0
-        scaled = F.least(F.greatest((F.col(name) - F.lit(low)) / F.lit(width), F.lit(0.0)), F.lit(1.0))
-        parts.append(scaled * F.lit(weight))
-    risk = parts[0]
-    for part in parts[1:]:
-        risk = risk + part
-    return features.withColumn("risk_score", risk / F.lit(sum(RISK_WEIGHTS.values())))
+    groups = security.account_groups(logins).select("user_id", "group_size")
+    return per_user.join(ips, "user_id", "left").join(alerts, "user_id", "left").join(groups, "user_id", "left").select(
+        "user_id",
+        "logins",
+        "failures",
+        (F.col("failures") / F.col("logins")).alias("fail_ratio"),
+        F.coalesce("alert_pairs", F.lit(0)).cast("bigint").alias("alert_pairs"),
+        F.coalesce("distinct_ips", F.lit(0)).cast("bigint").alias("distinct_ips"),
+        F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
+    )
+
+
+def risk_scores(logins: DataFrame) -> DataFrame:
+    """Per user of a login log: behaviour and the chance of failure alerts in a time as long as half the log.
+
+    A logistic regression learns from the first half of the logged time which
+    behaviour came before alerts in the second half, and then scores the
+    behaviour over the whole log.  A log without times, or whose first half is
+    empty, has no rows.
+    """
+    first, last = logins.agg(F.min("event_time"), F.max("event_time")).first()
+    if first is None or first == last:
+        return login_behaviour(logins.limit(0)).withColumn("risk_score", F.lit(0.0))
+    middle = (first + last) // 2
+    earlier, later = logins.where(F.col("event_time") <= middle), logins.where(F.col("event_time") > middle)
+
+    def prepared(behaviour: DataFrame, seconds: int) -> DataFrame:
+        timed = behaviour.withColumn("days", F.lit(max(seconds, 1) / 86_400))
+        named = timed.withColumns({f"_{name}": value(name) for name, value in RISK_FEATURES.items()})
+        return VectorAssembler(inputCols=[f"_{name}" for name in RISK_FEATURES], outputCol="_features").transform(named)
+
+    alerted = security.failure_pairs(later).select("user_id").distinct().withColumn("label", F.lit(1.0))
+    known = prepared(login_behaviour(earlier), middle - first).join(alerted, "user_id", "left").fillna(0.0, ["label"])
+    model = LogisticRegression(featuresCol="_features", labelCol="label", regParam=0.01, maxIter=50).fit(known.checkpoint())
+    behaviour = login_behaviour(logins)
+    scored = model.transform(prepared(behaviour, last - first))
+    return scored.select(*behaviour.columns, vector_to_array("probability")[1].alias("risk_score"))
+
+
+def login_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: login behaviour and the learned chance of further failure alerts, between 0 and 1."""
+    checkpoint_root(spark)
+    return risk_scores(security.login_log(spark, folder))

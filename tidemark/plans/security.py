@@ -99,11 +99,16 @@ SELECT user_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FR
 """
 
 
-def shared_ip_account_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Accounts connected through shared login addresses, with group id and size."""
-    logins = login_log(spark, folder).select("user_id", "ip")
+def account_groups(logins: DataFrame) -> DataFrame:
+    """Accounts of a login log connected through shared addresses, with group id and size."""
+    logins = logins.select("user_id", "ip")
     users = logins.select("user_id").distinct()
     edges = graph.star_edges(logins, "user_id", "ip")
     groups = graph.connected_components(users, edges, "user_id", "group_id")
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_id").select("user_id", "group_id", "group_size")
+
+
+def shared_ip_account_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts connected through shared login addresses, with group id and size."""
+    return account_groups(login_log(spark, folder))
