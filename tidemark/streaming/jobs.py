@@ -496,11 +496,12 @@ def matched_payments(spark: SparkSession, folder: str, work: str | None = None,
     """Payments matched to receipts as they arrive, by a processor that both streams share."""
     pays = stream_table(spark, folder, "order_log", max_files_per_trigger).where("event_type = 'pay'")
     receipts = stream_table(spark, folder, "receipt_log", max_files_per_trigger)
-    columns = {"side": F.lit(0), "order_id": F.col("order_id"), "pay_channel": F.lit(None).cast("string")}
-    both = pays.withColumns(columns).select("tx_id", *processors.PaymentMatcher.columns).unionByName(
-        receipts.withColumns({"side": F.lit(1), "order_id": F.lit(None).cast("long")}).select("tx_id", *processors.PaymentMatcher.columns))
     processor = processors.PaymentMatcher()
-    return run_processor(both.where("tx_id is not null"), ["tx_id"], processor, processor.output, _work(spark, "matched_payments", work))
+    both = pays.withColumns({"side": F.lit(0), "detail": F.col("order_id").cast("string")}).select(processor.columns).unionByName(
+        receipts.withColumns({"side": F.lit(1), "detail": F.col("pay_channel")}).select(processor.columns))
+    shared = both.where("tx_id is not null").withColumn("share", F.pmod(F.xxhash64("tx_id"), F.lit(processor.shares)))
+    pairs = run_processor(shared, ["share"], processor, processor.output, _work(spark, "matched_payments", work))
+    return pairs.withColumn("order_id", F.col("order_id").cast("long"))
 
 
 # -- SQL statements of the final results ------------------------------------------------------------------

@@ -18,9 +18,9 @@ def run_processor(stream: DataFrame, keys: Sequence[str], processor: StatefulPro
     """Run ``processor`` per key over everything landed; returns all rows it has emitted so far.
 
     With ``clock``, a timestamp column that rises with the stream, the
-    processor's timers run on it, and keys without new rows get theirs too.  A
-    task holds one key's rows of one micro-batch, so bound the files per
-    micro-batch when much input is waiting.
+    processor's timers run on it, and keys without new rows get theirs too.
+    Each key costs a call, so group keys of few rows into larger ones, as
+    :class:`tidemark.streaming.processors.PaymentMatcher` does.
     """
     conf = stream.sparkSession.conf
     before = conf.get(PROVIDER)

@@ -10,7 +10,7 @@ how to write others.
 from __future__ import annotations
 
 from collections.abc import Generator, Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -210,29 +210,40 @@ class IdleWindows(StatefulProcessor):
 
 
 class PaymentMatcher(StatefulProcessor):
-    """Payments (side 0) and receipts (side 1) of one id: one row waits, the next of the other side matches it."""
+    """Payments (side 0) and receipts (side 1) of one id: one row waits, the next of the other side matches it.
 
-    columns = ["event_time", "side", "seq", "order_id", "pay_channel"]
-    output = ("tx_id string, pay_seq long, receipt_seq long, order_id long, pay_channel string, "
+    Most ids have two rows, far fewer than a call of the processor is worth, so
+    a call takes all ids of one ``share``; map state holds the row that waits for each.
+    ``detail`` is a payment's order or a receipt's channel.
+    """
+
+    columns = ["tx_id", "event_time", "side", "seq", "detail"]
+    output = ("tx_id string, pay_seq long, receipt_seq long, order_id string, pay_channel string, "
               "pay_time long, receipt_time long")
 
+    #: Groups of ids.  A saved state belongs to its number of shares.
+    shares = 512
+
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.waiting = handle.getValueState("waiting", "event_time long, side int, seq long, order_id long, pay_channel string")
+        self.waiting = handle.getMapState("waiting", "tx_id string", "event_time long, side int, seq long, detail string")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        waiting, found = self.waiting.get() if self.waiting.exists() else None, []
-        arrived = pd.concat(rows)[self.columns].sort_values(self.columns[:3]).astype(object)
-        for row in arrived.where(arrived.notna(), None).itertuples(index=False, name=None):
-            if waiting is None or waiting[1] == row[1]:
-                waiting = row
-                continue
-            pay, receipt = sorted((waiting, row), key=lambda x: x[1])
-            found.append((key[0], pay[2], receipt[2], pay[3], receipt[4], pay[0], receipt[0]))
-            waiting = None
-        if waiting is None:
-            self.waiting.clear()
-        else:
-            self.waiting.update(tuple(waiting))
+        found, stored = [], self.waiting.exists()
+        arrived = pd.concat(rows)[self.columns].sort_values(self.columns[:4]).astype(object)
+        arrived = arrived.where(arrived.notna(), None).itertuples(index=False, name=None)
+        for tx_id, own in groupby(arrived, lambda row: row[0]):
+            before = waiting = self.waiting.getValue((tx_id,)) if stored and self.waiting.containsKey((tx_id,)) else None
+            for _, *row in own:
+                if waiting is None or waiting[1] == row[1]:
+                    waiting = row
+                    continue
+                pay, receipt = sorted((waiting, row), key=lambda x: x[1])
+                found.append((tx_id, pay[2], receipt[2], pay[3], receipt[3], pay[0], receipt[0]))
+                waiting = None
+            if waiting is not None and waiting is not before:
+                self.waiting.updateValue((tx_id,), tuple(waiting))
+            elif waiting is None and before is not None:
+                self.waiting.removeKey((tx_id,))
         yield pd.DataFrame(found, columns=["tx_id", "pay_seq", "receipt_seq", "order_id", "pay_channel", "pay_time", "receipt_time"])
 
     def close(self) -> None:
