@@ -1,6 +1,9 @@
 """Stateful processors by themselves, on a state store that is a dict."""
 
+import tracemalloc
+
 import pandas as pd
+import pytest
 
 from tidemark.streaming import processors
 
@@ -57,3 +60,22 @@ def test_one_call_matches_the_payments_of_many_ids():
     assert matcher.waiting.map.keys() == {("b",), ("c",)}
     assert call(("c", 5, 1, 5, "cash"), ("b", 6, 1, 6, "cash")) == [("c", 4, 5, big, "cash", 4, 5)]
     assert matcher.waiting.map == {("b",): (6, 1, 6, "cash")}
+
+
+@pytest.mark.parametrize("processor", [
+    processors.SensorAlerts()], ids=["alerts"])
+def test_a_busy_sensor_takes_little_memory(processor):
+    size, n = 5_000, 30
+
+    def frames():
+        for i in reversed(range(n)):
+            seq = pd.Series(range(i * size, (i + 1) * size))
+            yield pd.DataFrame({"seq": seq, "ts": seq, "value": (seq * 37 % 101).astype(float), "arrived_us": seq * 1_000_000})
+
+    started(processor)
+    tracemalloc.start()
+    frames_out = sum(1 for _ in processor.handleInputRows(("s",), frames(), None))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert frames_out > 1
+    assert peak < 150 * size * n

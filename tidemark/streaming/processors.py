@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Generator, Iterator, Sequence
 from itertools import accumulate, groupby
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -20,11 +21,16 @@ from tidemark.operators.block_folds import DeadBand, HeldRise
 MICROS = 1_000_000
 
 
-def ordered(frames: Iterator[pd.DataFrame], columns: Sequence[str]) -> list[tuple]:
-    """A key's rows of one micro-batch, ascending."""
-    rows = [row for frame in frames for row in zip(*(frame[c].tolist() for c in columns))]
-    rows.sort()
-    return rows
+#: Rows of a key that a processor takes, and hands to Spark, at once.
+ROWS_AT_ONCE = 10_000
+
+
+def ordered(frames: Iterator[pd.DataFrame], columns: Sequence[str]) -> Iterator[list[tuple]]:
+    """A key's rows of one micro-batch, ascending, some at a time; all that is held of the others is packed numbers."""
+    packed = [np.concatenate(parts) for parts in zip(*([frame[c].to_numpy(copy=True) for c in columns] for frame in frames))]
+    order = np.lexsort(packed[::-1])
+    for at in range(0, len(order), ROWS_AT_ONCE):
+        yield list(zip(*(column[order[at : at + ROWS_AT_ONCE]].tolist() for column in packed)))
 
 
 class Rise(HeldRise):
@@ -70,16 +76,19 @@ class SensorAlerts(StatefulProcessor):
         self.states = {kind: handle.getValueState(kind, self.rise_state if kind in RISES else "value double") for kind in self.kinds}
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        found, readings = [], ordered(rows, ["seq", "ts", "value", "arrived_us"])
+        current = {kind: state.get() if state.exists() else None for kind, state in self.states.items()}
+        for readings in ordered(rows, ["seq", "ts", "value", "arrived_us"]):
+            found = []
+            for kind, before in current.items():
+                alerts: list[tuple] = []
+                if kind in RISES:
+                    current[kind] = self._rises(kind, readings, before or (0.0, None, None, None), alerts)
+                else:
+                    current[kind] = (self._moves(kind, readings, before and before[0], alerts),)
+                found += [(kind, key[0], *alert) for alert in alerts]
+            yield pd.DataFrame(found, columns=["kind", "id", "seq", "alert_us", "value", "baseline"])
         for kind, state in self.states.items():
-            before, alerts = state.get() if state.exists() else None, []
-            if kind in RISES:
-                after = self._rises(kind, readings, before or (0.0, None, None, None), alerts)
-            else:
-                after = (self._moves(kind, readings, before and before[0], alerts),)
-            state.update(after)
-            found += [(kind, key[0], *alert) for alert in alerts]
-        yield pd.DataFrame(found, columns=["kind", "id", "seq", "alert_us", "value", "baseline"])
+            state.update(current[kind])
 
     def _moves(self, kind: str, readings: list[tuple], last: float | None, alerts: list[tuple]) -> float:
         rows = [(value, seq, ts * MICROS) for seq, ts, value, _ in readings]
@@ -131,14 +140,17 @@ class RunningFigures(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         total, n = self.total.get() if self.total.exists() else (0.0, 0)
-        top, found = [x[0] for x in self.top.get()], []
-        for seq, value in ordered(rows, ["seq", "value"]):
-            total, n = total + value, n + 1
-            top = sorted([*top, value], reverse=True)[: self.k]
-            found.append((seq, key[0], value, total, total / n, top))
+        top = [x[0] for x in self.top.get()]
+        for readings in ordered(rows, ["seq", "value"]):
+            found = []
+            for seq, value in readings:
+                total, n = total + value, n + 1
+                if len(top) < self.k or value > top[-1]:
+                    top = sorted([*top, value], reverse=True)[: self.k]
+                found.append((seq, key[0], value, total, total / n, top))
+            yield pd.DataFrame(found, columns=["seq", "id", "value", "running_sum", "running_avg", "top"])
         self.total.update((total, n))
         self.top.put([(x,) for x in top])
-        yield pd.DataFrame(found, columns=["seq", "id", "value", "running_sum", "running_avg", "top"])
 
     def close(self) -> None:
         pass
@@ -171,18 +183,21 @@ class IdleWindows(StatefulProcessor):
             for start in sorted(x for x in windows if x + self.size <= watermark):
                 found.append((key[0], start, start + self.size, *windows.pop(start), idle))
 
-        for _, ts, value, arrived in ordered(rows, ["seq", "ts", "value", "arrived_us"]):
-            if last is not None and arrived - last > self.idle_us:
-                watermark = max(watermark, high + self.size)
-                close(True)
-            start = ts - ts % self.size
-            if watermark is None or start + self.size > watermark:
-                total, n = windows.get(start, (0.0, 0))
-                windows[start] = (total + value, n + 1)
-            high = ts if high is None else max(high, ts)
-            watermark = high - self.delay if watermark is None else max(watermark, high - self.delay)
-            close(False)
-            last = arrived
+        for readings in ordered(rows, ["seq", "ts", "value", "arrived_us"]):
+            for _, ts, value, arrived in readings:
+                if last is not None and arrived - last > self.idle_us:
+                    watermark = max(watermark, high + self.size)
+                    close(True)
+                start = ts - ts % self.size
+                if watermark is None or start + self.size > watermark:
+                    total, n = windows.get(start, (0.0, 0))
+                    windows[start] = (total + value, n + 1)
+                high = ts if high is None else max(high, ts)
+                watermark = high - self.delay if watermark is None else max(watermark, high - self.delay)
+                close(False)
+                last = arrived
+            yield self._frame(found)
+            found.clear()
         for start in stored.keys() - windows.keys():
             self.open.removeKey((start,))
         for start, window in windows.items():
@@ -193,7 +208,6 @@ class IdleWindows(StatefulProcessor):
             self.handle.deleteTimer(timer)
         if windows:
             self.handle.registerTimer((last + self.idle_us) // 1000 + 1)
-        yield self._frame(found)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         high, watermark, last = self.seen.get()
