@@ -453,7 +453,7 @@ def stream_sensor_alerts(spark: SparkSession, folder: str, work: str | None = No
 
 def _running_figures(spark: SparkSession, name: str, folder: str, work: str | None, max_files: int | None) -> DataFrame:
     processor = processors.RunningFigures()
-    return run_processor(_readings(spark, folder, max_files), ["id"], processor, processor.output, _work(spark, name, work))
+    return run_processor(_readings(spark, folder, max_files).select("id", "seq", "value"), ["id"], processor, processor.output, _work(spark, name, work))
 
 
 def stream_running_top3(spark: SparkSession, folder: str, work: str | None = None,
