@@ -63,7 +63,7 @@ def test_one_call_matches_the_payments_of_many_ids():
 
 
 @pytest.mark.parametrize("processor", [
-    processors.SensorAlerts(), processors.RunningFigures()], ids=["alerts", "figures"])
+    processors.SensorAlerts(), processors.SensorAlerts(["rising"]), processors.RunningFigures()], ids=["alerts", "rising", "figures"])
 def test_a_busy_sensor_takes_little_memory(processor):
     size, n = 5_000, 30
 

@@ -410,7 +410,7 @@ def stream_split_by_threshold(spark: SparkSession, folder: str, work: str | None
 
 
 def _live_readings(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
-    return _readings(spark, folder, max_files).withColumn("arrived_us", F.unix_micros("arrived_at"))
+    return _readings(spark, folder, max_files).select("id", "seq", "ts", "value", F.unix_micros("arrived_at").alias("arrived_us"), "arrived_at")
 
 
 def _alerts(spark: SparkSession, name: str, folder: str, work: str | None, kinds: Sequence[str],
@@ -418,7 +418,7 @@ def _alerts(spark: SparkSession, name: str, folder: str, work: str | None, kinds
     """Alerts of ``kinds``; ``ended`` adds the deadlines that would be met if no further row came."""
     work = _work(spark, name, work)
     processor = processors.SensorAlerts(kinds)
-    found = run_processor(_live_readings(spark, folder, max_files), ["id"], processor, processor.output, work)
+    found = run_processor(_live_readings(spark, folder, max_files).drop("arrived_at"), ["id"], processor, processor.output, work)
     for kind in kinds if ended else ():
         state = runner.read_state(spark, work, kind) if kind in processors.RISES else None
         if state is not None:
