@@ -101,3 +101,9 @@ def test_alerts_of_an_empty_table(spark):
     empty = spark.createDataFrame(made_up_readings(1)).limit(0)
     for alerts in (recurrences.deadband_alert, recurrences.rising_alert_watermark, tumbling_idle_flush):
         assert alerts(empty, ["id"], 10).collect() == []
+
+
+def test_idle_windows_are_closed_without_joins(spark):
+    frame = pd.DataFrame({"seq": [1, 2], "id": "a", "ts": [1, 9], "value": 1.0, "arrived_at": pd.to_datetime([1, 9], unit="s")})
+    windows = tumbling_idle_flush(spark.createDataFrame(frame), ["id"], 10)
+    assert "Join" not in windows._jdf.queryExecution().optimizedPlan().toString()

@@ -60,3 +60,9 @@ def test_far_off_times_keep_blocks_narrow(spark):
     times = spark.range(10_000).union(spark.createDataFrame([(10**12,), (-(10**12),)], "id long"))
     span = scan.block_span(times, "id", rows_per_block=100)
     assert times.groupBy(scan.block_of("id", span)).count().agg({"count": "max"}).first()[0] <= 200
+
+
+def test_running_aggregates_move_rows_once(spark):
+    rows = spark.range(50).selectExpr("id % 3 AS k", "id AS seq", "id * 7 % 11 AS v")
+    plan = scan.running_aggregate(rows, ["k"], ["seq"], "v", "max", "high", 10)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan

@@ -88,35 +88,36 @@ def running_aggregates(
     for i, (value, _, _) in enumerate(specs):
         blocked = blocked.withColumn(f"_v{i}", F.col(value) if isinstance(value, str) else value)
         values.append(f"_v{i}")
-    end = Window.currentRow if inclusive else -1
-    local_w = Window.partitionBy(*keys, _BLK).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    local = blocked
-    for i, (_, how, _) in enumerate(specs):
-        local = local.withColumn(f"_l{i}", _AGG[how](values[i]).over(local_w))
     totals = blocked.groupBy(*keys, _BLK).agg(*[_AGG[how](values[i]).alias(f"_t{i}") for i, (_, how, _) in
                                                 enumerate(specs)])
     carry_w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(_BLK).rowsBetween(
         Window.unboundedPreceding, -1
     )
     carry = totals.select(
-        *keys, _BLK, *[_AGG[_COMBINE[how]](f"_t{i}").over(carry_w).alias(f"_c{i}") for i, (_, how, _) in
-                       enumerate(specs)]
+        *keys, _BLK, F.lit(True).alias("_carry"),
+        *[_AGG[_COMBINE[how]](f"_t{i}").over(carry_w).alias(f"_c{i}") for i, (_, how, _) in enumerate(specs)]
     )
-    joined = join_null_safe(local, carry, [*keys, _BLK])
-    helpers = [_BLK, *values]
+    # Each block gets its carry as one more row without values, so that no join moves the rows once more.
+    rows = blocked.withColumn("_carry", F.lit(False)).unionByName(carry, allowMissingColumns=True)
+    block_w = Window.partitionBy(*keys, _BLK).orderBy(*order)
+    local_w = block_w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    whole_w = block_w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    scanned = {f"_l{i}": _AGG[how](values[i]).over(local_w) for i, (_, how, _) in enumerate(specs)}
+    scanned |= {f"_c{i}": F.max(f"_c{i}").over(whole_w) for i in range(len(specs))}
+    found = rows.withColumns(scanned).filter(~F.col("_carry"))
+    results = {}
     for i, (_, how, out) in enumerate(specs):
         lc, cc = F.col(f"_l{i}"), F.col(f"_c{i}")
         if how in ("sum", "count"):
-            result = F.coalesce(lc, F.lit(0)) + F.coalesce(cc, F.lit(0))
+            results[out] = F.coalesce(lc, F.lit(0)) + F.coalesce(cc, F.lit(0))
             if how == "sum":
-                result = F.when(lc.isNull() & cc.isNull(), F.lit(None)).otherwise(result)
+                results[out] = F.when(lc.isNull() & cc.isNull(), F.lit(None)).otherwise(results[out])
         elif how == "max":
-            result = F.greatest(lc, cc)
+            results[out] = F.greatest(lc, cc)
         else:
-            result = F.least(lc, cc)
-        joined = joined.withColumn(out, result)
-        helpers += [f"_l{i}", f"_c{i}"]
-    return joined.drop(*helpers)
+            results[out] = F.least(lc, cc)
+    helpers = [f"_{x}{i}" for i in range(len(specs)) for x in "vlc"]
+    return found.withColumns(results).drop(_BLK, "_carry", *helpers)
 
 
 def running_aggregate(
