@@ -50,3 +50,10 @@ def test_text_logs_come_back_as_written(spark, tmp_path):
         (" b\\", "x y", 6), ('"a', "", 5)]
     assert rows_of(got.filter("log = 'ad_click_log'"), ["province", "city", "tx_id"]) == [("", "City", None)]
     assert got.count() == 6
+
+
+def test_visits_are_cut_without_joins(spark, tmp_path):
+    rows = [(1, 7, 1, 1, "pv", 0), (2, 7, 2, 1, "buy", 1_800)]
+    spark.createDataFrame(rows, schemas.USER_BEHAVIOR).write.parquet(str(tmp_path / "user_behavior.parquet"))
+    plan = marketing.visitor_sessions(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan

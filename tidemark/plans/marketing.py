@@ -11,6 +11,9 @@ from tidemark.sources import read_table
 
 VISIT_GAP_S = 1_800
 
+#: Rows whose visits one task counts.
+ROWS_PER_TASK = 1 << 18
+
 VISITOR_SESSIONS_SQL = """
 WITH s AS (
   SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) AS before FROM user_behavior
@@ -30,9 +33,12 @@ def visitor_sessions(spark: SparkSession, folder: str, gap_s: int = VISIT_GAP_S)
     """Each user's visits: rows no more than ``gap_s`` apart, with length, page views, purchases and items."""
     log = read_table(spark, folder, "user_behavior")
     span, order = scan.block_span(log, "ts"), ["ts", "seq"]
-    rows = scan.with_neighbors(log, ["user_id"], order, ["ts"], [-1], span)
-    starts = F.when(F.col("ts_m1").isNull() | (F.col("ts") - F.col("ts_m1") > gap_s), F.col("ts"))
+    log = log.select("user_id", *order, "item_id", "behavior")
+    rows = scan.running_aggregate(log, ["user_id"], order, "ts", "max", "before", span, inclusive=False)
+    starts = F.when(F.col("before").isNull() | (F.col("ts") - F.col("before") > gap_s), F.col("ts"))
     visits = scan.running_aggregate(rows, ["user_id"], order, starts, "max", "session_start", span)
+    # A task counts the items of so many rows, however many there are, and apart from the sorting above.
+    visits = visits.repartition(-(-log.count() // ROWS_PER_TASK) or 1, "user_id", "session_start")
     return visits.groupBy("user_id", "session_start").agg(
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
