@@ -44,7 +44,7 @@ from tidemark.llm.lexicon_bpe import lists_of, packed, parts_of
 LANE_BYTES = 1024
 
 #: Bytes of text that are tokenized and aligned together.
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 1 << 20
 
 #: Words, up to so many characters long, whose ids a worker remembers before it starts afresh.
 REMEMBERED = 150_000
@@ -205,6 +205,11 @@ def _aligner(contents: tuple[bytes, bytes]) -> Aligner:
     return _aligners[key]
 
 
+def _drop_aligners() -> None:
+    """Free this worker's tokenizers and the words they remember."""
+    _aligners.clear()
+
+
 def align_documents(docs: DataFrame, tokenizers: Broadcast, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_a, n_b, groups, pairs``.
 
@@ -250,6 +255,7 @@ def with_link_counts(aligned: DataFrame, tokenizers: Broadcast) -> DataFrame:
 
     @F.arrow_udf("struct<n_best: long, count_sum: long>")
     def summed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _drop_aligners()  # workers outlive their tasks, and counts need no tokenizer
         pair, n, best = shared.value
         for batch in batches:
             at, ends = np.searchsorted(pair, batch.values.to_numpy()), batch.offsets.to_numpy()
