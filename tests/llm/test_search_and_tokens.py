@@ -4,9 +4,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -171,3 +173,32 @@ def test_alignment_of_an_empty_table(spark):
     tokenizers = token_alignment.load_tokenizers(spark, *files)
     aligned = token_alignment.align_documents(documents(spark, ["a"]).limit(0), tokenizers)
     assert token_alignment.with_link_counts(aligned, tokenizers).select("doc_id", F.col("links.n_best")).collect() == []
+
+
+def test_link_totals_need_little_memory_beside_the_links():
+    pair, n, best = np.array([3, 5, 9]), np.array([10, 20, 30]), np.array([True, False, True])
+    sizes = np.array([0, 2, 1_500_000, 0, 500_000, 1])
+    links = np.random.default_rng(1).choice(pair, sizes.sum())
+    ends = np.append(0, np.cumsum(sizes))
+    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(links))
+    tracemalloc.start()
+    found = token_alignment.link_totals(lists, pair, n, best).to_pylist()
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    own = [links[a:b] for a, b in zip(ends, ends[1:])]
+    assert [(x["n_best"], x["count_sum"]) for x in found] == [((x != 5).sum(), ((x == 3) * 10 + (x == 5) * 20 + (x == 9) * 30).sum()) for x in own]
+    assert most < links.nbytes
+
+
+def test_known_words_are_encoded_once():
+    asked = []
+
+    def encode(words):
+        asked.append(words.to_pylist())
+        return [pa.array([[len(x), ord(x[0])] for x in asked[-1]], pa.list_(pa.int32()))]
+
+    known = lexicon_bpe.KnownWords(4)
+    for words in (["a", "bb"], ["bb", "c" * 99, "d"], ["c" * 99, "a"], ["e", "d", "f"], ["d", "a"], []):
+        place, (ids,) = known.lookup(pa.array(words, pa.string()), encode)
+        assert ids.take(pa.array(place)).to_pylist() == [[len(x), ord(x[0])] for x in words]
+    assert asked == [["a", "bb"], ["c" * 99, "d"], ["c" * 99], ["e", "f"], ["a"], []]

@@ -23,7 +23,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -71,6 +71,35 @@ def lists_of(ids: np.ndarray, first: np.ndarray, size: np.ndarray, words: np.nda
     return pa.ListArray.from_arrays(pa.array(ends[np.append(0, np.cumsum(counts))]), pa.array(ids[taken]))
 
 
+class KnownWords:
+    """Words that a worker has met and their ids, kept as Arrow arrays: a tenth of the memory of Python objects."""
+
+    def __init__(self, most: int, tokenizers: int = 1):
+        self.most = most
+        self.words = pa.array([], pa.string())
+        self.ids = [pa.array([], pa.list_(pa.int32()))] * tokenizers
+
+    def lookup(self, words: pa.StringArray, encode: Callable[[pa.StringArray], list[pa.ListArray]]) -> tuple[np.ndarray, list[pa.ListArray]]:
+        """Where the ids of each of the distinct ``words`` stand in the lists that follow, one array for each tokenizer.
+
+        ``encode`` gives the ids of words that were not met before.  Beyond
+        ``most`` words, only those of this call are remembered.
+        """
+        found = pc.index_in(words, value_set=self.words)
+        unseen = pc.is_null(found)
+        place, new = found.fill_null(0).to_numpy().copy(), words.filter(unseen)
+        place[unseen.to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(len(new))
+        ids = [pa.concat_arrays([old, own]) for old, own in zip(self.ids, encode(new))]
+        all_words, every = pa.concat_arrays([self.words, new]), np.arange(len(self.words) + len(new))
+        kept = np.sort(place) if len(every) > self.most else every
+        kept = pa.array(kept[pc.less_equal(pc.binary_length(all_words), LONGEST_WORD).to_numpy(zero_copy_only=False)[kept]])
+        if len(kept) < len(every):
+            self.words, self.ids = all_words.take(kept), [x.take(kept) for x in ids]
+        else:
+            self.words, self.ids = all_words, ids
+        return place, ids
+
+
 class WordBpe:
     """Exact ids of any chunk of text, from the content of a tokenizer file."""
 

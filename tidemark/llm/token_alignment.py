@@ -38,7 +38,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.lexicon_bpe import lists_of, packed, parts_of
+from tidemark.llm.lexicon_bpe import KnownWords, lists_of, parts_of
 
 #: Bytes of a document that one place in the state vector covers.
 LANE_BYTES = 1024
@@ -46,9 +46,14 @@ LANE_BYTES = 1024
 #: Bytes of text that are tokenized and aligned together.
 TEXT_BYTES = 1 << 20
 
-#: Words, up to so many characters long, whose ids a worker remembers before it starts afresh.
-REMEMBERED = 150_000
-LONGEST_WORD = 64
+#: Bytes of text or words that the tokenizers get at once; their results take a hundred times as much until the ids are taken out.
+ENCODED_BYTES = 1 << 16
+
+#: Links whose counts are looked up together.
+LINKS_AT_ONCE = 1 << 18
+
+#: Words whose ids a worker remembers.
+REMEMBERED = 200_000
 
 #: Texts in which a space touches other white space or an end; their words cannot be tokenized apart.
 _WHITE = r"[\s\v\x1c-\x1f\x{85}\p{Z}]"
@@ -86,34 +91,29 @@ class Aligner:
         self.size = max(len(a_tokens), len(b_tokens))
         pieces = map(self.b.id_to_piece, range(len(b_tokens)))
         self.by_word = not any("▁" in piece.lstrip("▁") for piece in pieces)  # else a token may span words
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.known = KnownWords(REMEMBERED, 2)
         self.marked = pa.array([f"{i}{mark}" for mark in MARKS for i in range(self.size)])
 
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def _encode_whole(self, texts: list[str]) -> list[list[list[int]]]:
+    def _encode_whole(self, texts: pa.StringArray) -> list[pa.ListArray]:
         """Both tokenizers' ids of each text."""
-        a = [x.ids for x in self.a.encode_batch_fast([f" {x}" for x in texts], add_special_tokens=False)]
-        return [a, self.b.encode(texts, num_threads=1)]
+        kind, found = pa.list_(pa.int32()), []
+        for part in parts_of(texts, ENCODED_BYTES):
+            own = part.to_pylist()
+            a = self.a.encode_batch_fast([f" {x}" for x in own], add_special_tokens=False)
+            found.append([pa.array([x.ids for x in a], kind), pa.array(self.b.encode(own, num_threads=1), kind)])
+        return [pa.concat_arrays(side) for side in zip(*found)]
 
     def _encode_words(self, texts: pa.StringArray) -> list[pa.ListArray]:
         split = pc.split_pattern(texts, " ")
         chunks = split.flatten().dictionary_encode()
-        words = chunks.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        unseen = [word for word in words if word not in self.known]
-        found = dict(zip(unseen, zip(*(map(packed, ids) for ids in self._encode_whole(unseen)))))
-        ids = [found.get(word) or self.known[word] for word in words]
-        self.known.update((word, own) for word, own in found.items() if len(word) <= LONGEST_WORD)
-        lists = []
-        for own in zip(*ids):
-            size = np.array([len(x) // 4 for x in own], np.int32)
-            first, flat = np.cumsum(size, dtype=np.int32) - size, np.frombuffer(b"".join(own), np.int32)
-            lists.append(lists_of(flat, first, size, chunks.indices.to_numpy(), pc.list_value_length(split).to_numpy()))
-        return lists
+        place, ids = self.known.lookup(chunks.dictionary, self._encode_whole)
+        words, counts = place[chunks.indices.to_numpy()], pc.list_value_length(split).to_numpy()
+        ends = [x.offsets.to_numpy() for x in ids]
+        return [lists_of(x.values.to_numpy(), at[:-1], np.diff(at), words, counts) for x, at in zip(ids, ends)]
 
     def encode(self, texts: pa.StringArray) -> list[pa.ListArray]:
         """The ids of both tokenizers for each text, none where the tokens do not spell the text."""
@@ -121,7 +121,7 @@ class Aligner:
         whole = pc.or_(pc.match_substring_regex(texts, UNEVEN_SPACES), pc.equal(texts, ""))
         if not self.by_word:
             whole = pc.is_valid(texts)
-        lists = [pa.array(ids, pa.list_(pa.int32())) for ids in self._encode_whole(texts.filter(whole).to_pylist())]
+        lists = self._encode_whole(texts.filter(whole))
         apart = texts.filter(pc.invert(whole))
         if len(apart):
             place = pc.sort_indices(pc.sort_indices(whole))  # texts taken apart first
@@ -207,7 +207,9 @@ def _aligner(contents: tuple[bytes, bytes]) -> Aligner:
 
 def _drop_aligners() -> None:
     """Free this worker's tokenizers and the words they remember."""
-    _aligners.clear()
+    if _aligners:
+        _aligners.clear()
+        pa.default_memory_pool().release_unused()
 
 
 def align_documents(docs: DataFrame, tokenizers: Broadcast, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -237,6 +239,18 @@ def count_links(aligned: DataFrame) -> DataFrame:
     return aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("n"))
 
 
+def link_totals(pairs: pa.ListArray, pair: np.ndarray, n: np.ndarray, best: np.ndarray) -> pa.StructArray:
+    """``n_best, count_sum`` of each list of links, given all pairs in order, their counts, and which are their B id's highest."""
+    links, ends = pairs.values.to_numpy(), pairs.offsets.to_numpy()
+    totals = np.zeros((2, len(pairs)), np.int64)
+    for low in range(int(ends[0]), int(ends[-1]), LINKS_AT_ONCE):
+        cuts = np.clip(ends, low, min(low + LINKS_AT_ONCE, ends[-1])) - low
+        at = np.searchsorted(pair, links[low : low + cuts[-1]])
+        for total, counted in zip(totals, (best, n)):
+            total += np.diff(np.append(0, np.cumsum(counted[at], dtype=np.int64))[cuts])
+    return pa.StructArray.from_arrays([pa.array(x) for x in totals], ["n_best", "count_sum"])
+
+
 def with_link_counts(aligned: DataFrame, tokenizers: Broadcast) -> DataFrame:
     """``aligned`` with ``links.n_best`` and ``links.count_sum``.
 
@@ -256,10 +270,7 @@ def with_link_counts(aligned: DataFrame, tokenizers: Broadcast) -> DataFrame:
     @F.arrow_udf("struct<n_best: long, count_sum: long>")
     def summed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         _drop_aligners()  # workers outlive their tasks, and counts need no tokenizer
-        pair, n, best = shared.value
         for batch in batches:
-            at, ends = np.searchsorted(pair, batch.values.to_numpy()), batch.offsets.to_numpy()
-            totals = [np.append(0, np.cumsum(x[at], dtype=np.int64))[ends] for x in (best, n)]
-            yield pa.StructArray.from_arrays([pa.array(np.diff(x)) for x in totals], ["n_best", "count_sum"])
+            yield link_totals(batch, *shared.value)
 
     return aligned.withColumn("links", summed("pairs"))
