@@ -6,6 +6,7 @@ import re
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -51,6 +52,17 @@ def test_stored_tokens_equal_the_library(spark, tmp_path):
     assert token_store.read_tokens(spark, str(tmp_path / "ids"), (95, 97)).count() == 3
 
 
+def test_words_of_earlier_batches_are_not_tokenized_again(monkeypatch):
+    with open(tokenizer_file("word_bpe_49k.json"), "rb") as file:
+        words = token_store.WordTokenizer(file.read())
+    texts = pa.array([x for x in TEXTS if x is None or "x|y" not in x], pa.string())
+    first = words.encode(texts, 2)
+    asked, ids = [], words.ids
+    monkeypatch.setattr(words, "ids", lambda text: asked.append(text) or ids(text))
+    assert words.encode(pa.concat_arrays([texts, pa.array(["new a"])]), 2).to_pylist() == [*first.to_pylist(), [*ids("new a"), 2]]
+    assert sorted("".join(asked).split()) == sorted(["new", *{x for text in texts.to_pylist() for x in (text or "").lower().split() if len(x) > 64}, *"|" * 2])
+
+
 def plain_matches(words, items, window):
     hit, met = set(), set()
     for item, own in items:

@@ -24,6 +24,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.lexicon_bpe import KnownWords, lists_of, parts_of
+
 #: Sizes in bytes of what is read at once: a row group, and a page within it.
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
@@ -32,14 +34,17 @@ PAGE_BYTES = 256 << 10
 TEXT_BYTES = 24 << 20
 WORDS_AT_ONCE = 50_000
 
+#: Words whose ids a worker remembers.
+REMEMBERED = 600_000
+
 
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that drops white space and so treats each word by itself.
 
-    Texts are cut at ASCII white space and each distinct word of a batch goes
-    through the tokenizer once: all together as one text with a bar between any
-    two, whose id tells where each word's ids end.  Words that hold a bar
-    go through it alone.
+    Texts are cut at ASCII white space and each distinct word goes through the
+    tokenizer once, as its ids are remembered from batch to batch: all new ones
+    together as one text with a bar between any two, whose id tells where each
+    word's ids end.  Words that hold a bar go through it alone.
     """
 
     BAR = "|"
@@ -53,33 +58,28 @@ class WordTokenizer:
         self.bar = self.ids(self.BAR)
         if len(self.bar) != 1:
             raise ValueError("the tokenizer has no single id for a bar")
+        self.known = KnownWords(REMEMBERED)
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     def encode(self, texts: pa.StringArray, end_id: int) -> pa.ListArray:
         """The ids of each text, followed by ``end_id``."""
-        part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // TEXT_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-        return pa.concat_arrays([self._encode(texts[a:b], end_id) for a, b in zip(cuts, cuts[1:])])
+        return pa.concat_arrays([self._encode(part, end_id) for part in parts_of(texts, TEXT_BYTES)])
 
     def _encode(self, texts: pa.StringArray, end_id: int) -> pa.ListArray:
         split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-        words = split.flatten().dictionary_encode()
-        ids, first, size = self._distinct(words.dictionary.to_pylist())
+        words, counts = split.flatten().dictionary_encode(), pc.list_value_length(split).to_numpy()
+        place, (known,) = self.known.lookup(words.dictionary, self._distinct)
+        ids, ends = known.values.to_numpy(), known.offsets.to_numpy()
         # each text's words, then the end id as a last word
-        stops = np.cumsum(pc.list_value_length(split).to_numpy())
-        order = np.insert(words.indices.to_numpy(), stops, len(size))
-        ids, first, size = np.append(ids, np.int32(end_id)), np.append(first, len(ids)), np.append(size, 1)
-        sizes = size.astype(np.int32)[order]
-        ends = np.cumsum(sizes, dtype=np.int32)
-        taken = np.repeat(first.astype(np.int32)[order] - ends + sizes, sizes)
-        taken += np.arange(len(taken), dtype=np.int32)
-        offsets = np.append(0, ends[stops + np.arange(len(stops))]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[taken]))
-
-    def _distinct(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all words in a row, and where each word's ids begin and how many they are."""
+        order = np.insert(place[words.indices.to_numpy()], np.cumsum(counts), len(known))
+        size = np.append(np.diff(ends), np.int32(1))
+        return lists_of(np.append(ids, np.int32(end_id)), ends, size, order, counts + 1)
+
+    def _distinct(self, distinct: pa.StringArray) -> list[pa.ListArray]:
+        """The ids of each word."""
+        words = distinct.to_pylist()
         alone = {i: self.ids(word) for i, word in enumerate(words) if self.BAR in word}
         joined = ["" if i in alone else word for i, word in enumerate(words)]
         parts = []
@@ -92,7 +92,8 @@ class WordTokenizer:
         for i, own in alone.items():
             first[i], size[i] = len(ids), len(own)
             ids = np.append(ids, own)
-        return ids, first, size
+        n = len(words)
+        return [lists_of(ids, first.astype(np.int32), size.astype(np.int32), np.arange(n), np.ones(n, np.int64))]
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:
