@@ -14,6 +14,7 @@ JVM_ONLY = [
     traffic.hourly_top_items, traffic.hourly_ad_clicks_by_province, traffic.daily_app_channel_counts,
     traffic.approx_unique_visitors, sensors.keyed_reduce, sensors.keyed_min_max, sensors.keyed_min_max_by,
     sensors.sensor_dedup_first, sensors.sensor_top3, sensors.sensor_running_sum, sensors.sensor_running_avg,
+    sensors.sensor_running_top3,
     sensors.jump_alert, sensors.tumbling_sum, sensors.hot_readings_within, sensors.hot_readings_timeouts,
     sensors.approx_sensor_quantiles, orders.orders_paid_in_time, orders.order_timeouts,
     orders.reconcile_payments, orders.reconcile_unmatched, orders.order_settlement_status,

@@ -66,3 +66,13 @@ def test_running_aggregates_move_rows_once(spark):
     rows = spark.range(50).selectExpr("id % 3 AS k", "id AS seq", "id * 7 % 11 AS v")
     plan = scan.running_aggregate(rows, ["k"], ["seq"], "v", "max", "high", 10)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan
+
+
+@pytest.mark.parametrize("span", [2, 10_000])
+def test_running_top_k_of_unnamed_sensors_and_repeated_rows(spark, span):
+    rows = [(1, None, 5.0), (1, None, 5.0), (2, "a", -1.0), (3, None, 7.0), (4, "a", float("-inf")), (5, None, 5.0), (6, None, 6.0)]
+    df = spark.createDataFrame(rows, "seq long, id string, value double")
+    tops = [(r.seq, r.id, r.top) for r in topk.running_top_k(df, ["id"], "value", 3, span).orderBy("seq", "top").collect()]
+    assert tops == [(1, None, [5]), (1, None, [5, 5]), (2, "a", [-1]), (3, None, [7, 5, 5]), (4, "a", [-1, float("-inf")]),
+                    (5, None, [7, 5, 5]), (6, None, [7, 6, 5])]
+    assert topk.running_top_k(df.limit(0), ["id"], "value", 3, span).collect() == []

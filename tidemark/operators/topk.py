sensor_running_top3: keep the highest values with running maxima

Symptom: sensor_running_top3 spent most of its CPU time in Python, sorting a small list for every reading.
Evidence: over 2.3 million readings, tasks took 1885 CPU seconds per input GB: 475 in the JVM, 1363 in Python, 14 in GC. 52 MB were shuffled.
Fix: running_top_k takes one running maximum per place over one sorted shuffle; the lower of a value and the highest before it goes on to the next place. A block starts with the highest values of earlier blocks as rows, so the join is gone too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1594 -> 370 s, shuffle 0.58 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 115 -> 12 s, peak JVM execution memory of a task 303 -> 235 MB; at 6 GB of input CPU 7743 -> 1044 s, shuffle 3.84 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 237 -> 20 s, peak JVM execution memory of a task 675 -> 470 MB; with hot keys, at 1 GB of input CPU 1530 -> 281 s, shuffle 0.58 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 114 -> 10 s, peak JVM execution memory of a task 303 -> 201 MB.

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.operators import scan
@@ -26,63 +25,40 @@ def top_k(df: DataFrame, keys: Sequence[str], col: str, k: int = 3, tie: str = "
     )
 
 
-def _top_fold(col: str, k: int, out: str, keep: Sequence[str]):
-    def fold(key: tuple, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        top: list[float] = []
-        for chunk in chunks:
-            lists = []
-            for v in chunk[col].tolist():
-                if len(top) < k or v > top[-1]:
-                    top.append(v)
-                    top.sort(reverse=True)
-                    del top[k:]
-                lists.append(list(top))
-            frame = chunk[list(keep)].copy()
-            frame[out] = lists
-            yield frame
+def _with_highest_before(df: DataFrame, window: WindowSpec, col: str, k: int) -> DataFrame:
+    """Add ``_before1`` to ``_before{k}``: the highest ``col`` values of the window's earlier rows, and ``_top1`` to ``_top{k}`` with this row's.
 
-    return fold
+    The lower one of a value and the highest before it is what may still take
+    the second place, so the second highest value is the running maximum of
+    those lower ones, and so on.
+    """
+    earlier, rest = window.rowsBetween(Window.unboundedPreceding, -1), "_rest"
+    df = df.withColumn(rest, F.col(col))
+    for i in range(1, k + 1):
+        before = F.col(f"_before{i}")
+        df = df.withColumn(f"_before{i}", F.max(rest).over(earlier)).withColumns({
+            f"_top{i}": F.greatest(before, rest),
+            rest: F.when(before.isNotNull(), F.least(rest, before)),
+        })
+    return df.drop(rest)
 
 
 def running_top_k(df: DataFrame, keys: Sequence[str], col: str, k: int, span: int, seq: str = "seq",
                   out: str = "top") -> DataFrame:
     """For every row, the key's ``k`` highest ``col`` values so far, descending.
 
-    Top-k merging is associative, so the scan runs block-wise: a sequential
-    pass inside each ``(key, block)`` in parallel, the top-k of each block,
-    the top-k of all earlier blocks carried by a pass over those small
-    summaries, and a final merge of the two lists per row.
+    The scan runs block-wise, so that a hot key is spread over many tasks.
+    Each ``(key, block)`` starts with the ``k`` highest values of the key's
+    earlier blocks as rows of their own, which come from the ``k`` highest of each block.
     """
     keys = list(keys)
-    blocked = df.withColumn("_blk", scan.block_of(seq, span))
-    fields = {f.name: f.dataType.simpleString() for f in blocked.schema.fields}
-    keep = [*keys, "_blk", seq]
-    local_schema = ", ".join(f"`{c}` {fields[c]}" for c in keep) + f", `_local` array<double>"
-    local = scan.keyed_fold(
-        blocked.select(*keep, col), [*keys, "_blk"], [seq], _top_fold(col, k, "_local", keep), local_schema
-    )
-    w = Window.partitionBy(*keys, "_blk").orderBy(F.col(col).desc())
-    summary = (
-        blocked.withColumn("_r", F.row_number().over(w))
-        .filter(F.col("_r") <= k)
-        .groupBy(*keys, "_blk")
-        .agg(F.collect_list(col).alias("_bt"))
-    )
-    carry_keep = [*keys, "_blk"]
-    carry_schema = ", ".join(f"`{c}` {fields[c]}" for c in carry_keep) + ", `_carry` array<double>"
-
-    def carry_fold(key: tuple, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        top: list[float] = []
-        for chunk in chunks:
-            carried = []
-            for values in chunk["_bt"].tolist():
-                carried.append(list(top))
-                top = sorted(top + list(values), reverse=True)[:k]
-            frame = chunk[carry_keep].copy()
-            frame["_carry"] = carried
-            yield frame
-
-    carry = scan.keyed_fold(summary, keys, ["_blk"], carry_fold, carry_schema)
-    merged = scan.join_null_safe(local, carry, [*keys, "_blk"], "left")
-    both = F.concat(F.col("_local"), F.coalesce(F.col("_carry"), F.array().cast("array<double>")))
-    return merged.select(*keys, seq, F.slice(F.sort_array(both, asc=False), 1, k).alias(out))
+    block = [*keys, "_blk"]
+    rows = df.select(*keys, scan.block_of(seq, span).alias("_blk"), seq, F.col(col).cast("double").alias("_value"))
+    highest = top_k(rows.drop(seq), block, "_value", k, tie="_value", rank="_place")
+    carried = _with_highest_before(highest, Window.partitionBy(*keys).orderBy("_blk", "_place"), "_value", k)
+    befores = F.array_compact(F.array(*[f"_before{i}" for i in range(1, k + 1)]))
+    carried = carried.filter("_place = 1").select(*block, F.explode(befores).alias("_value"), F.lit(True).alias("_carried"))
+    both = rows.withColumn("_carried", F.lit(False)).unionByName(carried, allowMissingColumns=True)
+    found = _with_highest_before(both, Window.partitionBy(*block).orderBy(F.desc("_carried"), seq), "_value", k)
+    tops = F.array_compact(F.array(*[f"_top{i}" for i in range(1, k + 1)]))
+    return found.filter(~F.col("_carried")).select(*keys, seq, tops.alias(out))
