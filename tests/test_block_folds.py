@@ -5,6 +5,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import _sorted, assert_rows_equal, rows_of
 from tests.test_sensors import model_deadband, model_held
@@ -107,3 +108,20 @@ def test_idle_windows_are_closed_without_joins(spark):
     frame = pd.DataFrame({"seq": [1, 2], "id": "a", "ts": [1, 9], "value": 1.0, "arrived_at": pd.to_datetime([1, 9], unit="s")})
     windows = tumbling_idle_flush(spark.createDataFrame(frame), ["id"], 10)
     assert "Join" not in windows._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("span", [10, 1 << 20])
+def test_held_rises_of_a_sensor_without_id_and_of_repeated_rows(spark, span):
+    frame = made_up_readings(300)
+    named = spark.createDataFrame(pd.concat([frame, frame[frame["id"] == "s1"]]))
+    unnamed = named.withColumn("id", F.expr("nullif(id, 'hot')"))
+    for alerts in (recurrences.rising_alert_watermark, recurrences.rising_alert_processing_time):
+        want = [("hot" if sensor is None else sensor, *alert) for sensor, *alert in rows_of(alerts(unnamed, ["id"], span))]
+        assert_rows_equal(rows_of(alerts(named, ["id"], span)), _sorted(want))
+        assert any(sensor == "hot" for sensor, *_ in want)
+
+
+def test_held_rises_are_summarised_without_moving_the_rows_again(spark):
+    alerts = recurrences.rising_alert_processing_time(spark.createDataFrame(made_up_readings(10)), ["id"], 10)
+    plan = alerts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 2  # the summaries, and the rows with the states that enter their blocks

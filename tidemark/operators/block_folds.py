rising_alert_processing_time: summarise blocks where they lie

Symptom: rising_alert_processing_time shuffled several times what it reads, as each reading crossed the network three times.
Evidence: over 2.3 million readings (0.03 GB), 198 MB of shuffle data were written and 265 MB read. One of the three shuffles only put together blocks that the running highest time had just put together.
Fix: fold_in_blocks can take rows as running_aggregates leaves them, and summarises each block there. rising_alert_watermark shares the code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1116 -> 869 s, shuffle 2.04 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5252 -> 4724 s, shuffle 12.67 -> 8.86 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.19 GB, longest task 41 -> 42 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1025 -> 881 s, shuffle 2.04 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -76,11 +76,13 @@ def _by_group(df: DataFrame, n_keys: int, work: Callable[[tuple, Iterator[tuple]
 
 
 def fold_in_blocks(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], rule: BlockRule,
-                   output: str, span: int) -> DataFrame:
+                   output: str, span: int, arranged: bool = False) -> DataFrame:
     """The rows that ``rule`` emits per key: the keys, then the columns that ``output`` declares.
 
     ``rule`` sees ``columns`` of each key's rows in ascending ``order``, in
-    blocks ``span`` wide.  ``df`` is read twice.
+    blocks ``span`` wide.  ``df`` is read twice.  With ``arranged``, ``df`` is
+    what :func:`tidemark.operators.scan.running_aggregates` returned for the
+    same keys, ``order`` and ``span``, so its blocks are summarised where they lie.
     """
     keys, order_by = list(keys), [*keys, _BLK]
     rows = df.select(*keys, block_of(order, span).alias(_BLK), F.col(order).alias("_order"), F.struct(*columns).alias("_row"))
@@ -111,7 +113,7 @@ def fold_in_blocks(df: DataFrame, keys: Sequence[str], order: str, columns: Sequ
         for _, _, row in others:
             yield row
 
-    blocks = rows.repartition(*order_by).sortWithinPartitions(*order_by, "_order")
+    blocks = rows if arranged else rows.repartition(*order_by).sortWithinPartitions(*order_by, "_order")
     summaries = _by_group(blocks, len(order_by), summarized, named(f"{_BLK} long, _summary binary"))
     summaries = summaries.repartition(*keys).sortWithinPartitions(*order_by)
     states = _by_group(summaries, len(keys), chained, named(f"{_BLK} long, _state binary"))

@@ -32,7 +32,8 @@ def _held_rises(df: DataFrame, keys: Sequence[str], span: int, clock: Column, co
     """``keys, _deadline, _start`` of each deadline that was not cancelled; ``clock`` is a whole number."""
     timed = df.select(*keys, seq, col, clock.cast("long").alias("_time"))
     timed = scan.running_aggregate(timed, keys, [seq], "_time", "max", "_high", span)
-    return fold_in_blocks(timed, keys, seq, [col, "_time", "_high", seq], HeldRise(duration), "_deadline long, _start long", span)
+    return fold_in_blocks(timed, keys, seq, [col, "_time", "_high", seq], HeldRise(duration), "_deadline long, _start long", span,
+                          arranged=True)
 
 
 def rising_alert_processing_time(df: DataFrame, keys: Sequence[str], span: int, clock: str = "arrived_at",

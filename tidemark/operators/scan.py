@@ -80,7 +80,8 @@ def running_aggregates(
     aggregate of ``value`` over the key's rows up to this one in ``order``
     (its first column defines the blocks).  With ``inclusive=False`` the
     current row is left out, and the first row gets null (0 for count).
-    Ordering must be total for a deterministic result.
+    Ordering must be total for a deterministic result.  The rows of a key's
+    block come out in one partition, one after another in ``order``.
     """
     keys, order = list(keys), list(order)
     blocked = df.withColumn(_BLK, block_of(order[0], span))
