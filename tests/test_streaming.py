@@ -252,6 +252,17 @@ def test_silent_sensor_is_flushed_without_another_reading(spark, tmp_path):
     assert rows_of(settled, ["id", "window_start", "readings", "idle"]) == [("busy", 5, 1, True), ("quiet", 5, 1, True)]
 
 
+def test_readings_that_arrive_no_later_than_the_last_run_count(spark, tmp_path):
+    runs = [[(1, "a", 100, 1.0, 10), (2, None, 100, 1.0, 20)],
+            [(3, "a", 101, 2.0, 20), (4, None, 101, 4.0, 15), (5, None, 102, 8.0, 21), (6, None, 90, 9.0, 21)]]
+    for rows in runs:
+        made_up = [(*row, datetime.datetime(2026, 6, 1) + datetime.timedelta(seconds=at)) for *row, at in rows]
+        landed = spark.createDataFrame(made_up, "seq long, id string, ts long, value double, arrived_at timestamp")
+        landed.coalesce(1).write.mode("append").parquet(str(tmp_path / "sensor_readings.parquet"))
+        got = jobs.stream_tumbling_idle_flush(spark, str(tmp_path), work=str(tmp_path / "work"))
+    assert rows_of(got, ["id", "window_start", "total", "readings", "idle"]) == [("a", 100, 3.0, 2, True), (None, 100, 13.0, 3, True)]
+
+
 def test_running_totals_stream_equals_batch(spark, pieces, odd_folder):
     got = _resumed(jobs.stream_sensor_running_totals, spark, pieces)
     for name in ("sum", "avg"):

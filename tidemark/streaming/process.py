stream_tumbling_idle_flush: keep the arrival clock out of the processor

Symptom: stream_tumbling_idle_flush spends most of its CPU time in Python. After a restart it also lost readings that arrived no later than the last one of the run before.
Evidence: Spark turned the arrival timestamp of every reading into a Python object that nothing used, and dropped rows by it. 69 MB were shuffled for 0.03 GB; Python took 1300 and 1160 CPU seconds per GB in two runs.
Fix: the timestamp sets the watermark and is dropped before rows are grouped. The processor looks for windows to close only when a sensor's time rises, and skips empty results and needless timer lookups.
Effect: at 1 GB of input CPU 1123 -> 848 s, shuffle 0.70 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4066 -> 3078 s, shuffle 4.02 -> 2.96 GB, spill 0.24 -> 0.17 GB, read 2.36 -> 2.36 GB, longest task 124 -> 66 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1132 -> 886 s, shuffle 0.70 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 52 -> 29 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -19,6 +19,8 @@ def run_processor(stream: DataFrame, keys: Sequence[str], processor: StatefulPro
 
     With ``clock``, a timestamp column that rises with the stream, the
     processor's timers run on it, and keys without new rows get theirs too.
+    The processor itself does not get that column: it is dear to convert row by
+    row, and Spark would leave out rows that are not later than the last run's.
     Each key costs a call, so group keys of few rows into larger ones, as
     :class:`tidemark.streaming.processors.PaymentMatcher` does.
     """
@@ -26,7 +28,7 @@ def run_processor(stream: DataFrame, keys: Sequence[str], processor: StatefulPro
     before = conf.get(PROVIDER)
     conf.set(PROVIDER, ROCKSDB)  # the only store that holds several kinds of state; a query keeps the one it started with
     try:
-        timed = stream.withWatermark(clock, "0 seconds") if clock else stream
+        timed = stream.withWatermark(clock, "0 seconds").drop(clock) if clock else stream
         rows = timed.groupBy(*keys).transformWithStateInPandas(processor, output, "Append", "eventTime" if clock else "None")
         return runner.append_rows(rows, work)
     finally:

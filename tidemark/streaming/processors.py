@@ -175,12 +175,13 @@ class IdleWindows(StatefulProcessor):
         self.open = handle.getMapState("open", "window_start long", "total double, readings long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        high, watermark, last = self.seen.get() if self.seen.exists() else (None, None, None)
-        stored = {start[0]: window for start, window in self.open.iterator()} if high is not None else {}
+        known = self.seen.exists()
+        high, watermark, last = self.seen.get() if known else (None, None, None)
+        stored = {start[0]: window for start, window in self.open.iterator()} if known else {}
         windows, found = dict(stored), []
 
         def close(idle: bool) -> None:
-            for start in sorted(x for x in windows if x + self.size <= watermark):
+            for start in [x for x in windows if x + self.size <= watermark]:
                 found.append((key[0], start, start + self.size, *windows.pop(start), idle))
 
         for readings in ordered(rows, ["seq", "ts", "value", "arrived_us"]):
@@ -192,19 +193,21 @@ class IdleWindows(StatefulProcessor):
                 if watermark is None or start + self.size > watermark:
                     total, n = windows.get(start, (0.0, 0))
                     windows[start] = (total + value, n + 1)
-                high = ts if high is None else max(high, ts)
-                watermark = high - self.delay if watermark is None else max(watermark, high - self.delay)
-                close(False)
+                if high is None or ts > high:
+                    high = ts
+                    watermark = high - self.delay if watermark is None else max(watermark, high - self.delay)
+                    close(False)
                 last = arrived
-            yield self._frame(found)
-            found.clear()
+            if found:
+                yield self._frame(found)
+                found.clear()
         for start in stored.keys() - windows.keys():
             self.open.removeKey((start,))
         for start, window in windows.items():
             if stored.get(start) != window:
                 self.open.updateValue((start,), tuple(window))
         self.seen.update((high, watermark, last))
-        for timer in list(self.handle.listTimers()):
+        for timer in list(self.handle.listTimers()) if known else ():
             self.handle.deleteTimer(timer)
         if windows:
             self.handle.registerTimer((last + self.idle_us) // 1000 + 1)
